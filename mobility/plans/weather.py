@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mobility.functions.numbers import finite_or_null
 from mobility.functions.readings import MISSING_MARKER
 from mobility.operators import weather_days, weather_store
 from mobility.operators import weather_series as ws
@@ -62,7 +63,7 @@ def daily_weather_backfill(
     table, *_ = concurrently(
         spark,
         lambda: weather_store.open_city_weather(warehouse, inputs.daily_weather()),
-        lambda: weather_csv.write_days(days, staging),
+        lambda: weather_csv.write_csv(days, staging),
         lambda: weather_store.quarantine_city_responses(warehouse, inputs.weather_series()),
     )
     staged = weather_csv.read_days(spark, staging, weather_store.CITY_DAY)
@@ -144,7 +145,8 @@ def weather_csv_export(spark: SparkSession, data_dir: str, *, warehouse_dir: str
     """
     days = weather_days.current_days(Inputs(spark, data_dir).location_weather(), "location_id")
     folder = (Warehouse(spark, warehouse_dir).root / "weather_export.csv").path
-    weather_csv.write_days(days, folder)
+    cells = {name: finite_or_null(F.col(name)) for name in WEATHER_VARIABLES}
+    weather_csv.write_csv(days.withColumns(cells), folder)
     return weather_csv.read_days(spark, folder, days.schema)
 
 

@@ -35,9 +35,9 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._hadoop_path)
 
-    def mark(self, name: str) -> None:
-        """Put an empty file into the folder."""
-        self._files.createNewFile(self._hadoop_path.suffix(f"/{name}"))
+    def mark(self, name: str) -> bool:
+        """Put an empty file into the folder. False if it was there already."""
+        return self._files.createNewFile(self._hadoop_path.suffix(f"/{name}"))
 
     def glob(self, pattern: str) -> list[str]:
         """The paths below the folder that match, relative to it."""

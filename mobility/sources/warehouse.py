@@ -112,11 +112,10 @@ class PartitionedTable:
         """
         for value in sorted(self._listed().intersection(partitions)):
             partition = self._partition(value)
-            partition.mark(RETIRED_MARKER)
+            if partition.mark(RETIRED_MARKER):
+                log.info("retired %s", partition.path)
             if self._scratch:
                 self._scratch.remove(partition)
-            else:
-                log.info("%s is retired and can be purged", partition.path)
 
     def _partition(self, value: int) -> Folder:
         return self.folder / f"{self.key}={value}"

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from mobility.functions.numbers import finite_or_null
 from mobility.functions.text import parse_date, parse_decimal
 from mobility.schemas import WEATHER_VARIABLES, schema
 
@@ -27,14 +26,8 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.mode("overwrite").options(**_DIALECT).csv(path)
 
 
-def write_days(days: DataFrame, path: str) -> None:
-    """Write typed weather days. Null and non-finite values become empty cells."""
-    cells = {name: finite_or_null(F.col(name)) for name in WEATHER_VARIABLES}
-    write_csv(days.withColumns(cells), path)
-
-
 def read_days(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
-    """Read what ``write_days`` wrote. A wrong header or an unreadable cell fails the job."""
+    """Read typed days back from ``write_csv``. A wrong header or an unreadable cell fails the job."""
     reader = spark.read.schema(declared).options(**_DIALECT, enforceSchema=False, mode="FAILFAST")
     return reader.csv(path)
 
