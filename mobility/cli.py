@@ -38,7 +38,9 @@ _OPTION_KINDS = {
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="mobility", description="Taxi trip and weather jobs on Spark.")
+    parser = argparse.ArgumentParser(
+        prog="mobility", description="Taxi trip and weather jobs on Spark."
+    )
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in JOBS.items():
         description = inspect.getdoc(job).replace("``", "")
@@ -50,7 +52,7 @@ def build_parser() -> argparse.ArgumentParser:
         )
         command.add_argument("data_dir", help="the folder of input tables")
         command.add_argument("--output", help="write the result to this new Parquet folder")
-        command.add_argument("--show", type=int, default=24, metavar="ROWS", help="otherwise print this many rows")
+        command.add_argument("--show", type=int, default=24, help="or print this many of its rows")
         command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
         _add_job_options(command, job)
     return parser
@@ -75,11 +77,14 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
     for parameter in inspect.signature(job).parameters.values():
-        if parameter.kind is parameter.KEYWORD_ONLY:
-            is_plain = not isinstance(parameter.default, Mapping | None)
-            command.add_argument(
-                f"--{parameter.name.replace('_', '-')}",
-                default=argparse.SUPPRESS,
-                help=f"default: {parameter.default}" if is_plain else None,
-                **_OPTION_KINDS[parameter.annotation],
-            )
+        if parameter.kind is not parameter.KEYWORD_ONLY:
+            continue
+        is_required = parameter.default is parameter.empty
+        has_plain_default = not is_required and not isinstance(parameter.default, Mapping | None)
+        command.add_argument(
+            f"--{parameter.name.replace('_', '-')}",
+            required=is_required,
+            default=argparse.SUPPRESS,
+            help=f"default: {parameter.default}" if has_plain_default else None,
+            **_OPTION_KINDS[parameter.annotation],
+        )

@@ -1 +1 @@
-"""Column expressions shared by the jobs: dates, money, typed-in text and weather readings."""
+"""Column expressions shared by the jobs: dates, money, zones, typed-in text, weather readings."""

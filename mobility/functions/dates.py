@@ -1,6 +1,7 @@
 """Calendar arithmetic on wall-clock dates and ``yyyymm`` months, free of any time zone."""
 
 import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,8 +31,15 @@ def days_of(month: Column) -> Column:
     return F.transform(offsets, lambda offset: F.date_add(first, offset))
 
 
-def midnight(day: dt.date) -> Column:
-    return F.lit(day.isoformat()).cast("timestamp_ntz")
+def by_month(numbers: Mapping[int, int]) -> Column:
+    """The number that goes with a row's ``file_month``; null if there is none."""
+    pairs = [F.lit(number) for pair in numbers.items() for number in pair]
+    return F.try_element_at(F.create_map(*pairs).cast("map<int, bigint>"), F.col("file_month"))
+
+
+def wall_clock(moment: dt.date | dt.datetime) -> Column:
+    """A literal time without a zone. A date stands for the midnight at which it starts."""
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
 def all_hours() -> Column:

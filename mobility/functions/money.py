@@ -8,17 +8,19 @@ bigint, a double cannot overflow and fail a job because one meter sent an absurd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from mobility.functions.numbers import finite_or_null
+
 TOTALS = ("trip_count", "fare_count", "fare_cents")
 
+# A hair over 100, so that half a cent as written, such as 1.005, rounds away from zero. Spark's
+# ``round`` gives the same cents but takes every row through a decimal string.
+_CENTS_PER_DOLLAR = 100 * (1 + 2**-51)
+
 
 def to_cents(amount: Column) -> Column:
-    """Dollars as whole cents, halves going away from zero; null unless the amount is finite."""
-    scaled = amount * 100
-    nearest = F.rint(scaled)
-    remainder = F.abs(scaled - nearest)
-    cents = F.when(remainder < 0.5, nearest).when(remainder == 0.5, scaled + F.signum(scaled) * 0.5)
+    """Dollars as whole cents; null unless the amount is finite."""
     # Adding zero turns the -0.0 of a reversed free ride into 0.0.
-    return cents + 0.0
+    return F.rint(finite_or_null(amount) * _CENTS_PER_DOLLAR) + 0.0
 
 
 def to_dollars(cents: Column | str) -> Column:

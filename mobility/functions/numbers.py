@@ -1,16 +1,18 @@
 """Guards against NaN and infinity, which Spark sorts and compares like ordinary numbers."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
 def is_finite(value: Column | str) -> Column:
     """True for an ordinary number; false for null, NaN and the infinities."""
-    return F.coalesce(F.abs(value) < float("inf"), F.lit(False))
+    return F.isnotnull(value) & (F.abs(value) < math.inf)
 
 
 def finite_or_null(value: Column) -> Column:
-    return F.when(is_finite(value), value)
+    return F.when(F.abs(value) < math.inf, value)
 
 
 def nan_to_null(value: Column) -> Column:

@@ -4,56 +4,52 @@ Spark's casts are lenient (``5.0`` is an integer, ``2024-1`` a date, ``3d`` a do
 parser checks the shape of the text first. None of them raises: unreadable text becomes null.
 """
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from mobility.functions.numbers import finite_or_null
-
 _YEAR = r"(?!0000)[0-9]{4}"
 _DAY = _YEAR + r"-[0-9]{2}-[0-9]{2}"
-_INTEGER = r" *[+-]?[0-9]+ *"
+_WHOLE_NUMBER = r" *[+-]?[0-9]+ *"
 _DECIMAL = r" *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *"
 
 
-def _is_exactly(text: Column, pattern: str) -> Column:
-    # Unlike $, the anchor \z does not let a trailing line break through.
-    return text.rlike(rf"(?s)\A{pattern}\z")
-
-
 def is_absent(text: Column) -> Column:
     """Null or empty. Text that holds only spaces is present."""
     return text.isNull() | (text == "")
 
 
-def is_integer(text: Column) -> Column:
-    """ASCII digits, however many, with an optional sign and surrounding spaces."""
-    return _is_exactly(text, _INTEGER)
-
-
-def parse_integer(text: Column) -> Column:
-    """The bigint that the text spells; null if it spells none or too large a one."""
-    return F.when(is_integer(text), text.try_cast("bigint"))
+def parse_whole_number(text: Column) -> Column:
+    """ASCII digits with an optional sign and surrounding spaces, as a double: any length fits."""
+    return F.when(_is_exactly(text, _WHOLE_NUMBER), text).try_cast("double")
 
 
 def parse_decimal(text: Column, kind: str = "double") -> Column:
     """The nearest ``double`` or ``float`` to a decimal number; null if it is out of range."""
-    return F.when(_is_exactly(text, _DECIMAL), finite_or_null(text.try_cast(kind)))
+    number = F.when(_is_exactly(text, _DECIMAL), text).try_cast(kind)
+    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
 
 
 def parse_compact_date(text: Column) -> Column:
     """A real day written as exactly eight digits, ``yyyyMMdd``."""
     dashed = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))
-    return F.when(_is_exactly(text, _YEAR + "[0-9]{4}"), dashed.try_cast("date"))
+    return F.when(_is_exactly(text, _YEAR + "[0-9]{4}"), dashed).try_cast("date")
 
 
 def parse_date(text: Column) -> Column:
     """A real ``yyyy-MM-dd`` day. Whatever follows it after a space or ``T`` is dropped."""
     bare = F.trim(text)
-    return F.when(_is_exactly(bare, _DAY + "(?:[ T].+)?"), bare.substr(1, 10).try_cast("date"))
+    return F.when(_is_exactly(bare, _DAY + "(?:[ T].+)?"), bare.substr(1, 10)).try_cast("date")
 
 
 def parse_timestamp(text: Column) -> Column:
     """A real wall-clock time written as ``yyyy-MM-dd HH:mm:ss``."""
     bare = F.trim(text)
     shape = _DAY + " [0-9]{2}:[0-9]{2}:[0-9]{2}"
-    return F.when(_is_exactly(bare, shape), bare.try_cast("timestamp_ntz"))
+    return F.when(_is_exactly(bare, shape), bare).try_cast("timestamp_ntz")
+
+
+def _is_exactly(text: Column, pattern: str) -> Column:
+    # Unlike $, the anchor \z does not let a trailing line break through.
+    return text.rlike(rf"(?s)\A{pattern}\z")

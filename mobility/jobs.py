@@ -1,10 +1,17 @@
-"""The runnable jobs by name."""
+"""The runnable jobs by name: every public function of a job module that returns a DataFrame."""
+
+import inspect
+from collections.abc import Callable
+from types import ModuleType
+
+from pyspark.sql import DataFrame
 
 from mobility.plans import (
     audits,
     database,
     demand,
     estimates,
+    examples,
     fares,
     learning,
     reports,
@@ -16,86 +23,33 @@ from mobility.streaming import requests as request_streams
 from mobility.streaming import trips as trip_streams
 from mobility.streaming import weather as weather_streams
 
-JOBS = {
-    job.__name__: job
-    for job in (
-        reports.answer_requests,
-        reports.request_validation,
-        reports.request_hourly_counts,
-        reports.request_hourly_fares,
-        reports.request_fallback_day,
-        reports.day_hourly_trip_count,
-        reports.day_route_fare_report,
-        trip_store.trip_month_load,
-        trip_store.trip_month_overwrite,
-        trip_store.trip_month_retention,
-        trip_store.trip_month_catalog,
-        trip_store.month_store_read_through,
-        trip_store.legacy_trip_load,
-        database.trip_month_database_copy,
-        database.tripcount_weather_database_copy,
-        audits.month_file_quality,
-        audits.late_trip_reconciliation,
-        audits.trip_deduplication,
-        audits.trip_delivery_diff,
-        audits.tripcount_weather_gaps,
-        weather.daily_weather_insert,
-        weather.daily_weather_backfill,
-        weather.weather_series_expand,
-        weather.weather_series_validation,
-        weather.weather_upsert,
-        weather.weather_revision_history,
-        weather.weather_csv_load,
-        weather.weather_csv_export,
-        weather.weather_fill_missing,
-        weather.weather_compaction,
-        weather.weather_coverage_gaps,
-        weather.weather_gap_interpolation,
-        weather.weather_monthly_summary,
-        trip_weather.monthly_tripcount_weather,
-        trip_weather.monthly_tripcount_weather_backfill,
-        trip_weather.nightly_catch_up,
-        trip_weather.tripcount_weather_refresh,
-        trip_weather.zone_tripcount_local_weather,
-        trip_weather.trips_with_weather,
-        demand.hourly_counts_all_days,
-        demand.district_hourly_counts_dense,
-        demand.zone_demand_trend,
-        demand.zone_peak_hours,
-        demand.unusual_demand_days,
-        demand.rain_effect_by_hour,
-        demand.demand_by_temperature_band,
-        demand.zone_weather_correlation,
-        fares.route_hourly_fares,
-        fares.fare_cube_refresh,
-        fares.route_cheapest_hour,
-        fares.route_weekday_cheapest_hour,
-        fares.route_fares_by_distance_cap,
-        fares.route_fares_wet_dry,
-        fares.top_routes_by_month,
-        fares.fare_rollup,
-        fares.refund_netted_fares,
-        fares.route_fare_outliers,
-        fares.route_clipped_mean_fares,
-        fares.cheapest_zone_chains,
-        estimates.approx_fare_quantiles,
-        estimates.approx_fare_cube_size,
-        estimates.approx_frequent_requests,
-        estimates.sampled_hourly_fares,
-        learning.demand_weather_regression,
-        learning.zone_demand_forecast,
-        learning.fare_prediction,
-        learning.request_fare_estimates,
-        learning.hour_fare_index,
-        learning.zone_hour_profile_clusters,
-        learning.weather_day_types,
-        trip_streams.stream_daily_counts,
-        trip_streams.stream_hourly_counts_deduplicated,
-        trip_streams.stream_route_cheapest_hour,
-        trip_streams.stream_month_deliveries,
-        trip_streams.stream_tripcount_weather,
-        request_streams.stream_request_answers,
-        request_streams.stream_request_status_windows,
-        weather_streams.stream_weather_upsert,
-    )
-}
+
+def _jobs_of(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function)
+        and function.__module__ == module.__name__
+        and not name.startswith("_")
+        and inspect.signature(function).return_annotation is DataFrame
+    }
+
+
+JOBS = _jobs_of(
+    reports,
+    trip_store,
+    database,
+    audits,
+    weather,
+    trip_weather,
+    demand,
+    fares,
+    estimates,
+    learning,
+    trip_streams,
+    request_streams,
+    weather_streams,
+)
+
+EXAMPLES = _jobs_of(examples)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from mobility.functions.dates import HOURS_PER_DAY, all_hours
 from mobility.functions.numbers import finite_or_null
 from mobility.functions.readings import measured_amount
-from mobility.operators.demand import count_trips
 from mobility.operators.staging import materialize
+from mobility.operators.trips import count_trips, with_pickup_zone
 from mobility.operators.weather_days import current_days
 
 _MAX_ITERATIONS = 1000
@@ -48,10 +48,11 @@ def zone_profile_clusters(trips: DataFrame, count: int, min_trips: int, seed: in
     """
     hourly = F.map_from_entries(F.collect_list(F.struct("hour", "trip_count")))
     shares = F.transform(
-        all_hours(), lambda hour: F.coalesce(F.try_element_at("hourly", hour), F.lit(0)) / F.col("trip_count")
+        all_hours(),
+        lambda hour: F.coalesce(F.try_element_at("hourly", hour), F.lit(0)) / F.col("trip_count"),
     )
     profiles = (
-        count_trips(trips.dropna(subset="pulocationid"), "pulocationid", "hour")
+        count_trips(with_pickup_zone(trips), "pulocationid", "hour")
         .groupBy("pulocationid")
         .agg(hourly.alias("hourly"), F.sum("trip_count").alias("trip_count"))
         .where(F.col("trip_count") >= min_trips)
@@ -61,32 +62,36 @@ def zone_profile_clusters(trips: DataFrame, count: int, min_trips: int, seed: in
     labelled = cluster(materialize(profiles), count, tolerance=1e-10, seed=seed)
 
     mean_point = F.array([F.avg(F.col("point")[hour]) for hour in range(HOURS_PER_DAY)])
-    groups = labelled.groupBy("label").agg(F.min("pulocationid").alias("first_zone"), mean_point.alias("centre"))
+    groups = labelled.groupBy("label").agg(
+        F.min("pulocationid").alias("first_zone"), mean_point.alias("centre")
+    )
     in_order = F.sort_array(F.collect_list(F.struct("first_zone", "label", "centre")))
-    numbered = groups.agg(in_order.alias("groups")).select(F.posexplode("groups").alias("place", "group"))
+    numbered = groups.agg(in_order.alias("groups")).select(
+        F.posexplode("groups").alias("place", "group")
+    )
     squares = F.zip_with("point", "centre", lambda share, mean: (share - mean) * (share - mean))
     # One row per cluster.
     return labelled.join(F.broadcast(numbered.select("place", "group.*")), "label").select(
         "pulocationid",
         "trip_count",
         (F.col("place") + 1).alias("cluster"),
-        F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)).alias("distance"),
+        F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)).alias(
+            "distance"
+        ),
     )
 
 
 def weather_day_types(location_weather: DataFrame, count: int, seed: int) -> DataFrame:
-    """A ``day_type`` from 1 for each stored day, by standardised temperature, sun, rain and wind."""
+    """A ``day_type`` from 1 for each stored day, by scaled temperature, sun, rain and wind."""
     features = {
         "temperature": finite_or_null(F.col("temperature_2m_mean")),
         "sunshine": measured_amount("sunshine_duration"),
         "rain": measured_amount("precipitation_sum"),
         "wind": measured_amount("wind_speed_10m_max"),
     }
-    days = materialize(
-        current_days(location_weather, "location_id")
-        .select("location_id", "date", *[value.cast("double").alias(name) for name, value in features.items()])
-        .dropna()
-    )
+    numeric = [value.cast("double").alias(name) for name, value in features.items()]
+    days = current_days(location_weather, "location_id").select("location_id", "date", *numeric)
+    days = materialize(days.dropna())
     scales = days.agg(*[F.struct(F.avg(name), F.stddev_pop(name)) for name in features]).first()
     scaled = [
         (F.col(name) - mean) / deviation if deviation else F.lit(0.0)

@@ -19,6 +19,9 @@ from mobility.sources.warehouse import Warehouse
 # Features count as collinear if their correlation matrix has an eigenvalue below this.
 _COLLINEAR = 1e-12
 
+_MAX_DEGREES = 70
+_MAX_RAIN_MM = 2000
+
 # Gusts from this speed on, in km/h, keep riders at home.
 _STORM_GUSTS = 75.0
 
@@ -27,7 +30,6 @@ _STORM_GUSTS = 75.0
 _SHARE_PRIOR_TRIPS = 150.0
 
 _WEEKDAYS = range(1, 8)
-_WEATHER_FEATURES = ("temperature", "rain", "storm")
 
 
 def weather_effects(zone_days: DataFrame, weather: DataFrame) -> DataFrame:
@@ -44,17 +46,15 @@ def weather_effects(zone_days: DataFrame, weather: DataFrame) -> DataFrame:
         "weekend_effect": is_weekend("pickup_date"),
     }
     names = list(features)
-    days = (
-        weather.select("pickup_date", *[value.cast("double").alias(name) for name, value in features.items()])
-        .dropna()
-        .join(zone_days.select("pickup_date").distinct(), "pickup_date")
-    )
-    days = materialize(days)
+    numeric = [value.cast("double").alias(name) for name, value in features.items()]
+    usable = weather.select("pickup_date", *numeric).dropna()
+    days = materialize(usable.join(zone_days.select("pickup_date").distinct(), "pickup_date"))
     design = Moments.of(days, names)
     coefficients = [
         F.sum(F.col("trip_count") * influence).alias(name)
         for name, influence in _influences(design, names).items()
     ]
+    # One row per calendar day is broadcast.
     return (
         zone_days.dropna(subset="pulocationid")
         .join(F.broadcast(days), "pickup_date")
@@ -65,17 +65,17 @@ def weather_effects(zone_days: DataFrame, weather: DataFrame) -> DataFrame:
 
 def _influences(design: Moments, names: list[str]) -> dict[str, Column]:
     """What one trip on a row's day adds to each coefficient; null if the fit is not unique."""
-    scale = np.sqrt(np.diag(design.scatter))
-    if not scale.all() or np.linalg.eigvalsh(design.scatter / np.outer(scale, scale))[0] < _COLLINEAR:
+    if _is_collinear(design.scatter):
         return dict.fromkeys(["intercept", *names], F.lit(None).cast("double"))
+    inverse = np.linalg.inv(design.scatter)
+    intercept = LinearModel(names, design.means, -design.means @ inverse, 1 / design.count)
+    slopes = {name: LinearModel(names, design.means, row, 0.0) for name, row in zip(names, inverse)}
+    return {name: model.prediction() for name, model in {"intercept": intercept, **slopes}.items()}
 
-    def about_means(level: float, weights: np.ndarray) -> Column:
-        intercept = float(level - weights @ design.means)
-        return LinearModel(intercept, dict(zip(names, weights.tolist()))).prediction()
 
-    inverse = np.linalg.inv(design.scatter)
-    slopes = {name: about_means(0.0, weights) for name, weights in zip(names, inverse)}
-    return {"intercept": about_means(1 / design.count, -design.means @ inverse), **slopes}
+def _is_collinear(scatter: np.ndarray) -> bool:
+    scale = np.sqrt(np.diag(scatter))
+    return not scale.all() or np.linalg.eigvalsh(scatter / np.outer(scale, scale))[0] < _COLLINEAR
 
 
 @dataclass(frozen=True)
@@ -87,30 +87,30 @@ class DemandForecaster:
     """
 
     city: LinearModel
-    usual_weather: DataFrame
     shares: DataFrame
 
     @classmethod
     def fit(cls, zone_days: DataFrame, weather: DataFrame) -> DemandForecaster:
         """Learn from ``trip_count`` per ``pulocationid`` and ``pickup_date``."""
-        totals = zone_days.groupBy("pickup_date").agg(F.sum("trip_count").alias("trips"))
-        days = materialize(totals.join(_weather_features(weather), "pickup_date", "left"))
-        usual = days.agg(*[F.coalesce(F.avg(name), F.lit(0.0)).alias(name) for name in _WEATHER_FEATURES])
-        features = _day_features(usual)
-        training = days.withColumns({**features, "log_trips": F.log("trips")})
-        city = LinearModel.fit(training, list(features), "log_trips", penalty=0.3)
-        return cls(city, usual, _weekday_shares(zone_days, days))
+        features = _day_features()
+        days = materialize(
+            zone_days.groupBy("pickup_date")
+            .agg(F.sum("trip_count").alias("trips"))
+            .join(weather, "pickup_date", "left")
+            .withColumns({**features, "log_trips": F.log("trips")})
+        )
+        city = LinearModel.fit(days, list(features), "log_trips", penalty=0.3)
+        return cls(city, _weekday_shares(zone_days, days))
 
     @classmethod
     def load(cls, warehouse: Warehouse) -> DemandForecaster:
-        city = LinearModel.from_table(warehouse.load("demand_model_terms"))
-        return cls(city, warehouse.load("demand_model_weather"), warehouse.load("demand_model_shares"))
+        city = LinearModel.from_table(warehouse.load("demand_model_city"))
+        return cls(city, warehouse.load("demand_model_shares"))
 
     def save(self, warehouse: Warehouse) -> None:
         concurrently(
             warehouse.spark,
-            lambda: warehouse.save("demand_model_terms", self.city.to_table(warehouse.spark)),
-            lambda: warehouse.save("demand_model_weather", self.usual_weather),
+            lambda: warehouse.save("demand_model_city", self.city.to_table(warehouse.spark)),
             lambda: warehouse.save("demand_model_shares", self.shares),
         )
 
@@ -120,51 +120,51 @@ class DemandForecaster:
         A day without weather is given the mean weather of the training days.
         """
         city_trips = (
-            days.join(_weather_features(weather), "pickup_date", "left")
-            .withColumns(_day_features(self.usual_weather))
-            .select("pickup_date", iso_weekday("pickup_date").alias("weekday"), F.exp(self.city.prediction()).alias("trips"))
-        )
-        # One row per calendar day.
-        return self.shares.join(F.broadcast(city_trips), "weekday").select(
-            "pulocationid", "pickup_date", (F.col("trips") * F.col("share")).alias("predicted_trips")
+            days.join(weather, "pickup_date", "left")
+            .withColumns(_day_features())
+            .select("pickup_date", F.exp(self.city.prediction()).alias("trips"))
+            .withColumn("weekday", iso_weekday("pickup_date"))
         )
+        predicted = (F.col("trips") * F.col("share")).alias("predicted_trips")
+        # One row per calendar day is broadcast.
+        zone_days = self.shares.join(F.broadcast(city_trips), "weekday")
+        return zone_days.select("pulocationid", "pickup_date", predicted)
 
 
-def _weather_features(weather: DataFrame) -> DataFrame:
+def _day_features() -> dict[str, Column]:
     """Readings that no day on earth has count as missing, so that forecasts stay finite."""
+    weekday = iso_weekday("pickup_date")
     temperature, rain = measured("temperature_2m_mean"), measured_amount("precipitation_sum")
-    return weather.select(
-        "pickup_date",
-        F.when(F.abs(temperature) <= 70, temperature / 10).alias("temperature"),
-        F.when(rain <= 2000, F.log1p(rain)).alias("rain"),
-        (measured_amount("wind_gusts_10m_max") >= _STORM_GUSTS).cast("double").alias("storm"),
-    )
-
-
-def _day_features(usual_weather: DataFrame) -> dict[str, Column]:
-    usual, weekday = usual_weather.first(), iso_weekday("pickup_date")
-    return {
-        **{f"weekday_{day}": (weekday == day).cast("double") for day in _WEEKDAYS},
-        "holiday": is_holiday("pickup_date").cast("double"),
-        **{name: F.coalesce(name, F.lit(usual[name])) for name in _WEATHER_FEATURES},
+    features = {
+        **{f"weekday_{day}": weekday == day for day in _WEEKDAYS},
+        "holiday": is_holiday("pickup_date"),
+        "temperature": F.when(F.abs(temperature) <= _MAX_DEGREES, temperature / 10),
+        "rain": F.when(rain <= _MAX_RAIN_MM, F.log1p(rain)),
+        "storm": measured_amount("wind_gusts_10m_max") >= _STORM_GUSTS,
     }
+    return {name: value.cast("double") for name, value in features.items()}
 
 
 def _weekday_shares(zone_days: DataFrame, days: DataFrame) -> DataFrame:
-    """Each zone's ``share`` of the trips of each ``weekday``, drawn towards its share of all trips."""
+    """Each zone's ``share`` of the trips of each ``weekday``, drawn towards its overall share."""
     weekday = iso_weekday("pickup_date")
 
-    def per_weekday(count: str) -> Column:
-        return F.array([F.sum(F.when(weekday == day, F.col(count)).otherwise(0)) for day in _WEEKDAYS])
+    def totals(count: str) -> list[Column]:
+        sums = [F.sum(F.when(weekday == day, F.col(count)).otherwise(0)) for day in _WEEKDAYS]
+        return [F.array(sums).alias("by_weekday"), F.sum(count).alias("total")]
 
-    city = days.agg(F.struct(per_weekday("trips").alias("by_weekday"), F.sum("trips").alias("total")))
+    city = days.agg(F.struct(totals("trips")))
     overall_share = F.col("total") / F.col("city.total")
     expected = overall_share * F.get("city.by_weekday", "place")
     lift = (F.col("trips") + _SHARE_PRIOR_TRIPS) / (expected + _SHARE_PRIOR_TRIPS)
     return (
         zone_days.groupBy("pulocationid")
-        .agg(per_weekday("trip_count").alias("by_weekday"), F.sum("trip_count").alias("total"))
+        .agg(*totals("trip_count"))
         .withColumn("city", city.scalar())
         .select("*", F.posexplode("by_weekday").alias("place", "trips"))
-        .select("pulocationid", (F.col("place") + 1).alias("weekday"), (overall_share * lift).alias("share"))
+        .select(
+            "pulocationid",
+            (F.col("place") + 1).alias("weekday"),
+            (overall_share * lift).alias("share"),
+        )
     )

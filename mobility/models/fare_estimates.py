@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mobility.functions.dates import all_hours
-from mobility.functions.numbers import is_finite
-from mobility.models.fares import FareModel
-from mobility.operators.answers import QUESTION
-from mobility.operators.staging import broadcast_if_small, materialize
+from mobility.functions.dates import hour_label
+from mobility.models.fares import FareModel, usable_trips
+from mobility.operators.joins import broadcast_if_small
+from mobility.operators.staging import materialize
 from mobility.schemas import ROUTE
 
 # The range around an estimate runs between these quantiles, so it holds four rides in five.
 _RANGE = [0.1, 0.9]
+_RANGE_ACCURACY = 1000
 
 
 @dataclass(frozen=True)
@@ -41,25 +42,24 @@ class DistanceGuide:
             .groupBy(*ROUTE)
             .agg(mean_miles.alias("route_miles"))
         )
-        centres = broadcast_if_small(
-            zones.where((F.abs("latitude") <= 90) & (F.abs("longitude") <= 180)).select("zone_id", "latitude", "longitude")
-        )
+        on_earth = zones.where((F.abs("latitude") <= 90) & (F.abs("longitude") <= 180))
+        centres = broadcast_if_small(on_earth.select("zone_id", "latitude", "longitude"))
         mapped_miles = F.sum(F.when(F.col("degrees") > 0, F.col("miles")))
         per_degree = F.try_divide(mapped_miles, F.sum(F.col("degrees") * F.col("trips")))
         rates = _with_degrees(one_way, centres).agg(per_degree, mean_miles).first()
         return cls(broadcast_if_small(materialize(routes)), centres, *rates)
 
     def guess(self, rides: DataFrame) -> DataFrame:
-        """Add ``likely_miles`` and ``basis``."""
+        """Add ``likely_miles`` and ``basis``, which are null only if no trip was seen at all."""
         guesses = {
             "route": F.col("route_miles"),
             "map": F.when(F.col("degrees") > 0, F.col("degrees") * self.miles_per_degree),
             "city": F.lit(self.city_miles).cast("double"),
         }
-        basis = F.coalesce(*[F.when(miles.isNotNull(), name) for name, miles in guesses.items()])
-        return _with_degrees(rides.join(self.routes, [*ROUTE], "left"), self.centres).select(
-            *rides.columns, F.coalesce(*guesses.values()).alias("likely_miles"), basis.alias("basis")
-        )
+        miles = F.coalesce(*guesses.values()).alias("likely_miles")
+        basis = F.coalesce(*[F.when(guess.isNotNull(), name) for name, guess in guesses.items()])
+        known = _with_degrees(rides.join(self.routes, list(ROUTE), "left"), self.centres)
+        return known.select(*rides.columns, miles, basis.alias("basis"))
 
 
 @dataclass(frozen=True)
@@ -69,40 +69,54 @@ class FareEstimator:
     model: FareModel
     distances: DistanceGuide
     wet_days: DataFrame
-    ranges: dict[str | None, list[float]]
+    ranges: dict[str, list[float]]
 
     @classmethod
-    def fit(cls, training: DataFrame, held_out: DataFrame, zones: DataFrame, wet_days: DataFrame) -> FareEstimator:
-        """Learn from usable ``training`` trips, and measure the ranges on ``held_out`` ones."""
+    def fit(cls, trips: DataFrame, zones: DataFrame, wet_days: DataFrame) -> FareEstimator:
+        """Learn from all months but the newest, and measure the ranges on that one.
+
+        If either part has no usable trip, all trips serve for both.
+        """
+        usable = usable_trips(trips)
+        is_newest = F.col("file_month") == trips.agg(F.max("file_month")).first()[0]
+        training, held_out = usable.where(~is_newest), usable.where(is_newest)
+        if training.isEmpty() or held_out.isEmpty():
+            training = held_out = usable
+
         model = FareModel.fit(training, wet_days)
         distances = DistanceGuide.fit(model.routes, zones)
         blind = distances.guess(held_out).withColumn("trip_distance", F.col("likely_miles"))
-        ratios = F.percentile_approx(F.try_divide("total_amount", "predicted_fare"), _RANGE, 1000)
-        ranges = model.quote(blind, wet_days).groupBy("basis").agg(ratios.alias("ratios"))
-        return cls(model, distances, wet_days, dict(ranges.dropna().collect()))
+        ratio = F.try_divide("total_amount", "predicted_fare")
+        ranges = (
+            model.quote(blind, wet_days)
+            .groupBy("basis")
+            .agg(F.percentile_approx(ratio, _RANGE, _RANGE_ACCURACY).alias("ratios"))
+            .collect()
+        )
+        return cls(model, distances, wet_days, {basis: ends for basis, ends in ranges if ends})
 
-    def estimate(self, questions: DataFrame) -> DataFrame:
-        """24 rows for each distinct question. A cap shortens the ride that is assumed."""
+    def estimate(self, zone_requests: DataFrame) -> DataFrame:
+        """24 rows for each request, without a shuffle. A cap shortens the ride that is assumed."""
         assumed = F.greatest(F.least("likely_miles", "reach"), F.lit(0.0))
-        rides = (
-            self.distances.guess(questions.select(*QUESTION).distinct())
-            .where(is_finite("likely_miles"))
-            .withColumns({"trip_distance": assumed, "hour": F.explode(all_hours())})
-        )
-        fare = F.col("predicted_fare")
-        by_price = Window.partitionBy(*QUESTION).orderBy(fare, "hour")
-        return self.model.quote(rides, self.wet_days).select(
-            *QUESTION,
-            "hour",
-            fare.alias("estimated_fare"),
-            (fare * self._range_factor(min)).alias("low_fare"),
-            (fare * self._range_factor(max)).alias("high_fare"),
-            (F.row_number().over(by_price) == 1).alias("is_cheapest"),
-            F.col("trip_distance").alias("assumed_distance"),
-            "basis",
+        rides = self.distances.guess(zone_requests).dropna(subset="basis")
+        fares, fare = F.col("predicted_fares"), F.col("estimated_fare")
+        return (
+            self.model.quote_every_hour(rides.withColumn("trip_distance", assumed), self.wet_days)
+            .withColumn("cheapest_hour", F.array_position(fares, F.array_min(fares)) - 1)
+            .select("*", F.posexplode_outer(fares).alias("hour", "estimated_fare"))
+            .select(
+                "request_id",
+                hour_label("hour").alias("hour"),
+                fare,
+                (fare * self._range_factor(min)).alias("low_fare"),
+                (fare * self._range_factor(max)).alias("high_fare"),
+                (F.col("hour") == F.col("cheapest_hour")).alias("is_cheapest"),
+                F.col("trip_distance").alias("assumed_distance"),
+                "basis",
+            )
         )
 
-    def _range_factor(self, end) -> Column:
+    def _range_factor(self, end: Callable) -> Column:
         """One end of the range for a row's basis, or the widest if that basis was not measured."""
         factors = {basis: end(1.0, *ratios) for basis, ratios in self.ranges.items()}
         measured = [F.when(F.col("basis") == basis, factor) for basis, factor in factors.items()]

@@ -51,7 +51,9 @@ def hourly_fare_index(trips: DataFrame) -> DataFrame:
     the groups.
     """
     paid = routed_trips(trips.where(is_finite("total_amount") & (F.col("total_amount") > 0)))
-    cells = paid.groupBy(*ROUTE, "hour").agg(F.count("*").alias("trips"), F.sum("total_amount").alias("takings"))
+    cells = paid.groupBy(*ROUTE, "hour").agg(
+        F.count("*").alias("trips"), F.sum("total_amount").alias("takings")
+    )
     routes = materialize(
         cells.groupBy(*ROUTE)
         .agg(F.collect_list(F.struct("hour", "trips", "takings")).alias("hours"))
@@ -61,7 +63,10 @@ def hourly_fare_index(trips: DataFrame) -> DataFrame:
     return (
         routes.select(F.inline("hours"))
         .groupBy("hour")
-        .agg(F.sum("trips").alias("trip_count"), (F.sum("takings") / F.sum("trips")).alias("average_fare"))
+        .agg(
+            F.sum("trips").alias("trip_count"),
+            (F.sum("takings") / F.sum("trips")).alias("average_fare"),
+        )
         .withColumns({"fare_index": F.get(index, "hour"), "hour": hour_label("hour")})
     )
 
@@ -93,7 +98,8 @@ def _pass_over(routes: DataFrame, log_index: np.ndarray) -> _Pass:
             cells = batch["hours"].flatten()
             at = batch["hours"].value_parent_indices().to_numpy(), cells.field("hour").to_numpy()
             trips, takings = np.zeros((2, batch.num_rows, hours_per_day))
-            trips[at], takings[at] = cells.field("trips").to_numpy(), cells.field("takings").to_numpy()
+            trips[at] = cells.field("trips").to_numpy()
+            takings[at] = cells.field("takings").to_numpy()
 
             weights = trips * np.exp(log_index)
             route_weight, route_takings = weights.sum(axis=1), takings.sum(axis=1)

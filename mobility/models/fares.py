@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-import math
+import itertools
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mobility.functions.dates import HOURS_PER_DAY, is_weekend
-from mobility.models.linear import LinearModel
-from mobility.operators.staging import fits_broadcast, materialize
+from mobility.operators.joins import fits_broadcast
+from mobility.operators.staging import materialize
 from mobility.operators.trips import routed_trips
 from mobility.schemas import ROUTE
 from mobility.session import concurrently
@@ -24,95 +26,154 @@ MAX_MILES, MAX_DOLLARS = 100, 500
 _ROUTE_PRIOR_TRIPS = 8.0
 _ZONE_PRIOR_ROUTES = 2.0
 
+# The tariff has a price for each slot: an hour on one of four kinds of day.
+_DAY_KIND = ["is_weekend", "is_wet"]
+_DAY_KINDS = list(itertools.product([False, True], repeat=2))
+_SLOTS = [(*kind, hour) for kind in _DAY_KINDS for hour in range(HOURS_PER_DAY)]
+
 
 def usable_trips(trips: DataFrame) -> DataFrame:
     """The counted trips with a route and a believable distance and amount."""
     miles, dollars = F.col("trip_distance"), F.col("total_amount")
-    return routed_trips(trips.where((miles > 0) & (miles <= MAX_MILES) & (dollars > 0) & (dollars <= MAX_DOLLARS)))
+    believable = (miles > 0) & (miles <= MAX_MILES) & (dollars > 0) & (dollars <= MAX_DOLLARS)
+    return routed_trips(trips.where(believable))
 
 
 @dataclass(frozen=True)
 class FareModel:
-    """A citywide tariff, linear in distance and time of day, plus surcharges for places.
+    """A citywide tariff, plus surcharges for places.
 
-    Tolls, airport fees and flat fares show up as what the tariff leaves unexplained on a route.
-    That is split into parts for the pickup zone, the drop-off zone and the route itself, each
-    shrunk towards zero by how little was seen. An unseen route still gets the parts of its zones.
-    ``routes`` holds those parts, and each route's ``trips``, ``miles`` and ``takings``.
+    ``tariff`` has, for each kind of day, 24 hourly prices ``per_ride`` and ``per_mile``. Tolls,
+    airport fees and flat fares show up as what it leaves unexplained on a route. That is split
+    into parts for the pickup zone, the drop-off zone and the route itself, each shrunk towards
+    zero by how little was seen, so an unseen route still gets the parts of its zones. ``routes``
+    holds those parts, and each route's ``trips``, ``miles`` and ``takings``.
     """
 
-    tariff: LinearModel
+    tariff: DataFrame
     routes: DataFrame
 
     @classmethod
     def fit(cls, usable: DataFrame, wet_days: DataFrame) -> FareModel:
-        described = _with_features(usable, wet_days)
-        tariff = LinearModel.fit(described, list(_features()), "total_amount", penalty=1.0)
-
-        trust = F.col("trips") / (F.col("trips") + _ROUTE_PRIOR_TRIPS)
-        after_pickup = F.col("unexplained") - F.col("pickup_part")
-
-        def zone_part(zone: str, unexplained: Column) -> Column:
-            same_zone = Window.partitionBy(zone)
-            return F.sum(trust * unexplained).over(same_zone) / (F.sum(trust).over(same_zone) + _ZONE_PRIOR_ROUTES)
-
+        """Learn in two passes over the trips. ``wet_days`` has ``is_wet`` per ``pickup_date``."""
+        rides = _with_day_kind(usable, wet_days)
+        tariff = _fit_tariff(rides)
+        unexplained = F.col("total_amount") - _tariff_fare(F.col("hour"))
         routes = (
-            described.groupBy(*ROUTE)
+            rides.join(F.broadcast(tariff), _DAY_KIND)
+            .groupBy(*ROUTE)
             .agg(
                 F.count("*").alias("trips"),
                 F.sum("trip_distance").alias("miles"),
                 F.sum("total_amount").alias("takings"),
-                F.avg(F.col("total_amount") - tariff.prediction()).alias("unexplained"),
+                F.avg(unexplained).alias("unexplained"),
             )
-            .withColumn("pickup_part", zone_part("pulocationid", F.col("unexplained")))
-            .withColumn("dropoff_part", zone_part("dolocationid", after_pickup))
-            .withColumn("route_part", trust * (after_pickup - F.col("dropoff_part")))
-            .drop("unexplained")
         )
-        return cls(tariff, materialize(routes))
+        return cls(tariff, materialize(_split_into_parts(routes)))
 
     @classmethod
     def load(cls, warehouse: Warehouse) -> FareModel:
-        return cls(LinearModel.from_table(warehouse.load("fare_model_terms")), warehouse.load("fare_model_routes"))
+        return cls(warehouse.load("fare_model_tariff"), warehouse.load("fare_model_routes"))
 
     def save(self, warehouse: Warehouse) -> None:
         concurrently(
             warehouse.spark,
-            lambda: warehouse.save("fare_model_terms", self.tariff.to_table(warehouse.spark)),
+            lambda: warehouse.save("fare_model_tariff", self.tariff),
             lambda: warehouse.save("fare_model_routes", self.routes),
         )
 
+    def mean_amount(self) -> Column:
+        """What the training trips paid on average."""
+        return self.routes.agg(F.sum("takings") / F.sum("trips")).scalar()
+
     def quote(self, rides: DataFrame, wet_days: DataFrame) -> DataFrame:
-        """Add ``predicted_fare`` from the route, ``trip_distance``, ``pickup_date`` and ``hour``."""
-        parts = {"pickup_part": ["pulocationid"], "dropoff_part": ["dolocationid"], "route_part": [*ROUTE]}
+        """Add ``predicted_fare`` from route, ``trip_distance``, ``pickup_date`` and ``hour``."""
+        fare = _quoted_fare(F.col("hour")).alias("predicted_fare")
+        return self._with_prices(rides, wet_days).select(*rides.columns, fare)
+
+    def quote_every_hour(self, rides: DataFrame, wet_days: DataFrame) -> DataFrame:
+        """Like ``quote`` for rides without an hour: add ``predicted_fares``, 24 of them."""
+        fares = F.transform("per_ride", lambda _, hour: _quoted_fare(hour)).alias("predicted_fares")
+        return self._with_prices(rides, wet_days).select(*rides.columns, fares)
+
+    def _with_prices(self, rides: DataFrame, wet_days: DataFrame) -> DataFrame:
+        """Add the tariff of the ride's day and the ``surcharge`` of its places."""
+        parts = {"pickup_part": ROUTE[:1], "dropoff_part": ROUTE[1:], "route_part": ROUTE}
         is_small = fits_broadcast(self.routes.count(), len(ROUTE) + 1)
-        quoted, fare = _with_features(rides, wet_days), self.tariff.prediction()
+        priced = _with_day_kind(rides, wet_days).join(F.broadcast(self.tariff), _DAY_KIND)
         for part, keys in parts.items():
             lookup = self.routes.groupBy(*keys).agg(F.max(part).alias(part))
-            quoted = quoted.join(F.broadcast(lookup) if is_small else lookup, keys, "left")
-            fare += F.coalesce(part, F.lit(0.0))
-        return quoted.select(*rides.columns, F.greatest(fare, F.lit(0.0)).alias("predicted_fare"))
+            priced = priced.join(F.broadcast(lookup) if is_small else lookup, list(keys), "left")
+        return priced.withColumn("surcharge", sum(F.coalesce(part, F.lit(0.0)) for part in parts))
 
 
-def _with_features(rides: DataFrame, wet_days: DataFrame) -> DataFrame:
-    # One row per calendar day.
-    return rides.join(F.broadcast(wet_days), "pickup_date", "left").withColumns(_features())
+def _with_day_kind(rides: DataFrame, wet_days: DataFrame) -> DataFrame:
+    """A day whose rain is unknown counts as dry. The calendar bounds the broadcast."""
+    dated = rides.join(F.broadcast(wet_days), "pickup_date", "left").fillna({"is_wet": False})
+    return dated.withColumn("is_weekend", is_weekend("pickup_date"))
 
 
-def _features() -> dict[str, Column]:
-    """Traffic makes each mile dearer, while the night and rush-hour extras are paid per ride."""
-    miles, hour, weekend = F.col("trip_distance"), F.col("hour"), is_weekend("pickup_date")
-    angles = [2 * math.pi * each / HOURS_PER_DAY for each in range(HOURS_PER_DAY)]
-    waves = {
-        f"miles_{wave.__name__}_{cycles}": miles * F.get(F.lit([wave(cycles * angle) for angle in angles]), hour)
-        for cycles in (1, 2)
-        for wave in (math.sin, math.cos)
-    }
-    return {
-        "miles": miles,
-        **waves,
-        "weekend_miles": F.when(weekend, miles).otherwise(0.0),
-        "wet_miles": F.when(F.col("is_wet"), miles).otherwise(0.0),
-        "night": ((hour < 6) | (hour >= 20)).cast("double"),
-        "rush_hour": (hour.between(16, 19) & ~weekend).cast("double"),
+def _tariff_fare(hour: Column) -> Column:
+    return F.get("per_ride", hour) + F.get("per_mile", hour) * F.col("trip_distance")
+
+
+def _quoted_fare(hour: Column) -> Column:
+    return F.greatest(_tariff_fare(hour) + F.col("surcharge"), F.lit(0.0))
+
+
+def _fit_tariff(rides: DataFrame) -> DataFrame:
+    """Ridge regression of the amount on the slot's features, alone and times the distance.
+
+    Within a slot only the distance varies, so five sums per slot are all that the fit needs.
+    """
+    miles, paid = F.col("trip_distance"), F.col("total_amount")
+    terms = [F.lit(1), miles, miles * miles, paid, paid * miles]
+    sums = np.zeros((len(_SLOTS), len(terms)))
+    for row in rides.groupBy(*_DAY_KIND, "hour").agg(*map(F.sum, terms)).collect():
+        sums[_SLOTS.index(row[:3])] = row[3:]
+    count, distance, distance_squared, takings, takings_by_distance = sums.T
+
+    ride, mile = _slot_features()
+    mixed = (ride.T * distance) @ mile
+    gram = np.block(
+        [[(ride.T * count) @ ride, mixed], [mixed.T, (mile.T * distance_squared) @ mile]]
+    )
+    target = np.concatenate([ride.T @ takings, mile.T @ takings_by_distance])
+    # The first feature is the base price of a ride, which is hardly drawn towards zero.
+    penalty = np.diag([1e-6] + [1.0] * (len(gram) - 1))
+    ride_weights, mile_weights = np.split(np.linalg.solve(gram + penalty, target), [ride.shape[1]])
+
+    prices = {
+        "per_ride": (ride @ ride_weights).reshape(-1, HOURS_PER_DAY).tolist(),
+        "per_mile": (mile @ mile_weights).reshape(-1, HOURS_PER_DAY).tolist(),
     }
+    kinds = dict(zip(_DAY_KIND, zip(*_DAY_KINDS)))
+    return rides.sparkSession.createDataFrame(pa.table(kinds | prices))
+
+
+def _slot_features() -> tuple[np.ndarray, np.ndarray]:
+    """Night and rush-hour extras are paid per ride; traffic and rain make each mile dearer."""
+    weekend, wet, hour = (np.array(column) for column in zip(*_SLOTS))
+    always, angle = np.ones(len(_SLOTS)), 2 * np.pi * hour / HOURS_PER_DAY
+    night, rush_hour = (hour < 6) | (hour >= 20), (hour >= 16) & (hour < 20) & ~weekend
+    traffic = [wave(cycles * angle) for cycles in (1, 2) for wave in (np.sin, np.cos)]
+    per_ride, per_mile = [always, night, rush_hour], [always, weekend, wet, *traffic]
+    return np.column_stack(per_ride), np.column_stack(per_mile)
+
+
+def _split_into_parts(routes: DataFrame) -> DataFrame:
+    """Share out each route's ``unexplained`` amount to its two zones and to itself."""
+    trust = F.col("trips") / (F.col("trips") + _ROUTE_PRIOR_TRIPS)
+
+    def zone_part(zone: str, unexplained: Column) -> Column:
+        same_zone = Window.partitionBy(zone)
+        evidence = F.sum(trust).over(same_zone) + _ZONE_PRIOR_ROUTES
+        return F.sum(trust * unexplained).over(same_zone) / evidence
+
+    after_pickup = F.col("unexplained") - F.col("pickup_part")
+    return (
+        routes.withColumn("pickup_part", zone_part("pulocationid", F.col("unexplained")))
+        .withColumn("dropoff_part", zone_part("dolocationid", after_pickup))
+        .withColumn("route_part", trust * (after_pickup - F.col("dropoff_part")))
+        .drop("unexplained")
+    )

@@ -1,16 +1,15 @@
-"""Linear models with few features: Spark gathers the moments in one pass, numpy solves them."""
+"""Linear models with few features: Spark gathers the moments, numpy solves them."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_INTERCEPT = "intercept"
-
 
 @dataclass(frozen=True)
 class Moments:
@@ -24,41 +23,51 @@ class Moments:
     def of(cls, rows: DataFrame, columns: Sequence[str]) -> Moments:
         """Moments of columns without nulls. A constant column has a scatter of exactly zero."""
         size = len(columns)
-        upper = np.triu_indices(size)
-        means = [f"avg({name})" for name in columns]
-        covariances = [f"covar_pop({columns[i]}, {columns[j]})" for i, j in zip(*upper)]
-        count, *values = rows.selectExpr("count(*)", *means, *covariances).first()
-        values = np.array(values if count else [0.0] * len(values))
-        scatter = np.zeros((size, size))
-        scatter[upper] = scatter.T[upper] = values[size:] * count
-        return cls(count, values[:size], scatter)
+        # One group per column keeps the aggregation narrow enough for Spark to compile.
+        stacked = rows.select(*columns, F.posexplode(F.array(*columns)).alias("place", "value"))
+        covariances = [F.covar_pop("value", name) for name in columns]
+        per_column = stacked.groupBy("place").agg(F.count("*"), F.avg("value"), *covariances)
+        count, means, scatter = 0, np.zeros(size), np.zeros((size, size))
+        for place, count, mean, *products in per_column.collect():
+            means[place], scatter[place] = mean, np.multiply(products, count)
+        return cls(count, means, scatter)
 
 
 @dataclass(frozen=True)
 class LinearModel:
-    intercept: float
-    weights: Mapping[str, float]
+    """``level``, plus each feature's weight times its departure from its mean.
+
+    A missing value counts as the feature's mean.
+    """
+
+    features: Sequence[str]
+    means: Sequence[float]
+    weights: Sequence[float]
+    level: float
 
     @classmethod
-    def fit(cls, rows: DataFrame, features: Sequence[str], target: str, penalty: float) -> LinearModel:
-        """Ridge regression. A positive ``penalty`` gives weight 0 to a feature that never varies."""
-        moments = Moments.of(rows, [*features, target])
+    def fit(
+        cls, rows: DataFrame, features: Sequence[str], target: str, penalty: float
+    ) -> LinearModel:
+        """Ridge regression. A positive ``penalty`` gives no weight to a constant feature."""
+        means = rows.agg(*[F.coalesce(F.avg(name), F.lit(0.0)) for name in features]).first()
+        moments = Moments.of(rows.fillna(dict(zip(features, means))), [*features, target])
         among_features, with_target = moments.scatter[:-1, :-1], moments.scatter[:-1, -1]
         weights = np.linalg.solve(among_features + penalty * np.eye(len(features)), with_target)
-        intercept = moments.means[-1] - weights @ moments.means[:-1]
-        return cls(float(intercept), dict(zip(features, weights.tolist())))
+        return cls(list(features), list(means), weights.tolist(), float(moments.means[-1]))
 
     @classmethod
-    def from_table(cls, terms: DataFrame) -> LinearModel:
-        weights = dict(terms.collect())
-        return cls(weights.pop(_INTERCEPT), weights)
+    def from_table(cls, table: DataFrame) -> LinearModel:
+        return cls(**table.first().asDict())
 
     def to_table(self, spark: SparkSession) -> DataFrame:
-        """One row per ``term``, with its ``weight``."""
-        terms = {_INTERCEPT: self.intercept, **self.weights}
-        as_map = F.map_from_arrays(F.lit(list(terms)), F.lit(list(terms.values())))
-        return spark.range(1, numPartitions=1).select(F.explode(as_map).alias("term", "weight"))
+        """The model as a single row."""
+        return spark.createDataFrame(pa.Table.from_pylist([vars(self)]))
 
     def prediction(self) -> Column:
         """The model's value for a row that has the features as columns."""
-        return sum((F.col(name) * weight for name, weight in self.weights.items()), F.lit(self.intercept))
+        effects = [
+            F.coalesce(F.col(name) - float(mean), F.lit(0.0)) * float(weight)
+            for name, mean, weight in zip(self.features, self.means, self.weights, strict=True)
+        ]
+        return sum(effects, F.lit(self.level))

@@ -1,200 +1,87 @@
-"""Answers to many validated requests at once.
+"""Answers to many requests at once: worked out per question, then handed to all who asked it.
 
-Requests are never joined to single trips, because the busiest route has both the most trips and
-the most requests. Equal requests become one *question*, trips are summed up before they meet the
-questions, and the answers are handed back to the requests at the end.
+``asked`` is always requests with their questions, as ``questions.with_questions`` gives them.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mobility.functions.dates import hour_label, month_of
-from mobility.functions.money import TOTALS, fare_totals, mean_fare
+from mobility.functions.dates import HOURS_PER_DAY, hour_label, month_of
+from mobility.functions.money import mean_fare, money_text
 from mobility.operators import requests as rq
-from mobility.operators.fares import cheapest_hour
-from mobility.operators.ordering import running_totals
-from mobility.operators.staging import fits_broadcast, materialize
-from mobility.operators.trips import counted_trips
-from mobility.schemas import FIRST_ZONE, LAST_ZONE, ROUTE
-
-ROUTE_DAY = ("pickup_date", *ROUTE)
-QUESTION = (*ROUTE_DAY, "reach")
-
+from mobility.operators.joins import look_up
+from mobility.operators.questions import CITYWIDE, QUESTION, hourly_totals
+from mobility.operators.staging import materialize
+from mobility.operators.trips import count_trips, of_months
 
-def zone_requests(validated: DataFrame) -> DataFrame:
-    """``request_id`` and ``QUESTION`` of every valid request that names zones."""
-    return validated.where(rq.asks_for_fares()).select("request_id", *_question())
 
+def hourly_figures(asked: DataFrame, trips: DataFrame) -> DataFrame:
+    """The report lines of every distinct question: ``hour``, ``trip_count`` and the mean fare.
 
-def count_requests(validated: DataFrame) -> DataFrame:
-    """``request_id`` and ``pickup_date`` of every valid date-only request."""
-    asked = validated.where(rq.asks_for_counts())
-    return asked.select("request_id", F.col("trip_date").alias("pickup_date"))
-
-
-def hourly_counts(asked: DataFrame, trips: DataFrame) -> DataFrame:
-    """``trip_count`` per ``pickup_date`` and ``hour``, read from the asked months only."""
-    months = [row[0] for row in asked.select(month_of("pickup_date")).distinct().collect()]
-    counted = counted_trips(trips.where(F.col("file_month").isin(months)))
-    return counted.groupBy("pickup_date", "hour").agg(F.count("*").alias("trip_count"))
+    A date-only question has no fares. The result is materialized.
+    """
+    fare = F.when(F.col("pulocationid") != CITYWIDE, mean_fare())
+    lines = hourly_totals(asked, trips).select(
+        *QUESTION,
+        hour_label("hour").alias("hour"),
+        "trip_count",
+        fare.alias("average_fare"),
+        money_text(fare).alias("fare_text"),
+    )
+    return materialize(lines)
 
 
-def hourly_fares(asked: DataFrame, trips: DataFrame) -> DataFrame:
-    """``TOTALS`` per ``QUESTION`` and ``hour``, for the hours in which a trip matches."""
-    return matching_totals(asked, trips, ["hour"])
+def citywide_counts(asked: DataFrame, trips: DataFrame) -> DataFrame:
+    """The report lines of date-only questions alone, which need no column but the pickup time."""
+    months = asked.where(rq.asks_for_counts()).select(month_of("pickup_date")).distinct().collect()
+    counts = count_trips(of_months(trips, [row[0] for row in months]), "pickup_date", "hour")
+    return counts.withColumns({"hour": hour_label("hour"), "pulocationid": F.lit(CITYWIDE)})
 
 
-def matching_totals(asked: DataFrame, trips: DataFrame, split_by: Sequence[str] = ()) -> DataFrame:
-    """``TOTALS`` of the trips that match each distinct ``QUESTION``, if any do.
+def count_tables(asked: DataFrame, figures: DataFrame) -> DataFrame:
+    """One row per date-only request and hour with trips."""
+    # One row per hour of the calendar.
+    counts = figures.where(F.col("pulocationid") == CITYWIDE)
+    answered = asked.where(rq.asks_for_counts()).join(F.broadcast(counts), "pickup_date")
+    return answered.select("request_id", "hour", "trip_count")
 
-    The caps of a day and route are sorted in among its trip distances. The running total at a
-    cap then covers exactly the trips within it, so the work grows with caps plus distances and
-    not with their product.
-    """
-    group = [*ROUTE_DAY, *split_by]
-    by_distance = materialize(
-        _trips_of_asked_routes(asked, trips)
-        .groupBy(*group, _reach("trip_distance"))
-        .agg(*fare_totals())
-    )
-    caps = by_distance.select(*group).distinct().join(asked.select(*QUESTION).distinct(), [*ROUTE_DAY])
-    interleaved = by_distance.withColumn("is_cap", F.lit(False)).unionByName(
-        caps.withColumn("is_cap", F.lit(True)), allowMissingColumns=True
-    )
-    swept = running_totals(interleaved, group, ["reach", "is_cap"], TOTALS)
-    return swept.where(F.col("is_cap") & F.col("trip_count").isNotNull()).drop("is_cap")
 
+def fare_tables(asked: DataFrame, figures: DataFrame) -> DataFrame:
+    """One row per zone request and hour with matching trips."""
+    zone_requests = asked.where(rq.asks_for_fares())
+    answered = look_up(zone_requests, figures, QUESTION, matches_per_key=HOURS_PER_DAY)
+    return answered.select("request_id", "hour", "trip_count", "average_fare", "fare_text")
 
-def summaries(validated: DataFrame, counts: DataFrame, fares: DataFrame) -> DataFrame:
-    """One row per request: final status, title, matching trips and the cheapest hour.
 
-    ``counts`` and ``fares`` are the results of ``hourly_counts`` and ``hourly_fares``.
-    """
-    day_totals = counts.groupBy("pickup_date").agg(F.sum("trip_count").alias("trip_count"))
-    route_totals = fares.groupBy(*QUESTION).agg(
-        F.sum("trip_count").alias("trip_count"), cheapest_hour().alias("cheapest")
-    )
-    return _answered(validated.withColumn("title", rq.title()), day_totals, route_totals).select(
-        "request_id",
-        "status",
-        F.when(rq.is_valid(), F.col("title")).alias("title"),
-        F.when(F.col("trip_date").isNotNull(), F.coalesce("trip_count", F.lit(0))).alias("trip_count"),
-        hour_label("cheapest.hour").alias("cheapest_hour"),
-        F.col("cheapest.fare").alias("cheapest_fare"),
-    )
-
-
-def hourly_answers(validated: DataFrame, counts: DataFrame, fares: DataFrame) -> DataFrame:
+def all_tables(asked: DataFrame, figures: DataFrame) -> DataFrame:
     """One row per request and hour with trips; any other request has one row with hour ``none``."""
-    return _answered(validated, counts, fares).select(
+    return look_up(asked, figures, QUESTION, "left", matches_per_key=HOURS_PER_DAY).select(
         "request_id",
-        F.coalesce(hour_label("hour"), F.lit("none")).alias("hour"),
-        "status",
+        F.coalesce("hour", F.lit("none")).alias("hour"),
+        _final_status().alias("status"),
         "trip_count",
-        mean_fare().alias("average_fare"),
+        "average_fare",
     )
 
 
-def without_data(asked: DataFrame, trips: DataFrame) -> DataFrame:
-    """The zone requests that not even the shortest trip of their day and route matches."""
-    shortest = _shortest_trips(_trips_of_asked_routes(asked, trips))
-    unmatched = F.col("shortest").isNull() | (F.col("shortest") > F.col("reach"))
-    return asked.join(shortest, [*ROUTE_DAY], "left").where(unmatched).select(*asked.columns)
-
-
-def fallback_days(asked: DataFrame, trips: DataFrame) -> DataFrame:
-    """The distinct questions that no trip matches, each with its ``fallback_date`` if it has one.
-
-    That is the latest earlier day on which the route had a trip within the cap. A day qualifies
-    if its shortest trip does, so a route's whole history shrinks to one entry per calendar day.
-    """
-    # Asked routes join two valid zones, so there are at most LAST_ZONE squared.
-    asked_routes = F.broadcast(asked.select(*ROUTE).distinct())
-    histories = (
-        _shortest_trips(counted_trips(trips).join(asked_routes, [*ROUTE], "left_semi"))
-        .groupBy(*ROUTE)
-        .agg(F.collect_list(F.struct(F.col("pickup_date").alias("day"), "shortest")).alias("days"))
+def summaries(asked: DataFrame, figures: DataFrame) -> DataFrame:
+    """One row per request: final status, title, matching trips and the cheapest hour."""
+    priced_hour = F.when(F.isnotnull("average_fare"), F.struct("average_fare", "hour"))
+    per_question = figures.groupBy(*QUESTION).agg(
+        F.sum("trip_count").alias("trip_count"), F.min(priced_hour).alias("cheapest")
     )
-    fitting = F.filter(
-        "days", lambda entry: (entry.day <= F.col("pickup_date")) & (entry.shortest <= F.col("reach"))
-    )
-    return (
-        asked.select(*QUESTION)
-        .distinct()
-        .join(histories, [*ROUTE], "left")
-        .select(*QUESTION, F.array_max(fitting.getField("day")).alias("fallback_date"))
-        .where(~F.col("fallback_date").eqNullSafe(F.col("pickup_date")))
-    )
-
-
-def fallback_fares(asked: DataFrame, trips: DataFrame) -> DataFrame:
-    """For each zone request without data, the trips and mean fare of its fallback day."""
-    unanswered = materialize(fallback_days(asked, trips))
-    moved = unanswered.dropna(subset="fallback_date").withColumn("pickup_date", F.col("fallback_date"))
-    totals = matching_totals(moved, trips).withColumnRenamed("pickup_date", "fallback_date")
-    offers = unanswered.join(totals, ["fallback_date", *ROUTE, "reach"], "left")
-    return asked.join(offers, [*QUESTION]).select(
+    per_question = materialize(per_question.select(*QUESTION, "trip_count", "cheapest.*"))
+    return look_up(asked, per_question, QUESTION, "left").select(
         "request_id",
-        "fallback_date",
-        F.coalesce("trip_count", F.lit(0)).alias("trip_count"),
-        mean_fare().alias("average_fare"),
+        _final_status().alias("status"),
+        F.when(_final_status() == rq.VALID, rq.title()).alias("title"),
+        F.when(rq.is_valid(), F.coalesce("trip_count", F.lit(0))).alias("trip_count"),
+        F.col("hour").alias("cheapest_hour"),
+        F.col("average_fare").alias("cheapest_fare"),
     )
 
 
-def _reach(distance: str) -> Column:
-    """A distance or cap with NaN in place of null.
-
-    Spark puts NaN above every number and holds it equal to itself. So no cap admits every trip,
-    a trip of unknown length fails every real cap, and questions can be joined by equality.
-    """
-    return F.coalesce(distance, F.lit(float("nan"))).alias("reach")
-
-
-def _shortest_trips(counted: DataFrame) -> DataFrame:
-    return counted.groupBy(*ROUTE_DAY).agg(F.min(_reach("trip_distance")).alias("shortest"))
-
-
-def _question() -> list[Column]:
-    return [
-        F.col("trip_date").alias("pickup_date"),
-        F.col("pickup_id").alias("pulocationid"),
-        F.col("dropoff_id").alias("dolocationid"),
-        _reach("distance_cap"),
-    ]
-
-
-def _trips_of_asked_routes(asked: DataFrame, trips: DataFrame) -> DataFrame:
-    """The counted trips of the asked months, thinned out before they are shuffled.
-
-    If the asked days and routes are few enough to broadcast, only their trips remain. Otherwise
-    the surplus goes after the trips have been summed up, where no route is heavier than another.
-    """
-    wanted = asked.select(*ROUTE_DAY).distinct()
-    per_month = dict(wanted.groupBy(month_of("pickup_date")).count().collect())
-    counted = counted_trips(trips.where(F.col("file_month").isin(list(per_month))))
-    for zone in ROUTE:
-        counted = counted.where(F.col(zone).between(FIRST_ZONE, LAST_ZONE))
-    if fits_broadcast(sum(per_month.values()), len(ROUTE_DAY)):
-        return counted.join(F.broadcast(wanted), [*ROUTE_DAY], "left_semi")
-    return counted
-
-
-def _answered(validated: DataFrame, by_day: DataFrame, by_question: DataFrame) -> DataFrame:
-    """Give each request the rows that answer it, and ``NO_DATA`` to a zone request without any.
-
-    Each kind of request is joined by itself, which keeps the null keys of the others out of
-    the shuffle.
-    """
-    asked = validated.select("*", *_question())
-    counts = asked.where(rq.asks_for_counts()).join(by_day, "pickup_date", "left")
-    fares = (
-        asked.where(rq.asks_for_fares())
-        .join(by_question, [*QUESTION], "left")
-        .withColumn("status", F.when(F.col("trip_count").isNull(), rq.NO_DATA).otherwise(rq.VALID))
-    )
-    refused = asked.where(~rq.is_valid())
-    return fares.unionByName(counts, allowMissingColumns=True).unionByName(
-        refused, allowMissingColumns=True
-    )
+def _final_status() -> Column:
+    """A zone request without matches has ``NO_DATA``, while a day without trips is no failure."""
+    unmatched = rq.asks_for_fares() & F.isnull("trip_count")
+    return F.when(unmatched, rq.NO_DATA).otherwise(F.col("status"))

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mobility.functions.money import fare_totals
+from mobility.functions.zones import FIRST_ZONE, LAST_ZONE, is_zone
 from mobility.operators.staging import materialize
 from mobility.operators.trips import counted_trips, with_fare
-from mobility.schemas import FIRST_ZONE, LAST_ZONE, ROUTE
+from mobility.schemas import ROUTE
 
 # A chain's cost is cents * _LEG_SPAN + legs: one number that adds up along the chain and orders
 # chains by price first and by legs second. No chain under comparison has this many legs.
@@ -19,11 +20,11 @@ _LEG_SPAN = 1024
 
 def priced_legs(trips: DataFrame, min_trips: int) -> DataFrame:
     """The routes between two valid zones with enough paid trips, at their mean in whole cents."""
-    origin, destination = (F.col(zone) for zone in ROUTE)
+    origin, destination = ROUTE
     paid = trips.where(
-        origin.between(FIRST_ZONE, LAST_ZONE)
-        & destination.between(FIRST_ZONE, LAST_ZONE)
-        & (origin != destination)
+        is_zone(origin)
+        & is_zone(destination)
+        & (F.col(origin) != F.col(destination))
         & (F.col("total_amount") >= 0.01)
     )
     return (

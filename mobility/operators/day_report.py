@@ -8,13 +8,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mobility.functions.dates import hour_label
+from mobility.functions.dates import HOURS_PER_DAY, hour_label
 from mobility.functions.money import fare_totals, mean_fare, money_text
 from mobility.operators import requests as rq
-from mobility.operators.demand import count_trips
-from mobility.operators.fares import cheapest_hour
 from mobility.operators.staging import materialize
-from mobility.operators.trips import counted_trips, picked_up_between
+from mobility.operators.trips import count_trips, counted_trips, picked_up_on
 
 
 class RequestRefused(ValueError):
@@ -38,9 +36,9 @@ class Request:
         """Check parameters as typed, by the same rules as a whole log of requests."""
         row = [F.lit(typed.get(name)).cast("string").alias(name) for name in rq.PARAMETERS]
         validated = rq.validate(spark.sql("VALUES (1)").select(row), bounds)
-        status, *values = validated.select("status", *rq.PARSED, rq.title()).first()
+        [(status, *values)] = validated.select("status", *rq.PARSED, rq.title()).collect()
         if status != rq.VALID:
-            raise RequestRefused(status, rq.messages(bounds)[status])
+            raise RequestRefused(status, rq.refusals(bounds)[status])
         return cls(*values)
 
 
@@ -54,36 +52,46 @@ class Report:
     hours: DataFrame
 
 
-def count_report(trips: DataFrame, request: Request) -> Report:
-    counts = count_trips(picked_up_between(trips, request.trip_date, request.trip_date), "hour")
+def count_report(trips: DataFrame, request: Request, all_hours: bool = False) -> Report:
+    """Trips per hour. Hours without trips are left out, unless ``all_hours`` asks for zeros."""
+    counts = count_trips(picked_up_on(trips, request.trip_date), "hour")
+    if all_hours:
+        hours = trips.sparkSession.range(HOURS_PER_DAY, numPartitions=1).toDF("hour")
+        counts = hours.join(counts, "hour", "left").fillna(0)
     return Report(rq.VALID, request.title, None, _in_hour_order(counts))
 
 
 def fare_report(trips: DataFrame, request: Request) -> Report:
-    matching = picked_up_between(trips, request.trip_date, request.trip_date).where(
+    """Mean fare per hour, with the cheapest hour marked: the earliest one if means are equal."""
+    hours = materialize(_in_hour_order(hourly_fares(trips, request)))
+    # One line per hour of the day.
+    lines = hours.collect()
+    priced = [line for line in lines if line.average_fare is not None]
+    cheapest = min(priced, key=lambda line: (line.average_fare, line.hour), default=None)
+    hours = hours.withColumn("is_cheapest", F.col("hour").eqNullSafe(cheapest and cheapest.hour))
+    if not lines:
+        return Report(rq.NO_DATA, request.title, rq.NO_DATA_MESSAGE, hours)
+    note = cheapest and (
+        f"The cheapest hour from zone {request.pickup_id} to zone {request.dropoff_id} "
+        f"is {cheapest.hour}, at ${cheapest.fare_text} on average."
+    )
+    return Report(rq.VALID, request.title, note, hours)
+
+
+def hourly_fares(trips: DataFrame, request: Request) -> DataFrame:
+    matching = picked_up_on(trips, request.trip_date).where(
         (F.col("pulocationid") == request.pickup_id) & (F.col("dolocationid") == request.dropoff_id)
     )
     if request.distance_cap is not None:
         matching = matching.where(F.col("trip_distance") <= request.distance_cap)
-    totals = materialize(_in_hour_order(counted_trips(matching).groupBy("hour").agg(*fare_totals())))
-
-    hour_count, best_hour, best_fare = totals.agg(
-        F.count("*"), cheapest_hour().getField("hour"), money_text(cheapest_hour().getField("fare"))
-    ).first()
-    hours = totals.select(
-        "hour",
-        "trip_count",
-        mean_fare().alias("average_fare"),
-        money_text(mean_fare()).alias("fare_text"),
-        F.col("hour").eqNullSafe(best_hour).alias("is_cheapest"),
+    return (
+        counted_trips(matching)
+        .groupBy("hour")
+        .agg(*fare_totals())
+        .select("hour", "trip_count", mean_fare().alias("average_fare"))
+        .withColumn("fare_text", money_text("average_fare"))
     )
-    if not hour_count:
-        return Report(rq.NO_DATA, request.title, rq.NO_DATA_MESSAGE, hours)
-    route = f"from zone {request.pickup_id} to zone {request.dropoff_id}"
-    note = f"The cheapest hour {route} is {best_hour}, at ${best_fare} on average." if best_hour else None
-    return Report(rq.VALID, request.title, note, hours)
 
 
 def _in_hour_order(hourly: DataFrame) -> DataFrame:
-    """Label and sort at most 24 aggregated rows, without the extra pass of a global sort."""
-    return hourly.withColumn("hour", hour_label("hour")).coalesce(1).sortWithinPartitions("hour")
+    return hourly.withColumn("hour", hour_label("hour")).orderBy("hour")

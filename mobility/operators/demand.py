@@ -1,49 +1,48 @@
 """Trip counts over time, for the city, its districts and its zones."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mobility.functions.dates import all_hours, hour_label
 from mobility.operators.trips import (
     UNKNOWN_DISTRICT,
     calendar_days,
-    counted_trips,
-    pickup_date,
+    count_trips,
     with_district,
+    with_pickup_zone,
 )
 from mobility.schemas import PICKUP_TIME
 
-
-def count_trips(trips: DataFrame, *keys: str) -> DataFrame:
-    """``trip_count`` of the counted trips per ``keys``. Groups without trips are absent."""
-    return counted_trips(trips).groupBy(*keys).agg(F.count("*").alias("trip_count"))
+# Peak hours are searched in blocks of a few clock hours. Times are in microseconds.
+_HOUR = 3_600_000_000
+_HOURS_PER_BLOCK = 3
 
 
 def zone_day_counts(trips: DataFrame) -> DataFrame:
-    return count_trips(_with_pickup_zone(trips), "pulocationid", "pickup_date")
+    return count_trips(with_pickup_zone(trips), "pulocationid", "pickup_date")
 
 
 def hourly_counts_with_day_totals(trips: DataFrame) -> DataFrame:
-    day = Window.partitionBy("pickup_date")
-    hourly = count_trips(trips, "file_month", "pickup_date", "hour")
-    return hourly.withColumns({"hour": hour_label("hour"), "day_count": F.sum("trip_count").over(day)})
+    return (
+        count_trips(trips, "file_month", "pickup_date", "hour")
+        .withColumn("hour", hour_label("hour"))
+        .withColumn("day_count", F.sum("trip_count").over(Window.partitionBy("pickup_date")))
+    )
 
 
 def dense_district_hours(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Pickups per district and hour, with a zero for every hour of the calendar that has none."""
     keys = ["district", "pickup_date", "hour"]
     districts = zones.agg(F.array_union(F.collect_set("district"), F.lit([UNKNOWN_DISTRICT])))
-    zeros = (
+    every_hour = (
         calendar_days(trips)
         .withColumn("districts", districts.scalar())
         .withColumn("district", F.explode("districts"))
-        .select("district", "pickup_date", F.explode(all_hours()).alias("hour"), F.lit(0).alias("trips"))
+        .select("district", "pickup_date", F.explode(all_hours()).alias("hour"))
     )
-    ones = with_district(counted_trips(trips), zones).select(*keys, F.lit(1).alias("trips"))
     return (
-        ones.unionByName(zeros)
-        .groupBy(*keys)
-        .agg(F.sum("trips").alias("trip_count"))
+        every_hour.join(count_trips(with_district(trips, zones), *keys), keys, "left")
+        .fillna({"trip_count": 0})
         .withColumn("hour", hour_label("hour"))
     )
 
@@ -68,7 +67,7 @@ def with_idle_days(zone_days: DataFrame, days: DataFrame) -> DataFrame:
 def zone_trend(trips: DataFrame) -> DataFrame:
     """Each zone's daily pickups beside its last seven days, a week earlier and the month so far."""
     by_day = Window.partitionBy("pulocationid").orderBy(F.unix_date("pickup_date"))
-    in_month = Window.partitionBy("pulocationid", F.trunc("pickup_date", "month")).orderBy("pickup_date")
+    zone_month = Window.partitionBy("pulocationid", F.trunc("pickup_date", "month"))
     total = F.sum("trip_count")
     week_before = total.over(by_day.rangeBetween(-7, -7))
     return zone_day_counts(trips).select(
@@ -76,7 +75,7 @@ def zone_trend(trips: DataFrame) -> DataFrame:
         total.over(by_day.rangeBetween(-6, 0)).alias("trailing_week"),
         F.coalesce(week_before, F.lit(0)).alias("week_before"),
         (F.col("trip_count") / week_before).alias("week_ratio"),
-        total.over(in_month).alias("month_to_date"),
+        total.over(zone_month.orderBy("pickup_date")).alias("month_to_date"),
     )
 
 
@@ -98,43 +97,41 @@ def unusual_days(trips: DataFrame, threshold: float) -> DataFrame:
 def peak_hours(trips: DataFrame) -> DataFrame:
     """Each zone's busiest sixty minutes of each month, beside its busiest clock hour.
 
-    Sixty minutes from some moment of a clock hour are the rest of that hour plus the next hour
-    up to the same moment. So each clock hour is worked out by itself, from its own pickups and a
-    copy of the next hour's, and even the busiest zone is spread over hundreds of groups.
+    Each block of a few hours is searched by itself, from its own pickups and a copy of those of
+    the hour after it. So even the busiest zone is spread over hundreds of groups.
     """
     zone_month = ["file_month", "pulocationid"]
-    clock_hour = F.unix_date(pickup_date()).cast("bigint") * 24 + F.hour(PICKUP_TIME)
-    roles = F.array(_role(clock_hour, is_own=True), _role(clock_hour - 1, is_own=False))
-    moments = count_trips(_with_pickup_zone(trips), *zone_month, PICKUP_TIME).select(
-        "*", _microsecond_of_hour().alias("moment"), F.inline(roles)
+    since_year_one = f"({PICKUP_TIME} - TIMESTAMP_NTZ '0001-01-01') div INTERVAL 1 MICROSECOND"
+    own_block = F.floor(F.col("clock_hour") / _HOURS_PER_BLOCK)
+    block_an_hour_ago = F.floor((F.col("clock_hour") - 1) / _HOURS_PER_BLOCK)
+    moments = (
+        count_trips(with_pickup_zone(trips), *zone_month, PICKUP_TIME)
+        .withColumn("moment", F.expr(since_year_one))
+        .withColumn("clock_hour", F.expr(f"moment div {_HOUR}"))
+        .withColumn("block", F.explode(F.sequence(block_an_hour_ago, own_block)))
     )
 
-    # At equal moments the hour's own pickups come first, since a window excludes its end.
-    sweep = Window.partitionBy(*zone_month, "clock_hour").orderBy("moment", F.desc("is_own"))
-    start, end = Window.unboundedPreceding, Window.unboundedFollowing
-    pickups, is_own = F.col("trip_count"), F.col("is_own")
-    in_hour = F.sum(F.when(is_own, pickups)).over(sweep.rowsBetween(start, end))
-    gained = F.sum(F.when(is_own, -pickups).otherwise(pickups)).over(sweep.rowsBetween(start, -1))
+    # A difference of two running sums, since Spark would add up a sliding frame anew for each row.
+    in_order = Window.partitionBy(*zone_month, "block").orderBy("moment")
+    pickups, start = F.sum("trip_count"), Window.unboundedPreceding
+    until_end = pickups.over(in_order.rangeBetween(start, _HOUR - 1))
+    until_start = pickups.over(in_order.rowsBetween(start, 0)) - F.col("trip_count")
+    busiest_first = F.struct((-F.col("in_window")).alias("rank"), PICKUP_TIME, "in_window")
+    clock_hours = [
+        F.sum(F.when(F.col("clock_hour") % _HOURS_PER_BLOCK == place, F.col("trip_count")))
+        for place in range(_HOURS_PER_BLOCK)
+    ]
     return (
-        moments.withColumns({"in_hour": in_hour, "in_window": in_hour + F.coalesce(gained, F.lit(0))})
-        .where(is_own)
+        moments.withColumn("in_window", until_end - until_start)
+        .where(F.col("block") == own_block)
+        .groupBy(*zone_month, "block")
+        .agg(F.min(busiest_first).alias("peak"), F.greatest(*clock_hours).alias("in_hour"))
         .groupBy(*zone_month)
-        .agg(
-            F.min_by(PICKUP_TIME, F.struct(-F.col("in_window"), PICKUP_TIME)).alias("peak_start"),
-            F.max("in_window").alias("peak_trips"),
-            F.max("in_hour").alias("clock_hour_trips"),
+        .agg(F.min("peak").alias("peak"), F.max("in_hour").alias("clock_hour_trips"))
+        .select(
+            *zone_month,
+            F.col(f"peak.{PICKUP_TIME}").alias("peak_start"),
+            F.col("peak.in_window").alias("peak_trips"),
+            "clock_hour_trips",
         )
     )
-
-
-def _with_pickup_zone(trips: DataFrame) -> DataFrame:
-    return trips.where(F.col("pulocationid").isNotNull())
-
-
-def _role(clock_hour: Column, is_own: bool) -> Column:
-    return F.struct(clock_hour.alias("clock_hour"), F.lit(is_own).alias("is_own"))
-
-
-def _microsecond_of_hour() -> Column:
-    seconds = F.minute(PICKUP_TIME) * 60 + F.extract(F.lit("second"), PICKUP_TIME).cast("double")
-    return F.rint(seconds * 1_000_000).cast("bigint")

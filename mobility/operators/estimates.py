@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from mobility.functions.dates import hour_label
 from mobility.functions.money import to_dollars
-from mobility.operators.staging import broadcast_if_small, materialize
-from mobility.operators.trips import counted_trips, routed_trips, with_fare
+from mobility.operators.joins import look_up
+from mobility.operators.staging import materialize
+from mobility.operators.trips import counted_trips, routed_trips, with_fare, with_pickup_zone
 from mobility.schemas import ROUTE
 
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -26,17 +27,13 @@ _LOT_BITS = 10
 
 def fare_quantiles(trips: DataFrame) -> DataFrame:
     """Approximate fare quantiles per pickup zone and hour. Each is a fare that was really paid."""
-    fares = with_fare(counted_trips(trips.where(F.col("pulocationid").isNotNull())))
     quantiles = F.percentile_approx("cents", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
+    named = [to_dollars(quantiles[place]).alias(name) for place, name in enumerate(_QUANTILES)]
     return (
-        fares.groupBy("pulocationid", "hour")
-        .agg(F.count("*").alias("fare_count"), quantiles.alias("quantiles"))
-        .select(
-            "pulocationid",
-            hour_label("hour").alias("hour"),
-            "fare_count",
-            *[to_dollars(F.col("quantiles")[place]).alias(name) for place, name in enumerate(_QUANTILES)],
-        )
+        with_fare(counted_trips(with_pickup_zone(trips)))
+        .groupBy("pulocationid", "hour")
+        .agg(F.count("*").alias("fare_count"), *named)
+        .withColumn("hour", hour_label("hour"))
     )
 
 
@@ -85,35 +82,37 @@ def lottery_ticket(seed: int) -> Column:
 
     It is drawn from the row's place in its file, so repeated rows take their chances separately.
     """
-    return F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.file_size", "_metadata.row_index")
+    place = [f"_metadata.{name}" for name in ("file_name", "file_size", "row_index")]
+    return F.xxhash64(F.lit(seed), *place)
 
 
 def stratified_sample(rows: DataFrame, strata: Sequence[str], one_in: int) -> DataFrame:
     """Exactly ``ceil(n / one_in)`` of each stratum's n rows: those with the lowest ``ticket``.
 
-    No stratum is sorted. A first pass counts the tickets per lot and finds the lot in which the
-    quota runs out. Lower lots are taken whole, and only that one lot is ranked. The result has
-    the stratum's ``population``.
+    No stratum is sorted as a whole. A first pass counts the tickets per lot and finds the lot in
+    which the quota runs out. The second takes the lower lots whole and the first tickets of that
+    one. The result has the stratum's ``population``.
     """
-    lot = F.shiftright("ticket", 64 - _LOT_BITS)
+    rows = rows.withColumn("lot", F.shiftright("ticket", 64 - _LOT_BITS))
     stratum = Window.partitionBy(*strata)
-    quota = F.ceil(F.col("population") / one_in)
+    in_lower_lots = F.sum("count").over(stratum.orderBy("lot")) - F.col("count")
     cutoffs = (
-        rows.groupBy(*strata, lot.alias("last_lot"))
+        rows.groupBy(*strata, "lot")
         .count()
         .withColumn("population", F.sum("count").over(stratum))
-        .withColumn("places_left", quota - F.sum("count").over(stratum.orderBy("last_lot")) + F.col("count"))
+        .withColumn("places_left", F.ceil(F.col("population") / one_in) - in_lower_lots)
         .where(F.col("places_left").between(1, F.col("count")))
-        .drop("count")
+        .select(*strata, "population", F.col("lot").alias("last_lot"), "places_left")
     )
-    judged = rows.join(broadcast_if_small(materialize(cutoffs)), list(strata))
-    contested = (
-        judged.where(lot == F.col("last_lot"))
-        .withColumn("place", F.row_number().over(stratum.orderBy("ticket")))
-        .where(F.col("place") <= F.col("places_left"))
-        .drop("place")
+    lot, last_lot = F.col("lot"), F.col("last_lot")
+    in_lot = Window.partitionBy(*strata, "lot").orderBy("ticket")
+    return (
+        look_up(rows, materialize(cutoffs), strata)
+        .where(lot <= last_lot)
+        .withColumn("place", F.row_number().over(in_lot))
+        .where((lot < last_lot) | (F.col("place") <= F.col("places_left")))
+        .drop("lot", "last_lot", "place", "places_left")
     )
-    return judged.where(lot < F.col("last_lot")).unionByName(contested).drop("last_lot", "places_left")
 
 
 def _cube_size() -> list[Column]:

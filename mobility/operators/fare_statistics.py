@@ -1,11 +1,5 @@
-"""Fare statistics that meter slips and refunds cannot distort.
+"""Fare statistics that meter slips and refunds cannot distort."""
 
-Order statistics are exact and are read off a histogram, which holds one row per group and price
-in cents. A group's histogram grows with its range of prices and not with its trips, so the
-busiest route is no heavier than any other.
-"""
-
-from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,8 +7,17 @@ from pyspark.sql import functions as F
 
 from mobility.functions.dates import hour_label
 from mobility.functions.money import fare_totals, mean_fare, merged_totals, to_dollars
-from mobility.operators.staging import broadcast_if_small, materialize
-from mobility.operators.trips import counted_trips, pickup_date, routed_trips, with_district, with_fare
+from mobility.operators.histograms import fare_at, histogram, median_fare, ranked
+from mobility.operators.joins import look_up
+from mobility.operators.staging import materialize
+from mobility.operators.trips import (
+    counted_trips,
+    pickup_date,
+    routed_trips,
+    with_district,
+    with_fare,
+    with_pickup_zone,
+)
 from mobility.schemas import DROPOFF_TIME, PICKUP_TIME, ROUTE
 
 # Clipping passes that share one shuffle, before the finished routes are set aside.
@@ -24,47 +27,47 @@ _PASSES_PER_JOB = 4
 def rollup(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips, mean and median fare per zone, district and month, and over everything."""
     levels = ["file_month", "district", "pulocationid"]
-    counted = counted_trips(trips.where(F.col("pulocationid").isNotNull()))
-    by_zone = with_district(_histogram(counted, ["file_month", "pulocationid"]), zones)
+    by_zone = histogram(counted_trips(with_pickup_zone(trips)), ["file_month", "pulocationid"])
     sets = [[*levels[:depth], "cents"] for depth in range(len(levels) + 1)]
-    histograms = by_zone.groupingSets(sets, *levels, "cents").agg(F.sum("trips").alias("trips"))
-
-    fares = F.col("fares")
-    middle_two = _fare_at(F.floor((fares + 1) / 2)) + _fare_at(F.floor(fares / 2) + 1)
+    by_level = (
+        with_district(by_zone, zones)
+        .groupingSets(sets, *levels, "cents")
+        .agg(F.sum("trips").alias("trips"))
+    )
     level = (
-        F.when(F.col("pulocationid").isNotNull(), "zone")
-        .when(F.col("district").isNotNull(), "district")
-        .when(F.col("file_month").isNotNull(), "month")
+        F.when(F.isnotnull("pulocationid"), "zone")
+        .when(F.isnotnull("district"), "district")
+        .when(F.isnotnull("file_month"), "month")
         .otherwise("all")
     )
     return (
-        _ranked(histograms, levels)
+        ranked(by_level, levels)
         .groupBy(*levels)
         .agg(
             F.sum("trips").alias("trip_count"),
-            mean_fare(F.sum(F.col("cents") * F.col("trips")), F.max(fares)).alias("average_fare"),
-            to_dollars(middle_two / 2).alias("median_fare"),
+            mean_fare(_total_cents(), F.max("fares")).alias("average_fare"),
+            to_dollars(median_fare()).alias("median_fare"),
         )
         .select(level.alias("level"), "*")
     )
 
 
 def outliers(trips: DataFrame, min_fares: int, fence: float) -> DataFrame:
-    """The trips whose fare lies more than ``fence`` quartile ranges outside the route's quartiles."""
-    fares = with_fare(routed_trips(trips))
+    """The trips whose fare is over ``fence`` quartile ranges outside their route's quartiles."""
+    fares = with_fare(routed_trips(trips)).select(PICKUP_TIME, *ROUTE, "cents")
     quartiles = (
-        _ranked(_histogram(fares, ROUTE), ROUTE)
+        ranked(histogram(fares, ROUTE), ROUTE)
         .where(F.col("fares") >= min_fares)
         .groupBy(*ROUTE)
         .agg(
-            _fare_at(F.ceil(F.col("fares") / 4)).alias("q1"),
-            _fare_at(F.ceil(F.col("fares") * 3 / 4)).alias("q3"),
+            fare_at(F.ceil(F.col("fares") / 4)).alias("q1"),
+            fare_at(F.ceil(F.col("fares") * 3 / 4)).alias("q3"),
         )
     )
     cents, q1, q3 = F.col("cents"), F.col("q1"), F.col("q3")
     margin = (q3 - q1) * fence
     return (
-        fares.join(broadcast_if_small(materialize(quartiles)), [*ROUTE])
+        look_up(fares, materialize(quartiles), ROUTE)
         .where((cents < q1 - margin) | (cents > q3 + margin))
         .select(
             PICKUP_TIME,
@@ -83,21 +86,21 @@ def clipped_means(trips: DataFrame, deviations: float) -> DataFrame:
     The histogram is clipped a few passes at a time. A route whose last pass discarded nothing
     is finished and leaves the loop, so later jobs see ever fewer routes.
     """
-    route = Window.partitionBy(*ROUTE)
-    remaining = _histogram(with_fare(routed_trips(trips)), ROUTE).withColumns(
-        {"fare_count": F.sum("trips").over(route), "rounds": F.lit(0)}
+    if deviations < 1:
+        raise ValueError("less than one deviation could discard all fares of a route")
+    remaining = histogram(with_fare(routed_trips(trips)), ROUTE).withColumns(
+        {"fare_count": F.sum("trips").over(Window.partitionBy(*ROUTE)), "rounds": F.lit(0)}
     )
     finished, passes = [], 0
     while not finished or not remaining.isEmpty():
-        for _ in range(_PASSES_PER_JOB):
-            remaining = _clip_once(remaining, deviations)
         passes += _PASSES_PER_JOB
-        # A finished route needs no histogram any more and collapses into one row.
         still_clipping = F.col("rounds") == passes
+        # A finished route needs no histogram any more and collapses into one row.
+        price = F.when(still_clipping, F.col("cents")).alias("price")
         state = materialize(
-            remaining.groupBy(
-                *ROUTE, "fare_count", "rounds", F.when(still_clipping, F.col("cents")).alias("price")
-            ).agg(F.sum("trips").alias("trips"), F.sum(F.col("cents") * F.col("trips")).alias("total"))
+            _clip(remaining, deviations, _PASSES_PER_JOB)
+            .groupBy(*ROUTE, "fare_count", "rounds", price)
+            .agg(F.sum("trips").alias("trips"), _total_cents().alias("total"))
         )
         finished.append(state.where(~still_clipping))
         remaining = state.where(still_clipping).withColumnRenamed("price", "cents").drop("total")
@@ -138,47 +141,35 @@ def net_of_refunds(trips: DataFrame) -> DataFrame:
     )
 
 
-def _histogram(counted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return counted.groupBy(*keys, "cents").agg(F.count("*").alias("trips"))
-
-
-def _ranked(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add the group's number of ``fares``, and the ``position`` of the last one at each price."""
-    ascending = Window.partitionBy(*keys).orderBy("cents")
-    fares = F.sum(F.when(F.col("cents").isNotNull(), F.col("trips")))
-    start, end = Window.unboundedPreceding, Window.unboundedFollowing
-    return histogram.withColumns(
-        {
-            "position": fares.over(ascending.rowsBetween(start, 0)),
-            "fares": fares.over(ascending.rowsBetween(start, end)),
-        }
-    )
-
-
-def _fare_at(position: Column) -> Column:
-    """Aggregate over a ranked histogram: the fare at a position, counted from 1, in cents."""
-    return F.min(F.when(F.col("position") >= position, F.col("cents")))
+def _total_cents() -> Column:
+    return F.sum(F.col("cents") * F.col("trips"))
 
 
-def _clip_once(histogram: DataFrame, deviations: float) -> DataFrame:
-    """Discard the prices that lie too far from their route's mean, and count it in ``rounds``.
+def _clip(prices: DataFrame, deviations: float, passes: int) -> DataFrame:
+    """Discard the prices too far from their route's mean, and count passes that did in ``rounds``.
 
     The test ``|x - mean| > k * stddev`` is multiplied out into whole numbers, so that a fare
     right on the limit is not lost to an inexact division or square root.
     """
-    route = Window.partitionBy(*ROUTE)
-    cents, trips, size = F.col("cents"), F.col("trips"), F.col("size")
-    gap = cents * size - F.col("total")
-    too_far = gap * gap * (size - 1) > F.col("scatter") * deviations**2
-    any_too_far = F.col("widest") * (size - 1) > F.col("scatter") * deviations**2
-    return (
-        histogram.withColumns(
-            {"size": F.sum(trips).over(route), "total": F.sum(cents * trips).over(route)}
-        )
-        .withColumns(
-            {"scatter": F.sum(gap * gap * trips).over(route), "widest": F.max(gap * gap).over(route)}
-        )
-        .where(~too_far)
-        .withColumn("rounds", F.col("rounds") + any_too_far.cast("int"))
-        .drop("size", "total", "scatter", "widest")
-    )
+    cents, size, total = F.col("cents"), F.col("size"), F.col("total")
+    sums = {
+        "size": F.sum("trips"),
+        "total": _total_cents(),
+        "squares": F.sum(cents * cents * F.col("trips")),
+        "lowest": F.min(cents),
+        "highest": F.max(cents),
+    }
+    per_route = {name: value.over(Window.partitionBy(*ROUTE)) for name, value in sums.items()}
+    # Unless all fares are equal, this is at least size - 1. Rounding must not take it below that.
+    scatter = F.greatest(F.col("squares") * size - total * total, size - 1)
+
+    def is_too_far(price: str) -> Column:
+        gap = F.col(price) * size - total
+        return gap * gap * (size - 1) > scatter * size * deviations**2
+
+    stays = ~is_too_far("cents")
+    discards = (is_too_far("lowest") | is_too_far("highest")).cast("int")
+    carried = [*prices.drop("rounds").columns, (F.col("rounds") + discards).alias("rounds")]
+    for _ in range(passes):
+        prices = prices.withColumns(per_route).where(stays).select(carried)
+    return prices

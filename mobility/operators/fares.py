@@ -9,10 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mobility.functions.dates import first_day_of, hour_label, iso_weekday
-from mobility.functions.money import fare_totals, mean_fare, merged_totals, money_text
-from mobility.operators.trips import routed_trips, with_fare
-from mobility.schemas import ROUTE
+from mobility.functions.dates import first_day_of, hour_label, is_weekend, iso_weekday
+from mobility.functions.money import fare_totals, mean_fare, merged_totals, money_text, to_cents
+from mobility.operators.trips import counted_trips, routed_trips, with_fare
+from mobility.schemas import CHARGES, ROUTE
 
 
 def cheapest_hour(among: Column | None = None) -> Column:
@@ -36,7 +36,8 @@ def cheapest_columns() -> list[Column]:
 
 def fare_cube(trips: DataFrame) -> DataFrame:
     """``TOTALS`` per day, route and hour. They add up exactly to any coarser period."""
-    return routed_trips(trips).groupBy("file_month", "pickup_date", *ROUTE, "hour").agg(*fare_totals())
+    cell = ["file_month", "pickup_date", *ROUTE, "hour"]
+    return routed_trips(trips).groupBy(*cell).agg(*fare_totals())
 
 
 def monthly_route_fares(cube: DataFrame) -> DataFrame:
@@ -122,7 +123,9 @@ def wet_and_dry_fares(trips: DataFrame, wet_days: DataFrame) -> DataFrame:
             mean_fare(cents, count).alias(f"{side}_fare"),
             hour_label(cheapest_hour(on_side).getField("hour")).alias(f"{side}_cheapest_hour"),
         ]
-    figures = [f"{side}_{name}" for name in ("count", "fare", "cheapest_hour") for side in ("wet", "dry")]
+    figures = [
+        f"{side}_{name}" for name in ("count", "fare", "cheapest_hour") for side in ("wet", "dry")
+    ]
     return (
         _hourly_totals(dated, [*ROUTE, "is_wet"])
         .groupBy(*ROUTE)
@@ -136,9 +139,6 @@ def busiest_routes(trips: DataFrame, places: int) -> DataFrame:
     """The first ``places`` routes of each month by trips, with their place a month earlier."""
     month = Window.partitionBy("file_month")
     ranking = month.orderBy(F.desc("trip_count"), *ROUTE)
-    history = Window.partitionBy(*ROUTE).orderBy("file_month")
-    start = first_day_of(F.col("file_month"))
-    ran_last_month = F.lag(start).over(history) == F.add_months(start, -1)
     return (
         routed_trips(trips)
         .groupBy("file_month", *ROUTE)
@@ -151,10 +151,66 @@ def busiest_routes(trips: DataFrame, places: int) -> DataFrame:
             (F.col("trip_count") / F.sum("trip_count").over(month)).alias("trip_share"),
             mean_fare().alias("average_fare"),
         )
-        .withColumn("previous_place", F.when(ran_last_month, F.lag("place").over(history)))
+        .withColumn("previous_place", _in_month_before(F.col("place")))
         .where(F.col("place") <= places)
     )
 
 
+def hourly_charges(trips: DataFrame) -> DataFrame:
+    """The mean fare of each hour, on weekdays and weekends, split into its ``CHARGES``.
+
+    A missing charge counts as 0. ``other`` is the part of the fare that no charge accounts for.
+    """
+    fares, takings = F.count("*"), F.sum("cents")
+    parts = {name: F.coalesce(F.sum(to_cents(F.col(name))), F.lit(0.0)) for name in CHARGES}
+    parts["other"] = takings - sum(parts.values())
+    return (
+        with_fare(counted_trips(trips))
+        .groupBy(is_weekend("pickup_date").alias("is_weekend"), "hour")
+        .agg(
+            fares.alias("fare_count"),
+            mean_fare(takings, fares).alias("average_fare"),
+            *[mean_fare(cents, fares).alias(name) for name, cents in parts.items()],
+        )
+        .withColumn("hour", hour_label("hour"))
+    )
+
+
+def advice_backtest(trips: DataFrame) -> DataFrame:
+    """Per month: what riders gained who went at their route's cheapest hour of the month before.
+
+    A route is checked if it had fares in two or more hours in both months, the advised hour among
+    them. A saving is the route's mean fare less that of the advised hour.
+    """
+    keys = ["file_month", *ROUTE]
+    by_hour = F.map_from_entries(F.collect_list(F.struct("hour", mean_fare())))
+    advice = F.struct("cheapest.hour", (mean_fare() - F.col("cheapest.fare")).alias("saving"))
+    fare_as_advised = F.try_element_at("by_hour", F.col("advice.hour"))
+    return (
+        _hourly_totals(routed_trips(trips), keys)
+        .groupBy(*keys)
+        .agg(*merged_totals(), cheapest_hour().alias("cheapest"), by_hour.alias("by_hour"))
+        .where(F.size("by_hour") > 1)
+        .withColumn("advice", _in_month_before(advice))
+        .where(fare_as_advised.isNotNull())
+        .groupBy("file_month")
+        .agg(
+            F.count("*").alias("routes_checked"),
+            F.count_if(fare_as_advised == F.col("cheapest.fare")).alias("still_cheapest"),
+            F.count_if(fare_as_advised < mean_fare()).alias("below_average"),
+            F.avg("advice.saving").alias("promised_saving"),
+            F.avg(mean_fare() - fare_as_advised).alias("realised_saving"),
+        )
+    )
+
+
+def _in_month_before(value: Column) -> Column:
+    """Over one row per month and route: the route's value in the preceding calendar month."""
+    history = Window.partitionBy(*ROUTE).orderBy("file_month")
+    start = first_day_of(F.col("file_month"))
+    is_adjacent = F.lag(start).over(history) == F.add_months(start, -1)
+    return F.when(is_adjacent, F.lag(value).over(history))
+
+
 def _hourly_totals(counted: DataFrame, keys: Sequence[str]) -> DataFrame:
     return with_fare(counted).groupBy(*keys, "hour").agg(*fare_totals())

@@ -43,20 +43,36 @@ LAYOUT_2009 = MappingProxyType(
 _PAYMENT_CODES = {"credit": 1, "cash": 2, "no charge": 3, "dispute": 4}
 
 
-def to_current_layout(legacy: DataFrame, layout: Mapping[str, str], locator: ZoneLocator) -> DataFrame:
+def to_current_layout(
+    legacy: DataFrame, layout: Mapping[str, str], locator: ZoneLocator
+) -> DataFrame:
     """Every row of ``legacy`` in the current trip schema.
 
-    ``layout`` maps current columns and ``POSITIONS`` to the older names, both in any case. What
-    it leaves out is null, as are unreadable times and the zones of unplaced positions.
+    What ``layout`` leaves out is null, as are unreadable times and the zones of unplaced positions.
     """
-    sources = _resolve(layout, legacy)
-    trips = legacy.select([_converted(name, source).alias(name) for name, source in sources.items()])
+    trips = renamed(legacy, layout)
     for zone, position in POSITIONS.items():
-        if sources.keys() >= set(position):
+        if set(position).issubset(trips.columns):
             trips = locator.locate(trips, *position, zone)
     return trips.to(TRIPS)
 
 
+def renamed(legacy: DataFrame, layout: Mapping[str, str]) -> DataFrame:
+    """The mapped columns under their current names and types.
+
+    ``layout`` maps current columns and ``POSITIONS`` to the older names, both in any case.
+    """
+    layout = {name.lower(): source.lower() for name, source in layout.items()}
+    present = {name.lower(): F.col(f"`{name}`") for name in legacy.columns}
+    if unknown := set(layout).difference(TRIPS.names, *POSITIONS.values()):
+        raise ValueError(f"the layout maps unknown columns: {sorted(unknown)}")
+    if absent := set(layout.values()).difference(present):
+        raise ValueError(f"the files lack the columns {sorted(absent)}")
+    if "file_month" not in layout:
+        raise ValueError("the layout must map file_month")
+    return legacy.select([_converted(name, present[layout[name]]).alias(name) for name in layout])
+
+
 def conversion_losses(converted: DataFrame) -> DataFrame:
     """Per month file, the rows left without a pickup time or without a zone."""
     losses = {
@@ -70,18 +86,6 @@ def conversion_losses(converted: DataFrame) -> DataFrame:
     )
 
 
-def _resolve(layout: Mapping[str, str], legacy: DataFrame) -> dict[str, Column]:
-    layout = {name.lower(): source.lower() for name, source in layout.items()}
-    present = {name.lower(): name for name in legacy.columns}
-    if unknown := set(layout).difference(TRIPS.names, *POSITIONS.values()):
-        raise ValueError(f"the layout maps unknown columns: {sorted(unknown)}")
-    if absent := set(layout.values()).difference(present):
-        raise ValueError(f"the files lack the columns {sorted(absent)}")
-    if "file_month" not in layout:
-        raise ValueError("the layout must map file_month")
-    return {name: F.col(f"`{present[source]}`") for name, source in layout.items()}
-
-
 def _converted(name: str, source: Column) -> Column:
     if name in (PICKUP_TIME, DROPOFF_TIME):
         return parse_timestamp(source.cast("string"))

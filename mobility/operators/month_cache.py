@@ -6,42 +6,36 @@ month was needed last. So the store after any request follows from that request
 request for each month, and nobody has to walk through the log in order.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mobility.functions.dates import month_of
+from mobility.functions.dates import by_month, month_of, wall_clock
 from mobility.operators.ordering import with_previous
 from mobility.operators.staging import materialize
+from mobility.operators.trips import of_months
 
 _SERVING_ORDER = ("received_at", "request_id")
 
 
-def month_loads(validated: DataFrame, sizes: DataFrame, capacity: int) -> DataFrame:
+def month_loads(validated: DataFrame, sizes: Mapping[int, int], capacity: int) -> DataFrame:
     """One row per load into a store that starts empty.
 
-    ``sizes`` has the ``row_count`` of every ``file_month`` that can be loaded. ``stored`` lists
-    the store's months after the load, ascending.
+    ``sizes`` has the rows of every month that can be loaded. ``stored`` lists the store's months
+    after the load, ascending.
     """
     if capacity < 1:
         raise ValueError("the store must have room for at least one month")
-    month, turn = F.col("file_month"), F.struct(*_SERVING_ORDER)
+    month = F.col("file_month")
     asked = validated.select(*_SERVING_ORDER, month_of("trip_date").alias("file_month"))
-    # One row per month, here and in the list of first requests.
-    needs = materialize(asked.join(F.broadcast(sizes), "file_month"))
-    first_requests = (
-        needs.groupBy("file_month")
-        .agg(F.min(turn).alias("turn"))
-        .agg(F.sort_array(F.collect_list(F.struct("file_month", "turn")), asc=False))
-    )
-    seen = F.filter("first_requests", lambda first: first.turn < turn).getField("file_month")
+    needs = of_months(materialize(asked), sizes)
     unpinned = (
-        needs.withColumn("first_requests", first_requests.scalar())
-        .withColumn("pinned", F.slice(seen, 1, capacity - 1))
+        needs.withColumn("pinned", _pinned_months(needs, capacity - 1))
         .where(~F.array_contains("pinned", month))
-        .withColumn("stored", F.sort_array(F.array_append("pinned", month)))
-        .drop("first_requests", "pinned")
+        .select(*needs.columns, F.sort_array(F.concat("pinned", F.array(month))).alias("stored"))
     )
-    before = F.coalesce("stored_before", F.array().cast("array<int>"))
+    before = F.coalesce("stored_before", _month_list([]))
     return (
         with_previous(unpinned, _SERVING_ORDER, "stored", "stored_before")
         .where(~F.array_contains(before, month))
@@ -49,7 +43,7 @@ def month_loads(validated: DataFrame, sizes: DataFrame, capacity: int) -> DataFr
             *_SERVING_ORDER,
             month.alias("loaded_month"),
             F.when(F.size(before) == capacity, F.array_min(before)).alias("dropped_month"),
-            F.col("row_count").alias("loaded_rows"),
+            by_month(sizes).alias("loaded_rows"),
             "stored",
         )
     )
@@ -58,3 +52,23 @@ def month_loads(validated: DataFrame, sizes: DataFrame, capacity: int) -> DataFr
 def final_months(loads: DataFrame) -> list[int]:
     """The months in the store after the last load."""
     return loads.agg(F.max_by("stored", F.struct(*_SERVING_ORDER))).first()[0] or []
+
+
+def _pinned_months(needs: DataFrame, count: int) -> Column:
+    """The latest ``count`` months asked for before a request, known from each month's first one."""
+    turn = F.struct(*_SERVING_ORDER)
+    first_requests = needs.groupBy("file_month").agg(F.min(turn).alias("turn")).collect()
+    seen, periods = [], []
+    for month, (received_at, request_id) in sorted(first_requests, key=lambda row: row.turn):
+        seen = sorted([*seen, month], reverse=True)
+        if month in seen[:count]:
+            start = F.struct(
+                wall_clock(received_at).alias("received_at"),
+                F.lit(request_id).cast("bigint").alias("request_id"),
+            )
+            periods.append(F.when(turn > start, _month_list(seen[:count])))
+    return F.coalesce(*reversed(periods), _month_list([]))
+
+
+def _month_list(months: list[int]) -> Column:
+    return F.lit(months).cast("array<int>")

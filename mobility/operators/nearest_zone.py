@@ -8,20 +8,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mobility.functions.numbers import is_finite
-from mobility.operators.staging import fits_broadcast, materialize
+from mobility.operators.joins import broadcast_if_small
+from mobility.operators.staging import materialize
 
-_CELLS_PER_RADIUS = 4
+_CELLS_PER_RADIUS = 12
+_CELL = ["cell_row", "cell_column"]
 
 
 class ZoneLocator:
+    """Finds the zones of positions. Building one indexes the zones, so reuse it."""
+
     def __init__(self, zones: DataFrame, radius: float):
         if radius <= 0:
             raise ValueError("the radius must be positive")
         self._radius = radius
         self._cell_size = radius / _CELLS_PER_RADIUS
-        cells = materialize(self._candidates_by_cell(zones))
-        listed = cells.agg(F.sum(F.size("centres") + 1)).first()[0] or 0
-        self._cells = F.broadcast(cells) if fits_broadcast(listed, 3) else cells
+        self._cells = broadcast_if_small(materialize(self._candidates_by_cell(zones)))
 
     def locate(self, rows: DataFrame, latitude: str, longitude: str, name: str) -> DataFrame:
         """Add the zone of each row's position as ``name``; null if no centre is near enough.
@@ -29,40 +31,44 @@ class ZoneLocator:
         Of equally near centres, the smaller ``zone_id`` wins.
         """
         lat, lon = F.col(latitude), F.col(longitude)
-
-        def measured(centre: Column) -> Column:
-            distance = _length(centre.latitude - lat, centre.longitude - lon)
-            return F.when(distance <= self._radius, F.struct(distance, centre.zone_id.alias("zone_id")))
-
+        distances = F.zip_with(
+            "centre_lats", "centre_lons", lambda north, east: _length(north - lat, east - lon)
+        )
+        least = F.array_min("distances")
+        nearest = F.get("centre_zones", (F.array_position("distances", least) - 1).cast("int"))
         return (
             rows.withColumns({"cell_row": self._cell_of(lat), "cell_column": self._cell_of(lon)})
-            .join(self._cells, ["cell_row", "cell_column"], "left")
-            .withColumn(name, F.array_min(F.transform("centres", measured)).getField("zone_id"))
-            .drop("cell_row", "cell_column", "centres")
+            .join(self._cells, _CELL, "left")
+            .withColumn("distances", distances)
+            .select(*rows.drop(name).columns, F.when(least <= self._radius, nearest).alias(name))
         )
 
     def _cell_of(self, degrees: Column) -> Column:
-        """Cell n is centred on n cell sizes. Doubles keep absurd positions from overflowing."""
-        return F.rint(degrees / self._cell_size)
+        """Cell n is centred on n cell sizes. An absurd position has no cell."""
+        return F.rint(degrees / self._cell_size).try_cast("int")
 
     def _candidates_by_cell(self, zones: DataFrame) -> DataFrame:
         lat, lon, size = F.col("latitude"), F.col("longitude"), self._cell_size
         steps = F.sequence(F.lit(-_CELLS_PER_RADIUS - 1), F.lit(_CELLS_PER_RADIUS + 1))
-        distance = _length(F.col("cell_row") * size - lat, F.col("cell_column") * size - lon)
-        cell = Window.partitionBy("cell_row", "cell_column")
+        from_middle = _length(F.col("cell_row") * size - lat, F.col("cell_column") * size - lon)
+        distance = F.col("distance")
         # Within a cell, distances differ from those at its middle by half a diagonal at most. A
         # centre that trails the best one there by more than a diagonal is nowhere the nearest.
-        diagonal = 1.5 * size
+        diagonal = 1.42 * size
         return (
             zones.where(is_finite(lat) & is_finite(lon))
             .withColumn("row_step", F.explode(steps))
             .withColumn("column_step", F.explode(steps))
-            .withColumn("cell_row", self._cell_of(lat) + F.col("row_step"))
-            .withColumn("cell_column", self._cell_of(lon) + F.col("column_step"))
-            .withColumn("trail", distance - F.min(distance).over(cell))
-            .where(F.col("trail") <= diagonal)
-            .groupBy("cell_row", "cell_column")
-            .agg(F.collect_list(F.struct("zone_id", lat, lon)).alias("centres"))
+            .withColumn("cell_row", F.try_add(self._cell_of(lat), "row_step"))
+            .withColumn("cell_column", F.try_add(self._cell_of(lon), "column_step"))
+            .withColumn("distance", from_middle)
+            .where(distance <= self._radius + diagonal / 2)
+            .withColumn("best", F.min(distance).over(Window.partitionBy(*_CELL)))
+            .where(distance <= F.col("best") + diagonal)
+            .groupBy(*_CELL)
+            .agg(F.sort_array(F.collect_list(F.struct("zone_id", lat, lon))).alias("centres"))
+            .select(*_CELL, "centres.zone_id", "centres.latitude", "centres.longitude")
+            .toDF(*_CELL, "centre_zones", "centre_lats", "centre_lons")
         )
 
 

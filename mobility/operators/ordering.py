@@ -7,18 +7,22 @@ carries what the following chunks need to know.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from mobility.operators.staging import materialize
 
-# The most rows of one group that a plain window is given.
-WINDOW_GROUP_LIMIT = 1_000_000
+# The most rows of one group that a single task is given.
+GROUP_LIMIT = 1_000_000
+
+
+def is_crowded(row_count: int) -> bool:
+    return row_count > GROUP_LIMIT
 
 
 def crowded_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that have more rows than a plain window should take."""
-    return rows.groupBy(*keys).count().where(F.col("count") > WINDOW_GROUP_LIMIT).drop("count")
+    """The keys that have more rows than a single task should take, with their ``count``."""
+    return rows.groupBy(*keys).count().where(F.col("count") > GROUP_LIMIT)
 
 
 def ordered_chunks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -49,18 +53,24 @@ def running_totals(
 ) -> DataFrame:
     """Replace each measure by its sum over the group's rows up to and including this one.
 
-    Keys are never null, and ``order`` is unique within a group. Like any sum, a total is null
-    until the first non-null value. ``rows`` is evaluated more than once.
+    ``order`` is unique within a group. Like any sum, a total is null until its first value.
     """
-    if crowded_groups(rows, keys).isEmpty():
-        return _accumulate(rows, keys, order, measures, through=0)
+    so_far = _groups_in_order(keys, order).rowsBetween(Window.unboundedPreceding, 0)
+    return rows.withColumns({name: F.sum(name).over(so_far) for name in measures})
+
 
+def chunked_running_totals(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Sequence[str]
+) -> DataFrame:
+    """The same as ``running_totals``, for crowded groups. Keys are never null."""
     rows = ordered_chunks(rows, [*keys, *order])
     part = [*keys, "chunk"]
-    subtotals = rows.groupBy(*part).agg(*[F.sum(name).alias(name) for name in measures])
+    earlier = _groups_in_order(keys, ["chunk"]).rowsBetween(Window.unboundedPreceding, -1)
     # Only the group that crosses into a chunk brings a total along: at most one row per chunk.
     carried = (
-        _accumulate(subtotals, keys, ["chunk"], measures, through=-1)
+        rows.groupBy(*part)
+        .agg(*[F.sum(name).alias(name) for name in measures])
+        .withColumns({name: F.sum(name).over(earlier) for name in measures})
         .dropna(how="all", subset=list(measures))
         .select(*part, F.struct(*measures).alias("carried"))
     )
@@ -68,12 +78,13 @@ def running_totals(
         name: F.coalesce(F.col(name) + F.col(f"carried.{name}"), name, f"carried.{name}")
         for name in measures
     }
-    inside = _accumulate(rows, part, order, measures, through=0)
-    return inside.join(F.broadcast(carried), part, "left").withColumns(totals).drop("chunk", "carried")
+    return (
+        running_totals(rows, part, order, measures)
+        .join(F.broadcast(carried), part, "left")
+        .withColumns(totals)
+        .drop("chunk", "carried")
+    )
 
 
-def _accumulate(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Sequence[str], through: int
-) -> DataFrame:
-    frame = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, through)
-    return rows.withColumns({name: F.sum(name).over(frame) for name in measures})
+def _groups_in_order(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(*order)

@@ -7,8 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mobility.functions import text
-from mobility.operators.staging import materialize
-from mobility.schemas import FIRST_ZONE, LAST_ZONE
+from mobility.functions.zones import FIRST_ZONE, LAST_ZONE, is_zone
 
 VALID = "VALID"
 NO_DATA = "NO_DATA"
@@ -16,10 +15,6 @@ NO_DATA_MESSAGE = "No data: no trip matches this day, route and distance cap."
 PARAMETERS = ("date", "puid", "doid", "max_distance")
 PARSED = ("trip_date", "pickup_id", "dropoff_id", "distance_cap")
 
-# The first and last day for which trips are published.
-FIRST_DATE = dt.date(2009, 1, 1)
-LAST_DATE = dt.date(2024, 5, 31)
-
 # Report titles. The suffix shows the distance cap as it was typed.
 COUNT_TITLE = "Trip Count For Each Hour"
 FARE_TITLE = "Average Fare For Each Hour"
@@ -30,67 +25,73 @@ CAP_SUFFIX = " (Distance <= %s miles)"
 class DateBounds:
     """The days that may be asked about, both inclusive."""
 
-    first: dt.date = FIRST_DATE
-    last: dt.date = LAST_DATE
+    first: dt.date
+    last: dt.date
+
+
+# The days for which trips are published.
+PUBLISHED = DateBounds(dt.date(2009, 1, 1), dt.date(2024, 5, 31))
 
 
-def validate(requests: DataFrame, bounds: DateBounds = DateBounds()) -> DataFrame:
+def validate(requests: DataFrame, bounds: DateBounds = PUBLISHED) -> DataFrame:
     """Add ``status`` and the ``PARSED`` values, which only a valid request has.
 
     The first failing check gives the status. A request without zones asks for trip counts, and
     its distance cap is ignored whatever it holds.
     """
-    date, puid, doid, cap = (F.col(name) for name in PARAMETERS)
+    date, puid, doid, max_distance = (F.col(name) for name in PARAMETERS)
     parsed = {
         "trip_date": text.parse_compact_date(date),
-        "pickup_id": text.parse_integer(puid),
-        "dropoff_id": text.parse_integer(doid),
-        "distance_cap": F.when(~text.is_absent(puid), text.parse_decimal(cap)),
+        "pickup_id": text.parse_whole_number(puid),
+        "dropoff_id": text.parse_whole_number(doid),
+        "distance_cap": text.parse_decimal(max_distance),
     }
-    zones_exist = _is_zone("pickup_id") & _is_zone("dropoff_id")
+    day, pickup, dropoff, cap = (F.col(name) for name in PARSED)
+    no_pickup, no_dropoff = text.is_absent(puid), text.is_absent(doid)
     status = (
         F.when(text.is_absent(date), "MISSING_DATE")
-        .when(F.col("trip_date").isNull(), "BAD_DATE")
-        .when(~F.col("trip_date").between(bounds.first, bounds.last), "DATE_OUT_OF_RANGE")
-        .when(text.is_absent(puid) & text.is_absent(doid), VALID)
-        .when(text.is_absent(puid) | text.is_absent(doid), "MISSING_ZONE")
-        .when(~(text.is_integer(puid) & text.is_integer(doid)), "BAD_ZONE")
-        .when(~zones_exist, "ZONE_OUT_OF_RANGE")
-        .when(~text.is_absent(cap) & F.col("distance_cap").isNull(), "BAD_DISTANCE")
+        .when(day.isNull(), "BAD_DATE")
+        .when(~day.between(bounds.first, bounds.last), "DATE_OUT_OF_RANGE")
+        .when(no_pickup & no_dropoff, VALID)
+        .when(no_pickup | no_dropoff, "MISSING_ZONE")
+        .when(pickup.isNull() | dropoff.isNull(), "BAD_ZONE")
+        .when(~(is_zone("pickup_id") & is_zone("dropoff_id")), "ZONE_OUT_OF_RANGE")
+        .when(cap.isNull() & ~text.is_absent(max_distance), "BAD_DISTANCE")
         .otherwise(VALID)
     )
-    if_valid = {name: F.when(is_valid(), F.col(name)) for name in PARSED}
+    valid = is_valid()
+    if_valid = {
+        "trip_date": F.when(valid, day),
+        "pickup_id": F.when(valid, pickup).cast("bigint"),
+        "dropoff_id": F.when(valid, dropoff).cast("bigint"),
+        "distance_cap": F.when(valid & ~no_pickup, cap),
+    }
     return requests.withColumns(parsed).withColumn("status", status).withColumns(if_valid)
 
 
-def parsed_once(requests: DataFrame, bounds: DateBounds = DateBounds()) -> DataFrame:
-    """Validated requests without their text, materialized so that later steps parse nothing."""
-    return materialize(validate(requests, bounds).drop(*PARAMETERS))
-
-
 def is_valid() -> Column:
     return F.col("status") == VALID
 
 
 def asks_for_counts() -> Column:
-    return is_valid() & F.col("pickup_id").isNull()
+    return is_valid() & F.isnull("pickup_id")
 
 
 def asks_for_fares() -> Column:
-    return F.col("pickup_id").isNotNull()
+    return F.isnotnull("pickup_id")
 
 
 def title() -> Column:
     """The title of a valid request's report."""
     return (
-        F.when(F.col("pickup_id").isNull(), COUNT_TITLE)
-        .when(F.col("distance_cap").isNull(), FARE_TITLE)
+        F.when(F.isnull("pickup_id"), COUNT_TITLE)
+        .when(F.isnull("distance_cap"), FARE_TITLE)
         .otherwise(F.format_string(FARE_TITLE + CAP_SUFFIX, "max_distance"))
     )
 
 
-def messages(bounds: DateBounds) -> dict[str, str]:
-    """What the asker is told, for each status that comes without a report."""
+def refusals(bounds: DateBounds) -> dict[str, str]:
+    """What the asker is told, for each status of an invalid request."""
     return {
         "MISSING_DATE": "A date is required; write it as YYYYMMDD.",
         "BAD_DATE": "The date must be a real day, written as YYYYMMDD.",
@@ -99,15 +100,16 @@ def messages(bounds: DateBounds) -> dict[str, str]:
         "BAD_ZONE": "Pickup and drop-off zones must be whole numbers.",
         "ZONE_OUT_OF_RANGE": f"Zones are numbered from {FIRST_ZONE} to {LAST_ZONE}.",
         "BAD_DISTANCE": "The distance cap must be a number of miles, such as 2.5.",
-        NO_DATA: NO_DATA_MESSAGE,
     }
 
 
-def message(bounds: DateBounds) -> Column:
-    """The message that goes with a row's ``status``."""
-    pairs = [F.lit(part) for pair in messages(bounds).items() for part in pair]
-    return F.try_element_at(F.create_map(*pairs), F.col("status"))
-
-
-def _is_zone(name: str) -> Column:
-    return F.coalesce(F.col(name).between(FIRST_ZONE, LAST_ZONE), F.lit(False))
+def rejected(validated: DataFrame, bounds: DateBounds) -> DataFrame:
+    """The invalid requests as they were typed, with ``status`` and a ``message`` for the asker."""
+    messages = F.create_map(*[F.lit(part) for pair in refusals(bounds).items() for part in pair])
+    return validated.where(~is_valid()).select(
+        "request_id",
+        "received_at",
+        *PARAMETERS,
+        "status",
+        messages[F.col("status")].alias("message"),
+    )

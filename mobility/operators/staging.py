@@ -1,30 +1,11 @@
-"""Intermediate results that are used more than once, and joins that depend on their size."""
+"""Intermediate results that are used more than once."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from mobility.session import shared_folder
 
-# The most data, as rows of eight-byte fields, that is ever sent to every executor.
-BROADCAST_LIMIT_BYTES = 64 * 2**20
-
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
-
-
-def fits_broadcast(row_count: int, column_count: int) -> bool:
-    return row_count * 8 * (column_count + 1) <= BROADCAST_LIMIT_BYTES
-
-
-def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Count a lookup table of short fields and mark it for broadcast if it is within the limit.
-
-    A larger one is joined by a shuffle, whose hot keys adaptive execution splits. The count
-    evaluates ``lookup``, so materialize one that is costly to compute.
-    """
-    if fits_broadcast(lookup.count(), len(lookup.columns)):
-        return F.broadcast(lookup)
-    return lookup.hint("merge")

@@ -1,12 +1,13 @@
-"""Checks on month files: stray rows, repeated rows and what a reissue changes."""
+"""Checks on month files: stray rows, repeated rows, cut-off files and what a reissue changes."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mobility.functions.dates import month_of
+from mobility.functions.dates import first_day_of, month_of
 from mobility.functions.numbers import is_finite
-from mobility.operators.trips import file_months, pickup_date
-from mobility.schemas import FIRST_ZONE, LAST_ZONE, PICKUP_TIME, TRIPS
+from mobility.functions.zones import is_zone
+from mobility.operators.trips import file_months, is_counted, month_sizes, pickup_date
+from mobility.schemas import PICKUP_TIME, TRIPS
 
 _KEPT = "kept"
 _PLACEMENTS = (_KEPT, "before_month", "after_month", "no_time")
@@ -16,7 +17,7 @@ def file_quality(trips: DataFrame) -> DataFrame:
     """Per month file: where its rows lie in time, and which kept rows would distort reports."""
     kept = F.col("placement") == _KEPT
     sound = {
-        "bad_zone": _is_zone("pulocationid") & _is_zone("dolocationid"),
+        "bad_zone": is_zone("pulocationid") & is_zone("dolocationid"),
         "bad_distance": is_finite("trip_distance") & (F.col("trip_distance") > 0),
         "bad_amount": is_finite("total_amount") & (F.col("total_amount") >= 0),
     }
@@ -44,7 +45,10 @@ def counts_by_publishing_file(trips: DataFrame) -> DataFrame:
         "in_later_files": file_month > own_month,
         "in_earlier_files": file_month < own_month,
     }
-    split = [F.sum(F.when(there, F.col("count")).otherwise(0)).alias(name) for name, there in places.items()]
+    split = [
+        F.sum(F.when(there, F.col("count")).otherwise(0)).alias(name)
+        for name, there in places.items()
+    ]
     return (
         trips.groupBy("file_month", pickup_date().alias("pickup_date"))
         .count()
@@ -93,6 +97,27 @@ def row_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def delivery_completeness(deliveries: DataFrame, trips: DataFrame) -> DataFrame:
+    """Per delivered file: how much of its month it covers, beside the size of the first issue."""
+    file = ["file_month", "delivery_no"]
+    month_length = F.dayofmonth(F.last_day(first_day_of(F.col("file_month"))))
+    days_cut_off = month_length - F.coalesce(F.dayofmonth("last_date"), F.lit(0))
+    newest = F.max("delivery_no").over(Window.partitionBy("file_month"))
+    published = month_sizes(trips).withColumnRenamed("row_count", "published_rows")
+    return (
+        deliveries.groupBy(*file, F.when(is_counted(), pickup_date()).alias("date"))
+        .count()
+        .groupBy(*file)
+        .agg(
+            F.sum("count").alias("row_count"),
+            F.count("date").cast("int").alias("days_with_trips"),
+            F.max("date").alias("last_date"),
+        )
+        .withColumns({"days_cut_off": days_cut_off, "is_newest": F.col("delivery_no") == newest})
+        .join(published, "file_month", "left")
+    )
+
+
 def _placement() -> Column:
     offset = month_of(pickup_date()).cast("bigint") - F.col("file_month")
     return (
@@ -101,7 +126,3 @@ def _placement() -> Column:
         .when(offset < 0, "before_month")
         .otherwise("after_month")
     )
-
-
-def _is_zone(name: str) -> Column:
-    return F.coalesce(F.col(name).between(FIRST_ZONE, LAST_ZONE), F.lit(False))

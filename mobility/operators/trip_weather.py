@@ -1,14 +1,15 @@
 """Trips beside the weather. Trips are counted first, so the joins see days and not rides."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mobility.functions.dates import all_hours, hour_label, is_weekend, month_of
 from mobility.functions.numbers import nan_to_null
 from mobility.functions.readings import is_wet, measured, readings_without_nan
-from mobility.operators.demand import count_trips, with_idle_days, zone_day_counts
-from mobility.operators.staging import broadcast_if_small, materialize
-from mobility.operators.trips import file_months, pickup_date
+from mobility.operators.demand import with_idle_days, zone_day_counts
+from mobility.operators.joins import broadcast_if_small, look_up
+from mobility.operators.staging import materialize
+from mobility.operators.trips import calendar_days, count_trips, file_months, pickup_date
 from mobility.operators.weather_days import current_days
 from mobility.schemas import WEATHER_VARIABLES
 
@@ -36,8 +37,8 @@ def wet_and_dry_days(daily_weather: DataFrame) -> DataFrame:
     return days.select("pickup_date", is_wet().alias("is_wet")).dropna()
 
 
-def join_gaps(trips: DataFrame, calendar: DataFrame, daily_weather: DataFrame) -> DataFrame:
-    """The days of ``calendar`` that the monthly join would drop, leave uncounted or repeat."""
+def join_gaps(trips: DataFrame, daily_weather: DataFrame) -> DataFrame:
+    """The days of the month files that the monthly join would drop, leave uncounted or repeat."""
     readings = daily_weather.groupBy(F.col("date").alias("pickup_date")).agg(
         F.count("*").alias("weather_rows")
     )
@@ -49,10 +50,12 @@ def join_gaps(trips: DataFrame, calendar: DataFrame, daily_weather: DataFrame) -
         .when(F.col("weather_rows") > 1, "repeated_weather")
     )
     return (
-        calendar.join(count_trips(trips, "pickup_date"), "pickup_date", "left")
+        calendar_days(trips)
+        .join(count_trips(trips, "pickup_date"), "pickup_date", "left")
         .join(readings, "pickup_date", "left")
         .fillna(0)
-        .select(F.col("pickup_date").alias("date"), problem.alias("problem"), "trip_count", "weather_rows")
+        .select("pickup_date", problem.alias("problem"), "trip_count", "weather_rows")
+        .withColumnRenamed("pickup_date", "date")
         .dropna(subset="problem")
     )
 
@@ -69,7 +72,9 @@ def zone_counts_with_local_weather(
         .join(file_months(trips), "file_month")
         .join(served, "location_id")
         .join(counts, ["zone_id", "date"], "left")
-        .select("zone_id", "date", "location_id", "trip_count", *readings_without_nan(), "file_month")
+        .select(
+            "zone_id", "date", "location_id", "trip_count", *readings_without_nan(), "file_month"
+        )
     )
 
 
@@ -92,12 +97,11 @@ def attach_local_weather(
             *[nan_to_null(F.max_by(name, "date")).alias(name) for name in readings],
         )
     )
-    return (
-        trips.join(served.withColumnRenamed("zone_id", "pulocationid"), "pulocationid", "left")
-        .withColumn("pickup_date", pickup_date())
-        .join(broadcast_if_small(materialize(usable)), ["location_id", "pickup_date"], "left")
-        .select(*trips.columns, "location_id", "weather_date", *readings)
+    located = trips.withColumn("pickup_date", pickup_date()).join(
+        served.withColumnRenamed("zone_id", "pulocationid"), "pulocationid", "left"
     )
+    enriched = look_up(located, materialize(usable), ["location_id", "pickup_date"], "left")
+    return enriched.select(*trips.columns, "location_id", "weather_date", *readings)
 
 
 def rain_effect(trips: DataFrame, daily_weather: DataFrame) -> DataFrame:
@@ -124,7 +128,9 @@ def rain_effect(trips: DataFrame, daily_weather: DataFrame) -> DataFrame:
 
 def demand_by_temperature(trips: DataFrame, daily_weather: DataFrame, band_width: int) -> DataFrame:
     """Daily trips per band of mean temperature, on wet and on dry days."""
-    band_start = F.try_multiply(F.floor(measured("temperature_2m_mean") / band_width), F.lit(band_width))
+    band_start = F.try_multiply(
+        F.floor(measured("temperature_2m_mean") / band_width), F.lit(band_width)
+    )
     bands = weather_by_pickup_date(daily_weather).select(
         "pickup_date", band_start.alias("band_start"), is_wet().alias("is_wet")
     )
@@ -142,7 +148,7 @@ def demand_by_temperature(trips: DataFrame, daily_weather: DataFrame, band_width
 
 
 def zone_correlations(trips: DataFrame, daily_weather: DataFrame) -> DataFrame:
-    """Pearson's coefficient of each zone's daily pickups with each variable, over the city's days."""
+    """Pearson's coefficient of each zone's daily pickups with each weather variable."""
     counts = materialize(count_trips(trips, "pulocationid", "pickup_date"))
     weather = weather_by_pickup_date(daily_weather).select(
         "pickup_date", *[measured(name).cast("double").alias(name) for name in WEATHER_VARIABLES]
@@ -150,7 +156,9 @@ def zone_correlations(trips: DataFrame, daily_weather: DataFrame) -> DataFrame:
     value = F.col("value")
     pickups = F.when(value.isNotNull(), F.col("trip_count"))
     # Spark's own corr raises on a constant side in ANSI mode.
-    correlation = F.try_divide(F.covar_pop(pickups, value), F.stddev_pop(pickups) * F.stddev_pop(value))
+    correlation = F.try_divide(
+        F.covar_pop(pickups, value), F.stddev_pop(pickups) * F.stddev_pop(value)
+    )
     return (
         with_idle_days(counts.dropna(subset="pulocationid"), days=counts)
         .join(weather, "pickup_date", "left")

@@ -1,13 +1,15 @@
 """Which trips a report counts, and the calendar that the month files span."""
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mobility.functions.dates import days_of, midnight, month_number, month_of
+from mobility.functions.dates import days_of, month_number, month_of, wall_clock
 from mobility.functions.money import to_cents
-from mobility.operators.staging import broadcast_if_small
+from mobility.functions.numbers import is_finite
+from mobility.operators.joins import broadcast_if_small
 from mobility.schemas import PICKUP_TIME
 
 UNKNOWN_DISTRICT = "unknown"
@@ -17,39 +19,54 @@ def pickup_date() -> Column:
     return F.col(PICKUP_TIME).cast("date")
 
 
-def counted_trips(trips: DataFrame) -> DataFrame:
-    """The trips picked up in the month of their file, with ``pickup_date``, ``hour`` and ``cents``.
+def is_counted() -> Column:
+    """Whether a trip was picked up in the month of its file; null if it has no pickup time.
 
     A month file also holds late uploads and trips from meters with a wrong clock. Reports leave
-    those out, so a month's figures depend on that month's file alone. Repeated rows each count.
+    those out, so a month's figures depend on that month's file alone.
     """
+    return month_of(pickup_date()) == F.col("file_month")
+
+
+def counted_trips(trips: DataFrame) -> DataFrame:
+    """The trips that count, repeats included, with ``pickup_date``, ``hour`` and ``cents``."""
     derived = {
         "pickup_date": pickup_date(),
         "hour": F.hour(PICKUP_TIME),
         "cents": to_cents(F.col("total_amount")),
     }
-    return trips.withColumns(derived).where(month_of("pickup_date") == F.col("file_month"))
+    return trips.where(is_counted()).withColumns(derived)
 
 
 def routed_trips(trips: DataFrame) -> DataFrame:
     """The counted trips that name both of their zones."""
-    has_route = F.col("pulocationid").isNotNull() & F.col("dolocationid").isNotNull()
-    return counted_trips(trips.where(has_route))
+    return counted_trips(trips.where(F.isnotnull("pulocationid") & F.isnotnull("dolocationid")))
 
 
-def with_fare(counted: DataFrame) -> DataFrame:
-    return counted.where(F.col("cents").isNotNull())
+def with_pickup_zone(trips: DataFrame) -> DataFrame:
+    return trips.where(F.isnotnull("pulocationid"))
 
 
-def picked_up_between(trips: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
-    """The rows of the period's month files that were picked up from ``first`` through ``last``.
+def with_fare(trips: DataFrame) -> DataFrame:
+    return trips.where(is_finite("total_amount"))
 
-    Plain ranges let Spark skip the partitions and row groups of other days.
-    """
+
+def count_trips(trips: DataFrame, *keys: str) -> DataFrame:
+    """``trip_count`` of the counted trips per ``keys``. Groups without trips are absent."""
+    return counted_trips(trips).groupBy(*keys).agg(F.count("*").alias("trip_count"))
+
+
+def of_months(trips: DataFrame, months: Iterable[int]) -> DataFrame:
+    """The rows of some month files. Spark skips the partitions and row groups of the others."""
+    return trips.where(F.col("file_month").isin(list(months)))
+
+
+def picked_up_on(trips: DataFrame, day: dt.date) -> DataFrame:
+    """The counted trips of one day, chosen by plain ranges so that the filter reaches the scan."""
     return trips.where(
-        F.col("file_month").between(month_number(first), month_number(last))
-        & (F.col(PICKUP_TIME) >= midnight(first))
-        & (F.col(PICKUP_TIME) < midnight(last + dt.timedelta(days=1)))
+        (F.col("file_month") == month_number(day))
+        & (F.col(PICKUP_TIME) >= wall_clock(day))
+        & (F.col(PICKUP_TIME) < wall_clock(day + dt.timedelta(days=1)))
     )
 
 
@@ -68,7 +85,7 @@ def calendar_days(trips: DataFrame) -> DataFrame:
 
 
 def with_district(rows: DataFrame, zones: DataFrame) -> DataFrame:
-    """Add the ``district`` of the pickup zone, ``unknown`` if the zone has none or is not listed."""
+    """Add the pickup zone's ``district``, ``unknown`` if the zone has none or is not listed."""
     districts = zones.select(F.col("zone_id").alias("pulocationid"), "district")
     placed = rows.join(broadcast_if_small(districts), "pulocationid", "left")
     return placed.fillna({"district": UNKNOWN_DISTRICT})

@@ -19,7 +19,7 @@ def current_days(stored: DataFrame, *keys: str) -> DataFrame:
 
 
 def fill_missing(days: DataFrame, value: float = MISSING_MARKER) -> DataFrame:
-    """Put ``value`` in place of null and NaN in the nine variables, and count the ``filled_cells``."""
+    """Put ``value`` in place of null and NaN in the nine variables, and count ``filled_cells``."""
     gaps = [(F.isnull(name) | F.isnan(name)).cast("int") for name in WEATHER_VARIABLES]
     counted = days.withColumn("filled_cells", reduce(operator.add, gaps))
     return counted.fillna(float(value), subset=list(WEATHER_VARIABLES))
@@ -38,7 +38,9 @@ def compact(stored: DataFrame) -> DataFrame:
     )
 
 
-def coverage_gaps(stored: DataFrame, locations: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+def coverage_gaps(
+    stored: DataFrame, locations: DataFrame, first: dt.date, last: dt.date
+) -> DataFrame:
     """The runs of dates from ``first`` through ``last`` that each of ``locations`` lacks.
 
     A gap is what lies between two stored dates. Every location counts as stored on the day
@@ -62,10 +64,11 @@ def coverage_gaps(stored: DataFrame, locations: DataFrame, first: dt.date, last:
 
 
 def interpolate_temperature(stored: DataFrame) -> DataFrame:
-    """An unbroken daily mean ``temperature`` per location, on straight lines between observations."""
+    """An unbroken daily mean ``temperature`` per location, on lines between observations."""
+    degrees = F.round(measured("temperature_2m_mean").cast("double"), 2)
     observed = (
         current_days(stored, "location_id")
-        .select("location_id", "date", F.round(measured("temperature_2m_mean").cast("double"), 2).alias("value"))
+        .select("location_id", "date", degrees.alias("value"))
         .dropna(subset="value")
     )
     in_order = Window.partitionBy("location_id").orderBy("date")

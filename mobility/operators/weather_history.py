@@ -1,19 +1,25 @@
-"""The versions that refetches made of each day's temperature and rain."""
+"""How refetches revised the weather: each day's versions, and what the store has missed of them."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mobility.functions.dates import month_of
+from mobility.functions.readings import measured
+from mobility.operators.joins import broadcast_if_small
 from mobility.operators.ordering import crowded_groups, ordered_chunks
-from mobility.operators.staging import broadcast_if_small, materialize
+from mobility.operators.staging import materialize
+from mobility.operators.weather_days import current_days
 from mobility.operators.weather_series import (
     FETCH_ORDER,
     LOCATION_DAY,
     expand,
+    newest_readings,
     once_each,
     sound_responses,
 )
+from mobility.schemas import WEATHER_VARIABLES
 
 TRACKED = ("temperature_2m_mean", "precipitation_sum")
 
@@ -38,6 +44,33 @@ def revision_history(series: DataFrame) -> DataFrame:
     return history.select(*LOCATION_DAY, "version", "values.*", "valid_from", "valid_to")
 
 
+def reading_drift(stored: DataFrame, series: DataFrame) -> DataFrame:
+    """Per month and variable: how the newest fetches differ from the stored days that they cover.
+
+    A value is revised if both sides measured it and disagree, and filled if only the fetch did.
+    """
+
+    def as_list(days: DataFrame, name: str) -> DataFrame:
+        values = F.array([measured(variable).cast("double") for variable in WEATHER_VARIABLES])
+        return days.select(*LOCATION_DAY, values.alias(name))
+
+    old, new = F.col("old"), F.col("new")
+    return (
+        as_list(current_days(stored, "location_id"), "old")
+        .join(as_list(newest_readings(expand(sound_responses(series))), "new"), list(LOCATION_DAY))
+        .withColumns({"weather_month": month_of("date"), "variable": F.lit([*WEATHER_VARIABLES])})
+        .select("weather_month", F.inline(F.arrays_zip("variable", "old", "new")))
+        .groupBy("weather_month", "variable")
+        .agg(
+            F.count("*").alias("day_count"),
+            F.count_if(old != new).alias("revised_days"),
+            F.count_if(old.isNull() & new.isNotNull()).alias("filled_days"),
+            F.avg(new - old).alias("mean_change"),
+            F.max(F.abs(new - old)).alias("largest_change"),
+        )
+    )
+
+
 def _versions(days: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A row opens a version unless it repeats the row before it, as a response's copies do."""
     in_order = Window.partitionBy(*keys).orderBy(*FETCH_ORDER)
@@ -76,7 +109,9 @@ def _joined_up(pieces: DataFrame) -> DataFrame:
         .select(
             *part,
             runs_on,
-            (F.coalesce(F.sum(opened).over(earlier), F.lit(0)) - runs_on.cast("int")).alias("shift"),
+            (F.coalesce(F.sum(opened).over(earlier), F.lit(0)) - runs_on.cast("int")).alias(
+                "shift"
+            ),
             F.min(first_change).over(later).alias("next_change"),
         )
     )

@@ -18,14 +18,14 @@ LOCATION_DAY = ("location_id", "date")
 
 def defect() -> Column:
     """The first reason why a response cannot be decoded, or null if it is sound."""
-    lists = F.col("variables")
-    whole_days = F.coalesce((_span() > 0) & (_span() % SECONDS_PER_DAY == 0), F.lit(False))
-    all_lists = lists.isNotNull() & (F.size(lists) == len(WEATHER_VARIABLES)) & F.forall(lists, F.isnotnull)
+    lists, span = F.col("variables"), F.try_subtract("end_epoch", "start_epoch")
+    whole_days = span.isNotNull() & (span > 0) & (span % SECONDS_PER_DAY == 0)
+    nine_lists = lists.isNotNull() & (F.size(lists) == len(WEATHER_VARIABLES))
     return (
         F.when(F.col("interval_s") != SECONDS_PER_DAY, "interval")
         .when(~whole_days, "range")
-        .when(~all_lists, "variables")
-        .when(F.exists(lists, lambda values: F.size(values) != _span() / SECONDS_PER_DAY), "length")
+        .when(~nine_lists | F.exists(lists, F.isnull), "variables")
+        .when(F.exists(lists, lambda values: F.size(values) != span / SECONDS_PER_DAY), "length")
     )
 
 
@@ -56,9 +56,10 @@ def expand(sound: DataFrame, *keep: str) -> DataFrame:
     """
     header = ["response_id", "location_id", "fetched_at", *keep]
     lists = [F.col("variables")[place].alias(name) for place, name in enumerate(WEATHER_VARIABLES)]
+    days = F.posexplode(F.arrays_zip(*WEATHER_VARIABLES)).alias("at", "day")
     return (
         sound.select(*header, _first_day().alias("first_day"), *lists)
-        .select(*header, "first_day", F.posexplode(F.arrays_zip(*WEATHER_VARIABLES)).alias("at", "day"))
+        .select(*header, "first_day", days)
         .select(*header, F.date_add("first_day", "at").alias("date"), "day.*")
         .select(*header, "date", *readings_without_nan())
     )
@@ -70,7 +71,9 @@ def newest_readings(days: DataFrame) -> DataFrame:
     Spark keeps only the best row of each input partition before it shuffles, so a day that was
     fetched countless times costs no more than any other.
     """
-    latest_first = Window.partitionBy(*LOCATION_DAY).orderBy(*[F.desc(name) for name in FETCH_ORDER])
+    latest_first = Window.partitionBy(*LOCATION_DAY).orderBy(
+        *[F.desc(name) for name in FETCH_ORDER]
+    )
     return days.withColumn("age", F.row_number().over(latest_first)).where("age = 1").drop("age")
 
 
@@ -94,10 +97,6 @@ def check_responses(series: DataFrame) -> DataFrame:
     )
 
 
-def _span() -> Column:
-    return F.try_subtract("end_epoch", "start_epoch")
-
-
 def _day_count() -> Column:
     return F.size(F.get("variables", 0))
 

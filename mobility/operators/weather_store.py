@@ -10,7 +10,7 @@ from mobility.functions.dates import month_of
 from mobility.functions.readings import readings_without_nan
 from mobility.operators import weather_series as ws
 from mobility.operators.weather_days import current_days
-from mobility.schemas import DAILY_WEATHER, READINGS, WEATHER_VARIABLES, schema
+from mobility.schemas import DAILY_WEATHER, READINGS, WEATHER_SERIES, WEATHER_VARIABLES, schema
 from mobility.sources.warehouse import PartitionedTable, Warehouse
 
 CITY_LOCATION = 1
@@ -29,40 +29,59 @@ _LOCATION_TABLE = schema(
     weather_month=IntegerType(),
 )
 
+_QUARANTINE_TABLE = schema(WEATHER_SERIES, reason=StringType(), fetch_year=IntegerType())
 
-def quarantine_city_responses(warehouse: Warehouse, series: DataFrame) -> None:
-    warehouse.save("city_weather_quarantine", ws.malformed_responses(_of_city(series)))
+
+def quarantine_malformed(warehouse: Warehouse, series: DataFrame) -> None:
+    """Add to ``weather_quarantine`` the malformed responses that it does not hold yet."""
+    table = warehouse.table("weather_quarantine", _QUARANTINE_TABLE, "fetch_year")
+    malformed = ws.malformed_responses(series).withColumn("fetch_year", F.year("fetched_at"))
+    if table.partitions():
+        malformed = malformed.join(table.read(), "response_id", "left_anti")
+    table.append(malformed, rebalance=False)
+
+
+def of_city(series: DataFrame) -> DataFrame:
+    return series.where(F.col("location_id") == CITY_LOCATION)
 
 
 def city_days(series: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
     """The city's newest reading for each day of the period that a sound response covers."""
-    responses = ws.covering(ws.sound_responses(_of_city(series)), F.lit(first), F.lit(last))
+    responses = ws.covering(ws.sound_responses(of_city(series)), F.lit(first), F.lit(last))
     days = ws.expand(responses).where(F.col("date").between(first, last))
     return ws.newest_readings(days).selectExpr(*CITY_DAY.names)
 
 
 def open_city_weather(warehouse: Warehouse, history: DataFrame) -> PartitionedTable:
     """The city's weather table. On first use it takes over the rows of ``history`` as they are."""
-    table = warehouse.table("daily_weather", _CITY_TABLE, "weather_year")
+    table = warehouse.table("daily_weather", _CITY_TABLE, "weather_year", sort_by=["date"])
     if not table.partitions():
-        table.replace(_with_year(history))
+        table.replace(_with_year(history), rebalance=False)
     return table
 
 
-def store_city_days(table: PartitionedTable, days: DataFrame, loaded_by: str) -> None:
-    """Let each of ``days`` replace all rows of its date, as the table's latest loads."""
+def store_city_days(
+    table: PartitionedTable, days: DataFrame, since: dt.date, loaded_by: str
+) -> None:
+    """Let each of ``days``, none before ``since``, replace all rows of its date.
+
+    They become the table's latest loads, in date order.
+    """
     last_load = table.read().agg(F.coalesce(F.max("load_seq"), F.lit(0)))
-    first_day = days.agg(F.min("date"))
-    load_seq = last_load.scalar() + 1 + F.datediff("date", first_day.scalar())
+    load_seq = last_load.scalar() + 1 + F.datediff("date", F.lit(since))
     rows = days.withColumns({"load_seq": load_seq, "loaded_by": F.lit(loaded_by)})
     table.upsert(_with_year(rows), ["date"])
 
 
-def open_location_weather(warehouse: Warehouse, history: DataFrame | None = None) -> PartitionedTable:
+def open_location_weather(
+    warehouse: Warehouse, history: DataFrame | None = None
+) -> PartitionedTable:
     """The table with one row per location and day. On first use it starts from ``history``."""
     table = warehouse.table("current_weather", _LOCATION_TABLE, "weather_month")
     if history is not None and not table.partitions():
-        days = current_days(history, "location_id").select(*ws.LOCATION_DAY, *readings_without_nan())
+        days = current_days(history, "location_id").select(
+            *ws.LOCATION_DAY, *readings_without_nan()
+        )
         table.replace(_with_month(days))
     return table
 
@@ -78,7 +97,11 @@ def merge_responses(table: PartitionedTable, series: DataFrame) -> list[int]:
     touched = table.partitions_of(fetched)
     stored = table.read(touched).drop("change").withColumn("is_new", F.lit(False))
     reading = F.struct(*ws.FETCH_ORDER, *WEATHER_VARIABLES)
-    change = F.when(F.bool_and("is_new"), "inserted").when(F.bool_or("is_new"), "updated").otherwise("kept")
+    change = (
+        F.when(F.bool_and("is_new"), "inserted")
+        .when(F.bool_or("is_new"), "updated")
+        .otherwise("kept")
+    )
     merged = (
         stored.unionByName(fetched)
         .groupBy(*ws.LOCATION_DAY)
@@ -89,10 +112,6 @@ def merge_responses(table: PartitionedTable, series: DataFrame) -> list[int]:
     return touched
 
 
-def _of_city(series: DataFrame) -> DataFrame:
-    return series.where(F.col("location_id") == CITY_LOCATION)
-
-
 def _with_year(days: DataFrame) -> DataFrame:
     return days.withColumn("weather_year", F.coalesce(F.year("date"), F.lit(0)))
 

@@ -3,4 +3,7 @@
 Every job takes a session and the folder that holds the input tables, and returns its result as a
 DataFrame. A job that stores something also takes ``warehouse_dir``; without one it works in a new
 scratch folder that lasts as long as the Spark application.
+
+Unless a job says otherwise, a trip counts only if it was picked up in the month of its file, and
+rows that were sent twice count twice.
 """

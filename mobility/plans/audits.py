@@ -1,22 +1,23 @@
 """Jobs that check the month files and their join with the weather."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from mobility.operators import trip_audits, trip_store, trip_weather
-from mobility.operators.trips import calendar_days
+from mobility.operators.trips import of_months
 from mobility.sources.inputs import Inputs
 from mobility.sources.warehouse import Warehouse
 
 
-def month_file_quality(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
+def month_file_quality(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
     """Account for every row of each month file, and count kept rows that would distort reports.
 
     A row is kept, picked up before or after the file's month, or has no time. Rows that are not
     kept go to ``trip_quarantine`` with that reason.
     """
-    trips = Inputs(spark, data_dir).trips()
-    Warehouse(spark, warehouse_dir).save_months("trip_quarantine", trip_audits.stray_rows(trips), trips)
+    trips, warehouse = Inputs(spark, data_dir).trips(), Warehouse(spark, warehouse_dir)
+    warehouse.save_months("trip_quarantine", trip_audits.stray_rows(trips), trips)
     return trip_audits.file_quality(trips)
 
 
@@ -28,32 +29,46 @@ def late_trip_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return trip_audits.counts_by_publishing_file(Inputs(spark, data_dir).trips())
 
 
-def trip_deduplication(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
+def trip_deduplication(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
     """Remove trip rows that were sent more than once, and count them per file and meter maker.
 
     Copies are equal in every column, so a reversal is not one. The rows that stay are stored as
     ``distinct_trips``, each with its number of copies.
     """
-    trips = Inputs(spark, data_dir).trips()
+    trips, warehouse = Inputs(spark, data_dir).trips(), Warehouse(spark, warehouse_dir)
     distinct = trip_audits.distinct_with_copies(trips)
-    stored = Warehouse(spark, warehouse_dir).save_months("distinct_trips", distinct, trips)
+    stored = warehouse.save_months("distinct_trips", distinct, trips, rebalance=False)
     return trip_audits.repeats_by_vendor(stored)
 
 
 def trip_delivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per day how many rows the newest issue of each delivered month keeps, adds and removes."""
+    """Show per day how many rows a month's newest issue keeps, adds and removes.
+
+    Trips have no id, so a corrected row is one removed and one added.
+    """
     inputs = Inputs(spark, data_dir)
     deliveries = inputs.trip_deliveries()
     issues = trip_store.newest_issues(deliveries)
-    old = inputs.trips().where(F.col("file_month").isin(list(issues)))
+    old = of_months(inputs.trips(), issues)
     return trip_audits.row_changes(old, trip_store.only_issues(deliveries, issues))
 
 
+def trip_delivery_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find delivered month files that were cut off, before one overwrites a whole month.
+
+    ``days_cut_off`` counts the days of the month after the file's last pickup. A file that
+    ``is_newest`` is the one that would be stored, in place of ``published_rows`` rows.
+    """
+    inputs = Inputs(spark, data_dir)
+    return trip_audits.delivery_completeness(inputs.trip_deliveries(), inputs.trips())
+
+
 def tripcount_weather_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the days that the monthly join would drop, leave without a count, or repeat.
 
     The problem is ``no_data``, ``no_weather``, ``no_trips`` or ``repeated_weather``.
     """
     inputs = Inputs(spark, data_dir)
-    trips = inputs.trips()
-    return trip_weather.join_gaps(trips, calendar_days(trips), inputs.daily_weather())
+    return trip_weather.join_gaps(inputs.trips(), inputs.daily_weather())

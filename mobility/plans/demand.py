@@ -10,11 +10,16 @@ from mobility.sources.inputs import Inputs
 from mobility.sources.warehouse import Warehouse
 
 
-def hourly_counts_all_days(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
-    """Store ``hourly_counts`` for every day, with daily totals, so a date-only request is a lookup."""
-    trips = Inputs(spark, data_dir).trips()
+def hourly_counts_all_days(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Count the trips of every day and hour, so that any date-only request is a lookup.
+
+    The counts are stored by month as ``hourly_counts``, each beside the total of its day.
+    """
+    trips, warehouse = Inputs(spark, data_dir).trips(), Warehouse(spark, warehouse_dir)
     counts = demand.hourly_counts_with_day_totals(trips)
-    return Warehouse(spark, warehouse_dir).save_months("hourly_counts", counts, trips).drop("file_month")
+    return warehouse.save_months("hourly_counts", counts, trips).drop("file_month")
 
 
 def district_hourly_counts_dense(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +29,7 @@ def district_hourly_counts_dense(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def zone_demand_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each zone's daily pickups with the trailing week, the week before and the month so far."""
+    """Show each zone's daily pickups with the trailing week, a week ago and the month so far."""
     return demand.zone_trend(Inputs(spark, data_dir).trips())
 
 
@@ -44,7 +49,8 @@ def unusual_demand_days(spark: SparkSession, data_dir: str, *, threshold: float
     inputs = Inputs(spark, data_dir)
     flagged = demand.unusual_days(inputs.trips(), threshold)
     weather = trip_weather.weather_by_pickup_date(inputs.daily_weather())
-    return flagged.join(weather, "pickup_date", "left").select(*flagged.columns, "precipitation_sum", "wind_gusts_10m_max")
+    explained = flagged.join(weather, "pickup_date", "left")
+    return explained.select(*flagged.columns, "precipitation_sum", "wind_gusts_10m_max")
 
 
 def rain_effect_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +59,9 @@ def rain_effect_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return trip_weather.rain_effect(inputs.trips(), inputs.daily_weather())
 
 
-def demand_by_temperature_band(spark: SparkSession, data_dir: str, *, band_width: int = 5) -> DataFrame:
+def demand_by_temperature_band(
+    spark: SparkSession, data_dir: str, *, band_width: int = 5
+) -> DataFrame:
     """Summarise daily trips by band of mean temperature, on wet and on dry days."""
     inputs = Inputs(spark, data_dir)
     return trip_weather.demand_by_temperature(inputs.trips(), inputs.daily_weather(), band_width)

@@ -20,34 +20,48 @@ def approx_fare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.fare_quantiles(Inputs(spark, data_dir).trips())
 
 
-def approx_fare_cube_size(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
+def approx_fare_cube_size(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
     """Estimate the routes and fare-cube cells of each day, each month and the whole history.
 
     The estimates come from ``fare_cube_sketches``, which are stored per day and can be merged
     for any other range of days.
     """
-    trips = Inputs(spark, data_dir).trips()
+    trips, warehouse = Inputs(spark, data_dir).trips(), Warehouse(spark, warehouse_dir)
     sketches = estimates.daily_cube_sketches(trips)
-    return estimates.cube_size_per_period(Warehouse(spark, warehouse_dir).save_months("fare_cube_sketches", sketches, trips))
+    stored = warehouse.save_months("fare_cube_sketches", sketches, trips)
+    return estimates.cube_size_per_period(stored)
+
 
+def approx_frequent_requests(
+    spark: SparkSession, data_dir: str, *, one_in: int = 1000
+) -> DataFrame:
+    """Find the days and routes that are asked about most, to decide which answers to precompute.
 
-def approx_frequent_requests(spark: SparkSession, data_dir: str, *, one_in: int = 1000) -> DataFrame:
-    """Find the days and routes that are asked about most, to decide which answers to precompute."""
+    Listed are those of at least one valid request in ``one_in``. Date-only requests have zone 0.
+    """
     return estimates.frequent_questions(rq.validate(Inputs(spark, data_dir).requests()), one_in)
 
 
 def sampled_hourly_fares(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, seed: int = 0, one_in: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    seed: int = 0,
+    one_in: int = 10,
 ) -> DataFrame:
     """Estimate each month's hourly mean fares from a random tenth of its trips with a fare.
 
     The drawn trips are stored as ``trip_sample``, with all columns and the size of the month and
     hour that they stand for. The same seed and files give the same sample.
     """
-    trips = Inputs(spark, data_dir).trips()
+    trips, warehouse = Inputs(spark, data_dir).trips(), Warehouse(spark, warehouse_dir)
     entrants = with_fare(counted_trips(trips.withColumn("ticket", estimates.lottery_ticket(seed))))
     drawn = estimates.stratified_sample(entrants, ["file_month", "hour"], one_in)
-    sample = Warehouse(spark, warehouse_dir).save_months("trip_sample", drawn.select(*trips.columns, "population"), trips)
+    drawn = drawn.select(*trips.columns, "population")
+    sample = warehouse.save_months("trip_sample", drawn, trips, rebalance=False)
     return (
         counted_trips(sample)
         .groupBy("file_month", hour_label("hour").alias("hour"))

@@ -19,7 +19,9 @@ from mobility.sources.warehouse import Warehouse
 _CUBE = "fare_cube"
 
 
-def route_hourly_fares(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
+def route_hourly_fares(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
     """Store the ``fare_cube``: trips, fare sum and mean fare for every day, route and hour."""
     trips = Inputs(spark, data_dir).trips()
     cube = Warehouse(spark, warehouse_dir).save_months(_CUBE, fares.fare_cube(trips), trips)
@@ -34,8 +36,10 @@ def route_hourly_fares(spark: SparkSession, data_dir: str, *, warehouse_dir: str
     )
 
 
-def fare_cube_refresh(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
-    """Refresh the ``fare_cube`` from reissued and new month files, and roll it up by month and route.
+def fare_cube_refresh(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Refresh the ``fare_cube`` from reissued and new files, and roll it up by month and route.
 
     Months that the cube lacks are built from the trips table. Then only the delivered months are
     replaced, from their newest issue, which gives the same cube as a full rebuild.
@@ -59,7 +63,9 @@ def route_weekday_cheapest_hour(spark: SparkSession, data_dir: str) -> DataFrame
     return fares.cheapest_hour_per_weekday(Inputs(spark, data_dir).trips())
 
 
-def route_fares_by_distance_cap(spark: SparkSession, data_dir: str, *, caps: Sequence[int] = (1, 2, 3, 5, 10, 20)) -> DataFrame:
+def route_fares_by_distance_cap(
+    spark: SparkSession, data_dir: str, *, caps: Sequence[int] = (1, 2, 3, 5, 10, 20)
+) -> DataFrame:
     """Show how each route's mean fare and cheapest hour change with the distance cap, in miles."""
     return fares.cheapest_hour_per_cap(Inputs(spark, data_dir).trips(), caps)
 
@@ -70,8 +76,22 @@ def route_fares_wet_dry(spark: SparkSession, data_dir: str) -> DataFrame:
     return fares.wet_and_dry_fares(inputs.trips(), wet_and_dry_days(inputs.daily_weather()))
 
 
+def hourly_fare_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain why some hours are cheap: split each hour's mean fare into meter, extras and tips."""
+    return fares.hourly_charges(Inputs(spark, data_dir).trips())
+
+
+def cheapest_hour_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test the advice: is a route's cheapest hour of one month still cheap in the next?
+
+    Per month, ``promised_saving`` is what the advised hours saved in the month that named them,
+    and ``realised_saving`` what they saved in this one, both as means over the routes.
+    """
+    return fares.advice_backtest(Inputs(spark, data_dir).trips())
+
+
 def top_routes_by_month(spark: SparkSession, data_dir: str, *, places: int = 20) -> DataFrame:
-    """Rank the busiest routes of each month, with their mean fare and their place the month before."""
+    """Rank each month's busiest routes, with their mean fare and their place the month before."""
     return fares.busiest_routes(Inputs(spark, data_dir).trips(), places)
 
 
@@ -89,8 +109,10 @@ def refund_netted_fares(spark: SparkSession, data_dir: str) -> DataFrame:
     return fare_statistics.net_of_refunds(Inputs(spark, data_dir).trips())
 
 
-def route_fare_outliers(spark: SparkSession, data_dir: str, *, min_fares: int = 20, fence: float = 3.0) -> DataFrame:
-    """List the trips whose fare is far from usual on their route, as one can decide a cheapest hour.
+def route_fare_outliers(
+    spark: SparkSession, data_dir: str, *, min_fares: int = 20, fence: float = 3.0
+) -> DataFrame:
+    """List the trips whose fare is far from usual on their route: one can decide a cheapest hour.
 
     Far is more than ``fence`` quartile ranges outside the quartiles. Routes with fewer than
     ``min_fares`` fares are not judged.
@@ -98,7 +120,9 @@ def route_fare_outliers(spark: SparkSession, data_dir: str, *, min_fares: int =
     return fare_statistics.outliers(Inputs(spark, data_dir).trips(), min_fares, fence)
 
 
-def route_clipped_mean_fares(spark: SparkSession, data_dir: str, *, deviations: float = 3.0) -> DataFrame:
+def route_clipped_mean_fares(
+    spark: SparkSession, data_dir: str, *, deviations: float = 3.0
+) -> DataFrame:
     """Give each route a mean fare without its extremes, by sigma clipping.
 
     Fares more than ``deviations`` sample standard deviations from the mean are discarded, again
@@ -108,5 +132,8 @@ def route_clipped_mean_fares(spark: SparkSession, data_dir: str, *, deviations:
 
 
 def cheapest_zone_chains(spark: SparkSession, data_dir: str, *, min_trips: int = 3) -> DataFrame:
-    """Price every pair of zones by the cheapest chain of routes with at least ``min_trips`` trips."""
+    """Price pairs of zones with few or no direct trips by the cheapest chain of known routes.
+
+    A route with at least ``min_trips`` paid trips is a leg, at its mean fare in whole cents.
+    """
     return chains.cheapest_chains(chains.priced_legs(Inputs(spark, data_dir).trips(), min_trips))

@@ -1,22 +1,21 @@
 """Jobs that fit models to trips and weather."""
 
-import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mobility.functions.dates import days_of, hour_label, month_of
+from mobility.functions.dates import days_of, month_of
 from mobility.models import clusters
 from mobility.models.demand import DemandForecaster, weather_effects
 from mobility.models.fare_estimates import FareEstimator
 from mobility.models.fare_index import hourly_fare_index
 from mobility.models.fares import FareModel, usable_trips
-from mobility.operators import answers
+from mobility.operators import fallbacks, questions
 from mobility.operators import requests as rq
-from mobility.operators.demand import count_trips
 from mobility.operators.staging import materialize
 from mobility.operators.trip_weather import weather_by_pickup_date, wet_and_dry_days
+from mobility.operators.trips import count_trips, with_pickup_zone
 from mobility.schemas import PICKUP_TIME, ROUTE
 from mobility.session import concurrently
 from mobility.sources.inputs import Inputs
@@ -24,8 +23,6 @@ from mobility.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-HELD_OUT_MONTH = 202407
-
 
 def demand_weather_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn how many daily trips a degree, a millimetre of rain, wind and a weekend add per zone.
@@ -39,7 +36,7 @@ def demand_weather_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zone_demand_forecast(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, held_out_month: int = HELD_OUT_MONTH
+    spark: SparkSession, data_dir: str, *, held_out_month: int, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Forecast each zone's daily pickups in a held-out month from the months before it.
 
@@ -49,44 +46,49 @@ def zone_demand_forecast(
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
     weather = weather_by_pickup_date(inputs.daily_weather())
     keys = ["pulocationid", "pickup_date"]
-    zone_days = materialize(count_trips(inputs.trips().where(F.col("file_month") <= held_out_month), *keys))
+    trips = inputs.trips().where(F.col("file_month") <= held_out_month)
+    zone_days = materialize(count_trips(trips, *keys))
     training = zone_days.where(month_of("pickup_date") < held_out_month)
-    DemandForecaster.fit(training.dropna(subset="pulocationid"), weather).save(warehouse)
+    DemandForecaster.fit(with_pickup_zone(training), weather).save(warehouse)
 
-    days = spark.range(1, numPartitions=1).select(F.explode(days_of(F.lit(held_out_month))).alias("pickup_date"))
+    each_day = F.explode(days_of(F.lit(held_out_month))).alias("pickup_date")
     forecast = materialize(
         DemandForecaster.load(warehouse)
-        .predict(days, weather)
+        .predict(spark.range(1, numPartitions=1).select(each_day), weather)
         .join(zone_days, keys, "left")
         .select(*keys, F.coalesce("trip_count", F.lit(0)).alias("actual_trips"), "predicted_trips")
     )
     training_days = training.agg(F.count_distinct("pickup_date")).scalar()
-    totals = training.groupBy("pulocationid").agg(F.sum("trip_count").alias("total"))
-    compared = forecast.join(totals, "pulocationid").withColumn("baseline", F.col("total") / training_days)
+    baselines = (
+        training.groupBy("pulocationid")
+        .agg(F.sum("trip_count").alias("total"))
+        .withColumn("baseline", F.col("total") / training_days)
+    )
+    compared = forecast.join(baselines, "pulocationid")
     _report_errors(warehouse, "demand_model_errors", compared, "actual_trips", "predicted_trips")
     return forecast
 
 
 def fare_prediction(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, held_out_month: int = HELD_OUT_MONTH
+    spark: SparkSession, data_dir: str, *, held_out_month: int, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Learn to quote fares from route, distance, time and rain, and score the held-out trips.
 
     Trips before ``held_out_month`` train the model, which is saved as the ``fare_model`` tables
-    and scores all later ones from there. Its error goes to ``fare_model_errors``, beside that of
-    always quoting the mean amount.
+    and scores all later ones from there, into ``fare_predictions``. Its error goes to
+    ``fare_model_errors``, beside that of always quoting the mean amount.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
-    usable, wet_days = usable_trips(inputs.trips()), materialize(wet_and_dry_days(inputs.daily_weather()))
-    FareModel.fit(usable.where(F.col("file_month") < held_out_month), wet_days).save(warehouse)
+    wet_days = materialize(wet_and_dry_days(inputs.daily_weather()))
+    usable, is_held_out = usable_trips(inputs.trips()), F.col("file_month") >= held_out_month
+    FareModel.fit(usable.where(~is_held_out), wet_days).save(warehouse)
 
     model = FareModel.load(warehouse)
-    quoted = model.quote(usable.where(F.col("file_month") >= held_out_month), wet_days)
-    scored = warehouse.save(
-        "fare_predictions", quoted.select(PICKUP_TIME, *ROUTE, "trip_distance", "total_amount", "predicted_fare")
+    quoted = model.quote(usable.where(is_held_out), wet_days).select(
+        PICKUP_TIME, *ROUTE, "trip_distance", "total_amount", "predicted_fare"
     )
-    mean_amount = model.routes.agg(F.sum("takings") / F.sum("trips")).scalar()
-    compared = scored.withColumn("baseline", mean_amount)
+    scored = warehouse.save("fare_predictions", quoted)
+    compared = scored.withColumn("baseline", model.mean_amount())
     _report_errors(warehouse, "fare_model_errors", compared, "total_amount", "predicted_fare")
     return scored
 
@@ -99,42 +101,53 @@ def request_fare_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     where ``assumed_distance`` comes from: the ``route``, the ``map`` or the ``city`` as a whole.
     """
     inputs = Inputs(spark, data_dir)
-    trips = inputs.trips()
-
-    def unanswered() -> DataFrame:
-        asked = answers.zone_requests(rq.parsed_once(inputs.requests()))
-        return materialize(answers.without_data(asked, trips))
+    trips, wet_days = inputs.trips(), materialize(wet_and_dry_days(inputs.daily_weather()))
 
-    def estimator() -> FareEstimator:
-        usable, month = usable_trips(trips), F.col("file_month")
-        oldest, newest = usable.agg(F.min(month), F.max(month)).first()
-        training = usable if oldest == newest else usable.where(month < newest)
-        wet_days = materialize(wet_and_dry_days(inputs.daily_weather()))
-        return FareEstimator.fit(training, usable.where(month == newest), inputs.zones(), wet_days)
+    def find_unanswered() -> DataFrame:
+        asked = questions.from_log(inputs.requests()).where(rq.asks_for_fares())
+        return fallbacks.without_data(asked, trips)
 
-    requests, fitted = concurrently(spark, unanswered, estimator)
-    estimates = fitted.estimate(requests).withColumn("hour", hour_label("hour"))
-    return requests.join(estimates, [*answers.QUESTION]).drop(*answers.QUESTION)
+    unanswered, estimator = concurrently(
+        spark, find_unanswered, lambda: FareEstimator.fit(trips, inputs.zones(), wet_days)
+    )
+    return estimator.estimate(unanswered)
 
 
 def hour_fare_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find which hours are really cheap, once the different mix of routes at each is taken out."""
+    """Find which hours are really cheap, once the different mix of routes at each is taken out.
+
+    An hour with a ``fare_index`` of 0.9 is a tenth cheaper than usual on the same routes.
+    """
     return hourly_fare_index(Inputs(spark, data_dir).trips())
 
 
 def zone_hour_profile_clusters(
-    spark: SparkSession, data_dir: str, *, cluster_count: int = 4, min_trips: int = 20, seed: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cluster_count: int = 4,
+    min_trips: int = 20,
+    seed: int = 0,
 ) -> DataFrame:
-    """Group pickup zones by the shape of their day, such as commuter, office and night-life zones."""
-    return clusters.zone_profile_clusters(Inputs(spark, data_dir).trips(), cluster_count, min_trips, seed)
+    """Group pickup zones by the shape of their day, such as commuter, office and night-life zones.
+
+    A zone's profile is its 24 shares of pickups per hour. ``distance`` is how far that lies from
+    the mean profile of its cluster.
+    """
+    trips = Inputs(spark, data_dir).trips()
+    return clusters.zone_profile_clusters(trips, cluster_count, min_trips, seed)
 
 
-def weather_day_types(spark: SparkSession, data_dir: str, *, type_count: int = 6, seed: int = 0) -> DataFrame:
+def weather_day_types(
+    spark: SparkSession, data_dir: str, *, type_count: int = 6, seed: int = 0
+) -> DataFrame:
     """Learn types of weather day over all locations, and label every stored day with one."""
     return clusters.weather_day_types(Inputs(spark, data_dir).location_weather(), type_count, seed)
 
 
-def _report_errors(warehouse: Warehouse, name: str, rows: DataFrame, actual: str, predicted: str) -> None:
+def _report_errors(
+    warehouse: Warehouse, name: str, rows: DataFrame, actual: str, predicted: str
+) -> None:
     """Store and log how far the model's and the ``baseline`` column lie from the actual values."""
     figures = []
     for predictor, column in (("model", predicted), ("baseline", "baseline")):

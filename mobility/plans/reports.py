@@ -1,18 +1,23 @@
-"""Jobs that answer riders' requests: trips per hour of a day, or fares per hour on a route."""
+"""Jobs that answer riders' requests: trips per hour of a day, or fares per hour on a route.
+
+A request names a day. With a pickup and a drop-off zone it is a *zone request* and asks for mean
+fares, optionally of trips up to a distance cap. With neither it is *date-only* and asks for trip
+counts.
+"""
 
 import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mobility.functions.dates import hour_label, month_number
-from mobility.functions.money import mean_fare, money_text
-from mobility.operators import answers, day_report, trip_store
+from mobility.functions.dates import month_number
+from mobility.operators import answers, day_report, fallbacks, legacy, questions, trip_store
 from mobility.operators import requests as rq
+from mobility.operators.nearest_zone import ZoneLocator
 from mobility.operators.staging import materialize
+from mobility.schemas import REPORT_COLUMNS
 from mobility.session import concurrently
-from mobility.sources.inputs import Inputs, read_trips
-from mobility.schemas import REQUESTS
+from mobility.sources.inputs import Inputs
 from mobility.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -25,145 +30,149 @@ def answer_requests(
     warehouse_dir: str | None = None,
     requests_path: str | None = None,
     trips_path: str | None = None,
-    first_date: dt.date = rq.FIRST_DATE,
-    last_date: dt.date = rq.LAST_DATE,
+    first_date: dt.date = rq.PUBLISHED.first,
+    last_date: dt.date = rq.PUBLISHED.last,
 ) -> DataFrame:
-    """Validate and answer a whole log of requests.
+    """Validate and answer a whole log of requests, in one pass over the asked months' trips.
 
     Returns each request's status, title, number of matching trips and cheapest hour. Stores that
     as ``request_summaries``, beside ``rejected_requests`` with a message for the asker,
     ``request_hourly_counts`` and ``request_hourly_fares``. A rerun replaces all four tables.
-    The two paths override the tables of the data folder.
+    The two paths override the tables of the data folder, and the dates bound what may be asked.
     """
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
-    requests = spark.read.schema(REQUESTS).parquet(requests_path or inputs.path("requests"))
-    trips = read_trips(spark, trips_path or inputs.path("trips"))
-    bounds = rq.DateBounds(first_date, last_date)
+    inputs = Inputs(spark, data_dir, requests=requests_path, trips=trips_path)
+    warehouse, bounds = Warehouse(spark, warehouse_dir), rq.DateBounds(first_date, last_date)
 
-    validated = materialize(rq.validate(requests, bounds))
-    for_counts, for_fares = answers.count_requests(validated), answers.zone_requests(validated)
-    rejected = validated.where(~rq.is_valid()).drop(*rq.PARSED).withColumn("message", rq.message(bounds))
-    counts, fares, _ = concurrently(
+    asked = questions.with_questions(rq.validate(inputs.requests(), bounds))
+    figures, _ = concurrently(
         spark,
-        lambda: materialize(answers.hourly_counts(for_counts, trips)),
-        lambda: materialize(answers.hourly_fares(for_fares, trips)),
-        lambda: warehouse.save("rejected_requests", rejected),
+        lambda: answers.hourly_figures(asked, inputs.trips()),
+        lambda: warehouse.save("rejected_requests", rq.rejected(asked, bounds)),
     )
     summaries, *_ = concurrently(
         spark,
-        lambda: warehouse.save("request_summaries", answers.summaries(validated, counts, fares)),
-        lambda: warehouse.save("request_hourly_counts", _count_tables(for_counts, counts)),
-        lambda: warehouse.save("request_hourly_fares", _fare_tables(for_fares, fares)),
+        lambda: warehouse.save("request_summaries", answers.summaries(asked, figures)),
+        lambda: warehouse.save("request_hourly_counts", answers.count_tables(asked, figures)),
+        lambda: warehouse.save("request_hourly_fares", answers.fare_tables(asked, figures)),
     )
     return summaries
 
 
+def answer_requests_all_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer the request log from the month files of both layouts, so that 2009 has data too.
+
+    Returns the same columns as ``answer_requests`` and stores nothing.
+    """
+    inputs = Inputs(spark, data_dir)
+    locator = ZoneLocator(inputs.zones(), legacy.ZONE_RADIUS)
+    older = legacy.to_current_layout(inputs.trips_legacy(), legacy.LAYOUT_2009, locator)
+    trips = inputs.trips().select(*REPORT_COLUMNS).union(materialize(older.select(*REPORT_COLUMNS)))
+    asked = questions.with_questions(rq.validate(inputs.requests()))
+    return answers.summaries(asked, answers.hourly_figures(asked, trips))
+
+
 def request_validation(
     spark: SparkSession,
     data_dir: str,
     *,
-    first_date: dt.date = rq.FIRST_DATE,
-    last_date: dt.date = rq.LAST_DATE,
+    first_date: dt.date = rq.PUBLISHED.first,
+    last_date: dt.date = rq.PUBLISHED.last,
 ) -> DataFrame:
-    """Give every request its status and, if it is valid, its parsed parameters."""
-    validated = rq.validate(Inputs(spark, data_dir).requests(), rq.DateBounds(first_date, last_date))
+    """Give every request its status and, if it is valid, its parsed parameters.
+
+    The date is checked first, then the zones, then the distance cap. No text makes the job fail.
+    """
+    bounds = rq.DateBounds(first_date, last_date)
+    validated = rq.validate(Inputs(spark, data_dir).requests(), bounds)
     return validated.select("request_id", "status", *rq.PARSED)
 
 
 def request_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer all date-only requests with the trips in each hour of their day."""
     inputs = Inputs(spark, data_dir)
-    asked = answers.count_requests(rq.parsed_once(inputs.requests()))
-    return _count_tables(asked, answers.hourly_counts(asked, inputs.trips()))
+    asked = questions.from_log(inputs.requests())
+    return answers.count_tables(asked, answers.citywide_counts(asked, inputs.trips()))
 
 
 def request_hourly_fares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer all zone requests with the mean fare per hour, each under its own distance cap."""
     inputs = Inputs(spark, data_dir)
-    asked = answers.zone_requests(rq.parsed_once(inputs.requests()))
-    return _fare_tables(asked, answers.hourly_fares(asked, inputs.trips()))
+    asked = questions.from_log(inputs.requests()).where(rq.asks_for_fares())
+    return answers.fare_tables(asked, answers.hourly_figures(asked, inputs.trips()))
 
 
 def request_fallback_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Offer zone requests without data the fare of the latest earlier day with matching trips."""
+    """Offer zone requests without data the fare of the latest earlier day with matching trips.
+
+    That day may be any time back. A request without one has no date and no trips.
+    """
     inputs = Inputs(spark, data_dir)
-    asked = answers.zone_requests(rq.parsed_once(inputs.requests()))
-    return answers.fallback_fares(asked, inputs.trips())
+    asked = questions.from_log(inputs.requests()).where(rq.asks_for_fares())
+    return fallbacks.fallback_fares(asked, inputs.trips())
 
 
 def day_hourly_trip_count(
     spark: SparkSession,
     data_dir: str,
     *,
-    date: str | None = "20240316",
+    date: str | None,
+    all_hours: bool = False,
     warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Report the trips in each hour of one day, given as ``yyyyMMdd``.
 
-    An invalid date raises ``RequestRefused`` before any trip is read. With a warehouse, the month
-    is read through its trip store.
+    Hours without trips are left out unless ``all_hours`` is set. An invalid date raises
+    ``RequestRefused`` before any trip is read. With a warehouse, the month is read through its
+    trip store.
     """
-    return _logged(report(spark, data_dir, warehouse_dir=warehouse_dir, date=date))
+    answer = report(spark, data_dir, date=date, all_hours=all_hours, warehouse_dir=warehouse_dir)
+    return _logged(answer)
 
 
 def day_route_fare_report(
     spark: SparkSession,
     data_dir: str,
     *,
-    date: str | None = "20240316",
-    puid: str | None = "88",
-    doid: str | None = "203",
-    max_distance: str | None = "3",
+    date: str | None,
+    puid: str | None,
+    doid: str | None,
+    max_distance: str | None = None,
     warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Report the mean fare in each hour of one day on one route, and mark the cheapest hour.
 
-    The parameters are text as typed; an empty ``max_distance`` means no cap. Invalid ones raise
-    ``RequestRefused`` before any trip is read. The title and the cheapest hour, or "No data",
-    are logged; ``report`` returns them as values.
+    The parameters are text as typed. Invalid ones raise ``RequestRefused`` before any trip is
+    read. The title and the cheapest hour, or "No data", are logged; ``report`` returns them as
+    values. With a warehouse, the month is read through its trip store.
     """
     if not puid and not doid:
-        raise day_report.RequestRefused("MISSING_ZONE", "A fare report needs a pickup and a drop-off zone.")
+        raise day_report.RequestRefused("MISSING_ZONE", "A fare report needs both of its zones.")
     typed = {"date": date, "puid": puid, "doid": doid, "max_distance": max_distance}
-    return _logged(report(spark, data_dir, warehouse_dir=warehouse_dir, **typed))
+    return _logged(report(spark, data_dir, **typed, warehouse_dir=warehouse_dir))
 
 
 def report(
     spark: SparkSession,
     data_dir: str,
     *,
+    all_hours: bool = False,
     warehouse_dir: str | None = None,
-    bounds: rq.DateBounds = rq.DateBounds(),
+    bounds: rq.DateBounds = rq.PUBLISHED,
     **typed: str | None,
 ) -> day_report.Report:
-    """Answer one request: ``date``, and optionally ``puid``, ``doid`` and ``max_distance``."""
+    """Answer one request: ``date``, and perhaps ``puid``, ``doid`` and ``max_distance``."""
     request = day_report.Request.parse(spark, bounds, **typed)
     trips = Inputs(spark, data_dir).trips()
     if warehouse_dir:
         store = trip_store.open_trip_store(Warehouse(spark, warehouse_dir))
         trips = trip_store.read_through(store, trips, month_number(request.trip_date))
     if request.pickup_id is None:
-        return day_report.count_report(trips, request)
+        return day_report.count_report(trips, request, all_hours)
     return day_report.fare_report(trips, request)
 
 
 def _logged(answer: day_report.Report) -> DataFrame:
     log.info(answer.title)
     if answer.note:
-        log.info(answer.note)
+        log.log(logging.INFO if answer.status == rq.VALID else logging.WARNING, answer.note)
     return answer.hours
-
-
-def _count_tables(asked: DataFrame, counts: DataFrame) -> DataFrame:
-    return asked.join(counts, "pickup_date").select("request_id", hour_label("hour").alias("hour"), "trip_count")
-
-
-def _fare_tables(asked: DataFrame, fares: DataFrame) -> DataFrame:
-    tables = fares.select(
-        *answers.QUESTION,
-        hour_label("hour").alias("hour"),
-        "trip_count",
-        mean_fare().alias("average_fare"),
-        money_text(mean_fare()).alias("fare_text"),
-    )
-    return asked.join(tables, [*answers.QUESTION]).drop(*answers.QUESTION)

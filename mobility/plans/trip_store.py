@@ -11,14 +11,18 @@ from mobility.operators import requests as rq
 from mobility.operators.nearest_zone import ZoneLocator
 from mobility.operators.staging import materialize
 from mobility.operators.trips import month_sizes
-from mobility.schemas import PICKUP_TIME, ROUTE
+from mobility.schemas import REPORT_COLUMNS
 from mobility.sources.inputs import Inputs
 from mobility.sources.month_files import read_month_files
 from mobility.sources.warehouse import Warehouse
 
 
 def trip_month_load(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, landing_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    landing_dir: str | None = None,
 ) -> DataFrame:
     """Load landed month files into the trip store, and return its control totals per month.
 
@@ -32,7 +36,9 @@ def trip_month_load(
     return trip_store.month_totals(store.read())
 
 
-def trip_month_overwrite(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
+def trip_month_overwrite(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
     """Apply reissued month files to the trip store, and return its control totals per day.
 
     The newest issue of a month overwrites that month as a whole. Months that the store has not
@@ -46,12 +52,17 @@ def trip_month_overwrite(spark: SparkSession, data_dir: str, *, warehouse_dir: s
 
 
 def trip_month_retention(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, keep: int = trip_store.MONTHS_KEPT
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    keep: int = trip_store.MONTHS_KEPT,
 ) -> DataFrame:
     """Keep the newest months of the trip store, and return each month's rows before and after.
 
     Months that the store has not seen are first loaded from the trips table, which itself is
-    never changed.
+    never changed. A dropped month's files are removed from a store that this run made. In a named
+    warehouse they are marked as retired, for its owner to purge.
     """
     store = trip_store.open_trip_store(Warehouse(spark, warehouse_dir))
     trip_store.load_new_months(store, Inputs(spark, data_dir).trips())
@@ -86,7 +97,11 @@ def trip_month_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def month_store_read_through(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, capacity: int = trip_store.MONTHS_KEPT
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    capacity: int = trip_store.MONTHS_KEPT,
 ) -> DataFrame:
     """Serve the request log from a store of a few months, and list the loads that this causes.
 
@@ -96,11 +111,12 @@ def month_store_read_through(
     """
     inputs = Inputs(spark, data_dir)
     trips = inputs.trips()
-    loads = materialize(month_cache.month_loads(rq.parsed_once(inputs.requests()), month_sizes(trips), capacity))
+    sizes = dict(month_sizes(trips).collect())
+    loads = materialize(month_cache.month_loads(rq.validate(inputs.requests()), sizes, capacity))
     store = trip_store.open_trip_store(Warehouse(spark, warehouse_dir))
     trip_store.hold_months(store, trips, month_cache.final_months(loads))
-    stored_months = F.array_join(F.col("stored").cast("array<string>"), ",")
-    return loads.select("request_id", "loaded_month", "dropped_month", "loaded_rows", stored_months.alias("stored_months"))
+    listed = F.array_join(F.col("stored").cast("array<string>"), ",").alias("stored_months")
+    return loads.select("request_id", "loaded_month", "dropped_month", "loaded_rows", listed)
 
 
 def legacy_trip_load(
@@ -118,8 +134,10 @@ def legacy_trip_load(
     unreadable times and unplaced positions of each file. Returns the columns that reports use.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
-    converted = legacy.to_current_layout(inputs.trips_legacy(), layout, ZoneLocator(inputs.zones(), radius))
+    locator = ZoneLocator(inputs.zones(), radius)
+    converted = legacy.to_current_layout(inputs.trips_legacy(), layout, locator)
     store = trip_store.open_trip_store(warehouse)
-    stored = store.read(trip_store.load_months(store, converted))
+    trip_store.load_months(store, converted)
+    stored = store.read(store.partitions_of(legacy.renamed(inputs.trips_legacy(), layout)))
     warehouse.save("legacy_load_report", legacy.conversion_losses(stored))
-    return stored.select("file_month", PICKUP_TIME, *ROUTE, "trip_distance", "total_amount")
+    return stored.select(*REPORT_COLUMNS)

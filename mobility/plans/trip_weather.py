@@ -4,16 +4,15 @@ In all of them a day without trips has a null count, and a day without weather h
 """
 
 import datetime as dt
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, IntegerType, LongType, StructType
+from pyspark.sql.types import BooleanType, DateType, IntegerType, LongType
 
 from mobility.functions.dates import month_number, month_of
 from mobility.operators import trip_store, trip_weather, weather_store
 from mobility.operators.staging import materialize
-from mobility.operators.trips import file_months
+from mobility.operators.trips import file_months, of_months
 from mobility.operators.weather_days import current_days, fill_missing
 from mobility.schemas import PICKUP_TIME, READINGS, ROUTE, schema
 from mobility.sources.inputs import Inputs
@@ -21,18 +20,36 @@ from mobility.sources.warehouse import PartitionedTable, Warehouse
 
 _CATCH_UP = "catch-up"
 
+# What each table of days holds between its date and its month.
+_DAY_TABLES = {
+    "monthly_tripcount_weather": schema(schema(trip_count=LongType()), READINGS),
+    "daily_tripcount_weather": schema(
+        schema(trip_count=LongType(), previous_count=LongType(), refreshed=BooleanType()), READINGS
+    ),
+    "catch_up_tripcount_weather": schema(
+        schema(caught_up=BooleanType(), trip_count=LongType()), READINGS
+    ),
+    "catch_up_log": schema(),
+}
+
 
 def monthly_tripcount_weather(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, run_date: dt.date = dt.date(2024, 4, 1)
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_date: dt.date,
+    zero_fill: bool = False,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """The monthly job: put last month's daily trip counts beside every stored weather row.
 
     It can be scheduled daily, as it does nothing unless ``run_date`` is the first of a month. The
     month replaces its partition of ``monthly_tripcount_weather`` and is returned from there.
+    ``zero_fill`` stores 0 instead of null for a day without trips.
     """
     months = [month_number(run_date - dt.timedelta(days=1))] if run_date.day == 1 else []
-    table = _monthly_table(Warehouse(spark, warehouse_dir))
-    _build_months(table, Inputs(spark, data_dir), months)
+    table = _open(Warehouse(spark, warehouse_dir), "monthly_tripcount_weather")
+    _build_months(table, Inputs(spark, data_dir), months, zero_fill)
     return table.read(months).drop("file_month")
 
 
@@ -40,19 +57,21 @@ def monthly_tripcount_weather_backfill(
     spark: SparkSession,
     data_dir: str,
     *,
-    warehouse_dir: str | None = None,
-    run_date: dt.date = dt.date(2024, 8, 8),
+    run_date: dt.date,
     rebuild: bool = False,
+    zero_fill: bool = False,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
-    """Do the monthly job for every month of the year before that of ``run_date``, in one pass.
+    """Do the monthly job, in one pass, from January up to the month before ``run_date``.
 
     A month is in the table either whole or not at all, so a restart only builds those that are
     not there yet. ``rebuild`` builds all of them again. The month files are read in place.
     """
-    months = list(range(run_date.year * 100 + 1, month_number(run_date)))
-    table = _monthly_table(Warehouse(spark, warehouse_dir))
+    months = range(run_date.year * 100 + 1, month_number(run_date))
+    table = _open(Warehouse(spark, warehouse_dir), "monthly_tripcount_weather")
     finished = [] if rebuild else table.partitions()
-    _build_months(table, Inputs(spark, data_dir), [month for month in months if month not in finished])
+    due = [month for month in months if month not in finished]
+    _build_months(table, Inputs(spark, data_dir), due, zero_fill)
     return table.read(months).drop("file_month")
 
 
@@ -60,9 +79,9 @@ def nightly_catch_up(
     spark: SparkSession,
     data_dir: str,
     *,
+    first_date: dt.date,
+    last_date: dt.date,
     warehouse_dir: str | None = None,
-    first_date: dt.date = dt.date(2024, 1, 1),
-    last_date: dt.date = dt.date(2024, 7, 31),
 ) -> DataFrame:
     """Catch up both scheduled jobs over a range of days, after the scheduler stood still.
 
@@ -73,27 +92,25 @@ def nightly_catch_up(
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
     weather = weather_store.open_city_weather(warehouse, inputs.daily_weather())
-    results = warehouse.table("catch_up_tripcount_weather", _result(caught_up=BooleanType(), trip_count=LongType()), "file_month")
-    finished = warehouse.table("catch_up_log", schema(date=DateType(), file_month=IntegerType()), "file_month")
+    results = _open(warehouse, "catch_up_tripcount_weather")
+    finished = _open(warehouse, "catch_up_log")
     in_range = F.col("date").between(first_date, last_date)
 
     fetched = weather_store.city_days(inputs.weather_series(), first_date, last_date)
     missed = materialize(fill_missing(fetched.join(weather.read(), "date", "left_anti")))
-    weather_store.store_city_days(weather, missed, loaded_by=_CATCH_UP)
+    weather_store.store_city_days(weather, missed, since=first_date, loaded_by=_CATCH_UP)
 
     stored = weather.read().withColumn("file_month", month_of("date"))
     unfinished = stored.where(in_range).select(*finished.schema.names).subtract(finished.read())
     if months := finished.partitions_of(unfinished):
-        in_months = F.col("file_month").isin(months)
-        caught_up = F.max_by(F.col("loaded_by").eqNullSafe(_CATCH_UP), "load_seq")
-        origins = stored.where(in_months).groupBy("date").agg(caught_up.alias("caught_up"))
-        days = trip_weather.weather_with_trip_counts(current_days(stored), inputs.trips().where(in_months))
-        results.replace(days.join(origins, "date"))
+        results.replace(_caught_up(of_months(stored, months), of_months(inputs.trips(), months)))
         finished.append(unfinished)
     return results.read().where(in_range).drop("file_month")
 
 
-def tripcount_weather_refresh(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
+def tripcount_weather_refresh(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
     """Bring ``daily_tripcount_weather`` up to date with reissued and new month files.
 
     The table has one row per day. Months that it lacks are built from the trips table, and then
@@ -101,57 +118,73 @@ def tripcount_weather_refresh(spark: SparkSession, data_dir: str, *, warehouse_d
     the day had as first published, and ``refreshed`` marks the delivered months.
     """
     inputs = Inputs(spark, data_dir)
-    trips, deliveries = inputs.trips(), inputs.trip_deliveries()
-    weather = current_days(inputs.daily_weather())
-    columns = _result(trip_count=LongType(), previous_count=LongType(), refreshed=BooleanType())
-    table = Warehouse(spark, warehouse_dir).table("daily_tripcount_weather", columns, "file_month")
-
-    unseen = trips.where(~F.col("file_month").isin(table.partitions()))
-    as_published = trip_weather.weather_with_trip_counts(weather, unseen).join(file_months(unseen), "file_month")
-    table.replace(as_published.withColumns({"previous_count": F.col("trip_count"), "refreshed": F.lit(False)}))
+    weather, deliveries = current_days(inputs.daily_weather()), inputs.trip_deliveries()
+    table = _open(Warehouse(spark, warehouse_dir), "daily_tripcount_weather")
+
+    unseen = inputs.trips().where(~F.col("file_month").isin(table.partitions()))
+    table.replace(
+        trip_weather.weather_with_trip_counts(weather, unseen)
+        .join(file_months(unseen), "file_month")
+        .withColumns({"previous_count": F.col("trip_count"), "refreshed": F.lit(False)})
+    )
 
     issues = trip_store.newest_issues(deliveries)
-    reissued = (
-        trip_weather.weather_with_trip_counts(weather, trip_store.only_issues(deliveries, issues))
-        .where(F.col("file_month").isin(list(issues)))
+    reissued = trip_store.only_issues(deliveries, issues)
+    table.replace(
+        of_months(trip_weather.weather_with_trip_counts(weather, reissued), issues)
         .join(table.read(issues).select("date", "previous_count"), "date", "left")
+        .withColumn("refreshed", F.lit(True)),
+        covering=issues,
     )
-    table.replace(reissued.withColumn("refreshed", F.lit(True)), covering=issues)
     return table.read().drop("file_month")
 
 
-def zone_tripcount_local_weather(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
-    """Store each zone's daily pickups beside the weather of the location that serves it."""
-    inputs = Inputs(spark, data_dir)
-    trips = inputs.trips()
-    days = trip_weather.zone_counts_with_local_weather(trips, inputs.zones(), inputs.location_weather())
-    return Warehouse(spark, warehouse_dir).save_months("zone_tripcount_weather", days, trips).drop("file_month")
+def zone_tripcount_local_weather(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Put each zone's daily pickups beside the weather of the location that serves it.
+
+    The months that have a trip file replace their partitions of ``zone_tripcount_weather``.
+    """
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
+    trips, weather = inputs.trips(), inputs.location_weather()
+    days = trip_weather.zone_counts_with_local_weather(trips, inputs.zones(), weather)
+    return warehouse.save_months("zone_tripcount_weather", days, trips).drop("file_month")
 
 
 def trips_with_weather(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, max_age_days: int = 3
+    spark: SparkSession, data_dir: str, *, max_age_days: int = 3, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Store every trip with its pickup zone's weather of that day, or of the latest day before.
+    """Give every trip its pickup zone's weather of that day, or else the latest recent reading.
 
-    No trip is lost or multiplied. One without a recent enough reading has nulls for weather.
+    No trip is lost or multiplied. One without a reading of at most ``max_age_days`` has nulls for
+    weather. The result is stored by file month as ``trips_with_weather``.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
     trips = inputs.trips().select("file_month", PICKUP_TIME, *ROUTE, "total_amount")
-    enriched = trip_weather.attach_local_weather(trips, inputs.zones(), inputs.location_weather(), max_age_days)
-    stored = Warehouse(spark, warehouse_dir).save_months("trips_with_weather", enriched, trips, rebalance=False)
+    weather = inputs.location_weather()
+    enriched = trip_weather.attach_local_weather(trips, inputs.zones(), weather, max_age_days)
+    stored = warehouse.save_months("trips_with_weather", enriched, trips, rebalance=False)
     return stored.drop("file_month")
 
 
-def _result(**figures) -> StructType:
-    return schema(schema(date=DateType(), **figures), READINGS, file_month=IntegerType())
+def _open(warehouse: Warehouse, name: str) -> PartitionedTable:
+    columns = schema(schema(date=DateType()), _DAY_TABLES[name], file_month=IntegerType())
+    return warehouse.table(name, columns, "file_month", sort_by=["date"])
 
 
-def _monthly_table(warehouse: Warehouse) -> PartitionedTable:
-    return warehouse.table("monthly_tripcount_weather", _result(trip_count=LongType()), "file_month")
+def _build_months(
+    table: PartitionedTable, inputs: Inputs, months: list[int], zero_fill: bool
+) -> None:
+    if not months:
+        return
+    weather = inputs.daily_weather().where(month_of("date").isin(months))
+    days = trip_weather.weather_with_trip_counts(weather, of_months(inputs.trips(), months))
+    table.replace(days.fillna({"trip_count": 0}) if zero_fill else days, covering=months)
 
 
-def _build_months(table: PartitionedTable, inputs: Inputs, months: Sequence[int]) -> None:
-    if months:
-        weather = inputs.daily_weather().where(month_of("date").isin(months))
-        trips = inputs.trips().where(F.col("file_month").isin(months))
-        table.replace(trip_weather.weather_with_trip_counts(weather, trips), covering=months)
+def _caught_up(stored: DataFrame, trips: DataFrame) -> DataFrame:
+    """Each stored day's last loaded row with its trips, and whether a catch-up loaded it."""
+    by_catch_up = F.max_by(F.col("loaded_by").eqNullSafe(_CATCH_UP), "load_seq")
+    origins = stored.groupBy("date").agg(by_catch_up.alias("caught_up"))
+    return trip_weather.weather_with_trip_counts(current_days(stored), trips).join(origins, "date")

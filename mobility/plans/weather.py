@@ -10,36 +10,32 @@ from mobility.functions.readings import MISSING_MARKER
 from mobility.operators import weather_days, weather_store
 from mobility.operators import weather_series as ws
 from mobility.operators.staging import materialize
-from mobility.operators.weather_history import revision_history
+from mobility.operators.weather_history import reading_drift, revision_history
 from mobility.schemas import WEATHER_VARIABLES
 from mobility.session import concurrently
 from mobility.sources import weather_csv
-from mobility.sources.files import ScratchFolder
 from mobility.sources.inputs import Inputs
 from mobility.sources.warehouse import Warehouse
 
-# The period for which weather is wanted unless a job is told otherwise.
-FIRST_DATE = dt.date(2024, 1, 1)
-LAST_DATE = dt.date(2024, 8, 7)
-
 
 def daily_weather_insert(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, target_date: dt.date = LAST_DATE
+    spark: SparkSession, data_dir: str, *, target_date: dt.date, warehouse_dir: str | None = None
 ) -> DataFrame:
     """The nightly job: store the city's newest reading of one day, with -1 for missing values.
 
-    The reading replaces all rows of its date; if no sound response covers the day, nothing
-    changes. Malformed responses go to ``city_weather_quarantine``. Returns the whole table.
+    The reading replaces all rows of its date in ``daily_weather``; if no sound response covers the
+    day, nothing changes. Malformed responses go to ``weather_quarantine``. Returns the whole table.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
-    day = weather_days.fill_missing(weather_store.city_days(inputs.weather_series(), target_date, target_date))
+    series = weather_store.of_city(inputs.weather_series())
+    day = weather_days.fill_missing(weather_store.city_days(series, target_date, target_date))
     table, day, _ = concurrently(
         spark,
         lambda: weather_store.open_city_weather(warehouse, inputs.daily_weather()),
         lambda: materialize(day),
-        lambda: weather_store.quarantine_city_responses(warehouse, inputs.weather_series()),
+        lambda: weather_store.quarantine_malformed(warehouse, series),
     )
-    weather_store.store_city_days(table, day, loaded_by="nightly")
+    weather_store.store_city_days(table, day, since=target_date, loaded_by="nightly")
     return table.read().select("date", *WEATHER_VARIABLES)
 
 
@@ -47,27 +43,28 @@ def daily_weather_backfill(
     spark: SparkSession,
     data_dir: str,
     *,
+    first_date: dt.date,
+    last_date: dt.date,
     warehouse_dir: str | None = None,
-    first_date: dt.date = FIRST_DATE,
-    last_date: dt.date = LAST_DATE,
 ) -> DataFrame:
     """Store the city's newest readings for a range of days, with null for missing values.
 
     The days are staged as CSV in ``daily_weather_backfill.csv`` and typed from there. Each
-    replaces all rows of its date. Malformed responses go to ``city_weather_quarantine``. Returns
-    the whole table.
+    replaces all rows of its date in ``daily_weather``. Malformed responses go to
+    ``weather_quarantine``. Returns the whole table.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
-    days = weather_store.city_days(inputs.weather_series(), first_date, last_date)
+    series = weather_store.of_city(inputs.weather_series())
+    days = weather_store.city_days(series, first_date, last_date)
     staging = (warehouse.root / "daily_weather_backfill.csv").path
     table, *_ = concurrently(
         spark,
         lambda: weather_store.open_city_weather(warehouse, inputs.daily_weather()),
         lambda: weather_csv.write_csv(days, staging),
-        lambda: weather_store.quarantine_city_responses(warehouse, inputs.weather_series()),
+        lambda: weather_store.quarantine_malformed(warehouse, series),
     )
     staged = weather_csv.read_days(spark, staging, weather_store.CITY_DAY)
-    weather_store.store_city_days(table, staged, loaded_by="backfill")
+    weather_store.store_city_days(table, staged, since=first_date, loaded_by="backfill")
     return table.read().select("date", *WEATHER_VARIABLES)
 
 
@@ -77,18 +74,22 @@ def weather_series_expand(spark: SparkSession, data_dir: str) -> DataFrame:
     return ws.expand(sound).drop("fetched_at")
 
 
-def weather_series_validation(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
+def weather_series_validation(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
     """Check that each response's calendar and value lists agree.
 
     A bad response has a wrong ``interval``, ``range``, set of ``variables`` or list ``length``,
     and goes whole to ``weather_quarantine``. Missing values are counted but are no defect.
     """
     series = Inputs(spark, data_dir).weather_series()
-    Warehouse(spark, warehouse_dir).save("weather_quarantine", ws.malformed_responses(series))
+    weather_store.quarantine_malformed(Warehouse(spark, warehouse_dir), series)
     return ws.check_responses(series)
 
 
-def weather_upsert(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
+def weather_upsert(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
     """Merge fetched responses into ``current_weather``, which has one row per location and day.
 
     The newest fetch wins. Malformed responses go to ``weather_quarantine``. Returns the table,
@@ -99,37 +100,52 @@ def weather_upsert(spark: SparkSession, data_dir: str, *, warehouse_dir: str | N
     table, _ = concurrently(
         spark,
         lambda: weather_store.open_location_weather(warehouse, inputs.location_weather()),
-        lambda: warehouse.save("weather_quarantine", ws.malformed_responses(series)),
+        lambda: weather_store.quarantine_malformed(warehouse, series),
     )
     touched = weather_store.merge_responses(table, series)
     change = F.when(F.col("weather_month").isin(touched), F.col("change")).otherwise("kept")
     return table.read().select(*ws.LOCATION_DAY, change.alias("change"), *WEATHER_VARIABLES)
 
 
-def weather_revision_history(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
-    """Store as ``weather_revisions`` how refetches changed each day's mean temperature and rain."""
+def weather_revision_history(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Keep the history of how refetches changed each day's mean temperature and rain.
+
+    A fetch opens a new version if either value differs from the fetch before. The versions are
+    stored as ``weather_revisions``, each valid from its own fetch until that of the next.
+    """
     history = revision_history(Inputs(spark, data_dir).weather_series())
     return Warehouse(spark, warehouse_dir).save("weather_revisions", history)
 
 
+def weather_reading_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per month and variable how far the stored weather lags behind the newest fetches.
+
+    It compares the days that both have, and so tells whether a merge would change past results.
+    """
+    inputs = Inputs(spark, data_dir)
+    return reading_drift(inputs.location_weather(), inputs.weather_series())
+
+
 def weather_csv_load(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, csv_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    csv_dir: str | None = None,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Read weather CSV files and type their cells as one date and nine floats.
 
-    No cell fails the job: an unreadable one becomes null and counts in ``bad_cells``. All rows are
-    stored as ``typed_weather``, and those with a bad cell or no date also go, as text, to
-    ``weather_csv_rejects``. Without ``csv_dir``, the files are put together from the lines in the
-    data folder.
+    The files are those of ``csv_dir``, or of ``weather.csv`` in the data folder, and start with
+    the columns ``line_id`` and ``location_id``. No cell fails the job: an unreadable one becomes
+    null and counts in ``bad_cells``. All rows are stored as ``typed_weather``, and those with a bad
+    cell or no date also go, as text, to ``weather_csv_rejects``.
     """
-    warehouse = Warehouse(spark, warehouse_dir)
-    if not csv_dir:
-        csv_dir = (ScratchFolder(spark) / "weather.csv").path
-        weather_csv.write_csv(Inputs(spark, data_dir).weather_csv(), csv_dir)
-    keys = ("line_id", "location_id")
-    lines = weather_csv.read_cells(spark, csv_dir, *keys)
-    typed = materialize(weather_csv.type_cells(lines.withColumns({key: F.col(key).try_cast("bigint") for key in keys})))
-    rejects = typed.where(F.col("raw").isNotNull()).select(*keys, "raw.*", "bad_cells")
+    warehouse, keys = Warehouse(spark, warehouse_dir), ("line_id", "location_id")
+    lines = weather_csv.read_cells(spark, csv_dir or f"{data_dir}/weather.csv", *keys)
+    typed = materialize(weather_csv.type_cells(lines))
+    rejects = typed.where(F.isnotnull("raw")).select(*keys, "raw.*", "bad_cells")
     stored, _ = concurrently(
         spark,
         lambda: warehouse.save("typed_weather", typed.drop("raw")),
@@ -138,7 +154,9 @@ def weather_csv_load(
     return stored
 
 
-def weather_csv_export(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
+def weather_csv_export(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
     """Export the current weather of all locations to ``weather_export.csv``, and read it back.
 
     Every finite value returns as the same float. Null and non-finite values are empty cells.
@@ -150,12 +168,16 @@ def weather_csv_export(spark: SparkSession, data_dir: str, *, warehouse_dir: str
     return weather_csv.read_days(spark, folder, days.schema)
 
 
-def weather_fill_missing(spark: SparkSession, data_dir: str, *, fill_value: float = MISSING_MARKER) -> DataFrame:
+def weather_fill_missing(
+    spark: SparkSession, data_dir: str, *, fill_value: float = MISSING_MARKER
+) -> DataFrame:
     """Replace null and NaN weather values by a marker, for consumers that accept no nulls."""
     return weather_days.fill_missing(Inputs(spark, data_dir).location_weather(), fill_value)
 
 
-def weather_compaction(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
+def weather_compaction(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
     """Collapse the rows that reruns left to one per day, and turn -1 markers back into nulls.
 
     Each variable keeps its last loaded real value. The result is stored as ``compacted_weather``,
@@ -171,7 +193,7 @@ def weather_compaction(spark: SparkSession, data_dir: str, *, warehouse_dir: str
 
 
 def weather_coverage_gaps(
-    spark: SparkSession, data_dir: str, *, first_date: dt.date = FIRST_DATE, last_date: dt.date = LAST_DATE
+    spark: SparkSession, data_dir: str, *, first_date: dt.date, last_date: dt.date
 ) -> DataFrame:
     """Plan backfills: list the date ranges that each stored or fetched location still lacks."""
     inputs = Inputs(spark, data_dir)
@@ -189,5 +211,5 @@ def weather_gap_interpolation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise each location's months: temperature range, rain, wet days and longest wet spell."""
+    """Summarise each location's months: temperature range, rain, wet days, longest wet spell."""
     return weather_days.monthly_summary(Inputs(spark, data_dir).location_weather())

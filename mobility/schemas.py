@@ -21,8 +21,20 @@ PICKUP_TIME = "tpep_pickup_datetime"
 DROPOFF_TIME = "tpep_dropoff_datetime"
 ROUTE = ("pulocationid", "dolocationid")
 
-# Taxi zones are numbered from FIRST_ZONE to LAST_ZONE.
-FIRST_ZONE, LAST_ZONE = 1, 265
+# The trip columns from which requests are answered.
+REPORT_COLUMNS = ("file_month", PICKUP_TIME, *ROUTE, "trip_distance", "total_amount")
+
+# The parts of what a rider pays.
+CHARGES = (
+    "fare_amount",
+    "extra",
+    "mta_tax",
+    "tip_amount",
+    "tolls_amount",
+    "improvement_surcharge",
+    "congestion_surcharge",
+    "airport_fee",
+)
 
 # The daily weather variables, in the order in which the weather service lists them.
 WEATHER_VARIABLES = (
@@ -103,13 +115,6 @@ WEATHER_SERIES = schema(
     variables=ArrayType(ArrayType(FloatType())),
 )
 
-WEATHER_CSV = schema(
-    line_id=LongType(),
-    location_id=LongType(),
-    date=StringType(),
-    **dict.fromkeys(WEATHER_VARIABLES, StringType()),
-)
-
 DAILY_WEATHER = schema(schema(load_seq=LongType(), date=DateType()), READINGS)
 
 LOCATION_WEATHER = schema(

@@ -1,5 +1,7 @@
 """Spark sessions, and the settings that the jobs take from them."""
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -9,15 +11,23 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Intermediate results leave the shared folder once no DataFrame refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A task sees few months, so it can write their files side by side instead of sorting first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session for the jobs. Results do not depend on its time zone or ANSI mode."""
-    builder = SparkSession.builder.appName("mobility").config("spark.ui.enabled", "false")
+    """A session that suits the jobs. Any other will do: no result depends on a setting."""
+    builder = SparkSession.builder.appName("mobility")
     if master:
         builder = builder.master(master)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    return builder.config(map={**_DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def derived_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
@@ -33,14 +43,14 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder for checkpoints and scratch tables, which every executor can reach.
 
     A cluster must name it in ``spark.checkpoint.dir``. Only a single-machine session without
-    that setting falls back on a temporary folder.
+    that setting falls back on a new temporary folder.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder shared by all executors")
-        folder = tempfile.mkdtemp(prefix="mobility-")
+        folder = _temporary_folder()
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -51,3 +61,9 @@ def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
+
+
+def _temporary_folder() -> str:
+    made = tempfile.mkdtemp(prefix="mobility-")
+    atexit.register(shutil.rmtree, made, ignore_errors=True)
+    return made

@@ -9,20 +9,26 @@ from mobility.sources.warehouse import PartitionedTable
 
 
 class Inputs:
-    """Reads the tables with their declared schemas. Column names may be in any case."""
+    """Reads the tables with their declared schemas. Column names may be in any case.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    ``elsewhere`` gives the paths of tables that lie outside the folder.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, **elsewhere: str | None):
         self.spark = spark
-        self.data_dir = str(data_dir).rstrip("/")
+        self._data_dir = str(data_dir).rstrip("/")
+        self._elsewhere = elsewhere
 
     def path(self, table: str) -> str:
-        return f"{self.data_dir}/{table}.parquet"
+        return str(self._elsewhere.get(table) or f"{self._data_dir}/{table}.parquet")
 
     def read(self, table: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(table))
 
     def trips(self) -> DataFrame:
-        return read_trips(self.spark, self.path("trips"))
+        """Plain Parquet, or a trip store without its retired months."""
+        folder = Folder(self.spark, self.path("trips"))
+        return PartitionedTable(folder, schemas.TRIPS, ["file_month"]).read()
 
     def trip_deliveries(self) -> DataFrame:
         return self.read("trip_deliveries", schemas.TRIP_DELIVERIES)
@@ -40,16 +46,8 @@ class Inputs:
     def weather_series(self) -> DataFrame:
         return self.read("weather_series", schemas.WEATHER_SERIES)
 
-    def weather_csv(self) -> DataFrame:
-        return self.read("weather_csv", schemas.WEATHER_CSV)
-
     def daily_weather(self) -> DataFrame:
         return self.read("daily_weather", schemas.DAILY_WEATHER)
 
     def location_weather(self) -> DataFrame:
         return self.read("location_weather", schemas.LOCATION_WEATHER)
-
-
-def read_trips(spark: SparkSession, path: str) -> DataFrame:
-    """Trips from plain Parquet, or from a trip store without its retired months."""
-    return PartitionedTable(Folder(spark, path), schemas.TRIPS, ["file_month"]).read()

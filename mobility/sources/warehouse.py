@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,29 +24,31 @@ log = logging.getLogger(__name__)
 RETIRED_MARKER = "_RETIRED"
 
 
+@dataclass(frozen=True)
 class PartitionedTable:
     """A Parquet table whose unit of change is a partition, usually one month.
 
     The first partition column is an integer that is never null. Its values are few, as months
     and batch numbers are, and are handled as Python lists.
+
+    Writes take ``rebalance``, which gathers the rows into files of even size and splits a large
+    partition over many tasks. It costs a shuffle, so turn it off for as many rows as there are
+    trips.
     """
 
-    def __init__(
-        self,
-        folder: Folder,
-        schema: StructType,
-        partition_by: Sequence[str],
-        scratch: ScratchFolder | None = None,
-    ):
-        self.folder = folder
-        self.schema = schema
-        self.partition_by = list(partition_by)
-        self.key = self.partition_by[0]
-        self._scratch = scratch
+    folder: Folder
+    schema: StructType
+    partition_by: Sequence[str]
+    sort_by: Sequence[str] = ()
+    scratch: ScratchFolder | None = None
+
+    @property
+    def key(self) -> str:
+        return self.partition_by[0]
 
     def partitions(self) -> list[int]:
         """The partitions in the table, ascending. Only folder names are read."""
-        return sorted(self._listed() - set(self.retired()))
+        return sorted(self._listed().difference(self.retired()))
 
     def retired(self) -> list[int]:
         """The partitions that were dropped but whose files have not been purged."""
@@ -65,26 +68,21 @@ class PartitionedTable:
         return rows if rows.columns == self.schema.names else rows.selectExpr(*self.schema.names)
 
     def replace(
-        self, rows: DataFrame, covering: Iterable[int] | DataFrame = (), *, rebalance: bool = True
-    ) -> list[int]:
-        """Overwrite the partitions that ``rows`` fall into, and return them. The others stay.
-
-        ``covering`` names the partitions that ``rows`` stand for, as values or as rows that fall
-        into them. Any of these that ends up without a row is dropped, not left stale.
+        self, rows: DataFrame, covering: Iterable[int] = (), *, rebalance: bool = True
+    ) -> None:
+        """Overwrite the partitions that ``rows`` fall into. The others stay.
 
-        ``rebalance`` gathers the rows into files of even size and splits large partitions over
-        many tasks. Turn it off for rows that already arrive partition by partition.
+        ``covering`` names the partitions that ``rows`` stand for. Any of these that receives no
+        row is dropped, not left stale.
         """
+        covering = set(covering)
+        at_stake = covering and covering.intersection(self.partitions())
         # Spark names files after the write job, so an unchanged name means an untouched partition.
-        before = {value: self._partition(value).any_file_name() for value in self.partitions()}
+        before = {value: self._partition(value).any_file_name() for value in at_stake}
         self._write(rows, "overwrite", rebalance)
-        untouched = {
-            value for value, name in before.items() if self._partition(value).any_file_name() == name
-        }
-        if untouched:
-            covered = self.partitions_of(covering) if isinstance(covering, DataFrame) else covering
-            self.drop(untouched.intersection(covered))
-        return sorted(set(self.partitions()) - untouched)
+        for value, name in before.items():
+            if self._partition(value).any_file_name() == name:
+                self.drop([value])
 
     def add_missing(self, rows: DataFrame, *, rebalance: bool = True) -> None:
         """Write those partitions of ``rows`` that the table neither holds nor has retired."""
@@ -101,7 +99,7 @@ class PartitionedTable:
         """
         if touched := self.partitions_of(rows):
             kept = self.read(touched).join(rows, list(keys), "left_anti")
-            self._write(kept.unionByName(rows.selectExpr(*self.schema.names)), "overwrite", True)
+            self.replace(kept.unionByName(rows.selectExpr(*self.schema.names)))
 
     def drop(self, partitions: Iterable[int]) -> None:
         """Take partitions out of the table.
@@ -114,8 +112,8 @@ class PartitionedTable:
             partition = self._partition(value)
             if partition.mark(RETIRED_MARKER):
                 log.info("retired %s", partition.path)
-            if self._scratch:
-                self._scratch.remove(partition)
+            if self.scratch:
+                self.scratch.remove(partition)
 
     def _partition(self, value: int) -> Folder:
         return self.folder / f"{self.key}={value}"
@@ -128,8 +126,8 @@ class PartitionedTable:
         rows = rows.to(self.schema)
         if rebalance:
             rows = rows.hint("rebalance", *self.partition_by)
-        if "date" in self.schema.names:
-            rows = rows.sortWithinPartitions(*self.partition_by, "date")
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*self.partition_by).parquet(self.folder.path)
 
@@ -146,21 +144,26 @@ class Warehouse:
         self._scratch = None if root else ScratchFolder(spark)
         self.root = self._scratch or Folder(spark, root)
 
-    def table(self, name: str, schema: StructType, *partition_by: str) -> PartitionedTable:
+    def table(
+        self, name: str, schema: StructType, *partition_by: str, sort_by: Sequence[str] = ()
+    ) -> PartitionedTable:
         """Open a partitioned table, which is empty if it has never been written."""
-        folder = self.root / f"{name}.parquet"
+        folder = self._folder(name)
         folder.create()
-        return PartitionedTable(folder, schema.toNullable(), partition_by, self._scratch)
+        return PartitionedTable(folder, schema.toNullable(), partition_by, sort_by, self._scratch)
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
-        """Store ``rows`` as a whole table, in place of an earlier one, and read them back."""
-        path = (self.root / f"{name}.parquet").path
+        """Store ``rows`` as a whole table, in place of an earlier one, and read them back.
+
+        This is for results that every run derives afresh, since a failed write loses the table.
+        """
+        path = self._folder(name).path
         rows.write.mode("overwrite").parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def load(self, name: str) -> DataFrame:
         """Read a table that ``save`` stored, in this run or an earlier one."""
-        return self.spark.read.parquet((self.root / f"{name}.parquet").path)
+        return self.spark.read.parquet(self._folder(name).path)
 
     def save_months(
         self, name: str, rows: DataFrame, source: DataFrame, *, rebalance: bool = True
@@ -170,5 +173,9 @@ class Warehouse:
         Each ``file_month`` of ``source`` is replaced; months stored by other runs stay.
         """
         table = self.table(name, rows.schema, "file_month")
-        table.replace(rows, covering=source, rebalance=rebalance)
+        covering = table.partitions_of(source) if table.partitions() else ()
+        table.replace(rows, covering, rebalance=rebalance)
         return table.read()
+
+    def _folder(self, name: str) -> Folder:
+        return self.root / f"{name}.parquet"

@@ -27,16 +27,19 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 
 def read_days(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
-    """Read typed days back from ``write_csv``. A wrong header or an unreadable cell fails the job."""
+    """Read typed days back from ``write_csv``. A wrong header or a bad cell fails the job."""
     reader = spark.read.schema(declared).options(**_DIALECT, enforceSchema=False, mode="FAILFAST")
     return reader.csv(path)
 
 
 def read_cells(spark: SparkSession, path: str, *keys: str) -> DataFrame:
-    """Read files of unknown quality with every cell as text. Quoted cells may span lines."""
+    """Read files of unknown quality: whole-number ``keys``, then the ``CELLS`` as text.
+
+    Quoted cells may span lines, so each file is read by one task.
+    """
     as_text = schema(**dict.fromkeys((*keys, *CELLS), StringType()))
     reader = spark.read.schema(as_text).options(**_DIALECT, enforceSchema=False, multiLine=True)
-    return reader.csv(path)
+    return reader.csv(path).withColumns({key: F.col(key).try_cast("bigint") for key in keys})
 
 
 def type_cells(lines: DataFrame) -> DataFrame:

@@ -1,22 +1,21 @@
 """Plain SQL statements of what the jobs return, against which the tests check them.
 
-A job's statement is ``sql/<job>.sql`` beside its module, in DuckDB's dialect, over the input
-tables and with the job's default parameters. It may start with a line such as
-``-- uses: counted, city_weather`` to draw on the definitions in ``plans/sql/shared``.
+A job's statement is ``sql/<job>.sql`` in its package, in DuckDB's dialect, over the input tables.
+It has the job's default parameters and the dates of its worked example. It may start with a line
+such as ``-- uses: counted, city_weather`` to draw on the definitions in ``plans/sql/shared``.
 """
 
-import inspect
 import re
-from collections.abc import Callable
 from pathlib import Path
 
-_SHARED = Path(__file__).parent / "plans" / "sql" / "shared"
+_PACKAGE = Path(__file__).parent
+_SHARED = _PACKAGE / "plans" / "sql" / "shared"
 
 
-def specification(job: Callable) -> str | None:
+def specification(job: str) -> str | None:
     """The job's statement, complete in itself; None if SQL cannot state the job's result."""
-    file = Path(inspect.getfile(job)).parent / "sql" / f"{job.__name__}.sql"
-    return with_definitions(file.read_text()) if file.exists() else None
+    file = next(_PACKAGE.glob(f"*/sql/{job}.sql"), None)
+    return file and with_definitions(file.read_text())
 
 
 def with_definitions(statement: str) -> str:
@@ -28,4 +27,4 @@ def with_definitions(statement: str) -> str:
         f"{name} AS (\n{with_definitions((_SHARED / f'{name}.sql').read_text())})"
         for name in uses[1].split(", ")
     ]
-    return "WITH " + ",\n".join(definitions) + f"\nSELECT * FROM ({statement[uses.end():]}\n)"
+    return "WITH " + ",\n".join(definitions) + f"\nSELECT * FROM ({statement[uses.end() :]}\n)"

@@ -5,52 +5,70 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType
 
 from mobility.functions.dates import month_of
-from mobility.operators import answers
+from mobility.operators import answers, questions
 from mobility.operators import requests as rq
-from mobility.operators.staging import materialize
 from mobility.schemas import REQUESTS, schema
+from mobility.sources.inputs import Inputs
 from mobility.streaming.runner import StreamJob, stamped
 
 _ANSWERS = schema(
-    request_id=LongType(), hour=StringType(), status=StringType(), trip_count=LongType(), average_fare=DoubleType()
+    request_id=LongType(),
+    hour=StringType(),
+    status=StringType(),
+    trip_count=LongType(),
+    average_fare=DoubleType(),
 )
 
 
-def stream_request_answers(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
+def stream_request_answers(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    landing_dir: str | None = None,
+    warehouse_dir: str | None = None,
+) -> DataFrame:
     """Answer each request of the log exactly once, into ``live_request_answers``.
 
     A request gets one row per hour with matching trips, or else a single row with hour ``none``
-    whose status gives the reason. A batch reads only the trip months that it asks about.
+    whose status gives the reason. A batch makes one pass over the trip months that it asks about.
     """
-    job = StreamJob(spark, data_dir, warehouse_dir)
-    log = job.batch_log("live_request_answers", _ANSWERS)
+    job = StreamJob(spark, landing_dir or data_dir, warehouse_dir)
+    trips = Inputs(spark, data_dir).trips()
+    answered = job.batch_log("live_request_answers", _ANSWERS)
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        validated, trips = materialize(batch), job.inputs.trips()
-        counts = answers.hourly_counts(answers.count_requests(validated), trips)
-        fares = answers.hourly_fares(answers.zone_requests(validated), trips)
-        log.replace(stamped(answers.hourly_answers(validated, counts, fares), batch_id), rebalance=False)
+        asked = questions.from_log(batch)
+        tables = answers.all_tables(asked, answers.hourly_figures(asked, trips))
+        answered.replace(stamped(tables, batch_id), rebalance=False)
 
-    job.run("live_request_answers", rq.validate(job.feed("requests", REQUESTS)).drop(*rq.PARAMETERS), store_batch)
-    return log.read().drop("batch_id")
+    job.run("live_request_answers", job.feed("requests", REQUESTS), store_batch)
+    return answered.read().drop("batch_id")
 
 
-def stream_request_status_windows(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
+def stream_request_status_windows(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    landing_dir: str | None = None,
+    warehouse_dir: str | None = None,
+) -> DataFrame:
     """Watch the service: requests, refusals and distinct days asked about, in sliding windows.
 
     A window lasts an hour, and one starts every quarter of an hour. They are kept in
     ``live_request_windows``. A window's set of days is bounded by the days that may be asked about.
     """
-    job = StreamJob.with_state(spark, data_dir, warehouse_dir)
+    job = StreamJob.with_state(spark, landing_dir or data_dir, warehouse_dir)
+    figures = {
+        "request_count": F.count("*"),
+        "rejected_count": F.count_if(~rq.is_valid()),
+        "distinct_dates": F.size(F.collect_set("trip_date")).cast("bigint"),
+    }
     windows = (
         rq.validate(job.feed("requests", REQUESTS))
         .groupBy(F.window("received_at", "60 minutes", "15 minutes"))
-        .agg(
-            F.count("*").alias("request_count"),
-            F.count_if(~rq.is_valid()).alias("rejected_count"),
-            F.size(F.collect_set("trip_date")).cast("bigint").alias("distinct_dates"),
-        )
-        .select(F.col("window.start").alias("window_start"), "*", month_of("window.start").alias("log_month"))
-        .drop("window")
+        .agg(*[figure.alias(name) for name, figure in figures.items()])
+        .select(F.col("window.start").alias("window_start"), *figures)
+        .withColumn("log_month", month_of("window_start"))
     )
-    return job.keep_current("live_request_windows", windows, "log_month", ["window_start"]).drop("log_month")
+    stored = job.keep_current("live_request_windows", windows, "log_month", ["window_start"])
+    return stored.drop("log_month")

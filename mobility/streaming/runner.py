@@ -1,7 +1,9 @@
 """What all streaming jobs share: feeds of landed files, and running them to the current end."""
 
+from __future__ import annotations
+
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from mobility.sources.warehouse import PartitionedTable, Warehouse
 
 # A backlog is worked off in about this many batches, as long as none gets too many files.
 _BATCHES = 3
-_MAX_FILES_PER_BATCH = 2000
+_MAX_FILES_PER_BATCH = 10_000
 
 # Running totals are keyed by calendar and zones, so their state stays small at any data volume.
 _MAX_STATE_PARTITIONS = 64
@@ -24,13 +26,15 @@ _MAX_STATE_PARTITIONS = 64
 class StreamJob:
     """The session, feeds, tables and checkpoints of one run of a streaming job."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, warehouse_dir: str | None):
+    def __init__(self, spark: SparkSession, landing_dir: str, warehouse_dir: str | None):
         self.spark = spark
-        self.inputs = Inputs(spark, data_dir)
         self.warehouse = Warehouse(spark, warehouse_dir)
+        self._landing = Inputs(spark, landing_dir)
 
     @classmethod
-    def with_state(cls, spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> "StreamJob":
+    def with_state(
+        cls, spark: SparkSession, landing_dir: str, warehouse_dir: str | None
+    ) -> StreamJob:
         """A job that keeps running totals in Spark's state store.
 
         Spark opens one store per shuffle partition for the life of the checkpoint. That number
@@ -38,28 +42,27 @@ class StreamJob:
         """
         partitions = min(spark.sparkContext.defaultParallelism, _MAX_STATE_PARTITIONS)
         session = derived_session(spark, {"spark.sql.shuffle.partitions": str(partitions)})
-        return cls(session, data_dir, warehouse_dir)
+        return cls(session, landing_dir, warehouse_dir)
 
     def feed(self, table: str, declared: StructType) -> DataFrame:
-        """An input table as a stream of landed files.
-
-        A table that is a folder is the landing folder itself. One that is a single file is first
-        cut, once, into a few files with the same rows, since a batch cannot take part of a file.
-        """
-        landing = Folder(self.spark, self.inputs.path(table))
-        if landing.is_file():
-            landing = self.warehouse.root / f"landing/{table}"
-            if not (landing / "_SUCCESS").exists():
-                rows = self.inputs.read(table, declared)
-                per_file = math.ceil(rows.count() / _BATCHES)
-                rows.write.mode("overwrite").option("maxRecordsPerFile", per_file).parquet(landing.path)
-        files = len(self.spark.read.schema(declared).parquet(landing.path).inputFiles())
-        per_batch = min(max(round(files / _BATCHES), 1), _MAX_FILES_PER_BATCH)
-        reader = self.spark.readStream.schema(declared)
-        # By default Spark ignores a file that is a week older than the newest one it has seen.
-        return reader.options(maxFilesPerTrigger=per_batch, maxFileAge="36500d").parquet(landing.path)
-
-    def run(self, name: str, stream: DataFrame, store_batch: Callable[[DataFrame, int], None], mode: str = "append") -> None:
+        """The files that land for a table, as a stream."""
+        path = self._landing.path(table)
+        files = len(self.spark.read.schema(declared).parquet(path).inputFiles())
+        reader = self.spark.readStream.schema(declared).options(
+            maxFilesPerTrigger=min(math.ceil(files / _BATCHES) or 1, _MAX_FILES_PER_BATCH),
+            # By default Spark ignores a file that is a week older than the newest one it has seen.
+            maxFileAge="36500d",
+        )
+        # Spark streams a single file only if a pattern names it.
+        return reader.parquet(f"{path}*" if Folder(self.spark, path).is_file() else path)
+
+    def run(
+        self,
+        name: str,
+        stream: DataFrame,
+        store_batch: Callable[[DataFrame, int], None],
+        mode: str = "append",
+    ) -> None:
         """Hand every batch that has not been stored yet to ``store_batch``, then stop."""
         query = (
             stream.writeStream.outputMode(mode)
@@ -73,7 +76,9 @@ class StreamJob:
         finally:
             query.stop()
 
-    def keep_current(self, name: str, totals: DataFrame, partition: str, keys: list[str]) -> DataFrame:
+    def keep_current(
+        self, name: str, totals: DataFrame, partition: str, keys: Sequence[str]
+    ) -> DataFrame:
         """Maintain a table from a streaming aggregation, and return it as read back.
 
         A batch carries the new totals of the keys that changed, so storing it twice does no harm.
@@ -91,13 +96,12 @@ class StreamJob:
 
     def batch_log(self, name: str, columns: StructType, *partition_by: str) -> PartitionedTable:
         """A table that grows by one partition per batch. A repeated batch replaces its own."""
-        return self.warehouse.table(name, schema(columns, batch_id=IntegerType()), *partition_by, "batch_id")
+        return self.warehouse.table(name, with_batch_id(columns), *partition_by, "batch_id")
 
 
-def stamped(rows: DataFrame, batch_id: int) -> DataFrame:
-    return rows.withColumn("batch_id", F.lit(batch_id))
+def with_batch_id(columns: StructType) -> StructType:
+    return schema(columns, batch_id=IntegerType())
 
 
-def before_batch(log: DataFrame, batch_id: int) -> DataFrame:
-    """A batch log without what a failed attempt at this batch left in it."""
-    return log.where(F.col("batch_id") < batch_id)
+def stamped(rows: DataFrame, batch_id: int) -> DataFrame:
+    return rows.withColumn("batch_id", F.lit(batch_id))

@@ -1,29 +1,43 @@
 """Streaming jobs over landing trip files."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
 
 from mobility.functions.dates import HOURS_PER_DAY, hour_label, month_of
 from mobility.functions.money import mean_fare
 from mobility.operators import trip_store
-from mobility.operators.demand import count_trips
-from mobility.operators.fares import cheapest_columns
 from mobility.operators.staging import materialize
-from mobility.operators.trips import counted_trips, pickup_date, routed_trips, with_fare
-from mobility.schemas import DAILY_WEATHER, ROUTE, TRIP_DELIVERIES, TRIPS, WEATHER_VARIABLES, schema
+from mobility.operators.trips import (
+    count_trips,
+    counted_trips,
+    is_counted,
+    pickup_date,
+    routed_trips,
+    with_fare,
+)
+from mobility.schemas import DAILY_WEATHER, ROUTE, TRIP_DELIVERIES, TRIPS, WEATHER_VARIABLES
 from mobility.session import concurrently
-from mobility.sources.warehouse import PartitionedTable
-from mobility.streaming.runner import StreamJob, before_batch, stamped
+from mobility.sources.inputs import Inputs
+from mobility.streaming import deliveries
+from mobility.streaming.runner import StreamJob, stamped, with_batch_id
 
 
-def stream_daily_counts(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
+def stream_daily_counts(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    landing_dir: str | None = None,
+    warehouse_dir: str | None = None,
+) -> DataFrame:
     """Ingest trip files as they land and keep the daily trip counts current.
 
     Every arriving row is added to ``landed_trips`` under its file month. The counts are kept in
     ``live_daily_counts``.
     """
-    job = StreamJob.with_state(spark, data_dir, warehouse_dir)
+    job = StreamJob.with_state(spark, landing_dir or data_dir, warehouse_dir)
     trips = job.feed("trips", TRIPS)
     landed = job.batch_log("landed_trips", TRIPS, "file_month")
 
@@ -39,62 +53,81 @@ def stream_daily_counts(spark: SparkSession, data_dir: str, *, warehouse_dir: st
     return counts.drop("file_month")
 
 
-def stream_hourly_counts_deduplicated(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
+def stream_hourly_counts_deduplicated(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    landing_dir: str | None = None,
+    warehouse_dir: str | None = None,
+) -> DataFrame:
     """Keep ``live_hourly_counts`` from a feed that sends some trips more than once.
 
     Rows that are equal in all columns count once, however far apart they arrive. Remembering every
-    trip would outgrow a state store, so their fingerprints lie in the table ``seen_trips``, and a
-    batch consults only the days that it touches.
+    trip would outgrow a state store, so their fingerprints lie in the table ``seen_trips``, from
+    which a batch recounts just the days that it touches.
     """
-    job = StreamJob(spark, data_dir, warehouse_dir)
+    job = StreamJob(spark, landing_dir or data_dir, warehouse_dir)
     hour = ["file_month", "pickup_date", "hour"]
     prints = counted_trips(job.feed("trips", TRIPS)).select(*hour, *_fingerprint(TRIPS.names))
 
-    def hourly(distinct: DataFrame) -> DataFrame:
+    def count_distinct(rows: DataFrame) -> DataFrame:
+        distinct = rows.select(*prints.columns).distinct()
         return distinct.groupBy(*hour).agg(F.count("*").alias("trip_count"))
 
     seen = job.batch_log("seen_trips", prints.schema, "file_month")
-    counts = job.warehouse.table("live_hourly_counts", hourly(prints).schema, "file_month")
+    counts = job.warehouse.table("live_hourly_counts", count_distinct(prints).schema, "file_month")
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        months_by_day = dict(batch.select("pickup_date", "file_month").distinct().collect())
-
-        def seen_on_those_days() -> DataFrame:
-            return seen.read(set(months_by_day.values())).where(F.col("pickup_date").isin(list(months_by_day)))
-
-        new = batch.distinct().join(before_batch(seen_on_those_days(), batch_id), batch.columns, "left_anti")
-        seen.replace(stamped(new, batch_id))
-        counts.upsert(materialize(hourly(seen_on_those_days())), ["pickup_date", "hour"])
+        seen.replace(stamped(batch, batch_id), rebalance=False)
+        arrived = seen.read().where(F.col("batch_id") == batch_id)
+        month_by_day = dict(arrived.select("pickup_date", "file_month").distinct().collect())
+        same_months = seen.read(set(month_by_day.values()))
+        same_days = same_months.where(F.col("pickup_date").isin(list(month_by_day)))
+        counts.upsert(materialize(count_distinct(same_days)), ["pickup_date", "hour"])
 
     job.run("live_hourly_counts", prints, store_batch)
     return counts.read().select("pickup_date", hour_label("hour").alias("hour"), "trip_count")
 
 
-def stream_route_cheapest_hour(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
+def stream_route_cheapest_hour(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    landing_dir: str | None = None,
+    warehouse_dir: str | None = None,
+) -> DataFrame:
     """Keep each route's cheapest hour of the month current in ``live_cheapest_hours``.
 
     A route's state is the fare sum and count of all 24 hours, so that an hour can lose its place
     to one that the batch did not touch.
     """
-    job = StreamJob.with_state(spark, data_dir, warehouse_dir)
+    job = StreamJob.with_state(spark, landing_dir or data_dir, warehouse_dir)
     keys = ["file_month", *ROUTE]
-    hours = range(HOURS_PER_DAY)
-    sums = [F.expr(f"sum(if(hour = {hour}, cents, null))") for hour in hours]
-    counts = [F.expr(f"count_if(hour = {hour})") for hour in hours]
-    fare = F.array_min("means")
-    cheapest = F.struct(fare.alias("fare"), (F.array_position("means", fare) - 1).alias("hour"))
+    in_hour = [F.expr(f"if(hour = {hour}, cents, null)") for hour in range(HOURS_PER_DAY)]
+    sums, counts = F.array(*map(F.sum, in_hour)), F.array(*map(F.count, in_hour))
+    means = F.zip_with(sums, counts, mean_fare)
+    lowest = F.array_min("means")
     routes = (
         with_fare(routed_trips(job.feed("trips", TRIPS)))
         .groupBy(*keys)
-        .agg(F.count("*").alias("fare_count"), F.zip_with(F.array(sums), F.array(counts), _mean).alias("means"))
-        .withColumn("cheapest", cheapest)
-        .select(*keys, "fare_count", *cheapest_columns())
+        .agg(F.count("*").alias("fare_count"), means.alias("means"))
+        .select(
+            *keys,
+            "fare_count",
+            hour_label(F.array_position("means", lowest) - 1).alias("cheapest_hour"),
+            lowest.alias("cheapest_fare"),
+        )
     )
     return job.keep_current("live_cheapest_hours", routes, "file_month", keys)
 
 
 def stream_month_deliveries(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, keep: int = trip_store.MONTHS_KEPT
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    landing_dir: str | None = None,
+    warehouse_dir: str | None = None,
+    keep: int = trip_store.MONTHS_KEPT,
 ) -> DataFrame:
     """Run a trip store unattended: apply month files as they land and retain the newest months.
 
@@ -102,87 +135,57 @@ def stream_month_deliveries(
     a month overwrites it, more rows of the stored issue are added, and an older issue is ignored.
     Returns the store's control totals per day.
     """
-    job = StreamJob(spark, data_dir, warehouse_dir)
-    store = job.warehouse.table("live_trips", schema(TRIP_DELIVERIES, batch_id=IntegerType()), "file_month")
-
-    def start_store() -> None:
-        trips, stored = job.inputs.trips(), store.partitions()
-        retained = trip_store.newest_months(sorted({*store.partitions_of(trips), *stored}), keep)
-        if missing := sorted(set(retained).difference(stored)):
-            trip_store.load_months(store, trips.where(F.col("file_month").isin(missing)))
-        trip_store.retain_newest(store, keep)
-
-    deliveries, _ = concurrently(spark, lambda: job.feed("trip_deliveries", TRIP_DELIVERIES), start_store)
-    job.run("live_trips", deliveries, lambda batch, batch_id: apply_delivery_batch(store, batch, batch_id, keep))
+    job = StreamJob(spark, landing_dir or data_dir, warehouse_dir)
+    store = job.warehouse.table("live_trips", with_batch_id(TRIP_DELIVERIES), "file_month")
+    deliveries.start_store(store, Inputs(spark, data_dir).trips(), keep)
+    feed = job.feed("trip_deliveries", TRIP_DELIVERIES)
+    job.run("live_trips", feed, partial(deliveries.apply_batch, store, keep=keep))
     return trip_store.day_totals(store.read())
 
 
-def apply_delivery_batch(store: PartitionedTable, batch: DataFrame, batch_id: int, keep: int) -> None:
-    """Apply one batch of delivered rows, then drop the months that fall out of retention.
-
-    Rows carry the batch that brought them. If a month has some from this very batch, an earlier
-    attempt was cut short, and the month is rewritten without them.
-    """
-    arriving = trip_store.newest_issues(batch)
-    retained = trip_store.newest_months(sorted({*store.partitions(), *arriving}), keep)
-    held = store.read(set(arriving).intersection(retained))
-    stored = {month: rest for month, *rest in held.groupBy("file_month").max("delivery_no", "batch_id").collect()}
-
-    newer, resumed, continued = {}, {}, {}
-    for month in set(arriving).intersection(retained):
-        stored_issue, last_batch = stored.get(month, (None, None))
-        if stored_issue is None or arriving[month] > stored_issue:
-            newer[month] = arriving[month]
-        elif arriving[month] == stored_issue:
-            (resumed if last_batch == batch_id else continued)[month] = stored_issue
-
-    rows = stamped(batch, batch_id)
-    if newer or resumed:
-        earlier = store.read(resumed).where(~F.col("batch_id").eqNullSafe(batch_id))
-        store.replace(trip_store.only_issues(rows, newer | resumed).unionByName(earlier), rebalance=False)
-    if continued:
-        store.append(trip_store.only_issues(rows, continued), rebalance=False)
-    trip_store.retain_newest(store, keep)
-
-
-def stream_tripcount_weather(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
+def stream_tripcount_weather(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    landing_dir: str | None = None,
+    warehouse_dir: str | None = None,
+) -> DataFrame:
     """Keep ``live_tripcount_weather`` current from a feed of trips and a feed of weather rows.
 
     The feeds are not joined but aggregated together by date, so either side can come first and the
     state is one row per day. A day is published once it has weather and its month has a trip file.
     """
-    job = StreamJob.with_state(spark, data_dir, warehouse_dir)
-    trips, weather = concurrently(
-        job.spark, lambda: job.feed("trips", TRIPS), lambda: job.feed("daily_weather", DAILY_WEATHER)
-    )
+    job = StreamJob.with_state(spark, landing_dir or data_dir, warehouse_dir)
     # A stray trip counts on no date, but it does show that its month has a file.
-    rides = trips.select("file_month", F.when(month_of(pickup_date()) == F.col("file_month"), pickup_date()).alias("date"))
-    readings = weather.dropna(subset="date").withColumn("file_month", month_of("date"))
+    counted_date = F.when(is_counted(), pickup_date())
+    rides = job.feed("trips", TRIPS).select("file_month", counted_date.alias("date"))
+    weather = job.feed("daily_weather", DAILY_WEATHER).dropna(subset="date")
     days = (
-        rides.unionByName(readings, allowMissingColumns=True)
+        weather.withColumn("file_month", month_of("date"))
+        .unionByName(rides, allowMissingColumns=True)
         .groupBy("file_month", "date")
         .agg(
-            F.sum(F.when(F.col("load_seq").isNull(), 1)).alias("trip_count"),
+            F.sum(F.when(F.isnull("load_seq"), 1)).alias("trip_count"),
             F.max("load_seq").alias("load_seq"),
             *[F.max_by(name, "load_seq").alias(name) for name in WEATHER_VARIABLES],
         )
     )
-    table = job.warehouse.table("live_tripcount_weather", days.drop("load_seq").schema, "file_month")
+    columns = days.drop("load_seq").schema
+    table = job.warehouse.table("live_tripcount_weather", columns, "file_month", sort_by=["date"])
 
     def store_batch(all_days: DataFrame, _: int) -> None:
         has_file = F.count("trip_count").over(Window.partitionBy("file_month")) > 0
-        ready = all_days.withColumn("has_file", has_file).where(F.col("has_file") & F.col("load_seq").isNotNull())
-        table.replace(ready, rebalance=False)
+        ready = all_days.withColumn("is_ready", has_file & F.isnotnull("load_seq"))
+        table.replace(ready.where("is_ready"), rebalance=False)
 
     job.run("live_tripcount_weather", days, store_batch, mode="complete")
     return table.read().drop("file_month")
 
 
-def _mean(cents: Column, count: Column) -> Column:
-    return mean_fare(cents, count)
-
+def _fingerprint(columns: Sequence[str]) -> list[Column]:
+    """128 bits that stand for a whole row. Spark's hashes skip nulls, so those are flagged.
 
-def _fingerprint(columns: list[str]) -> list[Column]:
-    """128 bits that stand for a whole row. Spark's hashes skip nulls, so those are flagged."""
+    Even among a trillion trips in one hour, the chance that any two collide is below 1e-14.
+    """
     content = [*columns, *[F.isnull(name) for name in columns]]
     return [F.xxhash64(*content).alias("print_a"), F.xxhash64(*reversed(content)).alias("print_b")]

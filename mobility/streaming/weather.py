@@ -1,33 +1,35 @@
 """The streaming job over landing weather responses."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType
 
-from mobility.operators import weather_series as ws
 from mobility.operators import weather_store
-from mobility.schemas import WEATHER_SERIES, WEATHER_VARIABLES, schema
+from mobility.operators.weather_series import LOCATION_DAY
+from mobility.schemas import WEATHER_SERIES, WEATHER_VARIABLES
 from mobility.session import concurrently
-from mobility.streaming.runner import StreamJob, before_batch, stamped
+from mobility.streaming.runner import StreamJob
 
 
-def stream_weather_upsert(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
+def stream_weather_upsert(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    landing_dir: str | None = None,
+    warehouse_dir: str | None = None,
+) -> DataFrame:
     """Decode responses as they land and keep the newest reading per location and day.
 
     Each batch is merged into ``current_weather``, where the latest fetch wins even if an older
-    one lands after it. Malformed responses go to ``live_weather_quarantine``, once each.
+    one lands after it. Malformed responses go to ``weather_quarantine``, once each.
     """
-    job = StreamJob(spark, data_dir, warehouse_dir)
+    job = StreamJob(spark, landing_dir or data_dir, warehouse_dir)
     table = weather_store.open_location_weather(job.warehouse)
-    quarantine = job.batch_log("live_weather_quarantine", schema(WEATHER_SERIES, reason=StringType()))
 
-    def store_batch(batch: DataFrame, batch_id: int) -> None:
-        known = before_batch(quarantine.read(), batch_id)
-        malformed = ws.malformed_responses(batch).join(known, "response_id", "left_anti")
+    def store_batch(batch: DataFrame, _: int) -> None:
         concurrently(
             spark,
             lambda: weather_store.merge_responses(table, batch),
-            lambda: quarantine.replace(stamped(malformed, batch_id), rebalance=False),
+            lambda: weather_store.quarantine_malformed(job.warehouse, batch),
         )
 
     job.run("current_weather", job.feed("weather_series", WEATHER_SERIES), store_batch)
-    return table.read().select(*ws.LOCATION_DAY, "response_id", *WEATHER_VARIABLES)
+    return table.read().select(*LOCATION_DAY, "response_id", *WEATHER_VARIABLES)

@@ -12,7 +12,15 @@ from tests.support import INF, NAN, day, moment, reading, request, response, tri
 
 _DAYS = [
     *("2023-11-04", "2023-11-05", "2023-11-30", "2023-12-31", "2024-01-01", "2024-01-31"),
-    *("2024-03-01", "2024-03-02", "2024-03-09", "2024-03-10", "2024-03-16", "2024-03-16", "2024-03-17"),
+    *(
+        "2024-03-01",
+        "2024-03-02",
+        "2024-03-09",
+        "2024-03-10",
+        "2024-03-16",
+        "2024-03-16",
+        "2024-03-17",
+    ),
     *("2024-03-31", "2024-04-01", "2024-07-01", "2024-07-04", "2024-07-31"),
 ]
 _TIMES = [
@@ -29,25 +37,91 @@ _MILES = [0.5, 1.0, 1.0, 2.5, 3.0, 3.0000001, 10.0, 25.0, 0.0, -0.0, -1.0, None,
 _READINGS = [0.0, 0.0, 0.5, 1.0, 1.0, 2.5, 7.3, 12.1, 21.0, -0.1, -1.0, -1.0, -5.0, None, NAN, INF]
 
 _DATE_TEXTS = [
-    *[None, "", " ", "2024-03-16", "2024316", "20240230", "00000101", "20240316\n", " 20240316", "２０２４０３１６"],
+    *[
+        None,
+        "",
+        " ",
+        "2024-03-16",
+        "2024316",
+        "20240230",
+        "00000101",
+        "20240316\n",
+        " 20240316",
+        "２０２４０３１６",
+    ],
     *["20081231", "20090101", "20240531", "20240601", "99991231", "20240318", "20240215"],
 ]
-_ZONE_TEXTS = [None, "", " ", "x", "1.0", "1_0", "1\n", "\t1", "٨٨", "- 1", "0", "-1", "266", "9" * 400, "+-1"]
+_ZONE_TEXTS = [
+    None, "", " ", "x", "1.0", "1_0", "1\n", "\t1", "٨٨", "- 1", "0", "-1", "266", "9" * 400, "+-1"
+]
 _CAP_TEXTS = [
-    *[None, None, None, None, "", "3", "3", "3.0", " +3 ", "1", "1.", ".5", "25e-1", "0", "-0", "-1", "1e308"],
+    *[
+        None,
+        None,
+        None,
+        None,
+        "",
+        "3",
+        "3",
+        "3.0",
+        " +3 ",
+        "1",
+        "1.",
+        ".5",
+        "25e-1",
+        "0",
+        "-0",
+        "-1",
+        "1e308",
+    ],
     *[" ", ".", "3d", "0x10", "1e999", "NaN", "Infinity", "3,5", "3\n", "%s", "7" * 3000 + "x"],
 ]
 _CELL_TEXTS = [
-    *["1.5", "-1", "+2", " 3.25 ", "4.", ".5", "1e3", "1E-2", "0.1", "16777217", "3.4e38", None, "", "  "],
+    *[
+        "1.5",
+        "-1",
+        "+2",
+        " 3.25 ",
+        "4.",
+        ".5",
+        "1e3",
+        "1E-2",
+        "0.1",
+        "16777217",
+        "3.4e38",
+        None,
+        "",
+        "  ",
+    ],
     *["3.5e38", "nan", "inf", "12,5", "3 mm", "1f", "-", '5"', "a\nb", "1\n", "\t1", "\\", "١"],
 ]
 _CSV_DATES = [
-    *["2024-03-10", "2024-02-29", " 2024-01-02 ", "2024-01-02 01:00:00", "2024-01-02T01:00", "2024-01-02 x\ny"],
+    *[
+        "2024-03-10",
+        "2024-02-29",
+        " 2024-01-02 ",
+        "2024-01-02 01:00:00",
+        "2024-01-02T01:00",
+        "2024-01-02 x\ny",
+    ],
     *["2023-02-29", "2024-1-2", "2024-01-02x", "16/03/2024", "date", " date", "", " ", None],
 ]
 _LEGACY_TIMES = [
-    *["2009-01-05 10:00:00", " 2009-03-08 02:30:00 ", "2008-12-31 23:59:59", "2009-02-29 08:15:00", None, ""],
-    *["2009-01-05T10:00:00", "2009-01-05 10:00", "2009-1-5 10:00:00", "2009-01-05 10:61:00", "2009-01-05"],
+    *[
+        "2009-01-05 10:00:00",
+        " 2009-03-08 02:30:00 ",
+        "2008-12-31 23:59:59",
+        "2009-02-29 08:15:00",
+        None,
+        "",
+    ],
+    *[
+        "2009-01-05T10:00:00",
+        "2009-01-05 10:00",
+        "2009-1-5 10:00:00",
+        "2009-01-05 10:61:00",
+        "2009-01-05",
+    ],
 ]
 
 
@@ -71,7 +145,9 @@ def _trips(draw: random.Random, count: int) -> list[dict]:
     rows = []
     for _ in range(count):
         pickup = moment(f"{draw.choice(_DAYS)} {draw.choice(_TIMES)}")
-        amount = draw.choice(_AMOUNTS if draw.random() < 0.85 else [None, NAN, INF, -INF, 1234.5, 98765.43])
+        amount = draw.choice(
+            _AMOUNTS if draw.random() < 0.85 else [None, NAN, INF, -INF, 1234.5, 98765.43]
+        )
         row = trip(pickup, amount, draw.choice(_ROUTES), draw.choice(_MILES))
         row |= {
             "vendorid": draw.choice([1, 1, None]),
@@ -80,7 +156,10 @@ def _trips(draw: random.Random, count: int) -> list[dict]:
             "store_and_fwd_flag": draw.choice(["N", "N", "n", "N ", "", None]),
         }
         if draw.random() < 0.08:
-            row |= draw.choice([{"file_month": 202403}, {"file_month": 202406}, {"tpep_pickup_datetime": None}])
+            row |= draw.choice(
+                [{"file_month": 202403}, {"file_month": 202406}, {"tpep_pickup_datetime": None}]
+            )
+        row |= {"fare_amount": amount and amount - 2.5, "extra": row["passenger_count"]}
         rows += [row] * draw.choice([1, 1, 1, 1, 2, 3])
         if amount and draw.random() < 0.1:
             rows.append(row | {"total_amount": -amount})
@@ -98,7 +177,11 @@ def _deliveries(draw: random.Random, trips: list[dict]) -> list[dict]:
     ]
     for month in (202403, 202407):
         candidates = [row for row in trips + _trips(draw, 200) if row["file_month"] == month]
-        rows += [row | {"delivery_no": issue} for issue in (1, 3, 2) for row in draw.sample(candidates, 250)]
+        rows += [
+            row | {"delivery_no": issue}
+            for issue in (1, 3, 2)
+            for row in draw.sample(candidates, 250)
+        ]
     draw.shuffle(rows)
     return rows
 
@@ -119,8 +202,18 @@ def _zones() -> list[dict]:
 
 def _legacy(draw: random.Random) -> list[dict]:
     def position() -> tuple:
-        odd = [(None, -20.0), (NAN, -20.0), (10.0, INF), (0.0, 0.0), (-20.0, 10.0), (1e100, 0.0), (10.0, -20.015625)]
-        return draw.choice(odd) if draw.random() < 0.15 else (draw.uniform(9.93, 10.13), draw.uniform(-20.1, -19.9))
+        odd = [
+            (None, -20.0),
+            (NAN, -20.0),
+            (10.0, INF),
+            (0.0, 0.0),
+            (-20.0, 10.0),
+            (1e100, 0.0),
+            (10.0, -20.015625),
+        ]
+        return draw.choice(odd) if draw.random() < 0.15 else (
+            draw.uniform(9.93, 10.13), draw.uniform(-20.1, -19.9)
+        )
 
     return [
         dict(zip(("start_lat", "start_lon", "end_lat", "end_lon"), position() + position()))
@@ -137,15 +230,21 @@ def _legacy(draw: random.Random) -> list[dict]:
 
 def _requests(draw: random.Random) -> list[dict]:
     def zone_text(zone: int | None) -> str | None:
-        return draw.choice(_ZONE_TEXTS) if draw.random() < 0.1 else draw.choice(["{}", " {} ", "+{}", "00{}"]).format(zone)
+        if draw.random() < 0.1:
+            return draw.choice(_ZONE_TEXTS)
+        return draw.choice(["{}", " {} ", "+{}", "00{}"]).format(zone)
 
     rows = []
     for request_id in draw.sample(range(-50, 5000), 600):
-        date = draw.choice(_DATE_TEXTS) if draw.random() < 0.25 else draw.choice(_DAYS).replace("-", "")
+        date = draw.choice(_DATE_TEXTS) if draw.random() < 0.25 else draw.choice(_DAYS).replace(
+            "-", ""
+        )
         zones = [zone_text(zone) for zone in draw.choice([*_ROUTES[:14], (3, 1), (4, 7)])]
         if draw.random() < 0.25:
             zones = [draw.choice([None, ""]) for _ in zones]
-        at = moment("2024-03-10 01:00") + dt.timedelta(minutes=draw.choice([0, 14, 15, 59, 60, 90, 150, 40000]))
+        at = moment("2024-03-10 01:00") + dt.timedelta(
+            minutes=draw.choice([0, 14, 15, 59, 60, 90, 150, 40000])
+        )
         rows.append(request(request_id, date, *zones, draw.choice(_CAP_TEXTS), at))
     return rows
 
@@ -155,7 +254,10 @@ def _series(draw: random.Random) -> list[dict]:
     for response_id in range(160):
         first_day = day(draw.choice([*_DAYS, "2024-08-05", "2024-08-07", "1969-12-30"]))
         length = draw.choice([1, 2, 3, 9])
-        lists = [[draw.choice([1.0, 1.0, 1.0, -1.0, 0.1, NAN, None]) for _ in range(length)] for _ in WEATHER_VARIABLES]
+        lists = [
+            [draw.choice([1.0, 1.0, 1.0, -1.0, 0.1, NAN, None]) for _ in range(length)]
+            for _ in WEATHER_VARIABLES
+        ]
         row = response(
             response_id,
             first_day,
@@ -169,8 +271,15 @@ def _series(draw: random.Random) -> list[dict]:
             {"interval_s": draw.choice([0, 3600])},
             {"end_epoch": row["start_epoch"] + draw.choice([0, -86400, 90000])},
             {"start_epoch": -(2**63), "end_epoch": 2**63 - 1},
-            {"variables": draw.choice([None, [], lists[1:], [*lists, lists[0]], [None, *lists[1:]]])},
-            {"variables": [*lists[:8], draw.choice([lists[8][1:], [*lists[8], 1.0]])], "location_id": 11},
+            {
+                "variables": draw.choice(
+                    [None, [], lists[1:], [*lists, lists[0]], [None, *lists[1:]]]
+                )
+            },
+            {
+                "variables": [*lists[:8], draw.choice([lists[8][1:], [*lists[8], 1.0]])],
+                "location_id": 11,
+            },
         ]
         if draw.random() < 0.25:
             row |= draw.choice(defects)
@@ -191,8 +300,11 @@ def _csv_lines(draw: random.Random) -> list[dict]:
 def _stored_weather(draw: random.Random, count: int, locations: list) -> list[dict]:
     rows = []
     for load_seq in draw.sample(range(-10, 10 * count), count):
-        date = day(draw.choice([*_DAYS, "2024-08-07"])) - dt.timedelta(days=draw.choice([0, 0, 1, 2, 3, 4]))
-        values = {name: draw.choice(_READINGS) for name in WEATHER_VARIABLES} if draw.random() < 0.9 else {}
+        date = day(draw.choice([*_DAYS, "2024-08-07"])) - dt.timedelta(
+            days=draw.choice([0, 0, 1, 2, 3, 4])
+        )
+        measured = WEATHER_VARIABLES if draw.random() < 0.9 else ()
+        values = {name: draw.choice(_READINGS) for name in measured}
         dated = date if draw.random() < 0.95 else None
         rows.append(reading(load_seq, dated, -1.0, location_id=draw.choice(locations), **values))
     return rows

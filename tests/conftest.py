@@ -5,18 +5,20 @@ from pathlib import Path
 
 import pytest
 
-from mobility.session import build_session
+from mobility.operators import joins, ordering
+from mobility.session import CHECKPOINT_SETTING, build_session
 from mobility.sources.warehouse import PartitionedTable
 from tests import awkward
 from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A session in a zone with summer time, so that any dependence on the zone shows."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
+        CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -77,6 +79,19 @@ def settings(spark):
         spark.conf.set(key, value)
 
 
+@pytest.fixture
+def as_if_large(settings, monkeypatch):
+    """Lowers the size limits until small tables get the plans that are meant for large ones."""
+
+    def lower(broadcast_bytes: int = 0, group_limit: int = 3) -> None:
+        monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", broadcast_bytes)
+        monkeypatch.setattr(ordering, "GROUP_LIMIT", group_limit)
+        settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+        settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+    return lower
+
+
 @pytest.fixture
 def stop_after_writes(monkeypatch):
     """A context in which a job is killed just after its n-th write to a partitioned table."""

@@ -1,6 +1,8 @@
 """Helpers for building small tables and comparing results."""
 
+import contextlib
 import datetime as dt
+import io
 import math
 from collections.abc import Iterable
 from pathlib import Path
@@ -12,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from mobility import schemas
+from mobility.sources.weather_csv import CELLS
 from mobility.sql_specs import specification, with_definitions
 
 NAN, INF = float("nan"), float("inf")
@@ -22,10 +25,15 @@ _LEGACY = pa.schema(
         "passenger_count": pa.int64(),
         **dict.fromkeys(["vendor_name", "payment_type"], pa.string()),
         **dict.fromkeys(["trip_pickup_datetime", "trip_dropoff_datetime"], pa.string()),
-        **dict.fromkeys(["trip_distance", "start_lon", "start_lat", "end_lon", "end_lat"], pa.float64()),
+        **dict.fromkeys(
+            ["trip_distance", "start_lon", "start_lat", "end_lon", "end_lat"], pa.float64()
+        ),
         **dict.fromkeys(["fare_amt", "tip_amt", "tolls_amt", "total_amt"], pa.float64()),
     }
 )
+_CSV_LINES = pa.schema(
+    {"line_id": pa.int64(), "location_id": pa.int64(), **dict.fromkeys(CELLS, pa.string())}
+)
 TABLES = {
     "trips": to_arrow_schema(schemas.TRIPS),
     "trip_deliveries": to_arrow_schema(schemas.TRIP_DELIVERIES),
@@ -33,7 +41,7 @@ TABLES = {
     "zones": to_arrow_schema(schemas.ZONES),
     "requests": to_arrow_schema(schemas.REQUESTS),
     "weather_series": to_arrow_schema(schemas.WEATHER_SERIES),
-    "weather_csv": to_arrow_schema(schemas.WEATHER_CSV),
+    "weather_csv": _CSV_LINES,
     "daily_weather": to_arrow_schema(schemas.DAILY_WEATHER),
     "location_weather": to_arrow_schema(schemas.LOCATION_WEATHER),
 }
@@ -61,7 +69,9 @@ def trip(pickup, total=10.0, route=(1, 2), miles=1.0, **others) -> dict:
     }
 
 
-def request(request_id, date, puid=None, doid=None, max_distance=None, at="2024-08-01 12:00") -> dict:
+def request(
+    request_id, date, puid=None, doid=None, max_distance=None, at="2024-08-01 12:00"
+) -> dict:
     return {
         "request_id": request_id,
         "received_at": moment(at) if isinstance(at, str) else at,
@@ -75,7 +85,12 @@ def request(request_id, date, puid=None, doid=None, max_distance=None, at="2024-
 def reading(load_seq, date, value=5.0, **others) -> dict:
     """A stored weather row whose variables all hold ``value``, unless given by name."""
     date = day(date) if isinstance(date, str) else date
-    return {"load_seq": load_seq, "date": date, **dict.fromkeys(schemas.WEATHER_VARIABLES, value), **others}
+    return {
+        "load_seq": load_seq,
+        "date": date,
+        **dict.fromkeys(schemas.WEATHER_VARIABLES, value),
+        **others,
+    }
 
 
 def response(response_id, first_day, values, fetched="2024-08-01 02:00", **others) -> dict:
@@ -129,20 +144,30 @@ def rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return sorted(zip(*values), key=_sort_key)
 
 
-def assert_same_rows(actual: list[tuple], expected: Iterable[tuple], tolerance: float = 1e-9) -> None:
+def assert_same_rows(
+    actual: list[tuple], expected: Iterable[tuple], tolerance: float = 1e-9
+) -> None:
     expected = sorted(expected, key=_sort_key)
     for got, wanted in zip(actual, expected):
-        same = got == wanted or all(_close(a, b, tolerance) for a, b in zip(got, wanted, strict=True))
+        same = got == wanted or all(
+            _close(a, b, tolerance) for a, b in zip(got, wanted, strict=True)
+        )
         assert same, f"{got} != {wanted}"
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
 
 
 def assert_meets_specification(job, result: DataFrame, data_dir: str) -> None:
-    actual, expected = result.toArrow(), query(data_dir, specification(job))
+    actual, expected = result.toArrow(), query(data_dir, specification(job.__name__))
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
     assert_same_rows(rows(actual), rows(expected))
 
 
+def plan_of(result: DataFrame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def data_files(folder: Path) -> set[str]:
     """The Parquet files below a folder. Their names change whenever they are rewritten."""
     return {str(path.relative_to(folder)) for path in folder.rglob("part-*.parquet")}

@@ -15,7 +15,9 @@ from tests.support import assert_same_rows, query, reading, rows, trip
 
 def served_one_by_one(data_dir: str, capacity: int) -> list[tuple]:
     sizes = dict(rows(query(data_dir, "SELECT file_month, count(*) FROM trips GROUP BY ALL")))
-    log = query(data_dir, "-- uses: checked\nSELECT received_at, request_id, trip_date FROM checked WHERE status = 'VALID'")
+    statement = """-- uses: checked
+        SELECT received_at, request_id, trip_date FROM checked WHERE status = 'VALID'"""
+    log = query(data_dir, statement)
     stored, loads = [], []
     for _, request_id, date in rows(log):
         month = date.year * 100 + date.month
@@ -27,7 +29,9 @@ def served_one_by_one(data_dir: str, capacity: int) -> list[tuple]:
 
 
 def test_month_loads_equal_serving_the_log_in_order(spark, any_data):
-    assert_same_rows(rows(month_store_read_through(spark, any_data)), served_one_by_one(any_data, 3))
+    assert_same_rows(
+        rows(month_store_read_through(spark, any_data)), served_one_by_one(any_data, 3)
+    )
 
 
 @pytest.mark.parametrize("capacity", [1, 2, 4])
@@ -41,7 +45,10 @@ def fares_by_route(data_dir: str, condition: str = "true") -> dict[tuple, list[i
     statement = f"""-- uses: routed
         SELECT pulocationid, dolocationid, list(CAST(cents AS BIGINT))
         FROM routed WHERE cents IS NOT NULL AND {condition} GROUP BY ALL"""
-    return {(origin, destination): cents for origin, destination, cents in rows(query(data_dir, statement))}
+    return {
+        (origin, destination): cents
+        for origin, destination, cents in rows(query(data_dir, statement))
+    }
 
 
 def clipped_in_fractions(data_dir: str) -> list[tuple]:
@@ -60,7 +67,9 @@ def clipped_in_fractions(data_dir: str) -> list[tuple]:
 
 
 def test_clipped_means_equal_exact_arithmetic(spark, any_data):
-    assert_same_rows(rows(route_clipped_mean_fares(spark, any_data)), clipped_in_fractions(any_data))
+    assert_same_rows(
+        rows(route_clipped_mean_fares(spark, any_data)), clipped_in_fractions(any_data)
+    )
 
 
 def test_clipping_has_no_pass_limit_and_keeps_a_fare_on_the_limit(spark, data):
@@ -71,13 +80,16 @@ def test_clipping_has_no_pass_limit_and_keeps_a_fare_on_the_limit(spark, data):
         trips=[trip("2024-03-16 10:00", fare, (1, 2)) for fare in ladder]
         + [trip("2024-03-16 10:00", fare, (1, 3)) for fare in on_the_limit]
     )
-    assert rows(route_clipped_mean_fares(spark, data_dir)) == [(1, 2, 54, 40, 10.0, 14), (1, 3, 19, 19, 10.0, 0)]
+    assert rows(route_clipped_mean_fares(spark, data_dir)) == [
+        (1, 2, 54, 40, 10.0, 14), (1, 3, 19, 19, 10.0, 0)
+    ]
 
 
 def chains_by_dijkstra(data_dir: str) -> list[tuple]:
     legs = defaultdict(dict)
     for (origin, destination), fares in fares_by_route(data_dir, "total_amount >= 0.01").items():
-        if origin != destination and 1 <= origin <= 265 and 1 <= destination <= 265 and len(fares) >= 3:
+        are_zones = 1 <= origin <= 265 and 1 <= destination <= 265
+        if are_zones and origin != destination and len(fares) >= 3:
             legs[origin][destination] = sum(fares) // len(fares)
     results = []
     for origin in list(legs):
@@ -108,7 +120,8 @@ def test_a_chain_can_pass_through_every_zone(spark, data):
 
 def index_by_alternating_fits(data_dir: str) -> list[tuple]:
     statement = """-- uses: routed
-        SELECT dense_rank() OVER (ORDER BY pulocationid, dolocationid) - 1, hour(tpep_pickup_datetime), total_amount
+        SELECT dense_rank() OVER (ORDER BY pulocationid, dolocationid) - 1,
+               hour(tpep_pickup_datetime), total_amount
         FROM routed WHERE isfinite(total_amount) AND total_amount > 0"""
     route, hour, amount = (column.to_numpy() for column in query(data_dir, statement).columns)
     hours, hour = np.unique(hour, return_inverse=True)
@@ -128,8 +141,16 @@ def test_fare_index_equals_alternating_fits(spark, any_data):
 
 
 def test_fare_index_averages_one_in_each_unlinked_group_of_hours(spark, data):
-    rides = [(1, 10.0, (1, 2)), (2, 30.0, (1, 2)), (5, 0.01, (3, 4)), (6, 9999.99, (3, 4)), (9, 7.0, (5, 6))]
-    data_dir = data(trips=[trip(f"2024-03-16 0{hour}:00", fare, route) for hour, fare, route in rides])
+    rides = [
+        (1, 10.0, (1, 2)),
+        (2, 30.0, (1, 2)),
+        (5, 0.01, (3, 4)),
+        (6, 9999.99, (3, 4)),
+        (9, 7.0, (5, 6)),
+    ]
+    data_dir = data(
+        trips=[trip(f"2024-03-16 0{hour}:00", fare, route) for hour, fare, route in rides]
+    )
     assert_same_rows(
         rows(hour_fare_index(spark, data_dir), "hour", "fare_index"),
         [("01:00", 0.5), ("02:00", 1.5), ("05:00", 0.000002), ("06:00", 1.999998), ("09:00", 1.0)],
@@ -138,7 +159,8 @@ def test_fare_index_averages_one_in_each_unlinked_group_of_hours(spark, data):
 
 def regression_per_zone(data_dir: str) -> list[tuple]:
     statement = """-- uses: daily_counts, city_weather
-        SELECT date, 1, temperature_2m_mean, precipitation_sum, wind_speed_10m_max, isodow(date) >= 6
+        SELECT date, 1, temperature_2m_mean, precipitation_sum, wind_speed_10m_max,
+               isodow(date) >= 6
         FROM daily_counts JOIN city_weather USING (date)
         WHERE isfinite(temperature_2m_mean + precipitation_sum + wind_speed_10m_max)
           AND precipitation_sum >= 0 AND wind_speed_10m_max >= 0"""
@@ -155,17 +177,29 @@ def regression_per_zone(data_dir: str) -> list[tuple]:
 
 
 def test_regression_equals_least_squares_per_zone(spark, any_data):
-    assert_same_rows(rows(demand_weather_regression(spark, any_data)), regression_per_zone(any_data))
+    assert_same_rows(
+        rows(demand_weather_regression(spark, any_data)), regression_per_zone(any_data)
+    )
 
 
-@pytest.mark.parametrize("wind", [lambda day: 7.3, lambda day: 2.0 * day + 1], ids=["constant", "collinear"])
+@pytest.mark.parametrize(
+    "wind", [lambda day: 7.3, lambda day: 2.0 * day + 1], ids=["constant", "collinear"]
+)
 def test_regression_is_null_if_the_fit_is_not_unique(spark, data, wind):
     days = range(10, 24)
     data_dir = data(
         trips=[trip(f"2024-03-{day} 10:00") for day in days],
         daily_weather=[
-            reading(day, f"2024-03-{day}", float(day), precipitation_sum=day % 3, wind_speed_10m_max=wind(day))
+            reading(
+                day,
+                f"2024-03-{day}",
+                float(day),
+                precipitation_sum=day % 3,
+                wind_speed_10m_max=wind(day),
+            )
             for day in days
         ],
     )
-    assert rows(demand_weather_regression(spark, data_dir)) == [(1, 14, None, None, None, None, None)]
+    assert rows(demand_weather_regression(spark, data_dir)) == [
+        (1, 14, None, None, None, None, None)
+    ]

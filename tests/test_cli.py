@@ -3,33 +3,49 @@
 import json
 
 import pyarrow.parquet as pq
+import pytest
 
 from mobility import cli
 from mobility.jobs import JOBS
 from tests.support import day, rows, trip
 
 
-def test_every_job_is_a_command():
+def test_every_job_is_a_command_that_explains_itself(capsys):
     parser = cli.build_parser()
-    assert [parser.parse_args([name, "data"]).job for name in JOBS] == list(JOBS)
+    for name in JOBS:
+        with pytest.raises(SystemExit, match="0"):
+            parser.parse_args([name, "--help"])
+        assert f"usage: mobility {name}" in capsys.readouterr().out
 
 
 def test_options_take_the_types_of_the_jobs_parameters(tmp_path):
     parse = cli.build_parser().parse_args
-    backfill = parse(["monthly_tripcount_weather_backfill", "data", "--run-date", "2024-05-06", "--rebuild"])
+    backfill = parse(
+        ["monthly_tripcount_weather_backfill", "data", "--run-date", "2024-05-06", "--rebuild"]
+    )
     assert (backfill.run_date, backfill.rebuild) == (day("2024-05-06"), True)
     assert parse(["route_fares_by_distance_cap", "data", "--caps", "2", "4"]).caps == [2, 4]
     (tmp_path / "layout.json").write_text(json.dumps({"total_amount": "paid"}))
-    assert parse(["legacy_trip_load", "data", "--layout", str(tmp_path / "layout.json")]).layout == {"total_amount": "paid"}
+    load = parse(["legacy_trip_load", "data", "--layout", str(tmp_path / "layout.json")])
+    assert load.layout == {"total_amount": "paid"}
 
 
 def test_a_result_is_printed_or_written(spark, data, tmp_path, capsys):
-    command = ["day_hourly_trip_count", data(trips=[trip("2024-02-01 07:30")]), "--date", "20240201"]
+    command = [
+        "day_hourly_trip_count", data(trips=[trip("2024-02-01 07:30")]), "--date", "20240201"
+    ]
     assert cli.main(command) == 0 and "07:00" in capsys.readouterr().out
     assert cli.main([*command, "--output", str(tmp_path / "result")]) == 0
     assert rows(pq.read_table(tmp_path / "result")) == [("07:00", 1)]
 
 
+def test_a_scheduled_job_does_not_run_without_its_date(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["daily_weather_insert", "data"])
+    assert "required: --target-date" in capsys.readouterr().err
+
+
 def test_a_refused_request_ends_with_its_message(spark, tmp_path, capsys):
-    assert cli.main(["day_route_fare_report", str(tmp_path), "--puid", "300"]) == 2
+    typed = ["--date", "20240201", "--puid", "300", "--doid", "1"]
+    assert cli.main(["day_route_fare_report", str(tmp_path), *typed]) == 2
     assert "ZONE_OUT_OF_RANGE: Zones are numbered from 1 to 265." in capsys.readouterr().err

@@ -6,7 +6,11 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from mobility.operators import estimates
-from mobility.plans.estimates import approx_fare_cube_size, approx_fare_quantiles, sampled_hourly_fares
+from mobility.plans.estimates import (
+    approx_fare_cube_size,
+    approx_fare_quantiles,
+    sampled_hourly_fares,
+)
 from mobility.schemas import TRIPS
 from mobility.sources.inputs import Inputs
 from mobility.sources.warehouse import Warehouse
@@ -24,7 +28,9 @@ def test_quantiles_are_real_fares_of_nearly_the_right_rank(spark, any_data):
     statement = """-- uses: counted
         SELECT pulocationid, hour, list(cents / 100 ORDER BY cents)
         FROM counted WHERE pulocationid IS NOT NULL AND cents IS NOT NULL GROUP BY ALL"""
-    pairs = zip(rows(approx_fare_quantiles(spark, any_data)), rows(query(any_data, statement)), strict=True)
+    pairs = zip(
+        rows(approx_fare_quantiles(spark, any_data)), rows(query(any_data, statement)), strict=True
+    )
     for (zone, hour, count, *quantiles), (*group, fares) in pairs:
         assert [zone, hour, count] == [*group, len(fares)]
         assert quantiles == sorted(quantiles)
@@ -36,9 +42,14 @@ def test_quantiles_are_real_fares_of_nearly_the_right_rank(spark, any_data):
 def test_cube_size_is_near_the_exact_size(spark, any_data):
     statement = f"""-- uses: routed
         SELECT period, {CUBE_SIZE}
-        FROM (SELECT *, unnest([strftime(pickup_date, '%Y-%m-%d'), strftime(pickup_date, '%Y-%m'), 'all']) AS period FROM routed)
+        FROM (
+            SELECT *, CAST(pickup_date AS VARCHAR) AS iso, unnest([iso, iso[:7], 'all']) AS period
+            FROM routed
+        )
         GROUP BY period"""
-    pairs = zip(rows(approx_fare_cube_size(spark, any_data)), rows(query(any_data, statement)), strict=True)
+    pairs = zip(
+        rows(approx_fare_cube_size(spark, any_data)), rows(query(any_data, statement)), strict=True
+    )
     for estimated, exact in pairs:
         assert estimated[:2] == exact[:2]
         assert is_near(estimated[2], exact[2]) and is_near(estimated[3], exact[3])
@@ -48,16 +59,24 @@ def test_stored_sketches_answer_any_range_of_days(spark, sample_data, warehouse)
     approx_fare_cube_size(spark, sample_data, warehouse_dir=warehouse)
     sketches = Warehouse(spark, warehouse).load("fare_cube_sketches")
     [estimated] = rows(estimates.cube_size_between(sketches, day("2024-01-20"), day("2024-03-05")))
-    statement = f"-- uses: routed\nSELECT {CUBE_SIZE} FROM routed WHERE pickup_date BETWEEN '2024-01-20' AND '2024-03-05'"
+    statement = f"""-- uses: routed
+        SELECT {CUBE_SIZE} FROM routed WHERE pickup_date BETWEEN '2024-01-20' AND '2024-03-05'"""
     [exact] = rows(query(sample_data, statement))
     assert estimated[0] == exact[0] and all(map(is_near, estimated, exact))
 
 
 def test_cube_size_ignores_repeats_and_row_order(spark, data_root):
     trips = Inputs(spark, data_root / "sf0.1").trips().where("file_month = 202403")
-    repeated = trips.union(trips).repartition(5, "total_amount").sortWithinPartitions("trip_distance")
+    repeated = trips.union(trips).repartition(5, "total_amount").sortWithinPartitions(
+        "trip_distance"
+    )
     once, twice = (
-        rows(estimates.cube_size_per_period(estimates.daily_cube_sketches(table)), "period", "routes", "cells")
+        rows(
+            estimates.cube_size_per_period(estimates.daily_cube_sketches(table)),
+            "period",
+            "routes",
+            "cells",
+        )
         for table in (trips, repeated)
     )
     assert once == twice
@@ -67,7 +86,13 @@ def test_sample_has_a_tenth_of_each_group_and_a_mean_near_the_true_one(spark, an
     statement = """-- uses: counted
         SELECT file_month, hour, count(*), avg(cents) / 100, stddev_pop(cents) / 100
         FROM counted WHERE cents IS NOT NULL GROUP BY ALL"""
-    pairs = list(zip(rows(sampled_hourly_fares(spark, any_data)), rows(query(any_data, statement)), strict=True))
+    pairs = list(
+        zip(
+            rows(sampled_hourly_fares(spark, any_data)),
+            rows(query(any_data, statement)),
+            strict=True,
+        )
+    )
     far_off = 0
     for (*group, size, fare), (*exact_group, mean, deviation) in pairs:
         assert group == exact_group and size == math.ceil(group[2] / 10)
@@ -94,10 +119,13 @@ def test_copies_of_a_trip_are_drawn_independently(spark, data):
 
 
 def test_sample_is_the_rows_with_the_lowest_tickets(spark):
-    entrants = spark.range(30011).select((F.col("id") % 3).alias("stratum"), F.xxhash64("id").alias("ticket"))
+    entrants = spark.range(30011).select(
+        (F.col("id") % 3).alias("stratum"), F.xxhash64("id").alias("ticket")
+    )
     everyone = rows(entrants)
     expected = []
     for stratum in range(3):
         members = [row for row in everyone if row[0] == stratum]
         expected += members[: math.ceil(len(members) / 10)]
-    assert rows(estimates.stratified_sample(entrants, ["stratum"], 10), "stratum", "ticket") == expected
+    drawn = estimates.stratified_sample(entrants, ["stratum"], 10)
+    assert rows(drawn, "stratum", "ticket") == expected

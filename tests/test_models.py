@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mobility.models.clusters import cluster
-from mobility.plans import learning
+from mobility.plans import examples, learning
 from mobility.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, query, request, rows, trip
 
@@ -23,33 +23,48 @@ def squared_distances_to_means(points: np.ndarray, labels: np.ndarray) -> np.nda
 def test_demand_forecast_holds_up_against_the_daily_mean(spark, data_root, warehouse, scale, most):
     data_dir = str(data_root / scale)
     statement = """-- uses: zone_counts, daily_counts
-        SELECT pulocationid, sum(trip_count) / (SELECT count(*) FROM daily_counts WHERE date < '2024-07-01')
+        SELECT pulocationid,
+               sum(trip_count) / (SELECT count(*) FROM daily_counts WHERE date < '2024-07-01')
         FROM zone_counts WHERE date < '2024-07-01' GROUP BY pulocationid"""
     baseline = dict(rows(query(data_dir, statement)))
-    counts = {(zone, date): count for zone, date, count in rows(query(data_dir, "-- uses: zone_counts\nFROM zone_counts"))}
+    counts = {
+        (zone, date): count
+        for zone, date, count in rows(query(data_dir, "-- uses: zone_counts\nFROM zone_counts"))
+    }
 
-    forecast = rows(learning.zone_demand_forecast(spark, data_dir, warehouse_dir=warehouse))
+    forecast = rows(examples.zone_demand_forecast(spark, data_dir, warehouse_dir=warehouse))
     assert len({row[:2] for row in forecast}) == len(forecast) == 31 * len(baseline)
-    assert all(actual == counts.get((zone, date), 0) and predicted >= 0 for zone, date, actual, predicted in forecast)
+    assert all(
+        actual == counts.get((zone, date), 0) and predicted >= 0
+        for zone, date, actual, predicted in forecast
+    )
     model_error = sum((actual - predicted) ** 2 for _, _, actual, predicted in forecast)
     baseline_error = sum((actual - baseline[zone]) ** 2 for zone, _, actual, _ in forecast)
     assert model_error <= most * baseline_error
 
     reported = Warehouse(spark, warehouse).load("demand_model_errors")
     assert_same_rows(
-        rows(reported, "model_summed_squared_error", "baseline_summed_squared_error"), [(model_error, baseline_error)]
+        rows(reported, "model_summed_squared_error", "baseline_summed_squared_error"),
+        [(model_error, baseline_error)],
     )
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
 def test_fare_model_halves_the_error_of_the_mean(spark, data_root, warehouse, scale):
     data_dir = str(data_root / scale)
-    usable = "FROM routed WHERE trip_distance > 0 AND trip_distance <= 100 AND total_amount > 0 AND total_amount <= 500"
-    [(mean,)] = rows(query(data_dir, f"-- uses: routed\nSELECT avg(total_amount) {usable} AND file_month < 202407"))
+    usable = """FROM routed WHERE trip_distance > 0 AND trip_distance <= 100
+                              AND total_amount > 0 AND total_amount <= 500"""
+    [(mean,)] = rows(
+        query(
+            data_dir, f"-- uses: routed\nSELECT avg(total_amount) {usable} AND file_month < 202407"
+        )
+    )
     columns = "tpep_pickup_datetime, pulocationid, dolocationid, trip_distance, total_amount"
-    held_out = rows(query(data_dir, f"-- uses: routed\nSELECT {columns} {usable} AND file_month >= 202407"))
+    held_out = rows(
+        query(data_dir, f"-- uses: routed\nSELECT {columns} {usable} AND file_month >= 202407")
+    )
 
-    scored = rows(learning.fare_prediction(spark, data_dir, warehouse_dir=warehouse))
+    scored = rows(examples.fare_prediction(spark, data_dir, warehouse_dir=warehouse))
     assert [row[:5] for row in scored] == held_out
     model_error = np.mean([abs(paid - predicted) for *_, paid, predicted in scored])
     baseline_error = np.mean([abs(paid - mean) for *_, paid in held_out])
@@ -57,18 +72,27 @@ def test_fare_model_halves_the_error_of_the_mean(spark, data_root, warehouse, sc
 
     reported = Warehouse(spark, warehouse).load("fare_model_errors")
     assert_same_rows(
-        rows(reported, "model_mean_absolute_error", "baseline_mean_absolute_error"), [(model_error, baseline_error)]
+        rows(reported, "model_mean_absolute_error", "baseline_mean_absolute_error"),
+        [(model_error, baseline_error)],
     )
 
 
 def test_held_out_trips_change_no_prediction(spark, awkward_data, data):
-    tables = {name: pq.read_table(f"{awkward_data}/{name}.parquet").to_pylist() for name in ("trips", "daily_weather")}
+    tables = {
+        name: pq.read_table(f"{awkward_data}/{name}.parquet").to_pylist()
+        for name in ("trips", "daily_weather")
+    }
     earlier = [row for row in tables["trips"] if row["file_month"] < 202407]
     outcomes = []
     for july in ([trip("2024-07-02 10:00", 10.0)], [trip("2024-07-02 10:00", 400.0)] * 50):
         data_dir = data(trips=earlier + july, daily_weather=tables["daily_weather"])
-        demand = rows(learning.zone_demand_forecast(spark, data_dir), "pulocationid", "pickup_date", "predicted_trips")
-        fares = rows(learning.fare_prediction(spark, data_dir), "predicted_fare")[:1]
+        demand = rows(
+            examples.zone_demand_forecast(spark, data_dir),
+            "pulocationid",
+            "pickup_date",
+            "predicted_trips",
+        )
+        fares = rows(examples.fare_prediction(spark, data_dir), "predicted_fare")[:1]
         assert all(math.isfinite(row[-1]) for row in demand + fares)
         outcomes.append((demand, fares))
     for one, other in zip(*outcomes):
@@ -83,9 +107,13 @@ def test_every_request_without_data_gets_24_estimates(spark, any_data):
     estimates = learning.request_fare_estimates(spark, any_data).toArrow().to_pandas()
 
     by_request = estimates.groupby("request_id")
-    assert by_request.size().to_dict() == by_request.hour.nunique().to_dict() == dict.fromkeys(caps, 24)
+    assert by_request.size().to_dict() == by_request.hour.nunique().to_dict() == dict.fromkeys(
+        caps, 24
+    )
     cheapest = estimates[estimates.is_cheapest]
-    assert sorted(zip(cheapest.request_id, cheapest.estimated_fare)) == list(by_request.estimated_fare.min().items())
+    assert sorted(zip(cheapest.request_id, cheapest.estimated_fare)) == list(
+        by_request.estimated_fare.min().items()
+    )
     assert estimates.estimated_fare.between(estimates.low_fare, estimates.high_fare).all()
     for request_id, miles in by_request.assumed_distance.max().items():
         assert caps[request_id] is None or miles <= max(caps[request_id], 0)
@@ -97,17 +125,32 @@ def test_estimates_fit_the_fares_of_days_that_were_taken_out(spark, sample_data,
     hidden = [
         row
         for row in random.Random(1).sample(april, 1500)
-        if row["tpep_pickup_datetime"] and row["tpep_pickup_datetime"].month == 4 and (row["total_amount"] or 0) > 0
+        if str(row["tpep_pickup_datetime"]).startswith("2024-04") and (row["total_amount"] or 0) > 0
     ]
     data_dir = data(
         trips=[row for row in trips if row["file_month"] != 202404],
         requests=[
-            request(number, f"{row['tpep_pickup_datetime']:%Y%m%d}", str(row["pulocationid"]), str(row["dolocationid"]))
+            request(
+                number,
+                f"{row['tpep_pickup_datetime']:%Y%m%d}",
+                str(row["pulocationid"]),
+                str(row["dolocationid"]),
+            )
             for number, row in enumerate(hidden)
         ],
-        **{name: pq.read_table(f"{sample_data}/{name}.parquet").to_pylist() for name in ("zones", "daily_weather")},
+        **{
+            name: pq.read_table(f"{sample_data}/{name}.parquet").to_pylist()
+            for name in ("zones", "daily_weather")
+        },
+    )
+    estimates = rows(
+        learning.request_fare_estimates(spark, data_dir),
+        "request_id",
+        "hour",
+        "estimated_fare",
+        "low_fare",
+        "high_fare",
     )
-    estimates = rows(learning.request_fare_estimates(spark, data_dir), "request_id", "hour", "estimated_fare", "low_fare", "high_fare")
     paid, fare, low, high = np.array(
         [
             (hidden[number]["total_amount"], *figures)
@@ -135,15 +178,18 @@ def test_each_zone_is_nearest_to_the_mean_of_its_own_cluster(spark, request, dat
     assert list(dict.fromkeys(labels)) == [1, 2, 3, 4]
     distances = np.sqrt(squared_distances_to_means(profiles, labels))
     own = distances[np.arange(len(labels)), labels - 1]
-    assert np.allclose([row[3] for row in result], own) and (own <= distances.min(axis=1) + 1e-6).all()
+    assert np.allclose([row[3] for row in result], own)
+    assert (own <= distances.min(axis=1) + 1e-6).all()
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
 def test_weather_day_types_are_tight_and_settled(spark, data_root, scale):
     statement = """-- uses: local_weather
-        SELECT location_id, date, temperature_2m_mean, sunshine_duration, precipitation_sum, wind_speed_10m_max
+        SELECT location_id, date,
+               temperature_2m_mean, sunshine_duration, precipitation_sum, wind_speed_10m_max
         FROM local_weather
-        WHERE isfinite(temperature_2m_mean + sunshine_duration + precipitation_sum + wind_speed_10m_max)
+        WHERE isfinite(temperature_2m_mean + sunshine_duration)
+          AND isfinite(precipitation_sum + wind_speed_10m_max)
           AND least(sunshine_duration, precipitation_sum, wind_speed_10m_max) >= 0"""
     days = rows(query(data_root / scale, statement))
     points = np.array([row[2:] for row in days])
@@ -163,12 +209,19 @@ def test_no_cluster_stays_empty_while_points_differ(spark, distinct):
     """Nearly all points coincide, and the few others lie at very different distances."""
     position = F.when(F.col("id") < distinct - 1, F.pow(100.0, "id")).otherwise(0.0)
     points = spark.range(200).select(F.array(position).alias("point"))
-    assert cluster(points, 4, tolerance=1e-9, seed=0).select("label").distinct().count() == min(distinct, 4)
+    assert cluster(points, 4, tolerance=1e-9, seed=0).select("label").distinct().count() == min(
+        distinct, 4
+    )
 
 
 @pytest.mark.parametrize(
     "job",
-    [learning.zone_demand_forecast, learning.fare_prediction, learning.zone_hour_profile_clusters, learning.weather_day_types],
+    [
+        examples.zone_demand_forecast,
+        examples.fare_prediction,
+        learning.zone_hour_profile_clusters,
+        learning.weather_day_types,
+    ],
 )
 def test_nothing_to_learn_from_gives_no_rows(spark, empty_data, job):
     assert job(spark, empty_data).count() == 0

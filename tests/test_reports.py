@@ -7,9 +7,12 @@ from mobility.operators import trip_store
 from mobility.operators.day_report import RequestRefused
 from mobility.plans import reports
 from mobility.sources.warehouse import Warehouse
-from tests.support import data_files, day, request, rows, trip
+from mobility.sql_specs import specification
+from tests import awkward
+from tests.support import assert_same_rows, data_files, day, query, request, rows, trip
 
 ROUTE = (88, 203)
+ASKED = {"date": "20240316", "puid": "88", "doid": "203"}
 TRIPS = [
     trip("2024-03-16 00:00:00", 30.0, ROUTE, miles=3.0),
     trip("2024-03-16 09:10:00", 10.1, ROUTE),
@@ -54,12 +57,23 @@ def test_count_report_covers_one_day_in_hour_order(spark, data):
     report = reports.report(spark, data(trips=TRIPS), date="20240316")
     assert report.title == "Trip Count For Each Hour"
     assert [tuple(row) for row in report.hours.collect()] == [
-        (f"{hour:02d}:00", count) for hour, count in [(0, 1), (9, 2), (11, 1), (12, 1), (13, 1), (23, 1)]
+        (f"{hour:02d}:00", count)
+        for hour, count in [(0, 1), (9, 2), (11, 1), (12, 1), (13, 1), (23, 1)]
     ]
 
 
+def test_count_report_can_show_empty_hours(spark, data):
+    hours = reports.day_hourly_trip_count(spark, data(trips=TRIPS), date="20240317", all_hours=True)
+    assert [row.trip_count for row in hours.collect()] == [1] + [0] * 23
+
+
+def test_without_a_cap_a_trip_of_unknown_length_counts(spark, data):
+    hours = reports.day_route_fare_report(spark, data(trips=TRIPS), **ASKED)
+    assert rows(hours.where("is_cheapest"), "hour", "fare_text") == [("13:00", "1.00")]
+
+
 def test_fare_report_gives_an_exact_tie_to_the_earlier_hour(spark, data):
-    report = reports.report(spark, data(trips=TRIPS), date="20240316", puid="88", doid="203", max_distance="3.0")
+    report = reports.report(spark, data(trips=TRIPS), **ASKED, max_distance="3.0")
     assert report.title == "Average Fare For Each Hour (Distance <= 3.0 miles)"
     assert "09:00" in report.note and "$10.20" in report.note
     assert [tuple(row) for row in report.hours.collect()] == [
@@ -72,7 +86,7 @@ def test_fare_report_gives_an_exact_tie_to_the_earlier_hour(spark, data):
 
 
 def test_fare_report_says_when_there_is_no_data(spark, data):
-    report = reports.report(spark, data(trips=TRIPS), date="20240316", puid="88", doid="203", max_distance="0")
+    report = reports.report(spark, data(trips=TRIPS), **ASKED, max_distance="0")
     assert (report.status, report.note, report.hours.count()) == (rq.NO_DATA, rq.NO_DATA_MESSAGE, 0)
 
 
@@ -82,9 +96,9 @@ def test_fare_report_says_when_there_is_no_data(spark, data):
         (reports.day_hourly_trip_count, {"date": None}, "MISSING_DATE"),
         (reports.day_hourly_trip_count, {"date": "2024-03-16"}, "BAD_DATE"),
         (reports.day_hourly_trip_count, {"date": "20240601"}, "DATE_OUT_OF_RANGE"),
-        (reports.day_route_fare_report, {"puid": None, "doid": ""}, "MISSING_ZONE"),
-        (reports.day_route_fare_report, {"doid": "266"}, "ZONE_OUT_OF_RANGE"),
-        (reports.day_route_fare_report, {"max_distance": "far"}, "BAD_DISTANCE"),
+        (reports.day_route_fare_report, ASKED | {"puid": None, "doid": ""}, "MISSING_ZONE"),
+        (reports.day_route_fare_report, ASKED | {"doid": "266"}, "ZONE_OUT_OF_RANGE"),
+        (reports.day_route_fare_report, ASKED | {"max_distance": "far"}, "BAD_DISTANCE"),
     ],
 )
 def test_a_bad_request_is_refused_before_trips_are_read(spark, tmp_path, job, typed, status):
@@ -98,7 +112,9 @@ def test_single_requests_read_through_a_store_of_three_months(spark, data, wareh
     store = trip_store.open_trip_store(Warehouse(spark, warehouse))
 
     def ask(date: str) -> list[tuple]:
-        return rows(reports.day_hourly_trip_count(spark, data_dir, date=date, warehouse_dir=warehouse))
+        return rows(
+            reports.day_hourly_trip_count(spark, data_dir, date=date, warehouse_dir=warehouse)
+        )
 
     for month in (2, 3, 4, 1):
         assert ask(f"20240{month}10") == [("08:00", 1)]
@@ -143,3 +159,18 @@ def test_answering_a_log_writes_all_its_tables_once(spark, data, warehouse, tmp_
     assert rows(stored.load("rejected_requests"), "request_id", "date", "status", "message") == [
         (4, "20240316", "DATE_OUT_OF_RANGE", "Trips are available from 2024-03-17 to 2024-05-31.")
     ]
+
+
+def test_requests_about_2009_are_answered_from_the_older_layout(spark, data):
+    tables = awkward.tables(seed=3)
+    tables["requests"] += [request(9001, "20090105"), request(9002, "20090308", "2", "1", "10")]
+    from_2_to_1 = {"start_lat": 10.06, "start_lon": -20.0, "end_lat": 10.0, "end_lon": -20.0}
+    in_march = {"file_month": 200903, "trip_pickup_datetime": "2009-03-08 02:30:00"}
+    tables["trips_legacy"].append(from_2_to_1 | in_march | {"trip_distance": 4.0})
+    data_dir = data(**tables)
+    answered = rows(reports.answer_requests_all_layouts(spark, data_dir))
+    assert all(trip_count > 0 for _, _, _, trip_count, *_ in answered[-2:])
+
+    converted = query(data_dir, specification("legacy_trip_load")).to_pylist()
+    in_one_layout = data(trips=tables["trips"] + converted)
+    assert_same_rows(answered, rows(query(in_one_layout, specification("answer_requests"))))

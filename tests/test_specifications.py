@@ -1,23 +1,40 @@
 """Every job that has a SQL specification returns exactly what that says."""
 
+from functools import partial
+
 import pytest
 
-from mobility.jobs import JOBS
-from mobility.operators import ordering, staging
+from mobility.jobs import EXAMPLES, JOBS
+from mobility.session import concurrently
+from mobility.sources.files import ScratchFolder
+from mobility.sources.weather_csv import write_csv
 from mobility.sql_specs import specification
 from tests.support import assert_meets_specification
 
-SPECIFIED = [name for name, job in JOBS.items() if specification(job)]
+RUNNABLE = JOBS | EXAMPLES
 
 
-@pytest.mark.parametrize("name", SPECIFIED)
-def test_job_meets_its_specification(spark, any_data, name):
-    assert_meets_specification(JOBS[name], JOBS[name](spark, any_data), any_data)
+def check(spark, name: str, data_dir: str) -> None:
+    job, options = RUNNABLE[name], {}
+    if name == "weather_csv_load":
+        options["csv_dir"] = (ScratchFolder(spark) / "weather.csv").path
+        write_csv(spark.read.parquet(f"{data_dir}/weather_csv.parquet"), options["csv_dir"])
+    assert_meets_specification(job, job(spark, data_dir, **options), data_dir)
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
+@pytest.mark.parametrize("name", [name for name in JOBS if specification(name)])
+def test_job_meets_its_specification(spark, sample_data, awkward_data, empty_data, name):
+    folders = (sample_data, awkward_data, empty_data)
+    concurrently(spark, *[partial(check, spark, name, folder) for folder in folders])
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 3000], ids=["no broadcast", "hot keys only"])
+def test_plans_for_large_data_give_the_same_results(
+    spark, awkward_data, as_if_large, broadcast_bytes
+):
+    as_if_large(broadcast_bytes)
+    names = [
+        "answer_requests",
         "request_hourly_fares",
         "request_fallback_day",
         "weather_revision_history",
@@ -25,18 +42,13 @@ def test_job_meets_its_specification(spark, any_data, name):
         "legacy_trip_load",
         "route_fare_outliers",
         "refund_netted_fares",
-    ],
-)
-def test_plans_for_large_data_give_the_same_result(spark, awkward_data, settings, monkeypatch, name):
-    """With limits this low, nothing may be broadcast and every group counts as crowded."""
-    monkeypatch.setattr(staging, "BROADCAST_LIMIT_BYTES", 0)
-    monkeypatch.setattr(ordering, "WINDOW_GROUP_LIMIT", 3)
-    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
-    settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    assert_meets_specification(JOBS[name], JOBS[name](spark, awkward_data), awkward_data)
+    ]
+    concurrently(spark, *[partial(check, spark, name, awkward_data) for name in names])
 
 
-@pytest.mark.parametrize("name", ["request_validation", "weather_csv_load", "weather_series_validation"])
+@pytest.mark.parametrize(
+    "name", ["request_validation", "weather_csv_load", "weather_series_validation"]
+)
 def test_parsing_is_the_same_without_ansi_mode(spark, awkward_data, settings, name):
     settings("spark.sql.ansi.enabled", "false")
-    assert_meets_specification(JOBS[name], JOBS[name](spark, awkward_data), awkward_data)
+    check(spark, name, awkward_data)

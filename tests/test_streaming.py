@@ -7,7 +7,16 @@ import pytest
 from mobility.sources.warehouse import Warehouse
 from mobility.streaming import requests, trips, weather
 from tests import awkward
-from tests.support import assert_meets_specification, assert_same_rows, data_files, query, rows, trip, write_file, write_tables
+from tests.support import (
+    assert_meets_specification,
+    assert_same_rows,
+    data_files,
+    query,
+    rows,
+    trip,
+    write_file,
+    write_tables,
+)
 
 FEEDS = {
     trips.stream_daily_counts: ["trips"],
@@ -24,7 +33,7 @@ FEEDS = {
 SIDE_TABLES = {
     trips.stream_daily_counts: ("landed_trips", "FROM trips"),
     weather.stream_weather_upsert: (
-        "live_weather_quarantine",
+        "weather_quarantine",
         "-- uses: responses\nSELECT response_id, reason FROM responses WHERE reason IS NOT NULL",
     ),
 }
@@ -35,7 +44,9 @@ def land(data_dir: Path, table: str, number: int, landed: list[dict]) -> None:
 
 
 @pytest.mark.parametrize("job", FEEDS)
-def test_a_stream_resumes_after_a_stop_in_mid_batch(spark, tmp_path, warehouse, stop_after_writes, job):
+def test_a_stream_resumes_after_a_stop_in_mid_batch(
+    spark, tmp_path, warehouse, stop_after_writes, job
+):
     tables, data_dir = awkward.tables(seed=2), tmp_path / "data"
     feeds = {name: tables.pop(name) for name in FEEDS[job]}
     for name, landed in feeds.items():
@@ -53,16 +64,24 @@ def test_a_stream_resumes_after_a_stop_in_mid_batch(spark, tmp_path, warehouse,
     if job in SIDE_TABLES:
         name, statement = SIDE_TABLES[job]
         expected = query(data_dir, statement)
-        assert_same_rows(rows(Warehouse(spark, warehouse).load(name), *expected.column_names), rows(expected))
+        assert_same_rows(
+            rows(Warehouse(spark, warehouse).load(name), *expected.column_names), rows(expected)
+        )
 
     files = data_files(warehouse)
     job(spark, data_dir, warehouse_dir=warehouse)
     assert data_files(warehouse) == files
 
 
-def test_a_single_file_is_streamed_in_several_batches(spark, awkward_data, warehouse):
-    trips.stream_daily_counts(spark, awkward_data, warehouse_dir=warehouse)
-    assert rows(Warehouse(spark, warehouse).load("landed_trips").select("batch_id").distinct()) == [(0,), (1,), (2,)]
+def test_a_backlog_is_worked_off_in_several_batches(spark, tmp_path, warehouse):
+    for number in range(6):
+        land(tmp_path / "landing", "trips", number, [trip("2024-03-16 10:00")])
+    counts = trips.stream_daily_counts(
+        spark, tmp_path, landing_dir=tmp_path / "landing", warehouse_dir=warehouse
+    )
+    assert rows(counts, "trip_count") == [(6,)]
+    batches = Warehouse(spark, warehouse).load("landed_trips").groupBy("batch_id").count()
+    assert rows(batches) == [(0, 2), (1, 2), (2, 2)]
 
 
 def test_deliveries_overwrite_continue_or_are_ignored(spark, tmp_path, warehouse):
@@ -78,6 +97,11 @@ def test_deliveries_overwrite_continue_or_are_ignored(spark, tmp_path, warehouse
         ((2, 9), [(202403, 3, 2), (202404, 0, 1), (202406, 1, 1)]),
     ]
     for number, ((month, issue), expected) in enumerate(steps, start=1):
-        land(data_dir, "trip_deliveries", number, [trip(f"2024-0{month}-02 10:00", delivery_no=issue)])
+        land(
+            data_dir,
+            "trip_deliveries",
+            number,
+            [trip(f"2024-0{month}-02 10:00", delivery_no=issue)],
+        )
         stored = trips.stream_month_deliveries(spark, data_dir, warehouse_dir=warehouse)
         assert rows(stored, "file_month", "delivery_no", "row_count") == expected

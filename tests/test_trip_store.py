@@ -10,11 +10,19 @@ from mobility.plans.reports import day_hourly_trip_count
 from mobility.schemas import TRIPS
 from mobility.sources.inputs import Inputs
 from mobility.sources.warehouse import Warehouse
-from tests.support import assert_meets_specification, assert_same_rows, data_files, moment, query, rows, trip
+from tests.support import (
+    assert_meets_specification,
+    assert_same_rows,
+    data_files,
+    moment,
+    query,
+    rows,
+    trip,
+)
 
 
 def land(path, pickups: list[str], without: str | None = None) -> None:
-    """A month file as published: few columns, mixed case, narrow integers, the month in its name."""
+    """A month file as published: few columns, mixed case, narrow integers, no month column."""
     columns = {
         "TPEP_PICKUP_DATETIME": pa.array([moment(pickup) for pickup in pickups]),
         "PULocationID": pa.array([1] * len(pickups), pa.int32()),
@@ -30,7 +38,9 @@ def land(path, pickups: list[str], without: str | None = None) -> None:
 @pytest.fixture
 def load(spark, tmp_path, warehouse):
     def run(landing: str) -> list[tuple]:
-        totals = trip_store.trip_month_load(spark, tmp_path, landing_dir=str(tmp_path / landing), warehouse_dir=warehouse)
+        totals = trip_store.trip_month_load(
+            spark, tmp_path, landing_dir=str(tmp_path / landing), warehouse_dir=warehouse
+        )
         return rows(totals, "file_month", "row_count")
 
     return run
@@ -38,7 +48,9 @@ def load(spark, tmp_path, warehouse):
 
 def test_the_store_holds_every_row_and_column_unchanged(spark, awkward_data, warehouse):
     trip_store.trip_month_load(spark, awkward_data, warehouse_dir=warehouse)
-    assert_same_rows(rows(Inputs(spark, warehouse).trips()), rows(query(awkward_data, "FROM trips")))
+    assert_same_rows(
+        rows(Inputs(spark, warehouse).trips()), rows(query(awkward_data, "FROM trips"))
+    )
 
 
 def test_loading_a_month_again_replaces_only_that_month(spark, tmp_path, warehouse, load):
@@ -47,20 +59,26 @@ def test_loading_a_month_again_replaces_only_that_month(spark, tmp_path, warehou
     assert load("first") == [(202402, 1), (202403, 3)]
     land(tmp_path / "second" / "202403.parquet", ["2024-03-16 11:00", "2002-01-01 00:00"])
     assert load("second") == [(202402, 1), (202403, 2)]
-    assert rows(day_hourly_trip_count(spark, warehouse)) == [("11:00", 1)]
+    assert rows(day_hourly_trip_count(spark, warehouse, date="20240316")) == [("11:00", 1)]
 
 
 @pytest.mark.parametrize(
     ("name", "without", "complaint"),
     [
         ("202404.parquet", "DOLocationID", "202404.parquet lacks the column dolocationid"),
-        ("202404.parquet", "TPEP_PICKUP_DATETIME", "202404.parquet lacks the column tpep_pickup_datetime"),
+        (
+            "202404.parquet",
+            "TPEP_PICKUP_DATETIME",
+            "202404.parquet lacks the column tpep_pickup_datetime",
+        ),
         ("202404.parquet", "total_amount", "202404.parquet lacks the column total_amount"),
         ("latest.parquet", None, "latest.parquet names no month"),
         ("202405.parquet", "everything", "FAILED_READ_FILE.*202405.parquet"),
     ],
 )
-def test_one_bad_file_fails_the_load_and_changes_nothing(spark, tmp_path, warehouse, load, name, without, complaint):
+def test_one_bad_file_fails_the_load_and_changes_nothing(
+    spark, tmp_path, warehouse, load, name, without, complaint
+):
     land(tmp_path / "first" / "202403.parquet", ["2024-03-16 10:00"])
     load("first")
     land(tmp_path / "second" / "202403.parquet", ["2024-03-16 11:00"])
@@ -70,13 +88,22 @@ def test_one_bad_file_fails_the_load_and_changes_nothing(spark, tmp_path, wareho
         (tmp_path / "second" / name).write_text("<html>not found</html>")
     with pytest.raises(Exception, match=complaint):
         load("second")
-    assert rows(Inputs(spark, warehouse).trips(), "tpep_pickup_datetime") == [(moment("2024-03-16 10:00"),)]
+    assert rows(Inputs(spark, warehouse).trips(), "tpep_pickup_datetime") == [
+        (moment("2024-03-16 10:00"),)
+    ]
 
 
 def test_an_older_issue_that_lands_later_changes_nothing(spark, data, warehouse):
     def apply(*issues: int) -> list[tuple]:
-        data_dir = data(trip_deliveries=[trip("2024-03-02 10:00", issue, delivery_no=issue) for issue in issues])
-        return rows(trip_store.trip_month_overwrite(spark, data_dir, warehouse_dir=warehouse), "file_month", "delivery_no", "fare_sum")
+        data_dir = data(
+            trip_deliveries=[trip("2024-03-02 10:00", issue, delivery_no=issue) for issue in issues]
+        )
+        return rows(
+            trip_store.trip_month_overwrite(spark, data_dir, warehouse_dir=warehouse),
+            "file_month",
+            "delivery_no",
+            "fare_sum",
+        )
 
     data(trips=[trip("2024-02-01 10:00"), trip("2024-03-01 10:00")])
     assert apply(3, 1) == [(202402, 0, 10.0), (202403, 3, 3.0)]
@@ -86,18 +113,28 @@ def test_an_older_issue_that_lands_later_changes_nothing(spark, data, warehouse)
 
 
 def test_retention_keeps_the_newest_months_and_then_rests(spark, data, warehouse):
-    data_dir = data(trips=[trip(f"{month}-01 10:00") for month in ("2009-01", "2023-12", "2024-01", "2024-06")])
+    data_dir = data(
+        trips=[trip(f"{month}-01 10:00") for month in ("2009-01", "2023-12", "2024-01", "2024-06")]
+    )
     kept = [(202312, 1, True, 1), (202401, 1, True, 1), (202406, 1, True, 1)]
-    assert rows(trip_store.trip_month_retention(spark, data_dir, warehouse_dir=warehouse)) == [(200901, 1, False, 0), *kept]
+    assert rows(trip_store.trip_month_retention(spark, data_dir, warehouse_dir=warehouse)) == [
+        (200901, 1, False, 0), *kept
+    ]
     files = data_files(warehouse)
     assert rows(trip_store.trip_month_retention(spark, data_dir, warehouse_dir=warehouse)) == kept
     assert data_files(warehouse) == files
-    assert Inputs(spark, warehouse).trips().count() == 3 and Inputs(spark, data_dir).trips().count() == 4
+    assert Inputs(spark, warehouse).trips().count() == 3
+    assert Inputs(spark, data_dir).trips().count() == 4
 
 
 def test_serving_the_log_leaves_the_final_months_and_rewrites_none(spark, awkward_data, warehouse):
     loads = trip_store.month_store_read_through(spark, awkward_data, warehouse_dir=warehouse)
-    *_, last = rows(loads.join(Inputs(spark, awkward_data).requests(), "request_id"), "received_at", "request_id", "stored_months")
+    *_, last = rows(
+        loads.join(Inputs(spark, awkward_data).requests(), "request_id"),
+        "received_at",
+        "request_id",
+        "stored_months",
+    )
     expected = query(awkward_data, f"FROM trips WHERE file_month IN ({last[-1]})")
     assert_same_rows(rows(Inputs(spark, warehouse).trips()), rows(expected))
     files = data_files(warehouse)
@@ -106,20 +143,28 @@ def test_serving_the_log_leaves_the_final_months_and_rewrites_none(spark, awkwar
 
 
 def test_legacy_months_join_the_store_in_the_current_schema(spark, data, warehouse):
-    ride = {"file_month": 200901, "start_lat": 10.01, "start_lon": 20.0, "end_lat": 0.0, "end_lon": 0.0}
+    ride = {
+        "file_month": 200901, "start_lat": 10.01, "start_lon": 20.0, "end_lat": 0.0, "end_lon": 0.0
+    }
     data_dir = data(
         trips=[trip("2024-03-16 10:00")],
         trips_legacy=[
-            ride | {"trip_pickup_datetime": "2009-01-05 07:30:00", "payment_type": "CASH", "fare_amt": 4.5},
+            ride | {
+                "trip_pickup_datetime": "2009-01-05 07:30:00",
+                "payment_type": "CASH",
+                "fare_amt": 4.5,
+            },
             ride | {"trip_pickup_datetime": "0000-00-00 00:00:00"},
         ],
         zones=[{"zone_id": 7, "latitude": 10.0, "longitude": 20.0}],
     )
     trip_store.trip_month_load(spark, data_dir, warehouse_dir=warehouse)
     layout = {name.upper(): source.title() for name, source in LAYOUT_2009.items()}
-    assert trip_store.legacy_trip_load(spark, data_dir, warehouse_dir=warehouse, layout=layout).count() == 2
+    loaded = trip_store.legacy_trip_load(spark, data_dir, warehouse_dir=warehouse, layout=layout)
+    assert loaded.count() == 2
 
-    assert rows(Inputs(spark, warehouse).trips(), "file_month", "pulocationid", "payment_type", "fare_amount") == [
+    stored = Inputs(spark, warehouse).trips()
+    assert rows(stored, "file_month", "pulocationid", "payment_type", "fare_amount") == [
         (200901, 7, None, None),
         (200901, 7, 2, 4.5),
         (202403, 1, None, None),
@@ -130,16 +175,39 @@ def test_legacy_months_join_the_store_in_the_current_schema(spark, data, warehou
 
 def test_a_layout_that_does_not_fit_the_files_is_refused(spark, awkward_data):
     with pytest.raises(ValueError, match="lack the columns.*grand_total"):
-        trip_store.legacy_trip_load(spark, awkward_data, layout={**LAYOUT_2009, "total_amount": "grand_total"})
+        trip_store.legacy_trip_load(
+            spark, awkward_data, layout={**LAYOUT_2009, "total_amount": "grand_total"}
+        )
 
 
 def test_stray_rows_are_quarantined_whole_with_a_reason(spark, data, warehouse):
     pickups = ["2024-03-01 00:00", "2024-02-29 23:59:59", "2024-04-01 00:00", None]
-    data_dir = data(trips=[trip(pickup, file_month=202403, vendorid=number) for number, pickup in enumerate(pickups)])
+    data_dir = data(
+        trips=[
+            trip(pickup, file_month=202403, vendorid=number)
+            for number, pickup in enumerate(pickups)
+        ]
+    )
     audits.month_file_quality(spark, data_dir, warehouse_dir=warehouse)
     quarantine = Warehouse(spark, warehouse).load("trip_quarantine")
     assert set(quarantine.columns) == {*TRIPS.names, "reason"}
-    assert rows(quarantine, "vendorid", "reason") == [(1, "before_month"), (2, "after_month"), (3, "no_time")]
+    assert rows(quarantine, "vendorid", "reason") == [
+        (1, "before_month"), (2, "after_month"), (3, "no_time")
+    ]
+
+
+def test_a_delivery_that_stops_early_is_noticed(spark, data):
+    data_dir = data(
+        trips=[trip("2024-02-29 10:00")] * 5,
+        trip_deliveries=[
+            trip("2024-02-29 23:00", delivery_no=1),
+            trip("2024-02-20 10:00", delivery_no=2),
+            trip("2088-01-31 10:00", delivery_no=2, file_month=202402),
+        ],
+    )
+    files = audits.trip_delivery_completeness(spark, data_dir)
+    columns = ("delivery_no", "days_cut_off", "is_newest", "published_rows")
+    assert rows(files, *columns) == [(1, 0, False, 5), (2, 9, True, 5)]
 
 
 def test_deduplication_stores_each_distinct_row(spark, awkward_data, warehouse):

@@ -27,7 +27,10 @@ def filled_table(spark, root=None):
 
 def test_replace_touches_only_the_partitions_of_its_rows(spark):
     table = filled_table(spark)
-    assert table.replace(values(spark, (2, 21), (4, 40))) == [2, 4]
+    first_month = Path(table.folder.local_path()) / "month=1"
+    files = data_files(first_month)
+    table.replace(values(spark, (2, 21), (4, 40)))
+    assert files and data_files(first_month) == files
     assert rows(table.read()) == [(1, 10), (2, 21), (3, 30), (4, 40)]
 
 
@@ -71,7 +74,9 @@ def test_dropping_in_a_scratch_warehouse_removes_the_files(spark):
 
 def test_a_scratch_folder_removes_nothing_outside_itself(spark, tmp_path):
     scratch = ScratchFolder(spark)
-    for outside in (Folder(spark, tmp_path), scratch / "../other", Folder(spark, f"{scratch.path}-2/table")):
+    for outside in (
+        Folder(spark, tmp_path), scratch / "../other", Folder(spark, f"{scratch.path}-2/table")
+    ):
         with pytest.raises(ValueError, match="not made by this run"):
             scratch.remove(outside)
     assert tmp_path.exists()

@@ -2,20 +2,29 @@
 
 import pytest
 
-from mobility.plans import trip_weather, weather
+from mobility.plans import examples, trip_weather, weather
 from mobility.schemas import WEATHER_VARIABLES
 from mobility.sources.inputs import Inputs
 from mobility.sources.warehouse import Warehouse
-from tests.support import NAN, assert_meets_specification, data_files, day, reading, response, rows, trip
+from tests.support import (
+    NAN,
+    assert_meets_specification,
+    data_files,
+    day,
+    reading,
+    response,
+    rows,
+    trip,
+)
 
 
 @pytest.mark.parametrize(
     "job",
     [
-        weather.daily_weather_insert,
-        weather.daily_weather_backfill,
+        examples.daily_weather_insert,
+        examples.daily_weather_backfill,
         weather.weather_csv_export,
-        trip_weather.monthly_tripcount_weather,
+        examples.monthly_tripcount_weather,
         trip_weather.tripcount_weather_refresh,
         trip_weather.zone_tripcount_local_weather,
     ],
@@ -28,21 +37,34 @@ def test_running_twice_equals_running_once(spark, awkward_data, warehouse, job):
 def test_nightly_inserts_build_up_the_table(spark, data, warehouse):
     data_dir = data(
         daily_weather=[reading(7, "2023-12-31"), reading(8, "2023-12-31"), reading(9, None)],
-        weather_series=[response(1, "2023-12-31", [1.0, NAN]), response(2, "2024-01-02", [3.0], interval_s=3600)],
+        weather_series=[
+            response(1, "2023-12-31", [1.0, NAN]), response(2, "2024-01-02", [3.0], interval_s=3600)
+        ],
     )
     for date in ("2023-12-31", "2024-01-01", "2024-01-02"):
-        weather.daily_weather_insert(spark, data_dir, warehouse_dir=warehouse, target_date=day(date))
-    assert rows(Inputs(spark, warehouse).daily_weather(), "load_seq", "date", "precipitation_sum") == [
+        weather.daily_weather_insert(
+            spark, data_dir, warehouse_dir=warehouse, target_date=day(date)
+        )
+    stored = Inputs(spark, warehouse).daily_weather()
+    assert rows(stored, "load_seq", "date", "precipitation_sum") == [
         (9, None, 5.0),
         (10, day("2023-12-31"), 1.0),
         (11, day("2024-01-01"), -1.0),
     ]
-    assert rows(Warehouse(spark, warehouse).load("city_weather_quarantine"), "response_id", "reason") == [(2, "interval")]
+    quarantine = Warehouse(spark, warehouse).load("weather_quarantine")
+    assert rows(quarantine, "response_id", "reason") == [(2, "interval")]
 
 
 def test_a_series_across_a_clock_change_has_each_date_once(spark, data):
-    series = [response(1, "2024-03-09", [1.0, 2.0, 3.0], utc_offset_s=-18000), response(2, "2023-11-04", [4.0, 5.0, 6.0])]
-    days = rows(weather.weather_series_expand(spark, data(weather_series=series)), "wind_gusts_10m_max", "date")
+    series = [
+        response(1, "2024-03-09", [1.0, 2.0, 3.0], utc_offset_s=-18000),
+        response(2, "2023-11-04", [4.0, 5.0, 6.0]),
+    ]
+    days = rows(
+        weather.weather_series_expand(spark, data(weather_series=series)),
+        "wind_gusts_10m_max",
+        "date",
+    )
     assert [str(date) for _, date in days] == [
         *("2024-03-09", "2024-03-10", "2024-03-11"),
         *("2023-11-04", "2023-11-05", "2023-11-06"),
@@ -51,56 +73,103 @@ def test_a_series_across_a_clock_change_has_each_date_once(spark, data):
 
 def test_a_later_merge_of_an_older_fetch_changes_no_value(spark, data, warehouse):
     def merge(*responses: dict) -> list[tuple]:
-        merged = weather.weather_upsert(spark, data(weather_series=responses), warehouse_dir=warehouse)
+        merged = weather.weather_upsert(
+            spark, data(weather_series=responses), warehouse_dir=warehouse
+        )
         return [row[1:] for row in rows(merged, "date", "change", "precipitation_sum")]
 
-    data(location_weather=[reading(1, "2024-02-28", location_id=1), reading(2, "2024-02-29", location_id=1)])
-    assert merge(response(1, "2024-02-29", [1.0, 2.0])) == [("kept", 5.0), ("updated", 1.0), ("inserted", 2.0)]
+    data(
+        location_weather=[
+            reading(1, "2024-02-28", location_id=1), reading(2, "2024-02-29", location_id=1)
+        ]
+    )
+    assert merge(response(1, "2024-02-29", [1.0, 2.0])) == [
+        ("kept", 5.0), ("updated", 1.0), ("inserted", 2.0)
+    ]
     older = response(2, "2024-02-29", [9.0], fetched="2024-03-01 02:00")
-    assert merge(older, response(3, "2024-02-28", [])) == [("kept", 5.0), ("updated", 1.0), ("kept", 2.0)]
-    assert rows(Warehouse(spark, warehouse).load("weather_quarantine"), "response_id", "reason") == [(3, "range")]
+    assert merge(older, response(3, "2024-02-28", [])) == [
+        ("kept", 5.0), ("updated", 1.0), ("kept", 2.0)
+    ]
+    quarantine = Warehouse(spark, warehouse).load("weather_quarantine")
+    assert rows(quarantine, "response_id", "reason") == [(3, "range")]
+
+
+def test_the_quarantine_keeps_each_malformed_response_once_across_runs(spark, data, warehouse):
+    hourly, empty = response(1, "2024-01-02", [3.0], interval_s=3600), response(2, "2024-01-02", [])
+    for landed in ([hourly, hourly], [empty], [hourly, empty]):
+        weather.weather_series_validation(
+            spark, data(weather_series=landed), warehouse_dir=warehouse
+        )
+    quarantine = Warehouse(spark, warehouse).load("weather_quarantine")
+    assert rows(quarantine, "response_id", "reason", "variables") == [
+        (1, "interval", hourly["variables"]),
+        (2, "range", empty["variables"]),
+    ]
 
 
 def test_csv_files_are_typed_and_bad_rows_rejected_as_text(spark, tmp_path, warehouse):
     header = ",".join(["line_id", "location_id", "date", *WEATHER_VARIABLES])
     # Made-up lines, corrupted on purpose.
-    lines = [header, "1,4,2024-01-02 01:00:00, 1.5 ,,,,,,,,-1", header, '2,4,2024-01-03,"12,5",,,,,,,,', "3,4,,1"]
+    lines = [
+        header,
+        "1,4,2024-01-02 01:00:00, 1.5 ,,,,,,,,-1",
+        header,
+        '2,4,2024-01-03,"12,5",,,,,,,,',
+        "3,4,,1",
+    ]
     (tmp_path / "csv").mkdir()
     (tmp_path / "csv" / "station.csv").write_bytes("\r\n".join(lines).encode())
 
-    typed = weather.weather_csv_load(spark, tmp_path, csv_dir=str(tmp_path / "csv"), warehouse_dir=warehouse)
-    assert rows(typed, "line_id", "date", "temperature_2m_max", "wind_gusts_10m_max", "bad_cells") == [
+    typed = weather.weather_csv_load(
+        spark, tmp_path, csv_dir=str(tmp_path / "csv"), warehouse_dir=warehouse
+    )
+    columns = ("line_id", "date", "temperature_2m_max", "wind_gusts_10m_max", "bad_cells")
+    assert rows(typed, *columns) == [
         (1, day("2024-01-02"), 1.5, -1.0, 0),
         (2, day("2024-01-03"), None, None, 1),
         (3, None, 1.0, None, 0),
     ]
     rejects = Warehouse(spark, warehouse).load("weather_csv_rejects")
-    assert rows(rejects, "line_id", "date", "temperature_2m_max") == [(2, "2024-01-03", "12,5"), (3, None, "1")]
+    assert rows(rejects, "line_id", "date", "temperature_2m_max") == [
+        (2, "2024-01-03", "12,5"), (3, None, "1")
+    ]
 
 
 def test_exported_files_have_a_header_and_empty_cells(spark, data, warehouse):
-    data_dir = data(location_weather=[reading(1, "2024-01-02", NAN, location_id=4, temperature_2m_max=0.1)])
+    data_dir = data(
+        location_weather=[reading(1, "2024-01-02", NAN, location_id=4, temperature_2m_max=0.1)]
+    )
     weather.weather_csv_export(spark, data_dir, warehouse_dir=warehouse)
     [exported] = (warehouse / "weather_export.csv").glob("*.csv")
-    assert exported.read_text().splitlines() == [",".join(["location_id", "date", *WEATHER_VARIABLES]), "4,2024-01-02,0.1,,,,,,,,"]
+    assert exported.read_text().splitlines() == [
+        ",".join(["location_id", "date", *WEATHER_VARIABLES]), "4,2024-01-02,0.1,,,,,,,,"
+    ]
 
 
 def test_compaction_sets_undated_rows_aside(spark, data, warehouse):
-    data_dir = data(location_weather=[reading(1, None, location_id=4), reading(2, "2024-01-02", location_id=4)])
+    data_dir = data(
+        location_weather=[reading(1, None, location_id=4), reading(2, "2024-01-02", location_id=4)]
+    )
     assert weather.weather_compaction(spark, data_dir, warehouse_dir=warehouse).count() == 1
     assert rows(Warehouse(spark, warehouse).load("undated_weather"), "load_seq") == [(1,)]
 
 
 def test_monthly_job_and_backfill_share_one_table(spark, data, warehouse):
     dates = ["2023-12-31", "2024-01-01", "2024-02-01"]
-    data_dir = data(trips=[trip(f"{date} 10:00") for date in dates], daily_weather=[reading(*row) for row in enumerate(dates)])
+    data_dir = data(
+        trips=[trip(f"{date} 10:00") for date in dates],
+        daily_weather=[reading(*row) for row in enumerate(dates)],
+    )
 
     def run(job, run_date: str, **options) -> list[tuple]:
         result = job(spark, data_dir, warehouse_dir=warehouse, run_date=day(run_date), **options)
         return [(str(date), count) for date, count in rows(result, "date", "trip_count")]
 
-    monthly, backfill = trip_weather.monthly_tripcount_weather, trip_weather.monthly_tripcount_weather_backfill
-    assert run(monthly, "2024-01-02") == run(backfill, "2024-01-20") == [] and not data_files(warehouse)
+    monthly = trip_weather.monthly_tripcount_weather
+    backfill = trip_weather.monthly_tripcount_weather_backfill
+    assert run(monthly, "2024-01-02") == run(backfill, "2024-01-20") == [] and not data_files(
+        warehouse
+    )
     assert run(monthly, "2024-01-01") == [("2023-12-31", 1)]
     assert run(monthly, "2024-02-01") == [("2024-01-01", 1)]
     finished = data_files(warehouse)
@@ -109,17 +178,20 @@ def test_monthly_job_and_backfill_share_one_table(spark, data, warehouse):
 
     data(trips=[])
     assert run(backfill, "2024-03-15", rebuild=True) == [("2024-01-01", None), ("2024-02-01", None)]
+    assert run(monthly, "2024-03-01", zero_fill=True) == [("2024-02-01", 0)]
     assert Warehouse(spark, warehouse).load("monthly_tripcount_weather").count() == 3
 
 
 def test_a_month_is_stored_in_date_order(spark, awkward_data):
-    dates = [row.date for row in trip_weather.monthly_tripcount_weather(spark, awkward_data).collect()]
+    dates = [row.date for row in examples.monthly_tripcount_weather(spark, awkward_data).collect()]
     assert len(set(dates)) > 5 and dates == sorted(dates)
 
 
 @pytest.mark.parametrize("writes", [2, 3], ids=["after the weather", "after the months"])
-def test_catch_up_recovers_from_a_stop_and_then_rests(spark, awkward_data, warehouse, stop_after_writes, writes):
-    job = trip_weather.nightly_catch_up
+def test_catch_up_recovers_from_a_stop_and_then_rests(
+    spark, awkward_data, warehouse, stop_after_writes, writes
+):
+    job = examples.nightly_catch_up
     with stop_after_writes(writes):
         job(spark, awkward_data, warehouse_dir=warehouse)
     assert_meets_specification(job, job(spark, awkward_data, warehouse_dir=warehouse), awkward_data)
