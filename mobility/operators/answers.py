@@ -14,6 +14,8 @@ from mobility.operators.questions import CITYWIDE, QUESTION, hourly_totals
 from mobility.operators.staging import materialize
 from mobility.operators.trips import count_trips, of_months
 
+SUMMARY = ("request_id", "status", "title", "trip_count", "cheapest_hour", "cheapest_fare")
+
 
 def hourly_figures(asked: DataFrame, trips: DataFrame) -> DataFrame:
     """The report lines of every distinct question: ``hour``, ``trip_count`` and the mean fare.
@@ -64,20 +66,20 @@ def all_tables(asked: DataFrame, figures: DataFrame) -> DataFrame:
     )
 
 
-def summaries(asked: DataFrame, figures: DataFrame) -> DataFrame:
-    """One row per request: final status, title, matching trips and the cheapest hour."""
+def outcomes(asked: DataFrame, figures: DataFrame) -> DataFrame:
+    """Every request with the ``SUMMARY`` of its answer, its status now being final."""
     priced_hour = F.when(F.isnotnull("average_fare"), F.struct("average_fare", "hour"))
     per_question = figures.groupBy(*QUESTION).agg(
-        F.sum("trip_count").alias("trip_count"), F.min(priced_hour).alias("cheapest")
+        F.sum("trip_count").alias("trip_count"),
+        F.min(priced_hour).getField("hour").alias("cheapest_hour"),
+        F.min(priced_hour).getField("average_fare").alias("cheapest_fare"),
     )
-    per_question = materialize(per_question.select(*QUESTION, "trip_count", "cheapest.*"))
-    return look_up(asked, per_question, QUESTION, "left").select(
-        "request_id",
-        _final_status().alias("status"),
-        F.when(_final_status() == rq.VALID, rq.title()).alias("title"),
-        F.when(rq.is_valid(), F.coalesce("trip_count", F.lit(0))).alias("trip_count"),
-        F.col("hour").alias("cheapest_hour"),
-        F.col("average_fare").alias("cheapest_fare"),
+    return look_up(asked, materialize(per_question), QUESTION, "left").withColumns(
+        {
+            "status": _final_status(),
+            "title": F.when(_final_status() == rq.VALID, rq.title()),
+            "trip_count": F.when(rq.is_valid(), F.coalesce("trip_count", F.lit(0))),
+        }
     )
 
 

@@ -91,7 +91,7 @@ def title() -> Column:
 
 
 def refusals(bounds: DateBounds) -> dict[str, str]:
-    """What the asker is told, for each status of an invalid request."""
+    """What the asker is told, for each status that comes without a report."""
     return {
         "MISSING_DATE": "A date is required; write it as YYYYMMDD.",
         "BAD_DATE": "The date must be a real day, written as YYYYMMDD.",
@@ -100,16 +100,12 @@ def refusals(bounds: DateBounds) -> dict[str, str]:
         "BAD_ZONE": "Pickup and drop-off zones must be whole numbers.",
         "ZONE_OUT_OF_RANGE": f"Zones are numbered from {FIRST_ZONE} to {LAST_ZONE}.",
         "BAD_DISTANCE": "The distance cap must be a number of miles, such as 2.5.",
+        NO_DATA: NO_DATA_MESSAGE,
     }
 
 
-def rejected(validated: DataFrame, bounds: DateBounds) -> DataFrame:
-    """The invalid requests as they were typed, with ``status`` and a ``message`` for the asker."""
+def rejected(judged: DataFrame, bounds: DateBounds) -> DataFrame:
+    """The requests that get no report, as typed, with ``status`` and the asker's ``message``."""
     messages = F.create_map(*[F.lit(part) for pair in refusals(bounds).items() for part in pair])
-    return validated.where(~is_valid()).select(
-        "request_id",
-        "received_at",
-        *PARAMETERS,
-        "status",
-        messages[F.col("status")].alias("message"),
-    )
+    refused = judged.where(~is_valid()).select("request_id", "received_at", *PARAMETERS, "status")
+    return refused.withColumn("message", messages[F.col("status")])

@@ -14,8 +14,9 @@ from mobility.schemas import WEATHER_VARIABLES
 
 def current_days(stored: DataFrame, *keys: str) -> DataFrame:
     """The last loaded row of each date, per ``keys`` if the table has several locations."""
-    latest = [F.max_by(name, "load_seq").alias(name) for name in WEATHER_VARIABLES]
-    return stored.where(F.col("date").isNotNull()).groupBy(*keys, "date").agg(*latest)
+    values = [name for name in stored.columns if name not in (*keys, "date", "load_seq")]
+    latest = [F.max_by(name, "load_seq").alias(name) for name in values]
+    return stored.where(F.isnotnull("date")).groupBy(*keys, "date").agg(*latest)
 
 
 def fill_missing(days: DataFrame, value: float = MISSING_MARKER) -> DataFrame:

@@ -44,14 +44,12 @@ def answer_requests(
     warehouse, bounds = Warehouse(spark, warehouse_dir), rq.DateBounds(first_date, last_date)
 
     asked = questions.with_questions(rq.validate(inputs.requests(), bounds))
-    figures, _ = concurrently(
-        spark,
-        lambda: answers.hourly_figures(asked, inputs.trips()),
-        lambda: warehouse.save("rejected_requests", rq.rejected(asked, bounds)),
-    )
+    figures = answers.hourly_figures(asked, inputs.trips())
+    outcomes = answers.outcomes(asked, figures)
     summaries, *_ = concurrently(
         spark,
-        lambda: warehouse.save("request_summaries", answers.summaries(asked, figures)),
+        lambda: warehouse.save("request_summaries", outcomes.select(*answers.SUMMARY)),
+        lambda: warehouse.save("rejected_requests", rq.rejected(outcomes, bounds)),
         lambda: warehouse.save("request_hourly_counts", answers.count_tables(asked, figures)),
         lambda: warehouse.save("request_hourly_fares", answers.fare_tables(asked, figures)),
     )
@@ -68,7 +66,7 @@ def answer_requests_all_layouts(spark: SparkSession, data_dir: str) -> DataFrame
     older = legacy.to_current_layout(inputs.trips_legacy(), legacy.LAYOUT_2009, locator)
     trips = inputs.trips().select(*REPORT_COLUMNS).union(materialize(older.select(*REPORT_COLUMNS)))
     asked = questions.with_questions(rq.validate(inputs.requests()))
-    return answers.summaries(asked, answers.hourly_figures(asked, trips))
+    return answers.outcomes(asked, answers.hourly_figures(asked, trips)).select(*answers.SUMMARY)
 
 
 def request_validation(

@@ -1,36 +1,27 @@
 """Jobs that keep tables of trips beside the weather, one partition per month.
 
-In all of them a day without trips has a null count, and a day without weather has no row.
+In all of them a day without trips has a null count, and a day without weather has no row. The
+first four share the table ``monthly_tripcount_weather``.
 """
 
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, IntegerType, LongType
+from pyspark.sql.types import DateType, IntegerType
 
 from mobility.functions.dates import month_number, month_of
 from mobility.operators import trip_store, trip_weather, weather_store
+from mobility.operators.monthly_table import build_months, open_monthly_table, stored_counts
 from mobility.operators.staging import materialize
-from mobility.operators.trips import file_months, of_months
+from mobility.operators.trips import count_trips, of_months
 from mobility.operators.weather_days import current_days, fill_missing
-from mobility.schemas import PICKUP_TIME, READINGS, ROUTE, schema
+from mobility.schemas import PICKUP_TIME, ROUTE, WEATHER_VARIABLES, schema
 from mobility.sources.inputs import Inputs
-from mobility.sources.warehouse import PartitionedTable, Warehouse
+from mobility.sources.warehouse import Warehouse
 
 _CATCH_UP = "catch-up"
-
-# What each table of days holds between its date and its month.
-_DAY_TABLES = {
-    "monthly_tripcount_weather": schema(schema(trip_count=LongType()), READINGS),
-    "daily_tripcount_weather": schema(
-        schema(trip_count=LongType(), previous_count=LongType(), refreshed=BooleanType()), READINGS
-    ),
-    "catch_up_tripcount_weather": schema(
-        schema(caught_up=BooleanType(), trip_count=LongType()), READINGS
-    ),
-    "catch_up_log": schema(),
-}
+_CATCH_UP_LOG = schema(date=DateType(), file_month=IntegerType())
 
 
 def monthly_tripcount_weather(
@@ -47,9 +38,9 @@ def monthly_tripcount_weather(
     month replaces its partition of ``monthly_tripcount_weather`` and is returned from there.
     ``zero_fill`` stores 0 instead of null for a day without trips.
     """
+    inputs, table = Inputs(spark, data_dir), open_monthly_table(Warehouse(spark, warehouse_dir))
     months = [month_number(run_date - dt.timedelta(days=1))] if run_date.day == 1 else []
-    table = _open(Warehouse(spark, warehouse_dir), "monthly_tripcount_weather")
-    _build_months(table, Inputs(spark, data_dir), months, zero_fill)
+    build_months(table, months, inputs.daily_weather(), inputs.trips(), zero_fill)
     return table.read(months).drop("file_month")
 
 
@@ -67,11 +58,10 @@ def monthly_tripcount_weather_backfill(
     A month is in the table either whole or not at all, so a restart only builds those that are
     not there yet. ``rebuild`` builds all of them again. The month files are read in place.
     """
+    inputs, table = Inputs(spark, data_dir), open_monthly_table(Warehouse(spark, warehouse_dir))
     months = range(run_date.year * 100 + 1, month_number(run_date))
-    table = _open(Warehouse(spark, warehouse_dir), "monthly_tripcount_weather")
-    finished = [] if rebuild else table.partitions()
-    due = [month for month in months if month not in finished]
-    _build_months(table, Inputs(spark, data_dir), due, zero_fill)
+    due = months if rebuild else set(months).difference(table.partitions())
+    build_months(table, due, inputs.daily_weather(), inputs.trips(), zero_fill)
     return table.read(months).drop("file_month")
 
 
@@ -86,57 +76,63 @@ def nightly_catch_up(
     """Catch up both scheduled jobs over a range of days, after the scheduler stood still.
 
     First the days that the city's weather table lacks are added as the nightly job would have.
-    Then the months of all unfinished days are built into ``catch_up_tripcount_weather``, one row
-    per day, and last those days are recorded by month in ``catch_up_log``. A stop between any two
-    steps is made good by the next run, and a run with nothing to do writes nothing.
+    Then the months of all unfinished days are built as the monthly job would have, and last those
+    days are recorded by month in ``catch_up_log``. A stop between any two steps is made good by
+    the next run, and a run with nothing to do writes nothing.
+
+    Returns each day's last loaded weather, its trips, and whether a catch-up supplied it.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
     weather = weather_store.open_city_weather(warehouse, inputs.daily_weather())
-    results = _open(warehouse, "catch_up_tripcount_weather")
-    finished = _open(warehouse, "catch_up_log")
-    in_range = F.col("date").between(first_date, last_date)
+    results = open_monthly_table(warehouse)
+    finished = warehouse.table("catch_up_log", _CATCH_UP_LOG, "file_month")
 
     fetched = weather_store.city_days(inputs.weather_series(), first_date, last_date)
     missed = materialize(fill_missing(fetched.join(weather.read(), "date", "left_anti")))
     weather_store.store_city_days(weather, missed, since=first_date, loaded_by=_CATCH_UP)
 
-    stored = weather.read().withColumn("file_month", month_of("date"))
-    unfinished = stored.where(in_range).select(*finished.schema.names).subtract(finished.read())
+    in_range = weather.read().where(F.col("date").between(first_date, last_date))
+    days = in_range.select("date", month_of("date").alias("file_month"))
+    unfinished = days.subtract(finished.read())
     if months := finished.partitions_of(unfinished):
-        results.replace(_caught_up(of_months(stored, months), of_months(inputs.trips(), months)))
+        build_months(results, months, weather.read(), inputs.trips())
         finished.append(unfinished)
-    return results.read().where(in_range).drop("file_month")
+
+    return (
+        current_days(in_range.withColumn("caught_up", F.col("loaded_by").eqNullSafe(_CATCH_UP)))
+        .join(stored_counts(results), "date")
+        .select("date", "caught_up", "trip_count", *WEATHER_VARIABLES)
+    )
 
 
 def tripcount_weather_refresh(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Bring ``daily_tripcount_weather`` up to date with reissued and new month files.
+    """Bring ``monthly_tripcount_weather`` up to date with reissued and new month files.
 
-    The table has one row per day. Months that it lacks are built from the trips table, and then
-    only the delivered months are replaced, from their newest issue. ``previous_count`` is what
-    the day had as first published, and ``refreshed`` marks the delivered months.
-    """
-    inputs = Inputs(spark, data_dir)
-    weather, deliveries = current_days(inputs.daily_weather()), inputs.trip_deliveries()
-    table = _open(Warehouse(spark, warehouse_dir), "daily_tripcount_weather")
-
-    unseen = inputs.trips().where(~F.col("file_month").isin(table.partitions()))
-    table.replace(
-        trip_weather.weather_with_trip_counts(weather, unseen)
-        .join(file_months(unseen), "file_month")
-        .withColumns({"previous_count": F.col("trip_count"), "refreshed": F.lit(False)})
-    )
+    Months that the table lacks are built from the trips table. Then only the delivered months are
+    replaced, from their newest issue.
 
+    Returns each stored day once, with its last loaded weather. ``refreshed`` marks the delivered
+    months, and ``previous_count`` is what a day had as first published.
+    """
+    inputs, table = Inputs(spark, data_dir), open_monthly_table(Warehouse(spark, warehouse_dir))
+    weather, trips, deliveries = inputs.daily_weather(), inputs.trips(), inputs.trip_deliveries()
+    unbuilt = set(table.partitions_of(trips)).difference(table.partitions())
+    build_months(table, unbuilt, weather, trips)
     issues = trip_store.newest_issues(deliveries)
-    reissued = trip_store.only_issues(deliveries, issues)
-    table.replace(
-        of_months(trip_weather.weather_with_trip_counts(weather, reissued), issues)
-        .join(table.read(issues).select("date", "previous_count"), "date", "left")
-        .withColumn("refreshed", F.lit(True)),
-        covering=issues,
+    build_months(table, issues, weather, trip_store.only_issues(deliveries, issues))
+
+    refreshed = month_of("date").isin(list(issues))
+    replaced = count_trips(of_months(trips, issues), "pickup_date").toDF("date", "replaced_count")
+    previous_count = F.when(refreshed, F.col("replaced_count")).otherwise(F.col("trip_count"))
+    return (
+        stored_counts(table)
+        .join(replaced, "date", "left")
+        .join(current_days(weather), "date")
+        .withColumns({"previous_count": previous_count, "refreshed": refreshed})
+        .select("date", "trip_count", "previous_count", "refreshed", *WEATHER_VARIABLES)
     )
-    return table.read().drop("file_month")
 
 
 def zone_tripcount_local_weather(
@@ -166,25 +162,3 @@ def trips_with_weather(
     enriched = trip_weather.attach_local_weather(trips, inputs.zones(), weather, max_age_days)
     stored = warehouse.save_months("trips_with_weather", enriched, trips, rebalance=False)
     return stored.drop("file_month")
-
-
-def _open(warehouse: Warehouse, name: str) -> PartitionedTable:
-    columns = schema(schema(date=DateType()), _DAY_TABLES[name], file_month=IntegerType())
-    return warehouse.table(name, columns, "file_month", sort_by=["date"])
-
-
-def _build_months(
-    table: PartitionedTable, inputs: Inputs, months: list[int], zero_fill: bool
-) -> None:
-    if not months:
-        return
-    weather = inputs.daily_weather().where(month_of("date").isin(months))
-    days = trip_weather.weather_with_trip_counts(weather, of_months(inputs.trips(), months))
-    table.replace(days.fillna({"trip_count": 0}) if zero_fill else days, covering=months)
-
-
-def _caught_up(stored: DataFrame, trips: DataFrame) -> DataFrame:
-    """Each stored day's last loaded row with its trips, and whether a catch-up loaded it."""
-    by_catch_up = F.max_by(F.col("loaded_by").eqNullSafe(_CATCH_UP), "load_seq")
-    origins = stored.groupBy("date").agg(by_catch_up.alias("caught_up"))
-    return trip_weather.weather_with_trip_counts(current_days(stored), trips).join(origins, "date")

@@ -149,6 +149,8 @@ class Warehouse:
     ) -> PartitionedTable:
         """Open a partitioned table, which is empty if it has never been written."""
         folder = self._folder(name)
+        if folder.is_file() or folder.glob("*.parquet"):
+            raise ValueError(f"{folder.path} holds a table without partitions; it is left as it is")
         folder.create()
         return PartitionedTable(folder, schema.toNullable(), partition_by, sort_by, self._scratch)
 

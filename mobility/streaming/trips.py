@@ -131,15 +131,15 @@ def stream_month_deliveries(
 ) -> DataFrame:
     """Run a trip store unattended: apply month files as they land and retain the newest months.
 
-    The store, ``live_trips``, starts from the newest months of the trips table. A newer issue of
+    The warehouse's trip store starts from the newest months of the trips table. A newer issue of
     a month overwrites it, more rows of the stored issue are added, and an older issue is ignored.
     Returns the store's control totals per day.
     """
     job = StreamJob(spark, landing_dir or data_dir, warehouse_dir)
-    store = job.warehouse.table("live_trips", with_batch_id(TRIP_DELIVERIES), "file_month")
+    store = job.warehouse.table(trip_store.TABLE, with_batch_id(TRIP_DELIVERIES), "file_month")
     deliveries.start_store(store, Inputs(spark, data_dir).trips(), keep)
     feed = job.feed("trip_deliveries", TRIP_DELIVERIES)
-    job.run("live_trips", feed, partial(deliveries.apply_batch, store, keep=keep))
+    job.run("trip_deliveries", feed, partial(deliveries.apply_batch, store, keep=keep))
     return trip_store.day_totals(store.read())
 
 

@@ -157,7 +157,8 @@ def test_answering_a_log_writes_all_its_tables_once(spark, data, warehouse, tmp_
     assert rows(stored.load("request_hourly_counts")) == [(1, "00:00", 1)]
     assert rows(stored.load("request_hourly_fares")) == [(2, "00:00", 1, 1.0, "1.00")]
     assert rows(stored.load("rejected_requests"), "request_id", "date", "status", "message") == [
-        (4, "20240316", "DATE_OUT_OF_RANGE", "Trips are available from 2024-03-17 to 2024-05-31.")
+        (3, "20240317", "NO_DATA", rq.NO_DATA_MESSAGE),
+        (4, "20240316", "DATE_OUT_OF_RANGE", "Trips are available from 2024-03-17 to 2024-05-31."),
     ]
 
 

@@ -50,6 +50,11 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse):
     assert rows(table.read()) == [(1, 10), (2, 20), (3, 30)] and data_files(warehouse) >= files
 
 
+def test_an_input_table_is_not_mistaken_for_a_warehouse_table(spark, data):
+    with pytest.raises(ValueError, match="without partitions"):
+        Warehouse(spark, data()).table("trips", COLUMNS, "month")
+
+
 def test_dropping_in_a_callers_folder_retires_but_removes_nothing(spark, warehouse):
     table = filled_table(spark, warehouse)
     files = data_files(warehouse)
