@@ -7,6 +7,26 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 HOURS_PER_DAY = 24
+SECONDS_PER_HOUR = 3600
+SECONDS_PER_DAY = 86400
+
+
+def date_of(time: str) -> Column:
+    """The date of a wall-clock time.
+
+    Spark's own cast and ``hour`` look up zone rules for every row, which takes two thirds of a
+    scan. Whole seconds need none. They are cut towards 1970, so earlier times go the slow way.
+    """
+    seconds = _wall_clock_seconds(time)
+    by_division = f"date_from_unix_date(int({seconds} div {SECONDS_PER_DAY}))"
+    return F.expr(f"if({seconds} > 0, {by_division}, date({time}))")
+
+
+def hour_of(time: str) -> Column:
+    """The hour of a wall-clock time, found like ``date_of``."""
+    seconds = _wall_clock_seconds(time)
+    by_division = f"int({seconds} % {SECONDS_PER_DAY} div {SECONDS_PER_HOUR})"
+    return F.expr(f"if({seconds} > 0, {by_division}, hour({time}))")
 
 
 def month_number(day: dt.date) -> int:
@@ -68,3 +88,7 @@ def is_holiday(day: Column | str) -> Column:
     labor_day = (weekday == 1) & month_day.between(901, 907)
     thanksgiving = (weekday == 4) & month_day.between(1122, 1128)
     return month_day.isin(101, 704, 1225) | memorial_day | labor_day | thanksgiving
+
+
+def _wall_clock_seconds(time: str) -> str:
+    return f"unix_timestamp(CAST({time} AS TIMESTAMP_NTZ))"

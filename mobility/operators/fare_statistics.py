@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mobility.functions.dates import hour_label
+from mobility.functions.dates import hour_label, hour_of
 from mobility.functions.money import fare_totals, mean_fare, merged_totals, to_dollars
 from mobility.operators.histograms import fare_at, histogram, median_fare, ranked
 from mobility.operators.joins import look_up
@@ -127,7 +127,7 @@ def net_of_refunds(trips: DataFrame) -> DataFrame:
         counted_trips(trips)
         .groupBy(*ride)
         .agg(*fare_totals(), pairs.alias("pairs"))
-        .groupBy(pickup_date().alias("pickup_date"), F.hour(PICKUP_TIME).alias("hour"))
+        .groupBy(pickup_date().alias("pickup_date"), hour_of(PICKUP_TIME).alias("hour"))
         .agg(*merged_totals(), F.sum("pairs").alias("cancelled_pairs"))
         .select(
             "pickup_date",

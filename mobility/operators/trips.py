@@ -6,7 +6,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mobility.functions.dates import days_of, month_number, month_of, wall_clock
+from mobility.functions.dates import date_of, days_of, hour_of, month_number, month_of, wall_clock
 from mobility.functions.money import to_cents
 from mobility.functions.numbers import is_finite
 from mobility.operators.joins import broadcast_if_small
@@ -16,7 +16,7 @@ UNKNOWN_DISTRICT = "unknown"
 
 
 def pickup_date() -> Column:
-    return F.col(PICKUP_TIME).cast("date")
+    return date_of(PICKUP_TIME)
 
 
 def is_counted() -> Column:
@@ -32,7 +32,7 @@ def counted_trips(trips: DataFrame) -> DataFrame:
     """The trips that count, repeats included, with ``pickup_date``, ``hour`` and ``cents``."""
     derived = {
         "pickup_date": pickup_date(),
-        "hour": F.hour(PICKUP_TIME),
+        "hour": hour_of(PICKUP_TIME),
         "cents": to_cents(F.col("total_amount")),
     }
     return trips.where(is_counted()).withColumns(derived)

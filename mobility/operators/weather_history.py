@@ -14,10 +14,10 @@ from mobility.operators.weather_days import current_days
 from mobility.operators.weather_series import (
     FETCH_ORDER,
     LOCATION_DAY,
+    decode,
     expand,
     newest_readings,
     once_each,
-    sound_responses,
 )
 from mobility.schemas import WEATHER_VARIABLES
 
@@ -30,16 +30,16 @@ def revision_history(series: DataFrame) -> DataFrame:
     A location with too many responses for one window is cut into stretches of fetch time. Their
     versions are found independently and then joined up.
     """
-    sound = sound_responses(series)
+    responses = once_each(decode(series, TRACKED))
     crowded = crowded_groups(series, ["location_id"])
     if crowded.isEmpty():
-        history = _versions(expand(sound), LOCATION_DAY)
+        history = _versions(expand(responses), LOCATION_DAY)
     else:
-        crowded = broadcast_if_small(materialize(crowded))
-        quiet = sound.join(crowded, "location_id", "left_anti")
-        busy = once_each(sound.join(crowded, "location_id", "left_semi"))
+        responses, crowded = materialize(responses), broadcast_if_small(materialize(crowded))
+        quiet = responses.join(crowded, "location_id", "left_anti")
+        busy = responses.join(crowded, "location_id", "left_semi")
         chunks = ordered_chunks(busy, ["location_id", *FETCH_ORDER])
-        pieces = materialize(_versions(expand(chunks, "chunk"), [*LOCATION_DAY, "chunk"]))
+        pieces = materialize(_versions(expand(chunks), [*LOCATION_DAY, "chunk"]))
         history = _versions(expand(quiet), LOCATION_DAY).unionByName(_joined_up(pieces))
     return history.select(*LOCATION_DAY, "version", "values.*", "valid_from", "valid_to")
 
@@ -57,7 +57,7 @@ def reading_drift(stored: DataFrame, series: DataFrame) -> DataFrame:
     old, new = F.col("old"), F.col("new")
     return (
         as_list(current_days(stored, "location_id"), "old")
-        .join(as_list(newest_readings(expand(sound_responses(series))), "new"), list(LOCATION_DAY))
+        .join(as_list(newest_readings(decode(series)), "new"), list(LOCATION_DAY))
         .withColumns({"weather_month": month_of("date"), "variable": F.lit([*WEATHER_VARIABLES])})
         .select("weather_month", F.inline(F.arrays_zip("variable", "old", "new")))
         .groupBy("weather_month", "variable")
@@ -72,7 +72,7 @@ def reading_drift(stored: DataFrame, series: DataFrame) -> DataFrame:
 
 
 def _versions(days: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A row opens a version unless it repeats the row before it, as a response's copies do."""
+    """A fetch opens a version unless it repeats the values of the fetch before it."""
     in_order = Window.partitionBy(*keys).orderBy(*FETCH_ORDER)
     return (
         days.withColumn("values", F.struct(*TRACKED))

@@ -1,13 +1,15 @@
 """Responses of the weather service: a calendar in epoch seconds and one list per variable."""
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mobility.functions.readings import readings_without_nan
+from mobility.functions.dates import SECONDS_PER_DAY
+from mobility.functions.numbers import nan_to_null
 from mobility.schemas import WEATHER_VARIABLES
 
-SECONDS_PER_DAY = 86400
-
 # Local time minus UTC, for responses that do not state it.
 DEFAULT_UTC_OFFSET_S = -14400
 
@@ -29,10 +31,6 @@ def defect() -> Column:
     )
 
 
-def sound_responses(series: DataFrame) -> DataFrame:
-    return series.where(defect().isNull())
-
-
 def malformed_responses(series: DataFrame) -> DataFrame:
     """The responses that cannot be decoded, whole and once each, with their ``reason``."""
     return once_each(series.withColumn("reason", defect()).where(F.col("reason").isNotNull()))
@@ -43,38 +41,56 @@ def once_each(series: DataFrame) -> DataFrame:
     return series.dropDuplicates(["response_id"])
 
 
-def covering(sound: DataFrame, first: Column, last: Column) -> DataFrame:
-    """The responses that have a day from ``first`` through ``last``."""
-    return sound.where((_first_day() <= last) & (F.date_add(_first_day(), _day_count()) > first))
-
-
-def expand(sound: DataFrame, *keep: str) -> DataFrame:
-    """One row per response and day, with the nine variables by name and NaN turned into null.
+def decode(series: DataFrame, variables: Sequence[str] = WEATHER_VARIABLES) -> DataFrame:
+    """The sound responses, each with ``first_day``, ``day_count`` and a named list per variable.
 
     Only the first day comes from the clock. The others follow by position, so a change to or
     from summer time can neither double nor skip a date.
     """
-    header = ["response_id", "location_id", "fetched_at", *keep]
-    lists = [F.col("variables")[place].alias(name) for place, name in enumerate(WEATHER_VARIABLES)]
-    days = F.posexplode(F.arrays_zip(*WEATHER_VARIABLES)).alias("at", "day")
-    return (
-        sound.select(*header, _first_day().alias("first_day"), *lists)
-        .select(*header, "first_day", days)
-        .select(*header, F.date_add("first_day", "at").alias("date"), "day.*")
-        .select(*header, "date", *readings_without_nan())
+    offset = F.coalesce("utc_offset_s", F.lit(DEFAULT_UTC_OFFSET_S))
+    days_since_1970 = F.floor(F.try_add("start_epoch", offset) / SECONDS_PER_DAY)
+    return series.where(defect().isNull()).select(
+        "response_id",
+        "location_id",
+        "fetched_at",
+        F.date_from_unix_date(days_since_1970.try_cast("int")).alias("first_day"),
+        F.size(F.get("variables", 0)).alias("day_count"),
+        *[F.get("variables", WEATHER_VARIABLES.index(name)).alias(name) for name in variables],
     )
 
 
-def newest_readings(days: DataFrame) -> DataFrame:
-    """The row of the latest fetch for each location and day.
+def cut_to(decoded: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """The parts of the responses that lie from ``first`` through ``last``."""
+    skipped = F.greatest(F.datediff(F.lit(first), "first_day"), F.lit(0))
+    kept = F.least(F.datediff(F.lit(last), "first_day") + 1, "day_count") - skipped
+    lists = {name: F.slice(name, skipped + 1, kept) for name in _variables_of(decoded)}
+    calendar = {"first_day": F.date_add("first_day", skipped), "day_count": kept}
+    return decoded.where(kept > 0).withColumns(lists | calendar)
+
+
+def expand(decoded: DataFrame) -> DataFrame:
+    """One row per response and ``date``, with NaN turned into null."""
+    variables = _variables_of(decoded)
+    header = decoded.drop("first_day", "day_count", *variables).columns
+    days = F.posexplode(F.arrays_zip(*variables)).alias("place", "day")
+    return decoded.select(*header, "first_day", days).select(
+        *header,
+        F.date_add("first_day", "place").alias("date"),
+        *[nan_to_null(F.col(f"day.{name}")).alias(name) for name in variables],
+    )
+
+
+def without_refetched(decoded: DataFrame) -> DataFrame:
+    """Of the responses for the very same location and days, the latest fetch.
 
-    Spark keeps only the best row of each input partition before it shuffles, so a day that was
-    fetched countless times costs no more than any other.
+    Only that one can win any of those days, so copies and refetches go before they are expanded.
     """
-    latest_first = Window.partitionBy(*LOCATION_DAY).orderBy(
-        *[F.desc(name) for name in FETCH_ORDER]
-    )
-    return days.withColumn("age", F.row_number().over(latest_first)).where("age = 1").drop("age")
+    return _latest_fetch(decoded, "location_id", "first_day", "day_count")
+
+
+def newest_readings(decoded: DataFrame) -> DataFrame:
+    """The reading of the latest fetch for each location and ``date``."""
+    return _latest_fetch(expand(without_refetched(decoded)), *LOCATION_DAY)
 
 
 def check_responses(series: DataFrame) -> DataFrame:
@@ -87,7 +103,7 @@ def check_responses(series: DataFrame) -> DataFrame:
         .withColumns(
             {
                 "status": F.when(sound, "VALID").otherwise("BAD_SERIES"),
-                "day_count": F.when(sound, _day_count()),
+                "day_count": F.when(sound, F.size(F.get("variables", 0))),
                 "missing_values": F.when(sound, F.size(missing).cast("bigint")),
             }
         )
@@ -97,10 +113,11 @@ def check_responses(series: DataFrame) -> DataFrame:
     )
 
 
-def _day_count() -> Column:
-    return F.size(F.get("variables", 0))
+def _variables_of(decoded: DataFrame) -> list[str]:
+    return [name for name in decoded.columns if name in WEATHER_VARIABLES]
 
 
-def _first_day() -> Column:
-    local_start = F.try_add("start_epoch", F.coalesce("utc_offset_s", F.lit(DEFAULT_UTC_OFFSET_S)))
-    return F.date_from_unix_date(F.floor(local_start / SECONDS_PER_DAY).try_cast("int"))
+def _latest_fetch(rows: DataFrame, *keys: str) -> DataFrame:
+    """Spark keeps only each input partition's best row of a key, so a hot key is not shuffled."""
+    latest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, FETCH_ORDER))
+    return rows.withColumn("age", F.row_number().over(latest_first)).where("age = 1").drop("age")

@@ -9,6 +9,7 @@ from pyspark.sql.types import DateType, IntegerType, LongType, StringType, Times
 from mobility.functions.dates import month_of
 from mobility.functions.readings import readings_without_nan
 from mobility.operators import weather_series as ws
+from mobility.operators.staging import materialize
 from mobility.operators.weather_days import current_days
 from mobility.schemas import DAILY_WEATHER, READINGS, WEATHER_SERIES, WEATHER_VARIABLES, schema
 from mobility.sources.warehouse import PartitionedTable, Warehouse
@@ -47,9 +48,8 @@ def of_city(series: DataFrame) -> DataFrame:
 
 def city_days(series: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
     """The city's newest reading for each day of the period that a sound response covers."""
-    responses = ws.covering(ws.sound_responses(of_city(series)), F.lit(first), F.lit(last))
-    days = ws.expand(responses).where(F.col("date").between(first, last))
-    return ws.newest_readings(days).selectExpr(*CITY_DAY.names)
+    responses = ws.cut_to(ws.decode(of_city(series)), first, last)
+    return ws.newest_readings(responses).selectExpr(*CITY_DAY.names)
 
 
 def open_city_weather(warehouse: Warehouse, history: DataFrame) -> PartitionedTable:
@@ -93,7 +93,8 @@ def merge_responses(table: PartitionedTable, series: DataFrame) -> list[int]:
     and however often responses are merged. Only the touched months are read and rewritten, and
     in those ``change`` says whether a row was ``inserted``, ``updated`` or ``kept``.
     """
-    fetched = _with_month(ws.expand(ws.sound_responses(series))).withColumn("is_new", F.lit(True))
+    responses = materialize(ws.without_refetched(ws.decode(series)))
+    fetched = _with_month(ws.expand(responses)).withColumn("is_new", F.lit(True))
     touched = table.partitions_of(fetched)
     stored = table.read(touched).drop("change").withColumn("is_new", F.lit(False))
     reading = F.struct(*ws.FETCH_ORDER, *WEATHER_VARIABLES)
@@ -102,13 +103,16 @@ def merge_responses(table: PartitionedTable, series: DataFrame) -> list[int]:
         .when(F.bool_or("is_new"), "updated")
         .otherwise("kept")
     )
+    # No day has many rows any more, so one shuffle serves both the merge and the layout of files.
+    day = ["weather_month", *ws.LOCATION_DAY]
     merged = (
         stored.unionByName(fetched)
-        .groupBy(*ws.LOCATION_DAY)
+        .repartitionByRange(*day)
+        .groupBy(*day)
         .agg(F.max(reading).alias("newest"), change.alias("change"))
-        .select(*ws.LOCATION_DAY, "newest.*", "change")
+        .select(*day, "newest.*", "change")
     )
-    table.replace(_with_month(merged))
+    table.replace(merged, rebalance=False)
     return touched
 
 

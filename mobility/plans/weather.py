@@ -70,8 +70,8 @@ def daily_weather_backfill(
 
 def weather_series_expand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn every sound response, for all locations, into dated rows with nine named variables."""
-    sound = ws.once_each(ws.sound_responses(Inputs(spark, data_dir).weather_series()))
-    return ws.expand(sound).drop("fetched_at")
+    responses = ws.decode(Inputs(spark, data_dir).weather_series())
+    return ws.expand(ws.once_each(responses)).drop("fetched_at")
 
 
 def weather_series_validation(

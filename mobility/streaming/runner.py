@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
+from mobility.operators.staging import materialize
 from mobility.schemas import schema
 from mobility.session import derived_session
 from mobility.sources.files import Folder
@@ -86,10 +87,7 @@ class StreamJob:
         table = self.warehouse.table(name, totals.schema, partition)
 
         def store_batch(changed: DataFrame, _: int) -> None:
-            try:
-                table.upsert(changed.persist(), keys)
-            finally:
-                changed.unpersist()
+            table.upsert(materialize(changed), keys)
 
         self.run(name, totals, store_batch, mode="update")
         return table.read()

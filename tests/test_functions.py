@@ -3,12 +3,13 @@
 from decimal import ROUND_HALF_UP, Decimal
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from mobility.functions import dates, money, readings
 from mobility.schemas import TEMPERATURES
-from tests.support import INF, NAN, day
+from tests.support import INF, NAN, day, moment
 
 
 def evaluate(spark, expression: Column, **columns: list) -> list:
@@ -31,6 +32,25 @@ def test_money_text_has_two_decimals_and_thousands_commas(spark):
     assert texts == ["0.50", "-1,234.57", "1,000,000.00", None]
 
 
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Asia/Kathmandu"])
+def test_date_and_hour_are_those_on_the_wall_clock(spark, settings, zone):
+    settings("spark.sql.session.timeZone", zone)
+    days = ("0001-01-01", "1969-12-31", "1970-01-01", "2023-11-05", "2024-03-10", "9999-12-31")
+    clocks = ("00:00:00", "00:00:00.5", "01:30:00", "02:30:00", "23:59:59.999999")
+    times = [moment(f"{date} {clock}") for date in days for clock in clocks]
+    table = spark.createDataFrame(pa.table({"time": [*times, None]}), "time timestamp_ntz")
+    parts = table.select(dates.date_of("time"), dates.hour_of("time")).collect()
+    assert parts == [*[(time.date(), time.hour) for time in times], (None, None)]
+
+
+def test_a_time_with_a_zone_is_read_on_the_sessions_clock(spark, settings):
+    settings("spark.sql.session.timeZone", "America/New_York")
+    table = spark.sql("SELECT TIMESTAMP '2024-03-16 23:30:00' AS time")
+    assert table.select(dates.date_of("time"), dates.hour_of("time")).first() == (
+        day("2024-03-16"), 23
+    )
+
+
 def test_a_month_has_all_its_days_and_other_numbers_have_none(spark):
     month = F.col("month").cast("int")
     leap, plain, *others = evaluate(spark, dates.days_of(month), month=[202402, 202302, 202413, 0])
