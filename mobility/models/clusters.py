@@ -1,5 +1,7 @@
 """K-means groupings of pickup zones and of weather days."""
 
+import operator
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -8,13 +10,17 @@ from pyspark.sql import functions as F
 from mobility.functions.dates import HOURS_PER_DAY, all_hours
 from mobility.functions.numbers import finite_or_null
 from mobility.functions.readings import measured_amount
-from mobility.operators.staging import materialize
 from mobility.operators.trips import count_trips, with_pickup_zone
 from mobility.operators.weather_days import current_days
+from mobility.session import materialize
 
 _MAX_ITERATIONS = 1000
 _MAX_STARTS = 20
 
+# How far a centre may still move when k-means stops. Zones are few, so they can settle fully.
+_UNTIL_NO_POINT_MOVES = 1e-10
+_UNTIL_NEARLY_SETTLED = 0.01
+
 
 def cluster(points: DataFrame, count: int, tolerance: float, seed: int) -> DataFrame:
     """Add a ``label`` from 0 to ``count - 1`` to rows with a ``point`` array.
@@ -59,25 +65,22 @@ def zone_profile_clusters(trips: DataFrame, count: int, min_trips: int, seed: in
         .select("pulocationid", "trip_count", shares.alias("point"))
         .sortWithinPartitions("pulocationid")
     )
-    labelled = cluster(materialize(profiles), count, tolerance=1e-10, seed=seed)
+    labelled = cluster(materialize(profiles), count, _UNTIL_NO_POINT_MOVES, seed)
 
-    mean_point = F.array([F.avg(F.col("point")[hour]) for hour in range(HOURS_PER_DAY)])
+    mean_point = F.array([F.avg(F.get("point", hour)) for hour in range(HOURS_PER_DAY)])
     groups = labelled.groupBy("label").agg(
         F.min("pulocationid").alias("first_zone"), mean_point.alias("centre")
     )
-    in_order = F.sort_array(F.collect_list(F.struct("first_zone", "label", "centre")))
-    numbered = groups.agg(in_order.alias("groups")).select(
-        F.posexplode("groups").alias("place", "group")
-    )
+    first_zones = sorted(row.first_zone for row in groups.select("first_zone").collect())
+    number = F.array_position(F.lit(first_zones).cast("array<bigint>"), F.col("first_zone"))
     squares = F.zip_with("point", "centre", lambda share, mean: (share - mean) * (share - mean))
-    # One row per cluster.
-    return labelled.join(F.broadcast(numbered.select("place", "group.*")), "label").select(
+    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), operator.add))
+    # One row per cluster is broadcast.
+    return labelled.join(F.broadcast(groups), "label").select(
         "pulocationid",
         "trip_count",
-        (F.col("place") + 1).alias("cluster"),
-        F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)).alias(
-            "distance"
-        ),
+        number.cast("int").alias("cluster"),
+        distance.alias("distance"),
     )
 
 
@@ -98,5 +101,5 @@ def weather_day_types(location_weather: DataFrame, count: int, seed: int) -> Dat
         for name, (mean, deviation) in zip(features, scales)
     ]
     points = days.select("location_id", "date", F.array(scaled).alias("point"))
-    labelled = cluster(points, count, tolerance=0.01, seed=seed)
+    labelled = cluster(points, count, _UNTIL_NEARLY_SETTLED, seed)
     return labelled.select("location_id", "date", (F.col("label") + 1).alias("day_type"))

@@ -12,8 +12,7 @@ from mobility.functions.dates import is_holiday, is_weekend, iso_weekday
 from mobility.functions.numbers import finite_or_null
 from mobility.functions.readings import measured, measured_amount
 from mobility.models.linear import LinearModel, Moments
-from mobility.operators.staging import materialize
-from mobility.session import concurrently
+from mobility.session import concurrently, materialize
 from mobility.sources.warehouse import Warehouse
 
 # Features count as collinear if their correlation matrix has an eigenvalue below this.

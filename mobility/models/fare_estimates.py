@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from mobility.functions.dates import hour_label
 from mobility.models.fares import FareModel, usable_trips
 from mobility.operators.joins import broadcast_if_small
-from mobility.operators.staging import materialize
 from mobility.schemas import ROUTE
+from mobility.session import materialize
 
 # The range around an estimate runs between these quantiles, so it holds four rides in five.
 _RANGE = [0.1, 0.9]

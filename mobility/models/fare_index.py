@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from mobility.functions.dates import HOURS_PER_DAY, hour_label
 from mobility.functions.numbers import is_finite
-from mobility.operators.staging import materialize
 from mobility.operators.trips import routed_trips
 from mobility.schemas import ROUTE
+from mobility.session import materialize
 
 # Convergence is quadratic: after a step this small, the error is about its square.
 _FINAL_STEP = 1e-6

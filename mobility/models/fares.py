@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 
 from mobility.functions.dates import HOURS_PER_DAY, is_weekend
 from mobility.operators.joins import fits_broadcast
-from mobility.operators.staging import materialize
 from mobility.operators.trips import routed_trips
 from mobility.schemas import ROUTE
-from mobility.session import concurrently
+from mobility.session import concurrently, materialize
 from mobility.sources.warehouse import Warehouse
 
 # Beyond these, a record is a meter fault and not a ride.

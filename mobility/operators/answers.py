@@ -11,8 +11,8 @@ from mobility.functions.money import mean_fare, money_text
 from mobility.operators import requests as rq
 from mobility.operators.joins import look_up
 from mobility.operators.questions import CITYWIDE, QUESTION, hourly_totals
-from mobility.operators.staging import materialize
 from mobility.operators.trips import count_trips, of_months
+from mobility.session import materialize
 
 SUMMARY = ("request_id", "status", "title", "trip_count", "cheapest_hour", "cheapest_fare")
 

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from mobility.functions.money import fare_totals
 from mobility.functions.zones import FIRST_ZONE, LAST_ZONE, is_zone
-from mobility.operators.staging import materialize
 from mobility.operators.trips import counted_trips, with_fare
 from mobility.schemas import ROUTE
+from mobility.session import materialize
 
 # A chain's cost is cents * _LEG_SPAN + legs: one number that adds up along the chain and orders
 # chains by price first and by legs second. No chain under comparison has this many legs.

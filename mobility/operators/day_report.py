@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from mobility.functions.dates import HOURS_PER_DAY, hour_label
 from mobility.functions.money import fare_totals, mean_fare, money_text
 from mobility.operators import requests as rq
-from mobility.operators.staging import materialize
 from mobility.operators.trips import count_trips, counted_trips, picked_up_on
+from mobility.session import materialize
 
 
 class RequestRefused(ValueError):

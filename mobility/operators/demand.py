@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from mobility.functions.dates import all_hours, hour_label
 from mobility.operators.trips import (
     UNKNOWN_DISTRICT,
-    calendar_days,
+    DayTally,
     count_trips,
     with_district,
     with_pickup_zone,
@@ -18,10 +18,6 @@ _HOUR = 3_600_000_000
 _HOURS_PER_BLOCK = 3
 
 
-def zone_day_counts(trips: DataFrame) -> DataFrame:
-    return count_trips(with_pickup_zone(trips), "pulocationid", "pickup_date")
-
-
 def hourly_counts_with_day_totals(trips: DataFrame) -> DataFrame:
     return (
         count_trips(trips, "file_month", "pickup_date", "hour")
@@ -32,16 +28,16 @@ def hourly_counts_with_day_totals(trips: DataFrame) -> DataFrame:
 
 def dense_district_hours(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Pickups per district and hour, with a zero for every hour of the calendar that has none."""
-    keys = ["district", "pickup_date", "hour"]
+    tally = DayTally(with_district(trips, zones), "district", "hour")
     districts = zones.agg(F.array_union(F.collect_set("district"), F.lit([UNKNOWN_DISTRICT])))
     every_hour = (
-        calendar_days(trips)
+        tally.calendar()
         .withColumn("districts", districts.scalar())
         .withColumn("district", F.explode("districts"))
         .select("district", "pickup_date", F.explode(all_hours()).alias("hour"))
     )
     return (
-        every_hour.join(count_trips(with_district(trips, zones), *keys), keys, "left")
+        every_hour.join(tally.counts(), every_hour.columns, "left")
         .fillna({"trip_count": 0})
         .withColumn("hour", hour_label("hour"))
     )
@@ -70,7 +66,7 @@ def zone_trend(trips: DataFrame) -> DataFrame:
     zone_month = Window.partitionBy("pulocationid", F.trunc("pickup_date", "month"))
     total = F.sum("trip_count")
     week_before = total.over(by_day.rangeBetween(-7, -7))
-    return zone_day_counts(trips).select(
+    return count_trips(with_pickup_zone(trips), "pulocationid", "pickup_date").select(
         "*",
         total.over(by_day.rangeBetween(-6, 0)).alias("trailing_week"),
         F.coalesce(week_before, F.lit(0)).alias("week_before"),
@@ -84,10 +80,11 @@ def unusual_days(trips: DataFrame, threshold: float) -> DataFrame:
 
     Far is more than ``threshold`` median absolute deviations, one being at least a trip.
     """
+    tally = DayTally(trips, "pulocationid")
     weekday = Window.partitionBy("pulocationid", F.weekday("pickup_date"))
     departure = F.abs(F.col("trip_count") - F.col("usual_count"))
     return (
-        with_idle_days(zone_day_counts(trips), calendar_days(trips))
+        with_idle_days(with_pickup_zone(tally.counts()), tally.calendar())
         .withColumn("usual_count", F.median("trip_count").over(weekday))
         .withColumn("spread", F.median(departure).over(weekday))
         .where(departure > F.greatest("spread", F.lit(1.0)) * threshold)

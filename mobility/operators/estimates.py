@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from mobility.functions.dates import hour_label
 from mobility.functions.money import to_dollars
 from mobility.operators.joins import look_up
-from mobility.operators.staging import materialize
 from mobility.operators.trips import counted_trips, routed_trips, with_fare, with_pickup_zone
 from mobility.schemas import ROUTE
+from mobility.session import materialize
 
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from mobility.functions.money import mean_fare, merged_totals
 from mobility.operators.joins import look_up
 from mobility.operators.questions import QUESTION, ROUTE_DAY, Scope, hourly_totals, reach
-from mobility.operators.staging import materialize
 from mobility.operators.trips import counted_trips
 from mobility.schemas import ROUTE
+from mobility.session import materialize
 
 
 def without_data(zone_requests: DataFrame, trips: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ from mobility.functions.dates import hour_label, hour_of
 from mobility.functions.money import fare_totals, mean_fare, merged_totals, to_dollars
 from mobility.operators.histograms import fare_at, histogram, median_fare, ranked
 from mobility.operators.joins import look_up
-from mobility.operators.staging import materialize
 from mobility.operators.trips import (
     counted_trips,
     pickup_date,
@@ -19,6 +18,7 @@ from mobility.operators.trips import (
     with_pickup_zone,
 )
 from mobility.schemas import DROPOFF_TIME, PICKUP_TIME, ROUTE
+from mobility.session import materialize
 
 # Clipping passes that share one shuffle, before the finished routes are set aside.
 _PASSES_PER_JOB = 4

@@ -50,6 +50,7 @@ def monthly_route_fares(cube: DataFrame) -> DataFrame:
 
 
 def cheapest_hour_per_day(trips: DataFrame) -> DataFrame:
+    """Each route's cheapest hour on each day, among the ``hours_compared`` that had a fare."""
     keys = ["pickup_date", *ROUTE]
     return (
         _hourly_totals(routed_trips(trips), keys)
@@ -65,6 +66,7 @@ def cheapest_hour_per_day(trips: DataFrame) -> DataFrame:
 
 
 def cheapest_hour_per_weekday(trips: DataFrame) -> DataFrame:
+    """Each route's cheapest and dearest hour per weekday, with the fares of all weeks pooled."""
     keys = [*ROUTE, "weekday"]
     dearest = F.min(F.struct((-mean_fare()).alias("rank"), "hour", mean_fare().alias("fare")))
     return (
@@ -136,7 +138,10 @@ def wet_and_dry_fares(trips: DataFrame, wet_days: DataFrame) -> DataFrame:
 
 
 def busiest_routes(trips: DataFrame, places: int) -> DataFrame:
-    """The first ``places`` routes of each month by trips, with their place a month earlier."""
+    """The first ``places`` routes of each month by trips, with their place a month earlier.
+
+    All of a month's routes are ranked together. The zones bound their number, whatever the trips.
+    """
     month = Window.partitionBy("file_month")
     ranking = month.orderBy(F.desc("trip_count"), *ROUTE)
     return (

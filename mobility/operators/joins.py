@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from mobility.operators.ordering import crowded_groups
-from mobility.operators.staging import materialize
+from mobility.session import materialize
 
 # The most data that is ever sent to every executor.
 BROADCAST_LIMIT_BYTES = 64 * 2**20

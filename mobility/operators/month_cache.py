@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from mobility.functions.dates import by_month, month_of, wall_clock
 from mobility.operators.ordering import with_previous
-from mobility.operators.staging import materialize
 from mobility.operators.trips import of_months
+from mobility.session import materialize
 
 _SERVING_ORDER = ("received_at", "request_id")
 

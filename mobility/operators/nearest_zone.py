@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from mobility.functions.numbers import is_finite
 from mobility.operators.joins import broadcast_if_small
-from mobility.operators.staging import materialize
+from mobility.session import materialize
 
 _CELLS_PER_RADIUS = 12
 _CELL = ["cell_row", "cell_column"]

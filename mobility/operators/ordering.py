@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from mobility.operators.staging import materialize
+from mobility.session import materialize
 
 # The most rows of one group that a single task is given.
 GROUP_LIMIT = 1_000_000

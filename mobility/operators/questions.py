@@ -19,9 +19,9 @@ from mobility.functions.zones import is_zone
 from mobility.operators import ordering
 from mobility.operators import requests as rq
 from mobility.operators.joins import fits_broadcast
-from mobility.operators.staging import materialize
 from mobility.operators.trips import counted_trips, of_months
 from mobility.schemas import ROUTE
+from mobility.session import materialize
 
 ROUTE_DAY = ("pickup_date", *ROUTE)
 QUESTION = (*ROUTE_DAY, "reach")

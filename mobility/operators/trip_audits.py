@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from mobility.functions.dates import first_day_of, month_of
 from mobility.functions.numbers import is_finite
 from mobility.functions.zones import is_zone
-from mobility.operators.trips import file_months, is_counted, month_sizes, pickup_date
+from mobility.operators.trips import DayTally, is_counted, month_sizes, pickup_date
 from mobility.schemas import PICKUP_TIME, TRIPS
 
 _KEPT = "kept"
@@ -45,19 +45,10 @@ def counts_by_publishing_file(trips: DataFrame) -> DataFrame:
         "in_later_files": file_month > own_month,
         "in_earlier_files": file_month < own_month,
     }
-    split = [
-        F.sum(F.when(there, F.col("count")).otherwise(0)).alias(name)
-        for name, there in places.items()
-    ]
-    return (
-        trips.groupBy("file_month", pickup_date().alias("pickup_date"))
-        .count()
-        .groupBy("pickup_date")
-        .agg(*split, F.sum("count").alias("corrected_count"))
-        .withColumn("file_month", own_month)
-        .join(file_months(trips), "file_month")
-        .drop("file_month")
-    )
+    count, tally = F.col("trip_count"), DayTally(trips)
+    split = [F.sum(F.when(there, count).otherwise(0)).alias(name) for name, there in places.items()]
+    days = tally.rows.groupBy("pickup_date").agg(*split, F.sum(count).alias("corrected_count"))
+    return days.join(tally.months(), file_month == own_month, "left_semi")
 
 
 def distinct_with_copies(trips: DataFrame) -> DataFrame:

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from mobility.functions.dates import all_hours, hour_label, is_weekend, month_of
 from mobility.functions.numbers import nan_to_null
 from mobility.functions.readings import is_wet, measured, readings_without_nan
-from mobility.operators.demand import with_idle_days, zone_day_counts
+from mobility.operators.demand import with_idle_days
 from mobility.operators.joins import broadcast_if_small, look_up
-from mobility.operators.staging import materialize
-from mobility.operators.trips import calendar_days, count_trips, file_months, pickup_date
+from mobility.operators.trips import DayTally, count_trips, pickup_date, with_pickup_zone
 from mobility.operators.weather_days import current_days
 from mobility.schemas import WEATHER_VARIABLES
+from mobility.session import materialize
 
 
 def weather_with_trip_counts(weather: DataFrame, trips: DataFrame) -> DataFrame:
@@ -20,7 +20,7 @@ def weather_with_trip_counts(weather: DataFrame, trips: DataFrame) -> DataFrame:
     The count is null, not 0, on a day without trips, and a day without weather has no row.
     """
     counts = count_trips(trips, "pickup_date").withColumnRenamed("pickup_date", "date")
-    # One row per calendar day.
+    # One row per calendar day is broadcast.
     return weather.join(F.broadcast(counts), "date", "left").select(
         "date", "trip_count", *WEATHER_VARIABLES, month_of("date").alias("file_month")
     )
@@ -39,9 +39,8 @@ def wet_and_dry_days(daily_weather: DataFrame) -> DataFrame:
 
 def join_gaps(trips: DataFrame, daily_weather: DataFrame) -> DataFrame:
     """The days of the month files that the monthly join would drop, leave uncounted or repeat."""
-    readings = daily_weather.groupBy(F.col("date").alias("pickup_date")).agg(
-        F.count("*").alias("weather_rows")
-    )
+    tally = DayTally(trips)
+    readings = daily_weather.groupBy("date").count().toDF("pickup_date", "weather_rows")
     no_trips, no_weather = F.col("trip_count") == 0, F.col("weather_rows") == 0
     problem = (
         F.when(no_trips & no_weather, "no_data")
@@ -50,8 +49,8 @@ def join_gaps(trips: DataFrame, daily_weather: DataFrame) -> DataFrame:
         .when(F.col("weather_rows") > 1, "repeated_weather")
     )
     return (
-        calendar_days(trips)
-        .join(count_trips(trips, "pickup_date"), "pickup_date", "left")
+        tally.calendar()
+        .join(tally.counts(), "pickup_date", "left")
         .join(readings, "pickup_date", "left")
         .fillna(0)
         .select("pickup_date", problem.alias("problem"), "trip_count", "weather_rows")
@@ -64,12 +63,12 @@ def zone_counts_with_local_weather(
     trips: DataFrame, zones: DataFrame, location_weather: DataFrame
 ) -> DataFrame:
     """Each zone's weather days in the months that have a file, with its pickups if it had any."""
-    counts = zone_day_counts(trips).toDF("zone_id", "date", "trip_count")
-    served = _served_zones(zones)
+    tally, served = DayTally(trips, "pulocationid"), _served_zones(zones)
+    counts = tally.counts().withColumnsRenamed({"pulocationid": "zone_id", "pickup_date": "date"})
     return (
         _local_days(served, location_weather)
         .withColumn("file_month", month_of("date"))
-        .join(file_months(trips), "file_month")
+        .join(tally.months(), "file_month")
         .join(served, "location_id")
         .join(counts, ["zone_id", "date"], "left")
         .select(
@@ -149,7 +148,7 @@ def demand_by_temperature(trips: DataFrame, daily_weather: DataFrame, band_width
 
 def zone_correlations(trips: DataFrame, daily_weather: DataFrame) -> DataFrame:
     """Pearson's coefficient of each zone's daily pickups with each weather variable."""
-    counts = materialize(count_trips(trips, "pulocationid", "pickup_date"))
+    counts = DayTally(trips, "pulocationid").counts()
     weather = weather_by_pickup_date(daily_weather).select(
         "pickup_date", *[measured(name).cast("double").alias(name) for name in WEATHER_VARIABLES]
     )
@@ -160,7 +159,7 @@ def zone_correlations(trips: DataFrame, daily_weather: DataFrame) -> DataFrame:
         F.covar_pop(pickups, value), F.stddev_pop(pickups) * F.stddev_pop(value)
     )
     return (
-        with_idle_days(counts.dropna(subset="pulocationid"), days=counts)
+        with_idle_days(with_pickup_zone(counts), days=counts)
         .join(weather, "pickup_date", "left")
         .unpivot(["pulocationid", "trip_count"], list(WEATHER_VARIABLES), "variable", "value")
         .groupBy("pulocationid", "variable")

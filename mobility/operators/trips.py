@@ -11,6 +11,7 @@ from mobility.functions.money import to_cents
 from mobility.functions.numbers import is_finite
 from mobility.operators.joins import broadcast_if_small
 from mobility.schemas import PICKUP_TIME
+from mobility.session import materialize
 
 UNKNOWN_DISTRICT = "unknown"
 
@@ -30,12 +31,7 @@ def is_counted() -> Column:
 
 def counted_trips(trips: DataFrame) -> DataFrame:
     """The trips that count, repeats included, with ``pickup_date``, ``hour`` and ``cents``."""
-    derived = {
-        "pickup_date": pickup_date(),
-        "hour": hour_of(PICKUP_TIME),
-        "cents": to_cents(F.col("total_amount")),
-    }
-    return trips.where(is_counted()).withColumns(derived)
+    return _with_derived_columns(trips.where(is_counted()))
 
 
 def routed_trips(trips: DataFrame) -> DataFrame:
@@ -79,13 +75,40 @@ def month_sizes(trips: DataFrame) -> DataFrame:
     return trips.groupBy("file_month").agg(F.count("*").alias("row_count"))
 
 
-def calendar_days(trips: DataFrame) -> DataFrame:
-    """Every day of every month that has a file, as ``pickup_date``."""
-    return file_months(trips).select(F.explode(days_of(F.col("file_month"))).alias("pickup_date"))
-
-
 def with_district(rows: DataFrame, zones: DataFrame) -> DataFrame:
     """Add the pickup zone's ``district``, ``unknown`` if the zone has none or is not listed."""
     districts = zones.select(F.col("zone_id").alias("pulocationid"), "district")
     placed = rows.join(broadcast_if_small(districts), "pulocationid", "left")
     return placed.fillna({"district": UNKNOWN_DISTRICT})
+
+
+class DayTally:
+    """Trips per day and the months that have a file, from a single pass.
+
+    A month whose file holds only stray rows still has a file, so all rows are tallied: ``rows``
+    has their ``trip_count`` per ``file_month``, ``pickup_date`` and any further ``keys``.
+    """
+
+    def __init__(self, trips: DataFrame, *keys: str):
+        groups = _with_derived_columns(trips).groupBy("file_month", *keys, "pickup_date")
+        self.rows = materialize(groups.agg(F.count("*").alias("trip_count")))
+
+    def counts(self) -> DataFrame:
+        """The tally of the trips that count."""
+        return self.rows.where(month_of("pickup_date") == F.col("file_month")).drop("file_month")
+
+    def months(self) -> DataFrame:
+        return file_months(self.rows)
+
+    def calendar(self) -> DataFrame:
+        """Every day of every month that has a file, as ``pickup_date``."""
+        return self.months().select(F.explode(days_of(F.col("file_month"))).alias("pickup_date"))
+
+
+def _with_derived_columns(trips: DataFrame) -> DataFrame:
+    derived = {
+        "pickup_date": pickup_date(),
+        "hour": hour_of(PICKUP_TIME),
+        "cents": to_cents(F.col("total_amount")),
+    }
+    return trips.withColumns(derived)

@@ -9,7 +9,6 @@ from mobility.functions.dates import month_of
 from mobility.functions.readings import measured
 from mobility.operators.joins import broadcast_if_small
 from mobility.operators.ordering import crowded_groups, ordered_chunks
-from mobility.operators.staging import materialize
 from mobility.operators.weather_days import current_days
 from mobility.operators.weather_series import (
     FETCH_ORDER,
@@ -20,6 +19,7 @@ from mobility.operators.weather_series import (
     once_each,
 )
 from mobility.schemas import WEATHER_VARIABLES
+from mobility.session import materialize
 
 TRACKED = ("temperature_2m_mean", "precipitation_sum")
 

@@ -9,9 +9,9 @@ from pyspark.sql.types import DateType, IntegerType, LongType, StringType, Times
 from mobility.functions.dates import month_of
 from mobility.functions.readings import readings_without_nan
 from mobility.operators import weather_series as ws
-from mobility.operators.staging import materialize
 from mobility.operators.weather_days import current_days
 from mobility.schemas import DAILY_WEATHER, READINGS, WEATHER_SERIES, WEATHER_VARIABLES, schema
+from mobility.session import materialize
 from mobility.sources.warehouse import PartitionedTable, Warehouse
 
 CITY_LOCATION = 1

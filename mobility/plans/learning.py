@@ -13,11 +13,10 @@ from mobility.models.fare_index import hourly_fare_index
 from mobility.models.fares import FareModel, usable_trips
 from mobility.operators import fallbacks, questions
 from mobility.operators import requests as rq
-from mobility.operators.staging import materialize
 from mobility.operators.trip_weather import weather_by_pickup_date, wet_and_dry_days
-from mobility.operators.trips import count_trips, with_pickup_zone
+from mobility.operators.trips import DayTally, with_pickup_zone
 from mobility.schemas import PICKUP_TIME, ROUTE
-from mobility.session import concurrently
+from mobility.session import concurrently, materialize
 from mobility.sources.inputs import Inputs
 from mobility.sources.warehouse import Warehouse
 
@@ -31,7 +30,7 @@ def demand_weather_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     The coefficients are null if those days do not determine them.
     """
     inputs = Inputs(spark, data_dir)
-    zone_days = materialize(count_trips(inputs.trips(), "pulocationid", "pickup_date"))
+    zone_days = DayTally(inputs.trips(), "pulocationid").counts()
     return weather_effects(zone_days, weather_by_pickup_date(inputs.daily_weather()))
 
 
@@ -47,7 +46,7 @@ def zone_demand_forecast(
     weather = weather_by_pickup_date(inputs.daily_weather())
     keys = ["pulocationid", "pickup_date"]
     trips = inputs.trips().where(F.col("file_month") <= held_out_month)
-    zone_days = materialize(count_trips(trips, *keys))
+    zone_days = DayTally(trips, "pulocationid").counts()
     training = zone_days.where(month_of("pickup_date") < held_out_month)
     DemandForecaster.fit(with_pickup_zone(training), weather).save(warehouse)
 

@@ -14,9 +14,8 @@ from mobility.functions.dates import month_number
 from mobility.operators import answers, day_report, fallbacks, legacy, questions, trip_store
 from mobility.operators import requests as rq
 from mobility.operators.nearest_zone import ZoneLocator
-from mobility.operators.staging import materialize
 from mobility.schemas import REPORT_COLUMNS
-from mobility.session import concurrently
+from mobility.session import concurrently, materialize
 from mobility.sources.inputs import Inputs
 from mobility.sources.warehouse import Warehouse
 

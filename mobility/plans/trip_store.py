@@ -9,9 +9,9 @@ from mobility.functions.dates import month_of
 from mobility.operators import legacy, month_cache, trip_store
 from mobility.operators import requests as rq
 from mobility.operators.nearest_zone import ZoneLocator
-from mobility.operators.staging import materialize
 from mobility.operators.trips import month_sizes
 from mobility.schemas import REPORT_COLUMNS
+from mobility.session import materialize
 from mobility.sources.inputs import Inputs
 from mobility.sources.month_files import read_month_files
 from mobility.sources.warehouse import Warehouse
@@ -26,14 +26,17 @@ def trip_month_load(
 ) -> DataFrame:
     """Load landed month files into the trip store, and return its control totals per month.
 
-    Every row is kept. A loaded month replaces the stored one and other months stay. An unreadable
-    file or a missing required column fails the load and leaves the store as it was. The files are
-    those of ``landing_dir``, or else the trips table of the data folder.
+    Every row is kept, which the job checks by counting both sides. A loaded month replaces the
+    stored one and other months stay. An unreadable file or a missing required column fails the
+    load and leaves the store as it was. The files are those of ``landing_dir``, or else the trips
+    table of the data folder.
     """
     landed = read_month_files(spark, landing_dir or Inputs(spark, data_dir).path("trips"))
     store = trip_store.open_trip_store(Warehouse(spark, warehouse_dir))
     trip_store.load_months(store, landed)
-    return trip_store.month_totals(store.read())
+    totals = materialize(trip_store.month_totals(store.read()))
+    trip_store.check_nothing_lost(landed, totals)
+    return totals
 
 
 def trip_month_overwrite(

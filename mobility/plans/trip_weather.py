@@ -13,10 +13,10 @@ from pyspark.sql.types import DateType, IntegerType
 from mobility.functions.dates import month_number, month_of
 from mobility.operators import trip_store, trip_weather, weather_store
 from mobility.operators.monthly_table import build_months, open_monthly_table, stored_counts
-from mobility.operators.staging import materialize
 from mobility.operators.trips import count_trips, of_months
 from mobility.operators.weather_days import current_days, fill_missing
 from mobility.schemas import PICKUP_TIME, ROUTE, WEATHER_VARIABLES, schema
+from mobility.session import materialize
 from mobility.sources.inputs import Inputs
 from mobility.sources.warehouse import Warehouse
 

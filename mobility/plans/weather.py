@@ -9,10 +9,9 @@ from mobility.functions.numbers import finite_or_null
 from mobility.functions.readings import MISSING_MARKER
 from mobility.operators import weather_days, weather_store
 from mobility.operators import weather_series as ws
-from mobility.operators.staging import materialize
 from mobility.operators.weather_history import reading_drift, revision_history
 from mobility.schemas import WEATHER_VARIABLES
-from mobility.session import concurrently
+from mobility.session import concurrently, materialize
 from mobility.sources import weather_csv
 from mobility.sources.inputs import Inputs
 from mobility.sources.warehouse import Warehouse
@@ -133,6 +132,7 @@ def weather_csv_load(
     data_dir: str,
     *,
     csv_dir: str | None = None,
+    multiline: bool = False,
     warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Read weather CSV files and type their cells as one date and nine floats.
@@ -140,10 +140,12 @@ def weather_csv_load(
     The files are those of ``csv_dir``, or of ``weather.csv`` in the data folder, and start with
     the columns ``line_id`` and ``location_id``. No cell fails the job: an unreadable one becomes
     null and counts in ``bad_cells``. All rows are stored as ``typed_weather``, and those with a bad
-    cell or no date also go, as text, to ``weather_csv_rejects``.
+    cell or no date also go, as text, to ``weather_csv_rejects``. Set ``multiline`` if quoted cells
+    can hold line breaks.
     """
     warehouse, keys = Warehouse(spark, warehouse_dir), ("line_id", "location_id")
-    lines = weather_csv.read_cells(spark, csv_dir or f"{data_dir}/weather.csv", *keys)
+    folder = csv_dir or f"{data_dir}/weather.csv"
+    lines = weather_csv.read_cells(spark, folder, *keys, multiline=multiline)
     typed = materialize(weather_csv.type_cells(lines))
     rejects = typed.where(F.isnotnull("raw")).select(*keys, "raw.*", "bad_cells")
     stored, _ = concurrently(

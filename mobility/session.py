@@ -1,4 +1,4 @@
-"""Spark sessions, and the settings that the jobs take from them."""
+"""Spark sessions, and the shared folder in which jobs keep their intermediate results."""
 
 import atexit
 import shutil
@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -58,6 +58,12 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, into the shared folder, where they outlive any executor."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:

@@ -32,13 +32,15 @@ def read_days(spark: SparkSession, path: str, declared: StructType) -> DataFrame
     return reader.csv(path)
 
 
-def read_cells(spark: SparkSession, path: str, *keys: str) -> DataFrame:
+def read_cells(spark: SparkSession, path: str, *keys: str, multiline: bool = False) -> DataFrame:
     """Read files of unknown quality: whole-number ``keys``, then the ``CELLS`` as text.
 
-    Quoted cells may span lines, so each file is read by one task.
+    With ``multiline``, quoted cells may span lines, but a file can no longer be split over tasks.
     """
     as_text = schema(**dict.fromkeys((*keys, *CELLS), StringType()))
-    reader = spark.read.schema(as_text).options(**_DIALECT, enforceSchema=False, multiLine=True)
+    reader = spark.read.schema(as_text).options(
+        **_DIALECT, enforceSchema=False, multiLine=multiline
+    )
     return reader.csv(path).withColumns({key: F.col(key).try_cast("bigint") for key in keys})
 
 

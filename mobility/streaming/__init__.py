@@ -1,8 +1,7 @@
 """Structured Streaming jobs.
 
-A feed is the folder ``<table>.parquet`` in ``landing_dir``, or in the data folder if none is
-given. A job works through the files that have landed there since its last run, in several
-micro-batches, and returns its stored table.
+Files land in ``landing_dir``, which by default is the input table's own folder. A job works through
+those that have landed since its last run, in several micro-batches, and returns its stored table.
 
 Stream checkpoints lie in the warehouse beside the tables, so a run with the same ``warehouse_dir``
 resumes where the last one stopped. Every batch write can be repeated without effect, and no job

@@ -8,7 +8,6 @@ from mobility.functions.dates import month_of
 from mobility.operators import answers, questions
 from mobility.operators import requests as rq
 from mobility.schemas import REQUESTS, schema
-from mobility.sources.inputs import Inputs
 from mobility.streaming.runner import StreamJob, stamped
 
 _ANSWERS = schema(
@@ -32,8 +31,8 @@ def stream_request_answers(
     A request gets one row per hour with matching trips, or else a single row with hour ``none``
     whose status gives the reason. A batch makes one pass over the trip months that it asks about.
     """
-    job = StreamJob(spark, landing_dir or data_dir, warehouse_dir)
-    trips = Inputs(spark, data_dir).trips()
+    job = StreamJob(spark, data_dir, warehouse_dir)
+    trips = job.inputs.trips()
     answered = job.batch_log("live_request_answers", _ANSWERS)
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
@@ -41,7 +40,7 @@ def stream_request_answers(
         tables = answers.all_tables(asked, answers.hourly_figures(asked, trips))
         answered.replace(stamped(tables, batch_id), rebalance=False)
 
-    job.run("live_request_answers", job.feed("requests", REQUESTS), store_batch)
+    job.run("live_request_answers", job.feed("requests", REQUESTS, landing_dir), store_batch)
     return answered.read().drop("batch_id")
 
 
@@ -57,14 +56,14 @@ def stream_request_status_windows(
     A window lasts an hour, and one starts every quarter of an hour. They are kept in
     ``live_request_windows``. A window's set of days is bounded by the days that may be asked about.
     """
-    job = StreamJob.with_state(spark, landing_dir or data_dir, warehouse_dir)
+    job = StreamJob.with_state(spark, data_dir, warehouse_dir)
     figures = {
         "request_count": F.count("*"),
         "rejected_count": F.count_if(~rq.is_valid()),
         "distinct_dates": F.size(F.collect_set("trip_date")).cast("bigint"),
     }
     windows = (
-        rq.validate(job.feed("requests", REQUESTS))
+        rq.validate(job.feed("requests", REQUESTS, landing_dir))
         .groupBy(F.window("received_at", "60 minutes", "15 minutes"))
         .agg(*[figure.alias(name) for name, figure in figures.items()])
         .select(F.col("window.start").alias("window_start"), *figures)

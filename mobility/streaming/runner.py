@@ -9,14 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
-from mobility.operators.staging import materialize
 from mobility.schemas import schema
-from mobility.session import derived_session
+from mobility.session import derived_session, materialize
 from mobility.sources.files import Folder
 from mobility.sources.inputs import Inputs
 from mobility.sources.warehouse import PartitionedTable, Warehouse
 
-# A backlog is worked off in about this many batches, as long as none gets too many files.
+# A first run cuts its backlog into this many batches, or more if they would get too many files.
 _BATCHES = 3
 _MAX_FILES_PER_BATCH = 10_000
 
@@ -27,15 +26,13 @@ _MAX_STATE_PARTITIONS = 64
 class StreamJob:
     """The session, feeds, tables and checkpoints of one run of a streaming job."""
 
-    def __init__(self, spark: SparkSession, landing_dir: str, warehouse_dir: str | None):
+    def __init__(self, spark: SparkSession, data_dir: str, warehouse_dir: str | None):
         self.spark = spark
+        self.inputs = Inputs(spark, data_dir)
         self.warehouse = Warehouse(spark, warehouse_dir)
-        self._landing = Inputs(spark, landing_dir)
 
     @classmethod
-    def with_state(
-        cls, spark: SparkSession, landing_dir: str, warehouse_dir: str | None
-    ) -> StreamJob:
+    def with_state(cls, spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> StreamJob:
         """A job that keeps running totals in Spark's state store.
 
         Spark opens one store per shuffle partition for the life of the checkpoint. That number
@@ -43,11 +40,11 @@ class StreamJob:
         """
         partitions = min(spark.sparkContext.defaultParallelism, _MAX_STATE_PARTITIONS)
         session = derived_session(spark, {"spark.sql.shuffle.partitions": str(partitions)})
-        return cls(session, landing_dir, warehouse_dir)
+        return cls(session, data_dir, warehouse_dir)
 
-    def feed(self, table: str, declared: StructType) -> DataFrame:
-        """The files that land for a table, as a stream."""
-        path = self._landing.path(table)
+    def feed(self, table: str, declared: StructType, landing_dir: str | None) -> DataFrame:
+        """The files that land in ``landing_dir``, or else in the input table, as a stream."""
+        path = str(landing_dir or self.inputs.path(table))
         files = len(self.spark.read.schema(declared).parquet(path).inputFiles())
         reader = self.spark.readStream.schema(declared).options(
             maxFilesPerTrigger=min(math.ceil(files / _BATCHES) or 1, _MAX_FILES_PER_BATCH),

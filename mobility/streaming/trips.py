@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from mobility.functions.dates import HOURS_PER_DAY, hour_label, month_of
 from mobility.functions.money import mean_fare
 from mobility.operators import trip_store
-from mobility.operators.staging import materialize
 from mobility.operators.trips import (
     count_trips,
     counted_trips,
@@ -19,8 +18,7 @@ from mobility.operators.trips import (
     with_fare,
 )
 from mobility.schemas import DAILY_WEATHER, ROUTE, TRIP_DELIVERIES, TRIPS, WEATHER_VARIABLES
-from mobility.session import concurrently
-from mobility.sources.inputs import Inputs
+from mobility.session import concurrently, materialize
 from mobility.streaming import deliveries
 from mobility.streaming.runner import StreamJob, stamped, with_batch_id
 
@@ -37,8 +35,8 @@ def stream_daily_counts(
     Every arriving row is added to ``landed_trips`` under its file month. The counts are kept in
     ``live_daily_counts``.
     """
-    job = StreamJob.with_state(spark, landing_dir or data_dir, warehouse_dir)
-    trips = job.feed("trips", TRIPS)
+    job = StreamJob.with_state(spark, data_dir, warehouse_dir)
+    trips = job.feed("trips", TRIPS, landing_dir)
     landed = job.batch_log("landed_trips", TRIPS, "file_month")
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
@@ -66,9 +64,10 @@ def stream_hourly_counts_deduplicated(
     trip would outgrow a state store, so their fingerprints lie in the table ``seen_trips``, from
     which a batch recounts just the days that it touches.
     """
-    job = StreamJob(spark, landing_dir or data_dir, warehouse_dir)
+    job = StreamJob(spark, data_dir, warehouse_dir)
     hour = ["file_month", "pickup_date", "hour"]
-    prints = counted_trips(job.feed("trips", TRIPS)).select(*hour, *_fingerprint(TRIPS.names))
+    trips = job.feed("trips", TRIPS, landing_dir)
+    prints = counted_trips(trips).select(*hour, *_fingerprint(TRIPS.names))
 
     def count_distinct(rows: DataFrame) -> DataFrame:
         distinct = rows.select(*prints.columns).distinct()
@@ -101,14 +100,14 @@ def stream_route_cheapest_hour(
     A route's state is the fare sum and count of all 24 hours, so that an hour can lose its place
     to one that the batch did not touch.
     """
-    job = StreamJob.with_state(spark, landing_dir or data_dir, warehouse_dir)
+    job = StreamJob.with_state(spark, data_dir, warehouse_dir)
     keys = ["file_month", *ROUTE]
     in_hour = [F.expr(f"if(hour = {hour}, cents, null)") for hour in range(HOURS_PER_DAY)]
     sums, counts = F.array(*map(F.sum, in_hour)), F.array(*map(F.count, in_hour))
     means = F.zip_with(sums, counts, mean_fare)
     lowest = F.array_min("means")
     routes = (
-        with_fare(routed_trips(job.feed("trips", TRIPS)))
+        with_fare(routed_trips(job.feed("trips", TRIPS, landing_dir)))
         .groupBy(*keys)
         .agg(F.count("*").alias("fare_count"), means.alias("means"))
         .select(
@@ -135,10 +134,10 @@ def stream_month_deliveries(
     a month overwrites it, more rows of the stored issue are added, and an older issue is ignored.
     Returns the store's control totals per day.
     """
-    job = StreamJob(spark, landing_dir or data_dir, warehouse_dir)
+    job = StreamJob(spark, data_dir, warehouse_dir)
     store = job.warehouse.table(trip_store.TABLE, with_batch_id(TRIP_DELIVERIES), "file_month")
-    deliveries.start_store(store, Inputs(spark, data_dir).trips(), keep)
-    feed = job.feed("trip_deliveries", TRIP_DELIVERIES)
+    deliveries.start_store(store, job.inputs.trips(), keep)
+    feed = job.feed("trip_deliveries", TRIP_DELIVERIES, landing_dir)
     job.run("trip_deliveries", feed, partial(deliveries.apply_batch, store, keep=keep))
     return trip_store.day_totals(store.read())
 
@@ -148,6 +147,7 @@ def stream_tripcount_weather(
     data_dir: str,
     *,
     landing_dir: str | None = None,
+    weather_landing_dir: str | None = None,
     warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Keep ``live_tripcount_weather`` current from a feed of trips and a feed of weather rows.
@@ -155,11 +155,11 @@ def stream_tripcount_weather(
     The feeds are not joined but aggregated together by date, so either side can come first and the
     state is one row per day. A day is published once it has weather and its month has a trip file.
     """
-    job = StreamJob.with_state(spark, landing_dir or data_dir, warehouse_dir)
+    job = StreamJob.with_state(spark, data_dir, warehouse_dir)
     # A stray trip counts on no date, but it does show that its month has a file.
     counted_date = F.when(is_counted(), pickup_date())
-    rides = job.feed("trips", TRIPS).select("file_month", counted_date.alias("date"))
-    weather = job.feed("daily_weather", DAILY_WEATHER).dropna(subset="date")
+    rides = job.feed("trips", TRIPS, landing_dir).select("file_month", counted_date.alias("date"))
+    weather = job.feed("daily_weather", DAILY_WEATHER, weather_landing_dir).dropna(subset="date")
     days = (
         weather.withColumn("file_month", month_of("date"))
         .unionByName(rides, allowMissingColumns=True)

@@ -21,7 +21,7 @@ def stream_weather_upsert(
     Each batch is merged into ``current_weather``, where the latest fetch wins even if an older
     one lands after it. Malformed responses go to ``weather_quarantine``, once each.
     """
-    job = StreamJob(spark, landing_dir or data_dir, warehouse_dir)
+    job = StreamJob(spark, data_dir, warehouse_dir)
     table = weather_store.open_location_weather(job.warehouse)
 
     def store_batch(batch: DataFrame, _: int) -> None:
@@ -31,5 +31,5 @@ def stream_weather_upsert(
             lambda: weather_store.quarantine_malformed(job.warehouse, batch),
         )
 
-    job.run("current_weather", job.feed("weather_series", WEATHER_SERIES), store_batch)
+    job.run("current_weather", job.feed("weather_series", WEATHER_SERIES, landing_dir), store_batch)
     return table.read().select(*LOCATION_DAY, "response_id", *WEATHER_VARIABLES)

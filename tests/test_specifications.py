@@ -17,7 +17,7 @@ RUNNABLE = JOBS | EXAMPLES
 def check(spark, name: str, data_dir: str) -> None:
     job, options = RUNNABLE[name], {}
     if name == "weather_csv_load":
-        options["csv_dir"] = (ScratchFolder(spark) / "weather.csv").path
+        options = {"csv_dir": (ScratchFolder(spark) / "weather.csv").path, "multiline": True}
         write_csv(spark.read.parquet(f"{data_dir}/weather_csv.parquet"), options["csv_dir"])
     assert_meets_specification(job, job(spark, data_dir, **options), data_dir)
 

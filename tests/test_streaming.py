@@ -75,7 +75,7 @@ def test_a_stream_resumes_after_a_stop_in_mid_batch(
 
 def test_a_backlog_is_worked_off_in_several_batches(spark, tmp_path, warehouse):
     for number in range(6):
-        land(tmp_path / "landing", "trips", number, [trip("2024-03-16 10:00")])
+        write_file(tmp_path / "landing" / f"{number}.parquet", "trips", [trip("2024-03-16 10:00")])
     counts = trips.stream_daily_counts(
         spark, tmp_path, landing_dir=tmp_path / "landing", warehouse_dir=warehouse
     )

@@ -9,7 +9,7 @@ from mobility.plans import audits, fares, trip_store
 from mobility.plans.reports import day_hourly_trip_count
 from mobility.schemas import TRIPS
 from mobility.sources.inputs import Inputs
-from mobility.sources.warehouse import Warehouse
+from mobility.sources.warehouse import PartitionedTable, Warehouse
 from tests.support import (
     assert_meets_specification,
     assert_same_rows,
@@ -93,6 +93,17 @@ def test_one_bad_file_fails_the_load_and_changes_nothing(
     ]
 
 
+def test_a_load_that_loses_rows_fails(spark, data, monkeypatch):
+    write = PartitionedTable._write
+
+    def write_without_repeats(table, trips, *options):
+        write(table, trips.distinct(), *options)
+
+    monkeypatch.setattr(PartitionedTable, "_write", write_without_repeats)
+    with pytest.raises(RuntimeError, match="2 rows of 202403 landed, but 1 are stored"):
+        trip_store.trip_month_load(spark, data(trips=[trip("2024-03-16 10:00")] * 2))
+
+
 def test_an_older_issue_that_lands_later_changes_nothing(spark, data, warehouse):
     def apply(*issues: int) -> list[tuple]:
         data_dir = data(
