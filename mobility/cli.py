@@ -16,6 +16,8 @@ from mobility.jobs import JOBS
 from mobility.operators.day_report import RequestRefused
 from mobility.session import build_session
 
+log = logging.getLogger(__name__)
+
 
 def json_file(path: str) -> dict[str, str]:
     """Mappings come from files, which keeps passwords off the command line."""
@@ -63,6 +65,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     job, master, output, show = (options.pop(name) for name in ("job", "master", "output", "show"))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("mobility").setLevel(logging.INFO)
+    if "warehouse_dir" in inspect.signature(JOBS[job]).parameters.keys() - options.keys():
+        log.info("Without --warehouse-dir, nothing is kept beyond this run.")
     try:
         result = JOBS[job](build_session(master), **options)
     except RequestRefused as refusal:

@@ -13,12 +13,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mobility.functions.dates import month_of
+from mobility.functions.dates import HOURS_PER_DAY, month_of
 from mobility.functions.money import TOTALS, fare_totals, merged_totals
-from mobility.functions.zones import is_zone
+from mobility.functions.zones import LAST_ZONE, is_zone
 from mobility.operators import ordering
 from mobility.operators import requests as rq
-from mobility.operators.joins import fits_broadcast
+from mobility.operators.joins import fits_broadcast, look_up
 from mobility.operators.trips import counted_trips, of_months
 from mobility.schemas import ROUTE
 from mobility.session import materialize
@@ -62,31 +62,33 @@ def from_log(requests: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Scope:
-    """How much a set of questions asks for, which decides how its trips are read."""
+    """The distinct questions of some requests and their extent, which decide how trips are read."""
 
+    questions: DataFrame
     months: list[int]
-    route_days: DataFrame
-    route_day_count: int
-    most_on_one_route_day: int
+    route_days: int
+    most_caps: int
     has_citywide: bool
 
     @classmethod
     def of(cls, asked: DataFrame) -> Scope:
-        route_days = asked.where(F.isnotnull("pickup_date")).groupBy(*ROUTE_DAY).count()
+        questions = materialize(asked.select(*QUESTION).dropna(subset="pickup_date").distinct())
         months = (
-            route_days.groupBy(month_of("pickup_date").alias("month"))
+            questions.groupBy(*ROUTE_DAY)
+            .count()
+            .groupBy(month_of("pickup_date").alias("month"))
             .agg(
                 F.count("*").alias("route_days"),
-                F.max("count").alias("most"),
+                F.max("count").alias("most_caps"),
                 F.bool_or(F.col("pulocationid") == CITYWIDE).alias("has_citywide"),
             )
             .collect()
         )
         return cls(
+            questions,
             months=[row.month for row in months],
-            route_days=route_days.drop("count"),
-            route_day_count=sum(row.route_days for row in months),
-            most_on_one_route_day=max((row.most for row in months), default=0),
+            route_days=sum(row.route_days for row in months),
+            most_caps=max((row.most_caps for row in months), default=0),
             has_citywide=any(row.has_citywide for row in months),
         )
 
@@ -94,20 +96,20 @@ class Scope:
         """The counted trips that can match a question, with their ``reach``.
 
         A trip that only a citywide count needs loses its route and reach, so that it is summed
-        up before any shuffle. If the asked routes are too many to broadcast, all keep theirs.
+        up before any shuffle. If the asked routes are too many to broadcast, every route between
+        two valid zones is taken as asked.
         """
         counted = counted_trips(of_months(trips, self.months))
-        if fits_broadcast(self.route_day_count, len(ROUTE_DAY) + 1):
-            asked = F.broadcast(self.route_days.withColumn("is_asked", F.lit(True)))
-            marked = counted.join(asked, list(ROUTE_DAY), "left")
+        if fits_broadcast(self.route_days, column_count=1):
+            asked = self.questions.select(_route_day_number().alias("asked")).distinct()
+            marked = counted.join(F.broadcast(asked), _route_day_number() == F.col("asked"), "left")
         else:
-            marked = counted.withColumn("is_asked", is_zone(ROUTE[0]) & is_zone(ROUTE[1]))
-        marked, is_asked = marked.withColumn("reach", reach("trip_distance")), F.col("is_asked")
+            marked = counted.withColumn("asked", _route_day_number())
+        marked, is_asked = marked.withColumn("reach", reach("trip_distance")), F.isnotnull("asked")
         if not self.has_citywide:
             return marked.where(is_asked)
-        return marked.withColumns(
-            {name: F.when(is_asked, F.col(name)) for name in (*ROUTE, "reach")}
-        )
+        details = {name: F.when(is_asked, F.col(name)) for name in (*ROUTE, "reach")}
+        return marked.withColumns(details)
 
 
 def hourly_totals(asked: DataFrame, trips: DataFrame) -> DataFrame:
@@ -117,7 +119,7 @@ def hourly_totals(asked: DataFrame, trips: DataFrame) -> DataFrame:
     """
     scope = Scope.of(asked)
     by_distance = materialize(scope.trips(trips).groupBy(*_ROUTE_HOUR, "reach").agg(*fare_totals()))
-    totals = _within_caps(asked, by_distance.where(is_zone("pulocationid")), scope)
+    totals = _within_caps(scope, by_distance.where(F.isnotnull("pulocationid")))
     if not scope.has_citywide:
         return totals
     whole_city = {**dict.fromkeys(ROUTE, F.lit(CITYWIDE)), "reach": F.lit(math.nan)}
@@ -125,21 +127,32 @@ def hourly_totals(asked: DataFrame, trips: DataFrame) -> DataFrame:
     return totals.unionByName(citywide.withColumns(whole_city))
 
 
-def _within_caps(asked: DataFrame, by_distance: DataFrame, scope: Scope) -> DataFrame:
+def _within_caps(scope: Scope, by_distance: DataFrame) -> DataFrame:
     """Sort the caps of each route and hour in among its trip distances.
 
     The running total at a cap then covers exactly the trips within it, so the work grows with
     caps plus distances and not with their product.
     """
     hours = by_distance.select(*_ROUTE_HOUR).distinct()
-    caps = asked.select(*QUESTION).distinct().join(hours, list(ROUTE_DAY))
+    many_caps = ordering.is_crowded(scope.most_caps)
+    if many_caps or not ordering.crowded_groups(by_distance, _ROUTE_HOUR).isEmpty():
+        caps = look_up(
+            scope.questions, materialize(hours), ROUTE_DAY, matches_per_key=HOURS_PER_DAY
+        )
+        accumulate = ordering.chunked_running_totals
+    else:
+        caps = scope.questions.join(hours, list(ROUTE_DAY))
+        accumulate = ordering.running_totals
     interleaved = by_distance.withColumn("is_cap", F.lit(False)).unionByName(
         caps.withColumn("is_cap", F.lit(True)), allowMissingColumns=True
     )
-    is_crowded = (
-        ordering.is_crowded(scope.most_on_one_route_day)
-        or not ordering.crowded_groups(by_distance, _ROUTE_HOUR).isEmpty()
-    )
-    accumulate = ordering.chunked_running_totals if is_crowded else ordering.running_totals
     swept = accumulate(interleaved, _ROUTE_HOUR, ["reach", "is_cap"], TOTALS)
     return swept.where(F.col("is_cap") & F.isnotnull("trip_count")).drop("is_cap")
+
+
+def _route_day_number() -> Column:
+    """A day and two valid zones as a single number, the fastest kind of key to look up."""
+    origin, destination = ROUTE
+    day, span = F.unix_date("pickup_date").cast("bigint"), LAST_ZONE + 1
+    number = (day * span + F.col(origin)) * span + F.col(destination)
+    return F.when(is_zone(origin) & is_zone(destination), number)
