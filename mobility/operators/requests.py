@@ -104,8 +104,8 @@ def refusals(bounds: DateBounds) -> dict[str, str]:
     }
 
 
-def rejected(judged: DataFrame, bounds: DateBounds) -> DataFrame:
+def rejected(outcomes: DataFrame, bounds: DateBounds) -> DataFrame:
     """The requests that get no report, as typed, with ``status`` and the asker's ``message``."""
     messages = F.create_map(*[F.lit(part) for pair in refusals(bounds).items() for part in pair])
-    refused = judged.where(~is_valid()).select("request_id", "received_at", *PARAMETERS, "status")
+    refused = outcomes.where(~is_valid()).select("request_id", "received_at", *PARAMETERS, "status")
     return refused.withColumn("message", messages[F.col("status")])

@@ -15,26 +15,33 @@ _PLACEMENTS = (_KEPT, "before_month", "after_month", "no_time")
 
 def file_quality(trips: DataFrame) -> DataFrame:
     """Per month file: where its rows lie in time, and which kept rows would distort reports."""
-    kept = F.col("placement") == _KEPT
     sound = {
         "bad_zone": is_zone("pulocationid") & is_zone("dolocationid"),
         "bad_distance": is_finite("trip_distance") & (F.col("trip_distance") > 0),
         "bad_amount": is_finite("total_amount") & (F.col("total_amount") >= 0),
     }
+    faults = [F.count_if(~is_sound).alias(name) for name, is_sound in sound.items()]
+
+    def total(count: str, placement: str) -> Column:
+        is_there = _placement(F.col("pickup_date")) == placement
+        return F.sum(F.when(is_there, F.col(count)).otherwise(0))
+
     return (
-        trips.withColumn("placement", _placement())
+        trips.groupBy("file_month", pickup_date().alias("pickup_date"))
+        .agg(F.count("*").alias("rows"), *faults)
         .groupBy("file_month")
         .agg(
-            F.count("*").alias("row_count"),
-            *[F.count_if(F.col("placement") == name).alias(name) for name in _PLACEMENTS],
-            *[F.count_if(kept & ~is_sound).alias(name) for name, is_sound in sound.items()],
+            F.sum("rows").alias("row_count"),
+            *[total("rows", placement).alias(placement) for placement in _PLACEMENTS],
+            *[total(fault, _KEPT).alias(fault) for fault in sound],
         )
     )
 
 
 def stray_rows(trips: DataFrame) -> DataFrame:
     """The rows that no report counts, with all their columns and a ``reason``."""
-    return trips.withColumn("reason", _placement()).where(F.col("reason") != _KEPT)
+    strays = trips.where(F.isnull(PICKUP_TIME) | ~is_counted())
+    return strays.withColumn("reason", _placement(pickup_date()))
 
 
 def counts_by_publishing_file(trips: DataFrame) -> DataFrame:
@@ -109,11 +116,10 @@ def delivery_completeness(deliveries: DataFrame, trips: DataFrame) -> DataFrame:
     )
 
 
-def _placement() -> Column:
-    offset = month_of(pickup_date()).cast("bigint") - F.col("file_month")
+def _placement(date: Column) -> Column:
     return (
-        F.when(F.col(PICKUP_TIME).isNull(), "no_time")
-        .when(offset == 0, _KEPT)
-        .when(offset < 0, "before_month")
-        .otherwise("after_month")
+        F.when(date.isNull(), "no_time")
+        .when(month_of(date) < F.col("file_month"), "before_month")
+        .when(month_of(date) > F.col("file_month"), "after_month")
+        .otherwise(_KEPT)
     )

@@ -55,11 +55,10 @@ def daily_weather_backfill(
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
     series = weather_store.of_city(inputs.weather_series())
     days = weather_store.city_days(series, first_date, last_date)
-    staging = (warehouse.root / "daily_weather_backfill.csv").path
-    table, *_ = concurrently(
+    table, staging, _ = concurrently(
         spark,
         lambda: weather_store.open_city_weather(warehouse, inputs.daily_weather()),
-        lambda: weather_csv.write_csv(days, staging),
+        lambda: weather_csv.write_csv(days, warehouse, "daily_weather_backfill"),
         lambda: weather_store.quarantine_malformed(warehouse, series),
     )
     staged = weather_csv.read_days(spark, staging, weather_store.CITY_DAY)
@@ -163,10 +162,10 @@ def weather_csv_export(
 
     Every finite value returns as the same float. Null and non-finite values are empty cells.
     """
-    days = weather_days.current_days(Inputs(spark, data_dir).location_weather(), "location_id")
-    folder = (Warehouse(spark, warehouse_dir).root / "weather_export.csv").path
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
+    days = weather_days.current_days(inputs.location_weather(), "location_id")
     cells = {name: finite_or_null(F.col(name)) for name in WEATHER_VARIABLES}
-    weather_csv.write_csv(days.withColumns(cells), folder)
+    folder = weather_csv.write_csv(days.withColumns(cells), warehouse, "weather_export")
     return weather_csv.read_days(spark, folder, days.schema)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql.types import StringType, StructType
 
 from mobility.functions.text import parse_date, parse_decimal
 from mobility.schemas import WEATHER_VARIABLES, schema
+from mobility.sources.warehouse import Warehouse
 
 CELLS = ("date", *WEATHER_VARIABLES)
 
@@ -21,9 +22,11 @@ _DIALECT = {
 }
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a folder of CSV files, each with a header, in place of an earlier one."""
+def write_csv(rows: DataFrame, warehouse: Warehouse, name: str) -> str:
+    """Write the warehouse's ``<name>.csv`` anew and return its path. Each file has a header."""
+    path = (warehouse.root / f"{name}.csv").path
     rows.write.mode("overwrite").options(**_DIALECT).csv(path)
+    return path
 
 
 def read_days(spark: SparkSession, path: str, declared: StructType) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 
 from mobility.jobs import EXAMPLES, JOBS
 from mobility.session import concurrently
-from mobility.sources.files import ScratchFolder
+from mobility.sources.warehouse import Warehouse
 from mobility.sources.weather_csv import write_csv
 from mobility.sql_specs import specification
 from tests.support import assert_meets_specification
@@ -17,8 +17,8 @@ RUNNABLE = JOBS | EXAMPLES
 def check(spark, name: str, data_dir: str) -> None:
     job, options = RUNNABLE[name], {}
     if name == "weather_csv_load":
-        options = {"csv_dir": (ScratchFolder(spark) / "weather.csv").path, "multiline": True}
-        write_csv(spark.read.parquet(f"{data_dir}/weather_csv.parquet"), options["csv_dir"])
+        lines = spark.read.parquet(f"{data_dir}/weather_csv.parquet")
+        options = {"csv_dir": write_csv(lines, Warehouse(spark), "weather"), "multiline": True}
     assert_meets_specification(job, job(spark, data_dir, **options), data_dir)
 
 
