@@ -33,6 +33,7 @@ _OPTION_KINDS = {
     float: {"type": float},
     bool: {"action": argparse.BooleanOptionalAction},
     dt.date: {"type": dt.date.fromisoformat, "metavar": "YYYY-MM-DD"},
+    Sequence[str]: {"nargs": "*"},
     Sequence[int]: {"type": int, "nargs": "+"},
     Mapping[str, str]: {"type": json_file, "metavar": "JSON_FILE"},
     Mapping[str, str] | None: {"type": json_file, "metavar": "JSON_FILE"},

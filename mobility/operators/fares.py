@@ -34,21 +34,6 @@ def cheapest_columns() -> list[Column]:
     ]
 
 
-def fare_cube(trips: DataFrame) -> DataFrame:
-    """``TOTALS`` per day, route and hour. They add up exactly to any coarser period."""
-    cell = ["file_month", "pickup_date", *ROUTE, "hour"]
-    return routed_trips(trips).groupBy(*cell).agg(*fare_totals())
-
-
-def monthly_route_fares(cube: DataFrame) -> DataFrame:
-    """Roll the fare cube up to one row per month and route."""
-    return (
-        cube.groupBy("file_month", *ROUTE)
-        .agg(F.count("*").alias("cube_cells"), *merged_totals())
-        .select("file_month", *ROUTE, "cube_cells", "trip_count", mean_fare().alias("average_fare"))
-    )
-
-
 def cheapest_hour_per_day(trips: DataFrame) -> DataFrame:
     """Each route's cheapest hour on each day, among the ``hours_compared`` that had a fare."""
     keys = ["pickup_date", *ROUTE]

@@ -77,7 +77,7 @@ def open_location_weather(
     warehouse: Warehouse, history: DataFrame | None = None
 ) -> PartitionedTable:
     """The table with one row per location and day. On first use it starts from ``history``."""
-    table = warehouse.table("current_weather", _LOCATION_TABLE, "weather_month")
+    table = warehouse.table("current_weather", _LOCATION_TABLE, "weather_month", spread_by=["date"])
     if history is not None and not table.partitions():
         days = current_days(history, "location_id").select(
             *ws.LOCATION_DAY, *readings_without_nan()

@@ -10,22 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mobility.functions.dates import hour_label
 from mobility.functions.money import mean_fare, to_dollars
-from mobility.operators import chains, fare_statistics, fares, trip_store
+from mobility.operators import chains, fare_cube, fare_statistics, fares, trip_store
 from mobility.operators.trip_weather import wet_and_dry_days
 from mobility.schemas import ROUTE
 from mobility.sources.inputs import Inputs
 from mobility.sources.warehouse import Warehouse
 
-_CUBE = "fare_cube"
-
 
 def route_hourly_fares(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Store the ``fare_cube``: trips, fare sum and mean fare for every day, route and hour."""
     trips = Inputs(spark, data_dir).trips()
-    cube = Warehouse(spark, warehouse_dir).save_months(_CUBE, fares.fare_cube(trips), trips)
-    return cube.select(
+    cube = fare_cube.open_cube(Warehouse(spark, warehouse_dir))
+    cube.rebuild(fare_cube.cells(trips), source=trips)
+    return cube.read().select(
         "pickup_date",
         *ROUTE,
         hour_label("hour").alias("hour"),
@@ -44,13 +43,12 @@ def fare_cube_refresh(
     Months that the cube lacks are built from the trips table. Then only the delivered months are
     replaced, from their newest issue, which gives the same cube as a full rebuild.
     """
-    inputs = Inputs(spark, data_dir)
-    as_published, deliveries = fares.fare_cube(inputs.trips()), inputs.trip_deliveries()
-    cube = Warehouse(spark, warehouse_dir).table(_CUBE, as_published.schema, "file_month")
-    cube.add_missing(as_published)
+    inputs, cube = Inputs(spark, data_dir), fare_cube.open_cube(Warehouse(spark, warehouse_dir))
+    cube.add_missing(fare_cube.cells(inputs.trips()))
+    deliveries = inputs.trip_deliveries()
     issues = trip_store.newest_issues(deliveries)
-    cube.replace(fares.fare_cube(trip_store.only_issues(deliveries, issues)), covering=issues)
-    return fares.monthly_route_fares(cube.read())
+    cube.replace(fare_cube.cells(trip_store.only_issues(deliveries, issues)), covering=issues)
+    return fare_cube.monthly_route_fares(cube.read())
 
 
 def route_cheapest_hour(spark: SparkSession, data_dir: str) -> DataFrame:

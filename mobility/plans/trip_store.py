@@ -23,15 +23,18 @@ def trip_month_load(
     *,
     warehouse_dir: str | None = None,
     landing_dir: str | None = None,
+    column_types: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Load landed month files into the trip store, and return its control totals per month.
 
     Every row is kept, which the job checks by counting both sides. A loaded month replaces the
     stored one and other months stay. An unreadable file or a missing required column fails the
     load and leaves the store as it was. The files are those of ``landing_dir``, or else the trips
-    table of the data folder.
+    table of the data folder. ``column_types`` names optional columns that they store in another
+    type, as in ``{"passenger_count": "double"}``.
     """
-    landed = read_month_files(spark, landing_dir or Inputs(spark, data_dir).path("trips"))
+    landing = landing_dir or Inputs(spark, data_dir).path("trips")
+    landed = read_month_files(spark, landing, column_types)
     store = trip_store.open_trip_store(Warehouse(spark, warehouse_dir))
     trip_store.load_months(store, landed)
     totals = materialize(trip_store.month_totals(store.read()))

@@ -1,6 +1,7 @@
 """Jobs that decode, store, repair and summarise the weather."""
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -131,19 +132,20 @@ def weather_csv_load(
     data_dir: str,
     *,
     csv_dir: str | None = None,
+    keys: Sequence[str] = ("line_id", "location_id"),
     multiline: bool = False,
     warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Read weather CSV files and type their cells as one date and nine floats.
 
-    The files are those of ``csv_dir``, or of ``weather.csv`` in the data folder, and start with
-    the columns ``line_id`` and ``location_id``. No cell fails the job: an unreadable one becomes
-    null and counts in ``bad_cells``. All rows are stored as ``typed_weather``, and those with a bad
-    cell or no date also go, as text, to ``weather_csv_rejects``. Set ``multiline`` if quoted cells
-    can hold line breaks.
+    The files are those of ``csv_dir``, or of ``weather.csv`` in the data folder. They start with
+    the whole-number columns ``keys``, if any. Set ``multiline`` if quoted cells can span lines.
+
+    No cell fails the job: an unreadable one becomes null and counts in ``bad_cells``. All rows are
+    stored as ``typed_weather``, and those with a bad cell or no date also go, as text, to
+    ``weather_csv_rejects``.
     """
-    warehouse, keys = Warehouse(spark, warehouse_dir), ("line_id", "location_id")
-    folder = csv_dir or f"{data_dir}/weather.csv"
+    warehouse, folder = Warehouse(spark, warehouse_dir), csv_dir or f"{data_dir}/weather.csv"
     lines = weather_csv.read_cells(spark, folder, *keys, multiline=multiline)
     typed = materialize(weather_csv.type_cells(lines))
     rejects = typed.where(F.isnotnull("raw")).select(*keys, "raw.*", "bad_cells")

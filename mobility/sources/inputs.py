@@ -23,7 +23,8 @@ class Inputs:
         return str(self._elsewhere.get(table) or f"{self._data_dir}/{table}.parquet")
 
     def read(self, table: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.path(table))
+        """Exactly the declared columns, whatever else the table is partitioned by."""
+        return self.spark.read.schema(schema).parquet(self.path(table)).selectExpr(*schema.names)
 
     def trips(self) -> DataFrame:
         """Plain Parquet, or a trip store without its retired months."""

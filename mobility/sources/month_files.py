@@ -1,8 +1,10 @@
 """Landed month files, checked while they are read."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
 from mobility.schemas import TRIPS
 
@@ -19,34 +21,40 @@ _REQUIRED_COLUMNS = {
 _MONTH_IN_FILE_NAME = r"(?:^|[^0-9])([0-9]{4}-?(?:0[1-9]|1[0-2]))\.parquet$"
 
 
-def read_month_files(spark: SparkSession, landing: str) -> DataFrame:
+def read_month_files(
+    spark: SparkSession, landing: str, column_types: Mapping[str, str] | None = None
+) -> DataFrame:
     """The trips in a landing folder, with the declared schema and column names in any case.
 
     A row's month is its ``file_month`` column or partition. Failing that, it is the month that
     ends the file's name, as in ``trips_2024-03.parquet`` or ``202403.parquet``. Optional columns
-    that a file lacks are null. Whatever action reads an unreadable file, a file without a month
-    or a file without a required column fails and names the file.
+    that a file lacks are null, and ``column_types`` gives the SQL type of those that the files
+    store differently. Whatever action reads an unreadable file, a file without a month or a file
+    without a required column fails and names the file.
     """
-    schema = StructType([_with_default(field) for field in TRIPS.fields])
+    stored_as = {
+        name.lower(): DataType.fromDDL(kind) for name, kind in (column_types or {}).items()
+    }
+    if others := set(stored_as) - (set(TRIPS.names) - set(_REQUIRED_COLUMNS)):
+        raise ValueError(f"only optional trip columns can have another type, not {sorted(others)}")
+    schema = StructType([_as_stored(field, stored_as) for field in TRIPS])
     reader = spark.read.schema(schema).options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
-    files = reader.parquet(landing)
 
-    in_name = F.regexp_extract("_metadata.file_name", _MONTH_IN_FILE_NAME, 1)
-    checked = {
-        "file_month": F.coalesce(
-            "file_month", F.translate(in_name, "-", "").try_cast("int"), _refusal("names no month")
-        )
-    }
+    columns = {field.name: F.col(field.name).cast(field.dataType) for field in TRIPS}
+    in_name = F.translate(F.regexp_extract("_metadata.file_name", _MONTH_IN_FILE_NAME, 1), "-", "")
+    columns["file_month"] = F.coalesce(
+        columns["file_month"], in_name.try_cast("int"), _refusal("names no month")
+    )
     for name, default in _REQUIRED_COLUMNS.items():
         lacking = F.when(F.col(name) == F.expr(default), _refusal(f"lacks the column {name}"))
-        checked[name] = lacking.otherwise(F.col(name))
-    return files.select([checked.get(name, F.col(name)).alias(name) for name in TRIPS.names])
+        columns[name] = lacking.otherwise(F.col(name))
+    return reader.parquet(landing).select([value.alias(name) for name, value in columns.items()])
 
 
-def _with_default(field: StructField) -> StructField:
+def _as_stored(field: StructField, stored_as: Mapping[str, DataType]) -> StructField:
     default = _REQUIRED_COLUMNS.get(field.name)
     metadata = {"EXISTS_DEFAULT": default} if default else None
-    return StructField(field.name, field.dataType, metadata=metadata)
+    return StructField(field.name, stored_as.get(field.name, field.dataType), metadata=metadata)
 
 
 def _refusal(problem: str) -> Column:

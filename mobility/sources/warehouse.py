@@ -32,13 +32,14 @@ class PartitionedTable:
     and batch numbers are, and are handled as Python lists.
 
     Writes take ``rebalance``, which gathers the rows into files of even size and splits a large
-    partition over many tasks. It costs a shuffle, so turn it off for as many rows as there are
-    trips.
+    partition over many tasks, by the columns ``spread_by`` if there are any. It costs a shuffle,
+    so turn it off for as many rows as there are trips. Within a file, rows follow ``sort_by``.
     """
 
     folder: Folder
     schema: StructType
     partition_by: Sequence[str]
+    spread_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
     scratch: ScratchFolder | None = None
 
@@ -84,6 +85,11 @@ class PartitionedTable:
             if self._partition(value).any_file_name() == name:
                 self.drop([value])
 
+    def rebuild(self, rows: DataFrame, source: DataFrame, *, rebalance: bool = True) -> None:
+        """Replace every partition that ``source`` has by what ``rows`` derived from it."""
+        covering = self.partitions_of(source) if self.partitions() else ()
+        self.replace(rows, covering, rebalance=rebalance)
+
     def add_missing(self, rows: DataFrame, *, rebalance: bool = True) -> None:
         """Write those partitions of ``rows`` that the table neither holds nor has retired."""
         known = sorted(self._listed())
@@ -125,7 +131,7 @@ class PartitionedTable:
     def _write(self, rows: DataFrame, mode: str, rebalance: bool) -> None:
         rows = rows.to(self.schema)
         if rebalance:
-            rows = rows.hint("rebalance", *self.partition_by)
+            rows = rows.hint("rebalance", *self.partition_by, *self.spread_by)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
@@ -145,14 +151,19 @@ class Warehouse:
         self.root = self._scratch or Folder(spark, root)
 
     def table(
-        self, name: str, schema: StructType, *partition_by: str, sort_by: Sequence[str] = ()
+        self, name: str, schema: StructType, *partition_by: str, **layout: Sequence[str]
     ) -> PartitionedTable:
-        """Open a partitioned table, which is empty if it has never been written."""
+        """Open a partitioned table, which is empty if it has never been written.
+
+        ``layout`` may give its ``spread_by`` and ``sort_by``.
+        """
         folder = self._folder(name)
         if folder.is_file() or folder.glob("*.parquet"):
             raise ValueError(f"{folder.path} holds a table without partitions; it is left as it is")
         folder.create()
-        return PartitionedTable(folder, schema.toNullable(), partition_by, sort_by, self._scratch)
+        return PartitionedTable(
+            folder, schema.toNullable(), partition_by, scratch=self._scratch, **layout
+        )
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as a whole table, in place of an earlier one, and read them back.
@@ -170,13 +181,9 @@ class Warehouse:
     def save_months(
         self, name: str, rows: DataFrame, source: DataFrame, *, rebalance: bool = True
     ) -> DataFrame:
-        """Store what was derived from the month files in ``source`` and read the table back.
-
-        Each ``file_month`` of ``source`` is replaced; months stored by other runs stay.
-        """
+        """Store by ``file_month`` what was derived from ``source``, and read the table back."""
         table = self.table(name, rows.schema, "file_month")
-        covering = table.partitions_of(source) if table.partitions() else ()
-        table.replace(rows, covering, rebalance=rebalance)
+        table.rebuild(rows, source, rebalance=rebalance)
         return table.read()
 
     def _folder(self, name: str) -> Folder:

@@ -21,7 +21,7 @@ from tests.support import (
 )
 
 
-def land(path, pickups: list[str], without: str | None = None) -> None:
+def land(path, pickups: list[str], without: str | None = None, **further: list) -> None:
     """A month file as published: few columns, mixed case, narrow integers, no month column."""
     columns = {
         "TPEP_PICKUP_DATETIME": pa.array([moment(pickup) for pickup in pickups]),
@@ -29,6 +29,7 @@ def land(path, pickups: list[str], without: str | None = None) -> None:
         "DOLocationID": pa.array([None] * len(pickups), pa.int32()),
         "Trip_Distance": [1.0] * len(pickups),
         "total_amount": [10.0] * len(pickups),
+        **further,
     }
     columns.pop(without, None)
     path.parent.mkdir(exist_ok=True)
@@ -93,6 +94,15 @@ def test_one_bad_file_fails_the_load_and_changes_nothing(
     ]
 
 
+def test_a_column_of_another_type_is_loaded_once_that_is_declared(spark, tmp_path, warehouse):
+    land(tmp_path / "trips.parquet" / "202403.parquet", ["2024-03-16 10:00"], RatecodeID=[2.0])
+    with pytest.raises(Exception, match="202403.parquet"):
+        trip_store.trip_month_load(spark, tmp_path, warehouse_dir=warehouse)
+    as_double = {"RatecodeID": "double"}
+    trip_store.trip_month_load(spark, tmp_path, warehouse_dir=warehouse, column_types=as_double)
+    assert rows(Inputs(spark, warehouse).trips(), "ratecodeid") == [(2,)]
+
+
 def test_a_load_that_loses_rows_fails(spark, data, monkeypatch):
     write = PartitionedTable._write
 

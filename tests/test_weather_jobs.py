@@ -135,6 +135,15 @@ def test_csv_files_are_typed_and_bad_rows_rejected_as_text(spark, tmp_path, ware
     ]
 
 
+def test_the_backfills_staged_files_can_be_loaded_as_csv(spark, data, warehouse):
+    data_dir = data(weather_series=[response(1, "2024-01-02", [0.1, NAN])])
+    examples.daily_weather_backfill(spark, data_dir, warehouse_dir=warehouse)
+    staged = str(warehouse / "daily_weather_backfill.csv")
+    typed = weather.weather_csv_load(spark, data_dir, csv_dir=staged, keys=[])
+    stored = Inputs(spark, warehouse).daily_weather().drop("load_seq")
+    assert typed.count() == 2 and rows(typed, *stored.columns) == rows(stored)
+
+
 def test_exported_files_have_a_header_and_empty_cells(spark, data, warehouse):
     data_dir = data(
         location_weather=[reading(1, "2024-01-02", NAN, location_id=4, temperature_2m_max=0.1)]
