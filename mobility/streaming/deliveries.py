@@ -19,7 +19,7 @@ def apply_batch(store: PartitionedTable, batch: DataFrame, batch_id: int, keep:
 
     A newer issue replaces its month and more rows of the stored issue are appended. Rows carry
     the batch that brought them. If a month has some from this very batch, an earlier attempt was
-    cut short, and the month is rewritten without them.
+    cut short, and the month is rewritten without them. So it is if a batch job stored the issue.
     """
     arriving = trip_store.newest_issues(batch)
     retained = trip_store.newest_months({*store.partitions(), *arriving}, keep)
@@ -32,14 +32,14 @@ def apply_batch(store: PartitionedTable, batch: DataFrame, batch_id: int, keep:
         stored_issue, last_batch = stored.get(month, (None, None))
         if stored_issue is None or issue > stored_issue:
             newer[month] = issue
-        elif issue == stored_issue and last_batch == batch_id:
+        elif issue == stored_issue and last_batch in (batch_id, None):
             resumed[month] = issue
         elif issue == stored_issue:
             continued[month] = issue
 
     rows = stamped(batch, batch_id)
     if newer or resumed:
-        earlier = store.read(resumed).where(~F.col("batch_id").eqNullSafe(batch_id))
+        earlier = store.read(resumed).where(F.col("batch_id") < batch_id)
         rewritten = trip_store.only_issues(rows, newer | resumed).unionByName(earlier)
         store.replace(rewritten, rebalance=False)
     if continued:

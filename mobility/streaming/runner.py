@@ -51,8 +51,10 @@ class StreamJob:
             # By default Spark ignores a file that is a week older than the newest one it has seen.
             maxFileAge="36500d",
         )
-        # Spark streams a single file only if a pattern names it.
-        return reader.parquet(f"{path}*" if Folder(self.spark, path).is_file() else path)
+        if Folder(self.spark, path).is_file():
+            # Spark streams a single file only if a pattern names it.
+            path = f"{path[:-1]}[{path[-1]}]"
+        return reader.parquet(path)
 
     def run(
         self,

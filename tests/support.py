@@ -126,15 +126,16 @@ def write_tables(folder: Path, **rows: Iterable[dict]) -> str:
 
 def query(data_dir: str, statement: str) -> pa.Table:
     """Run SQL on DuckDB over the tables of a data folder."""
+    statement = with_definitions(statement)
     with duckdb.connect() as database:
-        for table in TABLES:
+        for table in [name for name in TABLES if name in statement]:
             path = Path(data_dir) / f"{table}.parquet"
             database.register(table, pq.read_table(path))
             # Filters on NaN behave in a table as in SQL, which they do not in an Arrow scan.
             database.execute(f"CREATE TABLE loaded AS FROM {table}")
             database.unregister(table)
             database.execute(f"ALTER TABLE loaded RENAME TO {table}")
-        return database.sql(with_definitions(statement)).to_arrow_table()
+        return database.sql(statement).to_arrow_table()
 
 
 def rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:

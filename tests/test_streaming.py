@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from mobility.plans.trip_store import trip_month_overwrite
 from mobility.sources.warehouse import Warehouse
 from mobility.streaming import requests, trips, weather
 from tests import awkward
@@ -84,6 +85,12 @@ def test_a_backlog_is_worked_off_in_several_batches(spark, tmp_path, warehouse):
     assert rows(batches) == [(0, 2), (1, 2), (2, 2)]
 
 
+def test_streaming_what_the_batch_job_has_applied_doubles_nothing(spark, awkward_data, warehouse):
+    trip_month_overwrite(spark, awkward_data, warehouse_dir=warehouse)
+    stored = trips.stream_month_deliveries(spark, awkward_data, warehouse_dir=warehouse)
+    assert_meets_specification(trips.stream_month_deliveries, stored, awkward_data)
+
+
 def test_deliveries_overwrite_continue_or_are_ignored(spark, tmp_path, warehouse):
     data_dir = tmp_path / "data"
     land(data_dir, "trip_deliveries", 0, [])
