@@ -28,6 +28,11 @@ _STORM_GUSTS = 75.0
 # of its trips are expected on that weekday.
 _SHARE_PRIOR_TRIPS = 150.0
 
+# However large its crowd, one day teaches the forecaster no more than this many usual days.
+_CROWD_WEIGHT_IN_DAYS = 2.0
+
+_RIDGE_PENALTY = 0.3
+
 _WEEKDAYS = range(1, 8)
 
 
@@ -91,15 +96,22 @@ class DemandForecaster:
     @classmethod
     def fit(cls, zone_days: DataFrame, weather: DataFrame) -> DemandForecaster:
         """Learn from ``trip_count`` per ``pulocationid`` and ``pickup_date``."""
+        totals = zone_days.groupBy("pickup_date").agg(F.sum("trip_count").alias("trips"))
+        usual_trips = totals.agg(F.median("trips")).scalar()
+        weight = F.least(F.lit(1.0), usual_trips * _CROWD_WEIGHT_IN_DAYS / F.col("trips"))
         features = _day_features()
         days = materialize(
-            zone_days.groupBy("pickup_date")
-            .agg(F.sum("trip_count").alias("trips"))
+            totals.withColumn("weight", weight)
+            .withColumn("trips", F.col("trips") * F.col("weight"))
             .join(weather, "pickup_date", "left")
             .withColumns({**features, "log_trips": F.log("trips")})
         )
-        city = LinearModel.fit(days, list(features), "log_trips", penalty=0.3)
-        return cls(city, _weekday_shares(zone_days, days))
+        city = LinearModel.fit(days, list(features), "log_trips", _RIDGE_PENALTY)
+        # One row per calendar day is broadcast.
+        weighted = zone_days.join(F.broadcast(days), "pickup_date").withColumn(
+            "trip_count", F.col("trip_count") * F.col("weight")
+        )
+        return cls(city, _weekday_shares(weighted, days))
 
     @classmethod
     def load(cls, warehouse: Warehouse) -> DemandForecaster:

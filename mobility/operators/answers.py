@@ -42,7 +42,7 @@ def citywide_counts(asked: DataFrame, trips: DataFrame) -> DataFrame:
 
 def count_tables(asked: DataFrame, figures: DataFrame) -> DataFrame:
     """One row per date-only request and hour with trips."""
-    # One row per hour of the calendar.
+    # One row per hour of the calendar is broadcast.
     counts = figures.where(F.col("pulocationid") == CITYWIDE)
     answered = asked.where(rq.asks_for_counts()).join(F.broadcast(counts), "pickup_date")
     return answered.select("request_id", "hour", "trip_count")

@@ -95,7 +95,8 @@ def peak_hours(trips: DataFrame) -> DataFrame:
     """Each zone's busiest sixty minutes of each month, beside its busiest clock hour.
 
     Each block of a few hours is searched by itself, from its own pickups and a copy of those of
-    the hour after it. So even the busiest zone is spread over hundreds of groups.
+    the hour after it. So even the busiest zone is spread over hundreds of groups, in which all
+    pickups of the same moment are one row.
     """
     zone_month = ["file_month", "pulocationid"]
     since_year_one = f"({PICKUP_TIME} - TIMESTAMP_NTZ '0001-01-01') div INTERVAL 1 MICROSECOND"

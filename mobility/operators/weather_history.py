@@ -97,6 +97,7 @@ def _joined_up(pieces: DataFrame) -> DataFrame:
 
     runs_on = F.col("runs_on")
     opened = F.col("versions") - runs_on.cast("int")
+    opened_earlier = F.coalesce(F.sum(opened).over(earlier), F.lit(0))
     first_change = F.when(runs_on, F.col("first.valid_to")).otherwise(F.col("first.valid_from"))
     borders = (
         pieces.groupBy(*part)
@@ -109,9 +110,7 @@ def _joined_up(pieces: DataFrame) -> DataFrame:
         .select(
             *part,
             runs_on,
-            (F.coalesce(F.sum(opened).over(earlier), F.lit(0)) - runs_on.cast("int")).alias(
-                "shift"
-            ),
+            (opened_earlier - runs_on.cast("int")).alias("shift"),
             F.min(first_change).over(later).alias("next_change"),
         )
     )

@@ -79,10 +79,8 @@ def open_location_weather(
     """The table with one row per location and day. On first use it starts from ``history``."""
     table = warehouse.table("current_weather", _LOCATION_TABLE, "weather_month", spread_by=["date"])
     if history is not None and not table.partitions():
-        days = current_days(history, "location_id").select(
-            *ws.LOCATION_DAY, *readings_without_nan()
-        )
-        table.replace(_with_month(days))
+        days = current_days(history, "location_id")
+        table.replace(_with_month(days.select(*ws.LOCATION_DAY, *readings_without_nan())))
     return table
 
 

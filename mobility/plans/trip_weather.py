@@ -39,7 +39,9 @@ def monthly_tripcount_weather(
     ``zero_fill`` stores 0 instead of null for a day without trips.
     """
     inputs, table = Inputs(spark, data_dir), open_monthly_table(Warehouse(spark, warehouse_dir))
-    months = [month_number(run_date - dt.timedelta(days=1))] if run_date.day == 1 else []
+    if run_date.day != 1:
+        return table.read([]).drop("file_month")
+    months = [month_number(run_date - dt.timedelta(days=1))]
     build_months(table, months, inputs.daily_weather(), inputs.trips(), zero_fill)
     return table.read(months).drop("file_month")
 

@@ -12,16 +12,8 @@ from tests.support import INF, NAN, day, moment, reading, request, response, tri
 
 _DAYS = [
     *("2023-11-04", "2023-11-05", "2023-11-30", "2023-12-31", "2024-01-01", "2024-01-31"),
-    *(
-        "2024-03-01",
-        "2024-03-02",
-        "2024-03-09",
-        "2024-03-10",
-        "2024-03-16",
-        "2024-03-16",
-        "2024-03-17",
-    ),
-    *("2024-03-31", "2024-04-01", "2024-07-01", "2024-07-04", "2024-07-31"),
+    *("2024-03-01", "2024-03-02", "2024-03-09", "2024-03-10", "2024-03-16", "2024-03-16"),
+    *("2024-03-17", "2024-03-31", "2024-04-01", "2024-07-01", "2024-07-04", "2024-07-31"),
 ]
 _TIMES = [
     *("00:00:00", "00:30:00", "01:00:00", "01:29:59.999999", "01:30:00", "02:00:00", "02:30:00"),
@@ -37,91 +29,33 @@ _MILES = [0.5, 1.0, 1.0, 2.5, 3.0, 3.0000001, 10.0, 25.0, 0.0, -0.0, -1.0, None,
 _READINGS = [0.0, 0.0, 0.5, 1.0, 1.0, 2.5, 7.3, 12.1, 21.0, -0.1, -1.0, -1.0, -5.0, None, NAN, INF]
 
 _DATE_TEXTS = [
-    *[
-        None,
-        "",
-        " ",
-        "2024-03-16",
-        "2024316",
-        "20240230",
-        "00000101",
-        "20240316\n",
-        " 20240316",
-        "２０２４０３１６",
-    ],
-    *["20081231", "20090101", "20240531", "20240601", "99991231", "20240318", "20240215"],
+    *(None, "", " ", "2024-03-16", "2024316", "20240230", "00000101"),
+    *("20240316\n", " 20240316", "２０２４０３１６"),
+    *("20081231", "20090101", "20240531", "20240601", "99991231", "20240318", "20240215"),
 ]
 _ZONE_TEXTS = [
-    None, "", " ", "x", "1.0", "1_0", "1\n", "\t1", "٨٨", "- 1", "0", "-1", "266", "9" * 400, "+-1"
+    *(None, "", " ", "x", "1.0", "1_0", "1\n", "\t1", "٨٨", "- 1"),
+    *("0", "-1", "266", "9" * 400, "+-1"),
 ]
 _CAP_TEXTS = [
-    *[
-        None,
-        None,
-        None,
-        None,
-        "",
-        "3",
-        "3",
-        "3.0",
-        " +3 ",
-        "1",
-        "1.",
-        ".5",
-        "25e-1",
-        "0",
-        "-0",
-        "-1",
-        "1e308",
-    ],
-    *[" ", ".", "3d", "0x10", "1e999", "NaN", "Infinity", "3,5", "3\n", "%s", "7" * 3000 + "x"],
+    *(None, None, None, None, ""),
+    *("3", "3", "3.0", " +3 ", "1", "1.", ".5", "25e-1", "0", "-0", "-1", "1e308"),
+    *(" ", ".", "3d", "0x10", "1e999", "NaN", "Infinity", "3,5", "3\n", "%s", "7" * 3000 + "x"),
 ]
 _CELL_TEXTS = [
-    *[
-        "1.5",
-        "-1",
-        "+2",
-        " 3.25 ",
-        "4.",
-        ".5",
-        "1e3",
-        "1E-2",
-        "0.1",
-        "16777217",
-        "3.4e38",
-        None,
-        "",
-        "  ",
-    ],
-    *["3.5e38", "nan", "inf", "12,5", "3 mm", "1f", "-", '5"', "a\nb", "1\n", "\t1", "\\", "١"],
+    *("1.5", "-1", "+2", " 3.25 ", "4.", ".5", "1e3", "1E-2", "0.1", "16777217", "3.4e38"),
+    *(None, "", "  "),
+    *("3.5e38", "nan", "inf", "12,5", "3 mm", "1f", "-", '5"', "a\nb", "1\n", "\t1", "\\", "١"),
 ]
 _CSV_DATES = [
-    *[
-        "2024-03-10",
-        "2024-02-29",
-        " 2024-01-02 ",
-        "2024-01-02 01:00:00",
-        "2024-01-02T01:00",
-        "2024-01-02 x\ny",
-    ],
-    *["2023-02-29", "2024-1-2", "2024-01-02x", "16/03/2024", "date", " date", "", " ", None],
+    *("2024-03-10", "2024-02-29", " 2024-01-02 "),
+    *("2024-01-02 01:00:00", "2024-01-02T01:00", "2024-01-02 x\ny"),
+    *("2023-02-29", "2024-1-2", "2024-01-02x", "16/03/2024", "date", " date", "", " ", None),
 ]
 _LEGACY_TIMES = [
-    *[
-        "2009-01-05 10:00:00",
-        " 2009-03-08 02:30:00 ",
-        "2008-12-31 23:59:59",
-        "2009-02-29 08:15:00",
-        None,
-        "",
-    ],
-    *[
-        "2009-01-05T10:00:00",
-        "2009-01-05 10:00",
-        "2009-1-5 10:00:00",
-        "2009-01-05 10:61:00",
-        "2009-01-05",
-    ],
+    *("2009-01-05 10:00:00", " 2009-03-08 02:30:00 ", "2008-12-31 23:59:59"),
+    *("2009-02-29 08:15:00", None, "", "2009-01-05T10:00:00", "2009-01-05 10:00"),
+    *("2009-1-5 10:00:00", "2009-01-05 10:61:00", "2009-01-05"),
 ]
 
 

@@ -1,5 +1,6 @@
 """Learned models, by their accuracy on held-out data and the properties of their groupings."""
 
+import datetime as dt
 import math
 import random
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from mobility.models.clusters import cluster
 from mobility.plans import examples, learning
 from mobility.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, query, request, rows, trip
+from tests.support import assert_same_rows, moment, query, request, rows, trip
 
 
 def squared_distances_to_means(points: np.ndarray, labels: np.ndarray) -> np.ndarray:
@@ -49,20 +50,25 @@ def test_demand_forecast_holds_up_against_the_daily_mean(spark, data_root, wareh
     )
 
 
+def test_one_crowd_does_not_take_over_the_forecast(spark, data):
+    dates = [moment("2024-01-01 10:00") + dt.timedelta(days=number) for number in range(182)]
+    steady = [trip(date, route=(zone, 1)) for date in dates for zone in (1, 2)] * 10
+    crowd = [trip("2024-03-16 20:00", route=(1, 1))] * 5000
+    forecast = examples.zone_demand_forecast(spark, data(trips=steady + crowd))
+    assert all(8.5 < predicted < 11.5 for (predicted,) in rows(forecast, "predicted_trips"))
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
 def test_fare_model_halves_the_error_of_the_mean(spark, data_root, warehouse, scale):
     data_dir = str(data_root / scale)
-    usable = """FROM routed WHERE trip_distance > 0 AND trip_distance <= 100
-                              AND total_amount > 0 AND total_amount <= 500"""
-    [(mean,)] = rows(
-        query(
-            data_dir, f"-- uses: routed\nSELECT avg(total_amount) {usable} AND file_month < 202407"
-        )
-    )
-    columns = "tpep_pickup_datetime, pulocationid, dolocationid, trip_distance, total_amount"
-    held_out = rows(
-        query(data_dir, f"-- uses: routed\nSELECT {columns} {usable} AND file_month >= 202407")
-    )
+    statement = """-- uses: routed
+        SELECT tpep_pickup_datetime, pulocationid, dolocationid, trip_distance, total_amount
+        FROM routed
+        WHERE trip_distance > 0 AND trip_distance <= 100
+          AND total_amount > 0 AND total_amount <= 500"""
+    usable, july = rows(query(data_dir, statement)), moment("2024-07-01")
+    mean = np.mean([paid for pickup, *_, paid in usable if pickup < july])
+    held_out = [row for row in usable if row[0] >= july]
 
     scored = rows(examples.fare_prediction(spark, data_dir, warehouse_dir=warehouse))
     assert [row[:5] for row in scored] == held_out
@@ -107,13 +113,11 @@ def test_every_request_without_data_gets_24_estimates(spark, any_data):
     estimates = learning.request_fare_estimates(spark, any_data).toArrow().to_pandas()
 
     by_request = estimates.groupby("request_id")
-    assert by_request.size().to_dict() == by_request.hour.nunique().to_dict() == dict.fromkeys(
-        caps, 24
-    )
+    assert by_request.size().to_dict() == dict.fromkeys(caps, 24)
+    assert (by_request.hour.nunique() == 24).all()
     cheapest = estimates[estimates.is_cheapest]
-    assert sorted(zip(cheapest.request_id, cheapest.estimated_fare)) == list(
-        by_request.estimated_fare.min().items()
-    )
+    lowest = by_request.estimated_fare.min()
+    assert sorted(zip(cheapest.request_id, cheapest.estimated_fare)) == list(lowest.items())
     assert estimates.estimated_fare.between(estimates.low_fare, estimates.high_fare).all()
     for request_id, miles in by_request.assumed_distance.max().items():
         assert caps[request_id] is None or miles <= max(caps[request_id], 0)
