@@ -36,9 +36,14 @@ def ordered_chunks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 def with_previous(rows: DataFrame, order: Sequence[str], column: str, name: str) -> DataFrame:
     """Add ``name``, the value of ``column`` one row earlier in a unique order of all rows."""
     rows = ordered_chunks(rows, order)
-    endings = rows.groupBy("chunk").agg(F.max_by(column, F.struct(*order)).alias("value"))
-    # One row per chunk, so both the window and the broadcast are bounded.
-    carried = endings.select("chunk", F.lag("value").over(Window.orderBy("chunk")).alias("carried"))
+    # One entry per chunk, so both the list and the broadcast are bounded.
+    carried = (
+        rows.groupBy("chunk")
+        .agg(F.max_by(column, F.struct(*order)).alias("last"))
+        .agg(F.sort_array(F.collect_list(F.struct("chunk", "last"))).alias("endings"))
+        .select("endings", F.posexplode("endings.chunk").alias("place", "chunk"))
+        .select("chunk", F.get("endings.last", F.col("place") - 1).alias("carried"))
+    )
     inside = Window.partitionBy("chunk").orderBy(*order)
     previous = F.when(F.row_number().over(inside) == 1, F.col("carried"))
     return (

@@ -102,9 +102,11 @@ def merge_responses(table: PartitionedTable, series: DataFrame) -> list[int]:
         .otherwise("kept")
     )
     # No day has many rows any more, so one shuffle serves both the merge and the layout of files.
-    day = ["weather_month", *ws.LOCATION_DAY]
+    # Months go in hash order, or else one task would write all the sparse early ones.
+    day = ["month_order", "weather_month", *ws.LOCATION_DAY]
     merged = (
         stored.unionByName(fetched)
+        .withColumn("month_order", F.hash("weather_month"))
         .repartitionByRange(*day)
         .groupBy(*day)
         .agg(F.max(reading).alias("newest"), change.alias("change"))

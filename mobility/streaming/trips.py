@@ -79,9 +79,9 @@ def stream_hourly_counts_deduplicated(
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         seen.replace(stamped(batch, batch_id), rebalance=False)
         arrived = seen.read().where(F.col("batch_id") == batch_id)
-        month_by_day = dict(arrived.select("pickup_date", "file_month").distinct().collect())
-        same_months = seen.read(set(month_by_day.values()))
-        same_days = same_months.where(F.col("pickup_date").isin(list(month_by_day)))
+        days = arrived.select("file_month", "pickup_date").distinct().collect()
+        on_those_days = F.col("pickup_date").isin([str(day.pickup_date) for day in days])
+        same_days = seen.read({day.file_month for day in days}).where(on_those_days)
         counts.upsert(materialize(count_distinct(same_days)), ["pickup_date", "hour"])
 
     job.run("live_hourly_counts", prints, store_batch)
