@@ -60,6 +60,13 @@ def open_city_weather(warehouse: Warehouse, history: DataFrame) -> PartitionedTa
     return table
 
 
+def stored_city_weather(warehouse: Warehouse, history: DataFrame) -> DataFrame:
+    """The city's weather as the nightly jobs have left it, or ``history`` if none has run yet."""
+    if warehouse.has_partitions("daily_weather"):
+        return open_city_weather(warehouse, history).read().selectExpr(*DAILY_WEATHER.names)
+    return history
+
+
 def store_city_days(
     table: PartitionedTable, days: DataFrame, since: dt.date, loaded_by: str
 ) -> None:

@@ -1,7 +1,8 @@
 """Jobs that keep tables of trips beside the weather, one partition per month.
 
 In all of them a day without trips has a null count, and a day without weather has no row. The
-first four share the table ``monthly_tripcount_weather``.
+first four share the table ``monthly_tripcount_weather``, and take the city's weather from the
+warehouse once a nightly job has stored it there.
 """
 
 import datetime as dt
@@ -38,11 +39,13 @@ def monthly_tripcount_weather(
     month replaces its partition of ``monthly_tripcount_weather`` and is returned from there.
     ``zero_fill`` stores 0 instead of null for a day without trips.
     """
-    inputs, table = Inputs(spark, data_dir), open_monthly_table(Warehouse(spark, warehouse_dir))
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
+    table = open_monthly_table(warehouse)
     if run_date.day != 1:
         return table.read([]).drop("file_month")
     months = [month_number(run_date - dt.timedelta(days=1))]
-    build_months(table, months, inputs.daily_weather(), inputs.trips(), zero_fill)
+    weather = weather_store.stored_city_weather(warehouse, inputs.daily_weather())
+    build_months(table, months, weather, inputs.trips(), zero_fill)
     return table.read(months).drop("file_month")
 
 
@@ -60,10 +63,12 @@ def monthly_tripcount_weather_backfill(
     A month is in the table either whole or not at all, so a restart only builds those that are
     not there yet. ``rebuild`` builds all of them again. The month files are read in place.
     """
-    inputs, table = Inputs(spark, data_dir), open_monthly_table(Warehouse(spark, warehouse_dir))
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
+    table = open_monthly_table(warehouse)
     months = range(run_date.year * 100 + 1, month_number(run_date))
     due = months if rebuild else set(months).difference(table.partitions())
-    build_months(table, due, inputs.daily_weather(), inputs.trips(), zero_fill)
+    weather = weather_store.stored_city_weather(warehouse, inputs.daily_weather())
+    build_months(table, due, weather, inputs.trips(), zero_fill)
     return table.read(months).drop("file_month")
 
 
@@ -118,8 +123,10 @@ def tripcount_weather_refresh(
     Returns each stored day once, with its last loaded weather. ``refreshed`` marks the delivered
     months, and ``previous_count`` is what a day had as first published.
     """
-    inputs, table = Inputs(spark, data_dir), open_monthly_table(Warehouse(spark, warehouse_dir))
-    weather, trips, deliveries = inputs.daily_weather(), inputs.trips(), inputs.trip_deliveries()
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
+    table = open_monthly_table(warehouse)
+    weather = weather_store.stored_city_weather(warehouse, inputs.daily_weather())
+    trips, deliveries = inputs.trips(), inputs.trip_deliveries()
     unbuilt = set(table.partitions_of(trips)).difference(table.partitions())
     build_months(table, unbuilt, weather, trips)
     issues = trip_store.newest_issues(deliveries)

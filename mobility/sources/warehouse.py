@@ -165,6 +165,10 @@ class Warehouse:
             folder, schema.toNullable(), partition_by, scratch=self._scratch, **layout
         )
 
+    def has_partitions(self, name: str) -> bool:
+        """Whether a partitioned table of this name has been written. Asking creates nothing."""
+        return bool(self._folder(name).glob("*=*"))
+
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as a whole table, in place of an earlier one, and read them back.
 

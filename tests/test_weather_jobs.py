@@ -207,3 +207,21 @@ def test_catch_up_recovers_from_a_stop_and_then_rests(
     files = data_files(warehouse)
     assert_meets_specification(job, job(spark, awkward_data, warehouse_dir=warehouse), awkward_data)
     assert data_files(warehouse) == files
+
+
+def test_catch_up_and_refresh_keep_the_monthly_jobs_table(spark, data, warehouse):
+    data_dir = data(
+        trips=[trip("2024-01-05 10:00"), trip("2024-02-05 10:00")],
+        trip_deliveries=[trip("2024-02-05 10:00", delivery_no=1)] * 3,
+        daily_weather=[reading(1, "2024-01-05")],
+        weather_series=[response(1, "2024-02-05", [2.0])],
+    )
+
+    def stored_counts() -> list[tuple]:
+        table = Warehouse(spark, warehouse).load("monthly_tripcount_weather")
+        return rows(table, "file_month", "trip_count")
+
+    examples.nightly_catch_up(spark, data_dir, warehouse_dir=warehouse)
+    assert stored_counts() == [(202401, 1), (202402, 1)]
+    trip_weather.tripcount_weather_refresh(spark, data_dir, warehouse_dir=warehouse)
+    assert stored_counts() == [(202401, 1), (202402, 3)]
