@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField, StructType
 
 from mobility.operators.ordering import crowded_groups
 from mobility.session import materialize
@@ -69,7 +69,7 @@ def _measure(lookup: DataFrame) -> tuple[int, int]:
     varying = [
         _content_bytes(field)
         for field in lookup.schema
-        if isinstance(field.dataType, StringType | ArrayType)
+        if isinstance(field.dataType, StringType | BinaryType | ArrayType)
     ]
     row_bytes = sum(varying, fixed)
     [(total, widest)] = lookup.agg(F.sum(row_bytes), F.max(row_bytes)).collect()
@@ -77,8 +77,8 @@ def _measure(lookup: DataFrame) -> tuple[int, int]:
 
 
 def _content_bytes(field: StructField) -> Column:
-    """The size of a text, or of an array of numbers or of flat structs."""
-    if isinstance(field.dataType, StringType):
+    """The size of a text, of bytes, or of an array of numbers or of flat structs."""
+    if isinstance(field.dataType, StringType | BinaryType):
         size = F.octet_length(field.name)
     else:
         element = field.dataType.elementType
