@@ -4,19 +4,36 @@ Measuring evaluates the lookup, so materialize one that is costly to compute.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField, StructType
 
 from mobility.operators.ordering import crowded_groups
-from mobility.session import materialize
+from mobility.session import materialize, materialize_observing
 
 # The most data that is ever sent to every executor.
 BROADCAST_LIMIT_BYTES = 64 * 2**20
 
 _FIELD_BYTES = 8
 
+# A Bloom filter has at most this many cells of 64 bits, which is within the limit.
+_FILTER_CELLS = 2**21
+
+
+class Size(NamedTuple):
+    """The bytes in memory of all rows of a table, and of its widest row."""
+
+    total: int
+    widest: int
+
+
+def materialize_measuring(lookup: DataFrame) -> tuple[DataFrame, Size]:
+    """Materialize a lookup and measure it in the same job."""
+    stored, figures = materialize_observing(lookup, **_size_aggregates(lookup))
+    return stored, Size(**figures)
+
 
 def fits_broadcast(row_count: int, column_count: int) -> bool:
     """Whether that many rows of numbers and dates are within the limit."""
@@ -40,15 +57,16 @@ def look_up(
     how: str = "inner",
     *,
     matches_per_key: int = 1,
+    size: Size | None = None,
 ) -> DataFrame:
     """An ``inner`` or ``left`` join that never gathers the rows of a hot key in one task.
 
     A small ``lookup`` is broadcast. Of a larger one, only the matches of the most frequent keys
     are, and the rows with those keys stay where they are. The rest is joined by a shuffle. In
-    that case ``rows`` is evaluated three times.
+    that case ``rows`` is evaluated three times. A known ``size``, or a bound, saves measuring.
     """
     keys = list(keys)
-    total, widest = _measure(lookup)
+    total, widest = size or _measure(lookup)
     if total <= BROADCAST_LIMIT_BYTES:
         return rows.join(F.broadcast(lookup), keys, how)
 
@@ -63,8 +81,28 @@ def look_up(
     return in_place.unionByName(shuffled)
 
 
-def _measure(lookup: DataFrame) -> tuple[int, int]:
-    """The bytes in memory of all rows, and of the widest row."""
+def possibly_in(rows: DataFrame, others: DataFrame, key_hash: Column) -> DataFrame:
+    """All ``rows`` whose 64-bit ``key_hash`` occurs in ``others``, and a few more, unshuffled.
+
+    This is a semi-join with a Bloom filter, whose size is bounded whatever ``others`` holds. Past
+    tens of millions of keys it lets more and more rows through, but it never loses one.
+    """
+    cell = F.pmod(key_hash, F.lit(_FILTER_CELLS))
+    first, second = (
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(key_hash, by).cast("int"))
+        for by in (48, 56)
+    )
+    bits = first.bitwiseOR(second)
+    cells = others.groupBy(cell.alias("filter_cell")).agg(F.bit_or(bits).alias("filter_bits"))
+    is_set = (cell == F.col("filter_cell")) & (F.col("filter_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(cells), is_set, "left_semi")
+
+
+def _measure(lookup: DataFrame) -> Size:
+    return Size(*lookup.agg(*_size_aggregates(lookup).values()).collect()[0])
+
+
+def _size_aggregates(lookup: DataFrame) -> dict[str, Column]:
     fixed = F.lit((len(lookup.columns) + 1) * _FIELD_BYTES)
     varying = [
         _content_bytes(field)
@@ -72,8 +110,7 @@ def _measure(lookup: DataFrame) -> tuple[int, int]:
         if isinstance(field.dataType, StringType | BinaryType | ArrayType)
     ]
     row_bytes = sum(varying, fixed)
-    [(total, widest)] = lookup.agg(F.sum(row_bytes), F.max(row_bytes)).collect()
-    return total or 0, widest or 0
+    return {"total": F.zeroifnull(F.sum(row_bytes)), "widest": F.zeroifnull(F.max(row_bytes))}
 
 
 def _content_bytes(field: StructField) -> Column:
