@@ -100,7 +100,10 @@ def _repeats(texts: DataFrame, length: int, choices: int) -> DataFrame:
 
 
 def _shared_stretches(texts: DataFrame, length: int, choices: int) -> DataFrame:
-    """Per ``key``, the ``cuts``: byte ranges of windows with shared anchors, and their homes."""
+    """Per ``key``, the ``cuts``: byte ranges of windows with shared anchors, and their homes.
+
+    No window lies whole in two cuts, or it would be found as a repeat of itself.
+    """
     anchored = materialize(
         texts.mapInArrow(
             partial(_anchor, length=length, choices=choices),
@@ -124,6 +127,7 @@ def _shared_stretches(texts: DataFrame, length: int, choices: int) -> DataFrame:
     return (
         _united(look_up(anchors, homes, ["anchor"]), "key", "home", "stretch")
         .select("key", "home", F.inline("spans"))
+        .withColumn("end", F.col("end") + (length - 1))
         .groupBy("key")
         .agg(F.collect_list(F.struct("home", "start", "end")).alias("cuts"))
     )
@@ -163,35 +167,49 @@ def _united(spans: DataFrame, *keys: str) -> DataFrame:
 def _anchor(
     batches: Iterator[pa.RecordBatch], length: int, choices: int
 ) -> Iterator[pa.RecordBatch]:
-    """List the anchors of each text, each with the bytes of the successive windows that have it."""
-
-    def hashed(left: np.ndarray, right: np.ndarray, gap: int) -> np.ndarray:
-        combined = left * np.uint64(pow(_MULTIPLIER, gap, 2**64))
-        combined += right
-        return combined
-
+    """List the anchors of each text, each with the range of window starts that have it."""
     for batch in (whole[part] for whole in batches for part in slices(whole["data"], 2**16)):
         texts = Texts(batch["data"])
-        scrambled = np.multiply(texts.data, _MULTIPLIER, dtype=np.uint64)
-        hashes = _over_windows(scrambled, length - choices + 1, hashed)
-        anchors = _over_windows(hashes, choices, lambda left, right, _: np.minimum(left, right))
-
+        hashes, chosen = _least_substrings(texts.data, length, choices)
         firsts, limits = texts.offsets[:-1], texts.offsets[1:] - length
-        is_new = changes(anchors) | (choices == 1)
+        forced, moved = np.full(len(chosen), choices == 1), changes(chosen)
         for first, limit in zip(firsts.tolist(), limits.tolist()):
-            is_new[first:limit:STRETCH_BYTES] = True
-            is_new[limit : limit + length] = False
-        starts = np.flatnonzero(is_new)
+            forced[first:limit:STRETCH_BYTES] = True
+            forced[limit : limit + length] = moved[limit : limit + length] = False
+        starts = np.flatnonzero(forced | moved)
+        anchors = hashes[chosen[starts]]
+
+        # In periodic text one anchor recurs at every period. Listing it twice says as much.
+        is_new = changes(anchors) | forced[starts]
+        listed = is_new | np.roll(is_new, 1)
+        starts, anchors = starts[listed], anchors[listed]
         rows = texts.rows_at(starts)
-        ends = np.minimum(np.append(starts[1:], len(anchors)), limits[rows]) + length - 1
+        ends = np.minimum(np.append(starts[1:], len(chosen)), limits[rows])
         offsets = np.searchsorted(starts, texts.offsets).astype(np.int32)
         lists = {
-            "anchors": anchors[starts].view(np.int64),
+            "anchors": anchors.view(np.int64),
             "starts": (starts - firsts[rows]).astype(np.int32),
             "ends": (ends - firsts[rows]).astype(np.int32),
         }
-        listed = {name: pa.ListArray.from_arrays(offsets, flat) for name, flat in lists.items()}
-        yield pa.record_batch({"key": batch["key"], "copies": batch["copies"], **listed})
+        lists = {name: pa.ListArray.from_arrays(offsets, flat) for name, flat in lists.items()}
+        yield pa.record_batch({"key": batch["key"], "copies": batch["copies"], **lists})
+
+
+def _least_substrings(data: np.ndarray, length: int, choices: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of the substring at each position, and the position that each window chooses."""
+
+    def hashed(left: np.ndarray, right: np.ndarray, gap: int) -> np.ndarray:
+        combined = left * np.uint64(pow(_MULTIPLIER, gap, 2**64))
+        combined += right
+        return combined
+
+    scrambled = np.multiply(data, _MULTIPLIER, dtype=np.uint64)
+    hashes = _over_windows(scrambled, length - choices + 1, hashed)
+    # The upper half of the hash decides, and then the position, which fills the lower half.
+    ranked = hashes & np.uint64(2**64 - 2**32)
+    ranked |= np.arange(len(ranked), dtype=np.uint64)
+    least = _over_windows(ranked, choices, lambda left, right, _: np.minimum(left, right))
+    return hashes, least.astype(np.uint32)
 
 
 def _over_windows(values: np.ndarray, width: int, combine: Callable) -> np.ndarray:
