@@ -14,12 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mobility.llm.columns import annotate, computed_once, document_key, lower_case_words, spare_name
-from mobility.operators.joins import broadcast_if_small
+from mobility.operators.joins import broadcast_if_small, possibly_in
 from mobility.session import materialize
 
-# The Bloom filter of benchmark seeds has at most this many 64-bit cells, whatever the benchmark.
-FILTER_CELLS = 2**21
-
 
 def _ones(mask: str) -> list[int]:
     return [place for place, digit in enumerate(mask) if digit == "1"]
@@ -79,8 +76,9 @@ def benchmark_overlaps(
         .agg(F.min("item_id").alias("item_id"))
     )
     corpus = _seeded(docs, seeds, document_key().alias("document"), F.col("doc_id"))
+    # Behind the Bloom filter, even a benchmark too large to broadcast shuffles little but hits.
     hits = (
-        _possibly_in(corpus, index)
+        possibly_in(corpus, index, F.col("seed"))
         .select("document", "doc_id", "place", "span", "seed", _surroundings(seeds).alias("found"))
         .join(broadcast_if_small(index), "seed")
     )
@@ -143,19 +141,6 @@ def _seeded(texts: DataFrame, seeds: SeedFamily, *carried: Column) -> DataFrame:
     )
 
 
-def _possibly_in(corpus: DataFrame, index: DataFrame) -> DataFrame:
-    """Pass the seeds through a Bloom filter, so that even a huge benchmark shuffles only hits."""
-    cell = F.pmod("seed", F.lit(FILTER_CELLS))
-    first, second = (
-        F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright("seed", by).cast("int"))
-        for by in (48, 56)
-    )
-    bits = first.bitwiseOR(second)
-    cells = index.groupBy(cell.alias("cell")).agg(F.bit_or(bits).alias("bits"))
-    is_set = (cell == F.col("cell")) & (F.col("bits").bitwiseAND(bits) == bits)
-    return corpus.join(F.broadcast(cells), is_set, "left_semi")
-
-
 def _surroundings(seeds: SeedFamily) -> Column:
     """The hashes of the words around a seed, null beyond the ends of the text."""
     words = map(_word_at, seeds.surroundings)

@@ -88,7 +88,7 @@ def resolve_revisits(records: DataFrame, restore_unverified: bool = True) -> Dat
         F.col("original.date").alias("refers_to_date"),
     )
     holder = spare_name(records, "outcome")
-    unpacked = joined.select("revisit.*", outcome.alias(holder))
+    unpacked = joined.select("revisit", outcome.alias(holder)).select("revisit.*", holder)
     return with_fields(unpacked, F.col(holder)).drop(holder)
 
 

@@ -58,10 +58,12 @@ class Automaton:
         self.vocabulary = sorted(set(compiler.words) - {None})
         codes = {word: code for code, word in enumerate(self.vocabulary)}
         self.expects = np.array([codes.get(word, _ANY_WORD) for word in compiler.words], np.int64)
-        # A match never begins with a replaceable word: it starts at the wording after it.
+        # A match starts at its first fixed word. Replaceable words before that need only room.
         openers = [[] for _ in range(len(codes) + 1)]
-        for state in sorted(compiler.first_wording(regions)):
+        self.lead = np.zeros(len(owners), np.int64)
+        for state, lead in compiler.first_wording(regions).items():
             openers[self.expects[state]].append(state)
+            self.lead[state] = lead
         self.openers, self.followers = _Lists(openers), _Lists(compiler.followers)
 
     def matches(self, words: pa.Array, rows: np.ndarray) -> np.ndarray:
@@ -74,7 +76,10 @@ class Automaton:
         goes_on = np.append(rows[1:] == rows[:-1], False)
         known = np.flatnonzero(codes < len(self.vocabulary))
         state, origin = self.openers.of(codes[known])
-        start, length = known[origin], 0
+        start = known[origin]
+        earliest = start - self.lead[state]
+        has_room = (earliest >= 0) & (rows.take(earliest, mode="clip") == rows[start])
+        state, start, length = state[has_room], start[has_room], 0
         found = [np.empty((0, 3), np.int64)]
         while len(state):
             done = self.accepts[state]
@@ -142,14 +147,14 @@ class _Compiler:
             raise ValueError("a template needs mandatory wording")
         return open_regions[0]
 
-    def first_wording(self, regions: Sequence[_Region]) -> set[int]:
-        """The states of fixed words that a region can reach before any other fixed word."""
-        reached, waiting = set(), [state for region in regions for state in region.first]
-        while waiting:
-            reached.add(state := waiting.pop())
-            if self.words[state] is None:
-                waiting += self.followers[state] - reached
-        return {state for state in reached if self.words[state] is not None}
+    def first_wording(self, regions: Sequence[_Region]) -> dict[int, int]:
+        """The fixed words that can be a region's first, and the fewest replaced words before each."""
+        leads, reached = {}, {state for region in regions for state in region.first}
+        while reached:
+            leads |= dict.fromkeys(reached, max(leads.values(), default=-1) + 1)
+            replaced = [state for state in reached if self.words[state] is None]
+            reached = set().union(*(self.followers[state] for state in replaced)) - leads.keys()
+        return {state: lead for state, lead in leads.items() if self.words[state] is not None}
 
     def _replaceable(self, attributes: str) -> _Region:
         given = re.search(r'match="(.*)"', attributes, re.DOTALL)
