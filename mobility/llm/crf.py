@@ -8,9 +8,11 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from mobility.llm.batches import ranges
+from mobility.llm.batches import changes, ranges
 from mobility.llm.fitting import minimise
 
+BATCH_TOKENS = 2**17
+
 
 class Chains:
     """The layout of chains that follow each other, given where each starts.
@@ -41,6 +43,13 @@ class LinearChain:
     emission: np.ndarray
     transition: np.ndarray
 
+    def decode(self, features: np.ndarray, is_first: np.ndarray) -> np.ndarray:
+        """``viterbi`` for any number of chains, in batches that bound its memory."""
+        starts = np.flatnonzero(is_first)
+        cuts = starts[changes(starts // BATCH_TOKENS)][1:]
+        batches = zip(np.split(features, cuts, axis=1), np.split(is_first, cuts))
+        return np.concatenate([self.viterbi(part, Chains(firsts)) for part, firsts in batches])
+
     def viterbi(self, features: np.ndarray, chains: Chains) -> np.ndarray:
         """The tags of the best path through each chain. ``features`` has a column per token."""
         best = np.ascontiguousarray(self._scores(features[:, chains.order]).T)

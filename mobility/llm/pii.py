@@ -47,9 +47,9 @@ class Tagger:
     field: crf.LinearChain
 
     def spans(self, texts: pa.Array) -> Iterator[tuple[int, int, int, str]]:
-        """The row, start, end and kind of each span. Every line is a chain of its own."""
+        """The row, start, end and kind of each span."""
         tokens = Tokens(texts)
-        tags = self.field.viterbi(tokens.features(), crf.Chains(tokens.opens_line))
+        tags = self.field.decode(tokens.features(), tokens.opens_chain())
         kind = (tags - 1) >> 1
         goes_on = (tags & 1 == 0) & (kind == np.roll(kind, 1)) & ~tokens.opens_line
         first = np.flatnonzero((tags > 0) & ~goes_on)
@@ -86,7 +86,7 @@ def train(labelled: DataFrame, max_examples: int = MAX_EXAMPLES) -> Tagger:
             tags[low:high] = 2 * kinds.index(span["kind"]) + 1 + (np.arange(low, high) > low)
 
     shape = (FEATURE_COUNT, 2 * len(kinds) + 1)
-    chains = crf.Chains(tokens.opens_line)
+    chains = crf.Chains(tokens.opens_chain())
     return Tagger(kinds, crf.fit(tokens.features(), tags, chains, shape, PENALTY))
 
 

@@ -22,6 +22,7 @@ CUE_WORDS = (
 # Each token sees the shapes at these distances, and each of these runs of shapes as a whole.
 NEIGHBOURS = (-4, -3, -2, -1, 0, 1, 2, 3)
 RUNS = ((-2, -1, 0), (0, 1, 2))
+CHAIN_TOKENS = 1024
 
 _LOWER, _INNER_UPPER, _DIGIT, _FIRST_UPPER = 1, 2, 4, 8
 # Digit counts tell numbers apart, whereas words need only be told from initials.
@@ -53,6 +54,11 @@ class Tokens:
         opens_line[0] = True
         self.opens_line = opens_line[:-1]
 
+    def opens_chain(self) -> np.ndarray:
+        """A line is one chain, or several if it is very long. Features and spans cross such cuts."""
+        places = np.arange(len(self.starts))
+        return (places - np.maximum.accumulate(places * self.opens_line)) % CHAIN_TOKENS == 0
+
     def features(self) -> np.ndarray:
         """A column of feature numbers per token. No feature looks beyond the token's line."""
         margin = max(map(abs, NEIGHBOURS))
