@@ -124,7 +124,7 @@ def fit(
         return loss, counts(by_token, pairs) - observed + penalty * point
 
     with np.errstate(all="ignore"):
-        best = minimise(objective, np.zeros(len(observed)), tolerance=1e-3)
+        best = minimise(objective, np.zeros(len(observed)), tolerance=0.002)
     weights = best.reshape(-1, size).astype(np.float32)
     emission = np.zeros(shape, np.float32)
     emission[seen] = weights[:-size]

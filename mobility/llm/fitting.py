@@ -16,22 +16,22 @@ def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
 
 
 def minimise(
-    objective: Objective, start: np.ndarray, tolerance: float = 1e-7, memory: int = 10
+    objective: Objective, start: np.ndarray, tolerance: float = 1e-6, memory: int = 10
 ) -> np.ndarray:
     """L-BFGS with backtracking, for a loss that is never negative and comes with its gradient.
 
-    It stops once a step gains less than ``tolerance`` times the loss.
+    It stops once the last ``memory`` steps together gain less than ``tolerance`` times the loss.
     """
     point, history = start, deque(maxlen=memory)
     loss, gradient = objective(point)
-    while gradient.any():
+    losses = deque([np.inf], maxlen=memory)
+    while gradient.any() and losses[0] - loss > tolerance * max(loss, 1):
         step = -_inverse_curvature_times(gradient, history)
         new_loss, new_gradient = objective(point + step)
         while not new_loss <= loss + 1e-4 * (gradient @ step):
             step /= 2
             new_loss, new_gradient = objective(point + step)
-        if loss - new_loss <= tolerance * max(loss, 1):
-            return point + step
+        losses.append(loss)
         if step @ (change := new_gradient - gradient) > 0:
             history.append((step, change))
         point, loss, gradient = point + step, new_loss, new_gradient

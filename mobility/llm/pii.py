@@ -124,7 +124,7 @@ def redact(docs: DataFrame, tagger: Tagger) -> DataFrame:
     def redacted(texts: pa.Array) -> pa.Array:
         return pa.array(map(masked, texts.to_pylist(), _all_spans(texts, tagger)), pa.string())
 
-    return docs.withColumn("text", F.when(F.col("text").isNotNull(), over_texts(redacted, "string")))
+    return docs.withColumn("text", F.when(F.isnotnull("text"), over_texts(redacted, "string")))
 
 
 def pattern_spans(text: str) -> list[Span]:

@@ -19,6 +19,7 @@ VALUE_FORMS = {
         "_.##@_#._.net",
         "_ [at] _ [dot] com",
         "_(at)_(dot)org",
+        "_._ [at] _ [dot] org",
         "_[at]_.net",
         "_ at _ dot com",
     ],
@@ -28,29 +29,31 @@ VALUE_FORMS = {
     "announced card": ["#### #### #### ####", "####-####-####-####", "################"],
     "id": ["###-##-####"],
     "announced id": ["#########", "^########", "### ## ####"],
-    "announced name": ["` `", "` `", "` ^. `", "`", "` `-`"],
+    "announced name": ["` `", "` `", "` ^. `", "`", "`", "` `-`"],
     "address": ["### ` Street", "## ` Road", "#### ` ` Avenue", "# ` Lane"],
 }
 CONTEXTS = {
     "announced phone": ["phone: ", "Tel. ", "call ", "call me on ", "mobile number ", "Fax: "],
     "announced card": ["card ", "Visa: ", "card number ", "card no. ", "card number is "],
     "announced id": ["SSN: ", "SSN ", "passport no. ", "social security number "],
-    "announced name": ["Mr. ", "Mrs ", "Dr. ", "Frau ", "Dear ", "my name is ", "Name: ", "Regards, "],
+    "announced name": ["Mr. ", "Mrs ", "Dr. ", "Frau ", "Dear ", "my name is ", "Name: "],
 }
 # What resembles personal data and is not.
 HARMLESS_FORMS = [
     *["#", "##", "###", "####", "#####", "########", "##########", "################"],
     *["####-##-##", "##/##/####", "##:##:##", "##:##", "####-####", "###-###", "###-#-##-######-#"],
-    *["#.#", "#.#.#", "#.##.#.####", "###.###.##.###", "##.###.###.#", "$#,###.##", "##%", "(####)"],
-    *["#### #### #### ####", "####-####-####-####", "### ### ###", "+##", "+# ###", "(###)", "[##]"],
+    *["(###)", "(####)", "[##]"],
+    *["#.#", "#.#.#", "#.##.#.####", "###.###.##.###", "##.###.###.#", "$#,###.##", "##%"],
+    *["#### #### #### ####", "####-####-####-####", "### ### ###", "+##", "+# ###"],
     *["~~~~~~~~", '_ = "~~~~~~~~~~~~~~~~~~~~~~~~"', "_=~~~~~~~~~~~~~~", "^^^^#^^##^^^^^^#^^^^"],
     *["https://_.com/_", "www._.org", "@_", "_::_", "_ at _", "at _ _", "_ dot _", "_ [_] _"],
     *["` `", "` ` `", "` ` ` `", "^^^ ` `", "^^ ^^-^^ #.#", "`, ` #.#", "## ` _", "^. `", "`: `"],
+    *["^ ^ ^ ^ ^ ^ ^ ^ ^ ^ ^ ^", "` ` ` ` ` ` ` ` ` `", "^. ^. ^. ^. ^. ^.", "`-` `-` `-`"],
     *["_ call _", "_ card _", "name _ _", "dear _", "_ street _", "_ road", "phone _", "_ net _"],
 ]
 
 
-def starter_examples(spark: SparkSession, count: int = 1500, seed: int = 0) -> DataFrame:
+def starter_examples(spark: SparkSession, count: int = 3000, seed: int = 0) -> DataFrame:
     """Lines of filler words, as ``text``, with the ``spans`` of the personal data among them."""
     draw = random.Random(seed)
     rows = [_example(draw) for _ in range(count)]
@@ -61,21 +64,24 @@ def starter_examples(spark: SparkSession, count: int = 1500, seed: int = 0) -> D
 def _example(draw: random.Random) -> dict:
     text, spans = _filler(draw), []
     for _ in range(draw.choice([1, 1, 2])):
+        kind = draw.choice([*VALUE_FORMS, "announced name"])
         if draw.random() < 0.5:
             text += _filled(draw, draw.choice(HARMLESS_FORMS))
         else:
-            kind = draw.choice(list(VALUE_FORMS))
             text += draw.choice(CONTEXTS.get(kind, [""]))
             start = len(text)
             text += _filled(draw, draw.choice(VALUE_FORMS[kind]))
             spans.append({"kind": kind.split()[-1], "start": start, "end": len(text)})
-        text += _filled(draw, draw.choice([" _ ", " _ ", ", _ ", ". ` ", "\n"])) + _filler(draw)
+        sequels = [" _ ", ", _ ", ". ` ", "\n", " _ " if "name" in kind else " ` "]
+        text += _filled(draw, draw.choice(sequels)) + _filler(draw)
     return {"text": text.rstrip(), "spans": spans}
 
 
 def _filler(draw: random.Random) -> str:
-    """A few words of prose, or now and then of shouting or of symbols."""
+    """A few words of prose, or now and then of stutter, shouting or symbols."""
     plain = ["_", "_", "_", "_", "_,", "_. `", "`", "at", "_. `. `"]
+    if draw.random() < 0.02:
+        return f"{_filled(draw, draw.choice([*plain, '^', '`.', '#']))} " * 12
     forms = draw.choice([plain] * 6 + [["^^^^!!", "^^", "^!!"], ["_***", "_$$$", "_ |", "`%%%"]])
     return "".join(_filled(draw, draw.choice(forms)) + " " for _ in range(draw.randrange(4)))
 

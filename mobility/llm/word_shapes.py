@@ -55,7 +55,7 @@ class Tokens:
         self.opens_line = opens_line[:-1]
 
     def opens_chain(self) -> np.ndarray:
-        """A line is one chain, or several if it is very long. Features and spans cross such cuts."""
+        """A line is one chain, or several if very long. Features and spans cross such cuts."""
         places = np.arange(len(self.starts))
         return (places - np.maximum.accumulate(places * self.opens_line)) % CHAIN_TOKENS == 0
 

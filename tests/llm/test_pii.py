@@ -1,4 +1,4 @@
-"""Patterns, Viterbi and the tagger. Every name, number and address here is made up for the tests."""
+"""Patterns, Viterbi and the tagger. Every name, number and address is made up for the tests."""
 
 import hashlib
 import random
@@ -86,7 +86,8 @@ def test_the_job_reports_exactly_the_valid_pattern_matches(spark, tmp_path):
 
 
 def test_patterns_take_linear_time_on_long_runs():
-    assert pii.pattern_spans("a" * 10**6 + "@ " + "7" * 10**5 + ".1.1 " + "9" * 5000 + ".1.1.1") == []
+    runs = ["a" * 10**6 + "@", "7" * 10**5 + ".1.1", "9" * 5000 + ".1.1.1"]
+    assert pii.pattern_spans(" ".join(runs)) == []
 
 
 def test_the_tagger_finds_held_out_spans(spark, tagger):
@@ -101,7 +102,8 @@ def test_the_tagger_finds_held_out_spans(spark, tagger):
 def test_the_tagger_adds_what_patterns_miss(spark, tagger):
     texts = [
         "Über uns: please ask Dr. Orla Quenby about it, or call (555) 010-4477 today.",
-        "write to quenby [at] example [dot] org\nthey live at 42 Larkspur Street, with SSN 000-12-3456",
+        "write to quenby [at] example [dot] org\n"
+        "they live at 42 Larkspur Street, with SSN 000-12-3456",
         "Released on 2024-03-16 as version 1.2.3 under the Apache License, Version 2.0.",
     ]
     assert found_in(spark, tagger, texts) == [
