@@ -6,7 +6,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mobility.operators.joins import look_up
+from mobility.operators.joins import broadcast_if_small, look_up
+from mobility.session import materialize
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -61,24 +62,46 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 
 
 def annotate(
-    rows: DataFrame, key: Column, notes: DataFrame, otherwise: Mapping[str, Column] | None = None
+    rows: DataFrame,
+    key: Column,
+    notes: DataFrame,
+    otherwise: Mapping[str, Column] | None = None,
+    *,
+    hot_keys: bool = True,
 ) -> DataFrame:
     """Add the columns of ``notes``, which has at most one row for each value of its ``key``.
 
     Rows without a note get the value in ``otherwise``, or null. Notes are broadcast only if they
-    are measured to be small, and hot keys are never gathered in one task. Measuring evaluates
-    ``notes``, so materialize them if they are costly.
+    are measured to be small, so materialize them if they are costly. If they are large,
+    ``hot_keys`` are found and joined in place, which reads ``rows`` twice more; without that,
+    adaptive execution splits what skew there is.
     """
     names = {name: spare_name(rows, f"noted_{name}") for name in notes.columns}
-    joined = look_up(
-        rows.withColumn(names["key"], key), notes.withColumnsRenamed(names), [names["key"]], "left"
-    )
+    keyed, notes = rows.withColumn(names["key"], key), notes.withColumnsRenamed(names)
+    if hot_keys:
+        joined = look_up(keyed, notes, [names["key"]], "left")
+    else:
+        joined = keyed.join(broadcast_if_small(notes), names["key"], "left")
     holder = spare_name(joined, "fields_")
     fields = [F.col(spare).alias(name) for name, spare in names.items() if name != "key"]
     packed = joined.withColumn(holder, F.struct(*fields)).drop(*names.values())
     return _unpacked(packed, holder, otherwise or {})
 
 
+def annotate_documents(
+    docs: DataFrame, notes: DataFrame, otherwise: Mapping[str, Column] | None = None
+) -> DataFrame:
+    """``annotate`` by ``document_key``, which reads the corpus once."""
+    return annotate(docs, document_key(), notes, otherwise, hot_keys=False)
+
+
+def drop_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows whose ``document_key`` is not a ``document`` of ``unwanted``."""
+    key = spare_name(docs, "unwanted")
+    keys = materialize(unwanted.select(F.col("document").alias(key)).distinct())
+    return docs.join(broadcast_if_small(keys), document_key() == F.col(key), "left_anti")
+
+
 def _unpacked(rows: DataFrame, holder: str, otherwise: Mapping[str, Column]) -> DataFrame:
     fields = {name: F.col(holder)[name] for name in rows.schema[holder].dataType.names}
     filled = {name: F.coalesce(fields[name], value) for name, value in otherwise.items()}

@@ -4,7 +4,7 @@ A spaced seed hashes the words under the ones of a mask and ignores those under
 Tromp and Li, "PatternHunter", 2002). Seeds of the corpus are joined with those of the benchmark,
 and the words around each hit are compared. The masks must be a lossless family (Kucherov, Noé and
 Roytberg, 2005): wherever the substitutions fall, some mask fits between them. Only built-in
-functions are used, and the corpus is not shuffled.
+functions are used, and the search does not shuffle the corpus.
 """
 
 from dataclasses import dataclass
@@ -13,7 +13,13 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mobility.llm.columns import annotate, computed_once, document_key, lower_case_words, spare_name
+from mobility.llm.columns import (
+    annotate_documents,
+    computed_once,
+    document_key,
+    drop_documents,
+    lower_case_words,
+)
 from mobility.operators.joins import broadcast_if_small, possibly_in
 from mobility.session import materialize
 
@@ -115,17 +121,14 @@ def flag_contaminated(
         )
     )
     clean = {"contaminated": F.lit(False), "n_items": F.lit(0)}
-    return annotate(docs, document_key(), summary, clean)
+    return annotate_documents(docs, summary, clean)
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, seeds: SeedFamily = DEFAULT_SEEDS
 ) -> DataFrame:
     """The rows that overlap no benchmark item, with their columns unchanged."""
-    leaks = spare_name(docs, "leaks")
-    overlaps = benchmark_overlaps(docs, benchmark, seeds)
-    found = materialize(overlaps.groupBy("document").count().toDF("key", leaks))
-    return annotate(docs, document_key(), found).where(F.col(leaks).isNull()).drop(leaks)
+    return drop_documents(docs, benchmark_overlaps(docs, benchmark, seeds))
 
 
 def _seeded(texts: DataFrame, seeds: SeedFamily, *carried: Column) -> DataFrame:

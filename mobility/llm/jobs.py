@@ -1,4 +1,4 @@
-"""Each corpus operator applied to the tables of a data folder, with one row of findings per text."""
+"""Each corpus operator applied to a data folder, with one row of findings per document."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,7 +44,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and a digest of what the patterns find, and all spans as ``kind:start:end``."""
 
     def listed(spans: str) -> Column:
-        return F.expr(f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')")
+        each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(each, ",")
 
     found = pii.find_personal_data(read_table(spark, data_dir), pii.train(starter_examples(spark)))
     return found.withColumn("exact", F.expr("filter(personal_data, s -> s.by_pattern)")).select(
@@ -114,7 +115,8 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
     scanned = licenses.scan_licenses(read_table(spark, data_dir))
     certainty = F.transform("licenses", lambda one: F.when(one["is_mention"], 0.5).otherwise(1.0))
-    return scanned.withColumn("mentions", F.filter("licenses", lambda one: one["is_mention"])).select(
+    mentions = F.filter("licenses", lambda one: one["is_mention"])
+    return scanned.withColumn("mentions", mentions).select(
         "doc_id",
         "n_words",
         F.size("mentions").cast("long").alias("n_base"),

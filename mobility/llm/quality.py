@@ -14,7 +14,7 @@ from mobility.llm.columns import (
     annotate,
     computed_once,
     document_key,
-    spare_name,
+    drop_documents,
     text_or_empty,
 )
 from mobility.session import materialize
@@ -121,10 +121,7 @@ def quality_verdicts(
 
 def drop_low_quality(docs: DataFrame, **settings) -> DataFrame:
     """The rows that ``quality_verdicts`` keeps, with their columns unchanged."""
-    faults = spare_name(docs, "faults")
-    rejected = quality_verdicts(docs, **settings).where("NOT kept")
-    found = materialize(rejected.groupBy("document").count().toDF("key", faults))
-    return annotate(docs, document_key(), found).where(F.col(faults).isNull()).drop(faults)
+    return drop_documents(docs, quality_verdicts(docs, **settings).where("NOT kept"))
 
 
 def _group_key(*columns: str) -> Column:

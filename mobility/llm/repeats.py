@@ -4,7 +4,7 @@ No machine holds the suffix array of a large corpus, so the corpus is cut into b
 equal windows of the minimum length always share one:
 
 1. A window's anchor is the least hash of its substrings of a fixed length, so equal windows have
-   equal anchors (Roberts et al., 2004). Text whose anchor occurs once is unique and goes no further.
+   equal anchors (Roberts et al., 2004). Text whose anchor occurs once is unique and is left.
 2. The other anchors get a home: the first stretch of text that holds them. The anchors of a long
    shared passage thus stay together, and the passage travels as one piece.
 3. Equal pieces are counted. Those of whole homes are packed into blocks, and each block's
@@ -24,10 +24,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from mobility.llm.batches import Texts, changes, lists_by_row, slices, whole_groups
 from mobility.llm.burrows_wheeler import repeated_starts
-from mobility.llm.columns import annotate, document_key, text_bytes
+from mobility.llm.columns import annotate_documents, document_key, text_bytes
 from mobility.operators.joins import broadcast_if_small, look_up
 from mobility.session import materialize
 
@@ -40,6 +41,17 @@ BLOCK_BYTES = 2**19
 HOME_LIMIT_BYTES = 3 * 2**19
 
 _SPANS = "array<struct<start: int, end: int>>"
+_PIECES = pa.schema(
+    {
+        "key": pa.binary(),
+        "copies": pa.int32(),
+        "home": pa.int64(),
+        "start": pa.int32(),
+        "size": pa.int32(),
+        "piece": pa.binary(),
+        "data": pa.binary(),
+    }
+)
 _MULTIPLIER = 0x9E3779B97F4A7C15
 
 
@@ -59,7 +71,7 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     )
     found = _repeats(texts, min_length, choices=max(2 * min_length // 3, 1))
     notes = materialize(found.toDF("key", "repeated_spans"))
-    spanned = annotate(docs, document_key(), notes, {"repeated_spans": F.array().cast(_SPANS)})
+    spanned = annotate_documents(docs, notes, {"repeated_spans": F.array().cast(_SPANS)})
 
     # Only texts that lose something are sent to Python.
     affected = F.when(F.size("repeated_spans") > 0, text_bytes())
@@ -68,13 +80,9 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
 
 
 def _repeats(texts: DataFrame, length: int, choices: int) -> DataFrame:
-    """``key`` and ``spans`` of the texts with a repeat. A window has ``choices`` possible anchors."""
-    cuts = materialize(_shared_stretches(texts, length, choices))
-    pieces = materialize(
-        look_up(texts, cuts, ["key"]).mapInArrow(
-            _cut, "key binary, copies int, home long, start int, size int, piece binary, data binary"
-        )
-    )
+    """``key`` and ``spans`` of the texts with a repeat. A window has ``choices`` for an anchor."""
+    cuts = broadcast_if_small(materialize(_shared_stretches(texts, length, choices)))
+    pieces = materialize(texts.join(cuts, "key").mapInArrow(_cut, from_arrow_schema(_PIECES)))
     crowded = materialize(
         pieces.select("home", "piece", "size")
         .distinct()
@@ -122,7 +130,7 @@ def _shared_stretches(texts: DataFrame, length: int, choices: int) -> DataFrame:
         anchors.groupBy("anchor")
         .agg(F.sum("copies").alias("uses"), F.min(stretch_id).alias("home"))
         .where("uses > 1")
-        .select("anchor", F.when(stays_alone, F.col("anchor")).otherwise(F.col("home")).alias("home"))
+        .select("anchor", F.coalesce(F.when(stays_alone, F.col("anchor")), "home").alias("home"))
     )
     return (
         _united(look_up(anchors, homes, ["anchor"]), "key", "home", "stretch")
@@ -224,11 +232,6 @@ def _over_windows(values: np.ndarray, width: int, combine: Callable) -> np.ndarr
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut texts into pieces named by home and content. A batch spells out each piece once."""
-    schema = pa.schema(
-        [("key", pa.binary()), ("copies", pa.int32()), ("home", pa.int64())]
-        + [("start", pa.int32()), ("size", pa.int32()), ("piece", pa.binary())]
-        + [("data", pa.binary())]
-    )
     for batch in batches:
         seen = set()
         for part in slices(batch["data"]):
@@ -237,10 +240,10 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for home, start, end in map(dict.values, text["cuts"]):
                     data = text["data"][start:end]
                     piece = hashlib.blake2b(b"%d:" % home + data, digest_size=16).digest()
-                    spelled = None if piece in seen else data
-                    rows.append((text["key"], text["copies"], home, start, len(data), piece, spelled))
+                    place = text["key"], text["copies"], home, start, len(data)
+                    rows.append((*place, piece, None if piece in seen else data))
                     seen.add(piece)
-            yield pa.record_batch(list(zip(*rows)), schema=schema)
+            yield pa.record_batch(list(zip(*rows)), schema=_PIECES)
 
 
 def _search(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mobility.llm.batches import over_texts, whole_groups
-from mobility.llm.columns import annotate, document_key, spare_name
+from mobility.llm.columns import annotate, annotate_documents, document_key, spare_name
 from mobility.llm.components import component_roots
 from mobility.operators.joins import broadcast_if_small, look_up
 from mobility.session import materialize
@@ -54,7 +54,7 @@ def near_duplicate_groups(
     bits; it is null only if all those ids are. Null and empty texts are copies of each other.
     Repeated rows stay repeated, and an empty table gives no rows.
     """
-    return _grouped(docs, shingle_words, max_distance).drop("document")
+    return _grouped(docs, shingle_words, max_distance)
 
 
 def drop_near_duplicates(
@@ -78,7 +78,7 @@ def drop_near_duplicates(
         .where("NOT wins OR rows > 1")
     )
     wins, key = spare_name(docs, "wins"), spare_name(docs, "document")
-    judged = annotate(docs, document_key(), fates.select("key", F.col("wins").alias(wins)))
+    judged = annotate_documents(docs, fates.select("key", F.col("wins").alias(wins)))
     kept = judged.where(F.col(wins).isNull())
     if not fates.where("wins").isEmpty():
         repeated = judged.where(F.col(wins)).withColumn(key, document_key())

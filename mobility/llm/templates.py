@@ -148,7 +148,7 @@ class _Compiler:
         return open_regions[0]
 
     def first_wording(self, regions: Sequence[_Region]) -> dict[int, int]:
-        """The fixed words that can be a region's first, and the fewest replaced words before each."""
+        """The fixed words that can come first, each with the fewest replaced words before it."""
         leads, reached = {}, {state for region in regions for state in region.first}
         while reached:
             leads |= dict.fromkeys(reached, max(leads.values(), default=-1) + 1)

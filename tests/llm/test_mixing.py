@@ -17,7 +17,7 @@ def rates_of(spark, *sources: tuple, **options):
 
 def test_weights_go_round_the_sources_by_code_point_with_null_last(spark):
     names = ["", "Z", "a10", "a2", "é", "￿", "😀", None]
-    sources = spark.createDataFrame([(name, 1) for name in names], "source string, source_size long")
+    sources = spark.createDataFrame([(n, 1) for n in names], "source string, source_size long")
     weights = dict(rows(mixing.with_cyclic_weights(sources, [1, 2, 3]), "source", "weight"))
     assert [weights[name] for name in names] == [1, 2, 3, 1, 2, 3, 1, 2]
 

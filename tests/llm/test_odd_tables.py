@@ -37,6 +37,10 @@ def benchmark(docs):
     return frame(docs.sparkSession, [{"item_id": 1, "text": prose(2, 30)}, {}], "benchmark")
 
 
+def doubled(docs):
+    return mixing.mix(docs, jobs.mixing_rates(docs).withColumn("rate", F.lit(2)))
+
+
 def tagged(docs):
     return pii.find_personal_data(docs, pii.train(starter_examples(docs.sparkSession, 20)))
 
@@ -52,7 +56,7 @@ OPERATORS = {
     "repeats": (repeats.remove_repeats, 13, "repeated_spans"),
     "quality": (quality.drop_low_quality, 4, None),
     "licenses": (licenses.scan_licenses, 13, "n_words"),
-    "mixing": (lambda d: mixing.mix(d, jobs.mixing_rates(d).withColumn("rate", F.lit(2))), 26, None),
+    "mixing": (doubled, 26, None),
 }
 
 

@@ -77,7 +77,7 @@ def test_the_job_removes_exactly_the_bytes_of_repeated_windows(spark, tmp_path):
 def test_overflowing_homes_start_over_without_losing_a_repeat(
     spark, monkeypatch, settings, as_if_large, length, large
 ):
-    limits = {"STRETCH_BYTES": 64, "FREQUENT_ANCHOR": 4, "BLOCK_BYTES": 2000, "HOME_LIMIT_BYTES": 150}
+    limits = dict(STRETCH_BYTES=64, FREQUENT_ANCHOR=4, BLOCK_BYTES=2000, HOME_LIMIT_BYTES=150)
     for name, limit in limits.items():
         monkeypatch.setattr(repeats, name, limit)
     settings("spark.sql.execution.arrow.maxRecordsPerBatch", "30")

@@ -89,5 +89,5 @@ def test_one_row_of_each_group_stays(spark):
     docs = documents([prose(1), prose(2), prose(1), None, "", prose(3)])
     docs += [docs[1], docs[1], {"text": prose(3)}, {"text": prose(4)}, {"doc_id": 2, "text": "own"}]
     kept = simhash.drop_near_duplicates(frame(spark, docs))
-    expected = [(None, prose(4)), (0, prose(1)), (1, prose(2)), (2, "own"), (3, None), (5, prose(3))]
-    assert rows(kept, "doc_id", "text") == expected
+    expected = [(None, prose(4)), (0, prose(1)), (1, prose(2)), (2, "own"), (3, None)]
+    assert rows(kept, "doc_id", "text") == [*expected, (5, prose(3))]
