@@ -12,6 +12,9 @@ import sys
 from collections.abc import Callable, Mapping, Sequence
 from pathlib import Path
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from mobility.jobs import JOBS
 from mobility.operators.day_report import RequestRefused
 from mobility.session import build_session
@@ -74,12 +77,21 @@ def main(arguments: Sequence[str] | None = None) -> int:
         print(f"{refusal.status}: {refusal}", file=sys.stderr)
         return 2
     if output:
-        result.write.parquet(output)
+        _write(result, output)
     else:
         result.show(show, truncate=False)
     return 0
 
 
+def _write(result: DataFrame, output: str) -> None:
+    """A report's title, status and note go to ``_heading``, which readers of the table skip."""
+    result.write.parquet(output)
+    for column in result.schema:
+        if heading := column.metadata.get("heading"):
+            line = result.sparkSession.range(1, numPartitions=1).select(F.lit(json.dumps(heading)))
+            line.write.text(f"{output}/_heading")
+
+
 def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
     for parameter in inspect.signature(job).parameters.values():
         if parameter.kind is not parameter.KEYWORD_ONLY:

@@ -3,34 +3,44 @@
 ``asked`` is always requests with their questions, as ``questions.with_questions`` gives them.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mobility.functions.dates import HOURS_PER_DAY, hour_label, month_of
 from mobility.functions.money import mean_fare, money_text
 from mobility.operators import requests as rq
-from mobility.operators.joins import look_up
-from mobility.operators.questions import CITYWIDE, QUESTION, hourly_totals
+from mobility.operators.joins import Size, look_up, materialize_measuring
+from mobility.operators.questions import CITYWIDE, QUESTION, Scope, hourly_totals
 from mobility.operators.trips import count_trips, of_months
-from mobility.session import materialize
 
 SUMMARY = ("request_id", "status", "title", "trip_count", "cheapest_hour", "cheapest_fare")
 
 
-def hourly_figures(asked: DataFrame, trips: DataFrame) -> DataFrame:
-    """The report lines of every distinct question: ``hour``, ``trip_count`` and the mean fare.
+@dataclass(frozen=True)
+class Figures:
+    """The report ``lines`` of every distinct question: ``hour``, ``trip_count`` and mean fare."""
+
+    lines: DataFrame
+    size: Size
+
+    def joined_to(self, asked: DataFrame, how: str) -> DataFrame:
+        options = {"matches_per_key": HOURS_PER_DAY, "size": self.size}
+        return look_up(asked, self.lines, QUESTION, how, **options)
+
 
-    A date-only question has no fares. The result is materialized.
-    """
+def hourly_figures(scope: Scope, trips: DataFrame) -> Figures:
+    """Answer the questions from single or summed trips. A date-only question has no fares."""
     fare = F.when(F.col("pulocationid") != CITYWIDE, mean_fare())
-    lines = hourly_totals(asked, trips).select(
+    lines = hourly_totals(scope, trips).select(
         *QUESTION,
         hour_label("hour").alias("hour"),
         "trip_count",
         fare.alias("average_fare"),
         money_text(fare).alias("fare_text"),
     )
-    return materialize(lines)
+    return Figures(*materialize_measuring(lines))
 
 
 def citywide_counts(asked: DataFrame, trips: DataFrame) -> DataFrame:
@@ -40,24 +50,23 @@ def citywide_counts(asked: DataFrame, trips: DataFrame) -> DataFrame:
     return counts.withColumns({"hour": hour_label("hour"), "pulocationid": F.lit(CITYWIDE)})
 
 
-def count_tables(asked: DataFrame, figures: DataFrame) -> DataFrame:
+def count_tables(asked: DataFrame, lines: DataFrame) -> DataFrame:
     """One row per date-only request and hour with trips."""
     # One row per hour of the calendar is broadcast.
-    counts = figures.where(F.col("pulocationid") == CITYWIDE)
+    counts = lines.where(F.col("pulocationid") == CITYWIDE)
     answered = asked.where(rq.asks_for_counts()).join(F.broadcast(counts), "pickup_date")
     return answered.select("request_id", "hour", "trip_count")
 
 
-def fare_tables(asked: DataFrame, figures: DataFrame) -> DataFrame:
+def fare_tables(asked: DataFrame, figures: Figures) -> DataFrame:
     """One row per zone request and hour with matching trips."""
-    zone_requests = asked.where(rq.asks_for_fares())
-    answered = look_up(zone_requests, figures, QUESTION, matches_per_key=HOURS_PER_DAY)
+    answered = figures.joined_to(asked.where(rq.asks_for_fares()), "inner")
     return answered.select("request_id", "hour", "trip_count", "average_fare", "fare_text")
 
 
-def all_tables(asked: DataFrame, figures: DataFrame) -> DataFrame:
+def all_tables(asked: DataFrame, figures: Figures) -> DataFrame:
     """One row per request and hour with trips; any other request has one row with hour ``none``."""
-    return look_up(asked, figures, QUESTION, "left", matches_per_key=HOURS_PER_DAY).select(
+    return figures.joined_to(asked, "left").select(
         "request_id",
         F.coalesce("hour", F.lit("none")).alias("hour"),
         _final_status().alias("status"),
@@ -66,15 +75,15 @@ def all_tables(asked: DataFrame, figures: DataFrame) -> DataFrame:
     )
 
 
-def outcomes(asked: DataFrame, figures: DataFrame) -> DataFrame:
+def outcomes(asked: DataFrame, figures: Figures) -> DataFrame:
     """Every request with the ``SUMMARY`` of its answer, its status now being final."""
     priced_hour = F.when(F.isnotnull("average_fare"), F.struct("average_fare", "hour"))
-    per_question = figures.groupBy(*QUESTION).agg(
+    per_question = figures.lines.groupBy(*QUESTION).agg(
         F.sum("trip_count").alias("trip_count"),
         F.min(priced_hour).getField("hour").alias("cheapest_hour"),
         F.min(priced_hour).getField("average_fare").alias("cheapest_fare"),
     )
-    return look_up(asked, materialize(per_question), QUESTION, "left").withColumns(
+    return look_up(asked, per_question, QUESTION, "left", size=figures.size).withColumns(
         {
             "status": _final_status(),
             "title": F.when(_final_status() == rq.VALID, rq.title()),

@@ -5,14 +5,22 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from mobility.functions.dates import HOURS_PER_DAY, hour_label
 from mobility.functions.money import fare_totals, mean_fare, money_text
 from mobility.operators import requests as rq
 from mobility.operators.trips import count_trips, counted_trips, picked_up_on
-from mobility.session import materialize
+
+_WHOLE_REPORT = pa.schema(
+    {
+        **dict.fromkeys(["hour", "status", "message", "title", "cheapest_hour"], pa.string()),
+        "trip_count": pa.int64(),
+        "average_fare": pa.float64(),
+    }
+)
 
 
 class RequestRefused(ValueError):
@@ -44,12 +52,34 @@ class Request:
 
 @dataclass(frozen=True)
 class Report:
-    """``hours`` is the table in hour order. ``note`` names the cheapest hour, or says "No data"."""
+    """``hours`` is the table in hour order. ``note`` names the cheapest hour, or the problem."""
 
     status: str
-    title: str
+    title: str | None
     note: str | None
     hours: DataFrame
+    cheapest_hour: str | None = None
+
+    @classmethod
+    def failed(cls, spark: SparkSession, status: str, message: str) -> Report:
+        return cls(status, None, message, spark.sql("SELECT '' AS hour WHERE false"))
+
+    def heading(self) -> dict[str, str | None]:
+        return {"status": self.status, "title": self.title, "note": self.note}
+
+    def as_table(self) -> DataFrame:
+        """The whole report: its values beside each hour, or beside the one hour ``none``."""
+        is_valid = self.status == rq.VALID
+        shared = {
+            "status": self.status,
+            "message": None if is_valid else self.note,
+            "title": self.title if is_valid else None,
+            "cheapest_hour": self.cheapest_hour,
+        }
+        # One line per hour of the day.
+        lines = self.hours.toArrow().to_pylist() or [{"hour": "none"}]
+        table = pa.Table.from_pylist([line | shared for line in lines], _WHOLE_REPORT)
+        return self.hours.sparkSession.createDataFrame(table)
 
 
 def count_report(trips: DataFrame, request: Request, all_hours: bool = False) -> Report:
@@ -63,19 +93,21 @@ def count_report(trips: DataFrame, request: Request, all_hours: bool = False) ->
 
 def fare_report(trips: DataFrame, request: Request) -> Report:
     """Mean fare per hour, with the cheapest hour marked: the earliest one if means are equal."""
-    hours = materialize(_in_hour_order(hourly_fares(trips, request)))
     # One line per hour of the day.
-    lines = hours.collect()
+    table = hourly_fares(trips, request).withColumn("hour", hour_label("hour")).toArrow()
+    lines = [Row(**line) for line in table.to_pylist()]
     priced = [line for line in lines if line.average_fare is not None]
     cheapest = min(priced, key=lambda line: (line.average_fare, line.hour), default=None)
-    hours = hours.withColumn("is_cheapest", F.col("hour").eqNullSafe(cheapest and cheapest.hour))
+    cheapest_hour = cheapest and cheapest.hour
+    hours = trips.sparkSession.createDataFrame(table.sort_by("hour"))
+    hours = hours.withColumn("is_cheapest", F.col("hour").eqNullSafe(cheapest_hour))
     if not lines:
         return Report(rq.NO_DATA, request.title, rq.NO_DATA_MESSAGE, hours)
     note = cheapest and (
         f"The cheapest hour from zone {request.pickup_id} to zone {request.dropoff_id} "
         f"is {cheapest.hour}, at ${cheapest.fare_text} on average."
     )
-    return Report(rq.VALID, request.title, note, hours)
+    return Report(rq.VALID, request.title, note, hours, cheapest_hour)
 
 
 def hourly_fares(trips: DataFrame, request: Request) -> DataFrame:
@@ -94,4 +126,5 @@ def hourly_fares(trips: DataFrame, request: Request) -> DataFrame:
 
 
 def _in_hour_order(hourly: DataFrame) -> DataFrame:
-    return hourly.withColumn("hour", hour_label("hour")).orderBy("hour")
+    """A day has no more hours than the limit, which spares the sort its sampling job."""
+    return hourly.withColumn("hour", hour_label("hour")).orderBy("hour").limit(HOURS_PER_DAY)

@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from mobility.functions.money import mean_fare, merged_totals
 from mobility.operators.joins import look_up
-from mobility.operators.questions import QUESTION, ROUTE_DAY, Scope, hourly_totals, reach
+from mobility.operators.questions import (
+    QUESTION,
+    ROUTE_DAY,
+    Scope,
+    hourly_totals,
+    reach,
+    single_trips,
+)
 from mobility.operators.trips import counted_trips
 from mobility.schemas import ROUTE
 from mobility.session import materialize
@@ -17,7 +24,7 @@ from mobility.session import materialize
 
 def without_data(zone_requests: DataFrame, trips: DataFrame) -> DataFrame:
     """The requests that not even the shortest trip of their day and route matches."""
-    shortest = materialize(_shortest_trips(Scope.of(zone_requests).trips(trips)))
+    shortest = materialize(_shortest_trips(Scope.of(zone_requests).trips(counted_trips(trips))))
     unmatched = F.isnull("shortest") | (F.col("shortest") > F.col("reach"))
     return look_up(zone_requests, shortest, ROUTE_DAY, "left").where(unmatched).drop("shortest")
 
@@ -25,8 +32,9 @@ def without_data(zone_requests: DataFrame, trips: DataFrame) -> DataFrame:
 def fallback_fares(zone_requests: DataFrame, trips: DataFrame) -> DataFrame:
     """For each request without data, the trips and mean fare of its fallback day, if it has one."""
     unanswered = materialize(_fallback_days(zone_requests, trips))
+    scope = Scope.of(unanswered.withColumn("pickup_date", F.col("fallback_date")))
     totals = (
-        hourly_totals(unanswered.withColumn("pickup_date", F.col("fallback_date")), trips)
+        hourly_totals(scope, single_trips(trips))
         .groupBy(F.col("pickup_date").alias("fallback_date"), *ROUTE, "reach")
         .agg(*merged_totals())
     )

@@ -16,8 +16,9 @@ from mobility.session import materialize
 GROUP_LIMIT = 1_000_000
 
 
-def is_crowded(row_count: int) -> bool:
-    return row_count > GROUP_LIMIT
+def has_crowded_group(rows: DataFrame, keys: Sequence[str], most_rows: int) -> bool:
+    """Whether any group is too large for one task. Few rows in all need no look."""
+    return most_rows > GROUP_LIMIT and not crowded_groups(rows, keys).isEmpty()
 
 
 def crowded_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

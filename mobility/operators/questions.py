@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 
 from mobility.functions.dates import HOURS_PER_DAY, month_of
 from mobility.functions.money import TOTALS, fare_totals, merged_totals
+from mobility.functions.text import is_absent
 from mobility.functions.zones import LAST_ZONE, is_zone
 from mobility.operators import ordering
 from mobility.operators import requests as rq
 from mobility.operators.joins import fits_broadcast, look_up
 from mobility.operators.trips import counted_trips, of_months
 from mobility.schemas import ROUTE
-from mobility.session import materialize
+from mobility.session import materialize, materialize_observing
 
 ROUTE_DAY = ("pickup_date", *ROUTE)
 QUESTION = (*ROUTE_DAY, "reach")
@@ -60,47 +61,59 @@ def from_log(requests: DataFrame) -> DataFrame:
     return with_questions(rq.validate(requests).drop(*rq.PARAMETERS))
 
 
+def zone_requests(requests: DataFrame) -> DataFrame:
+    """``from_log`` for the valid zone requests alone. The others are not parsed or stored."""
+    return from_log(requests.where(~is_absent(F.col("puid")))).where(rq.asks_for_fares())
+
+
+def date_only_requests(requests: DataFrame) -> DataFrame:
+    """``from_log`` for the valid date-only requests alone."""
+    return from_log(requests.where(is_absent(F.col("puid")))).where(rq.asks_for_counts())
+
+
+def single_trips(trips: DataFrame) -> DataFrame:
+    """The counted trips, each with its own ``TOTALS``. Questions are answered from such rows."""
+    has_fare = F.isnotnull("cents").cast("int")
+    own = {"trip_count": F.lit(1), "fare_count": has_fare, "fare_cents": F.col("cents")}
+    return counted_trips(trips).withColumns(own)
+
+
+def summed_trips(trips: DataFrame) -> DataFrame:
+    """Fewer rows that give the same answers as ``single_trips``, whatever is asked."""
+    keys = ["file_month", *_ROUTE_HOUR, "trip_distance"]
+    return counted_trips(trips).groupBy(*keys).agg(*fare_totals())
+
+
 @dataclass(frozen=True)
 class Scope:
     """The distinct questions of some requests and their extent, which decide how trips are read."""
 
     questions: DataFrame
+    count: int
     months: list[int]
-    route_days: int
-    most_caps: int
+    days: list[str]
     has_citywide: bool
 
     @classmethod
     def of(cls, asked: DataFrame) -> Scope:
-        questions = materialize(asked.select(*QUESTION).dropna(subset="pickup_date").distinct())
-        months = (
-            questions.groupBy(*ROUTE_DAY)
-            .count()
-            .groupBy(month_of("pickup_date").alias("month"))
-            .agg(
-                F.count("*").alias("route_days"),
-                F.max("count").alias("most_caps"),
-                F.bool_or(F.col("pulocationid") == CITYWIDE).alias("has_citywide"),
-            )
-            .collect()
-        )
-        return cls(
-            questions,
-            months=[row.month for row in months],
-            route_days=sum(row.route_days for row in months),
-            most_caps=max((row.most_caps for row in months), default=0),
-            has_citywide=any(row.has_citywide for row in months),
+        questions, extent = materialize_observing(
+            asked.select(*QUESTION).dropna(subset="pickup_date").distinct(),
+            count=F.count("*"),
+            months=F.collect_set(month_of("pickup_date")),
+            days=F.collect_set("pickup_date").cast("array<string>"),
+            has_citywide=F.count_if(F.col("pulocationid") == CITYWIDE) > 0,
         )
+        return cls(questions, **extent)
 
-    def trips(self, trips: DataFrame) -> DataFrame:
-        """The counted trips that can match a question, with their ``reach``.
+    def trips(self, totals: DataFrame) -> DataFrame:
+        """The single or summed trips that can match a question, with their ``reach``.
 
         A trip that only a citywide count needs loses its route and reach, so that it is summed
-        up before any shuffle. If the asked routes are too many to broadcast, every route between
+        up before any shuffle. If the questions are too many to broadcast, every route between
         two valid zones is taken as asked.
         """
-        counted = counted_trips(of_months(trips, self.months))
-        if fits_broadcast(self.route_days, column_count=1):
+        counted = of_months(totals, self.months)
+        if fits_broadcast(self.count, column_count=1):
             asked = self.questions.select(_route_day_number().alias("asked")).distinct()
             marked = counted.join(F.broadcast(asked), _route_day_number() == F.col("asked"), "left")
         else:
@@ -112,14 +125,15 @@ class Scope:
         return marked.withColumns(details)
 
 
-def hourly_totals(asked: DataFrame, trips: DataFrame) -> DataFrame:
-    """``TOTALS`` per ``QUESTION`` and ``hour`` in which a trip matches, from one pass over trips.
+def hourly_totals(scope: Scope, trips: DataFrame) -> DataFrame:
+    """``TOTALS`` per ``QUESTION`` and ``hour``, from one pass over single or summed trips.
 
-    Every question of ``asked`` that has matches is there once. Citywide ones of other days may be.
+    Every question that has matches is there once. Citywide ones of other days may be.
     """
-    scope = Scope.of(asked)
-    by_distance = materialize(scope.trips(trips).groupBy(*_ROUTE_HOUR, "reach").agg(*fare_totals()))
-    totals = _within_caps(scope, by_distance.where(F.isnotnull("pulocationid")))
+    by_distance, seen = materialize_observing(
+        scope.trips(trips).groupBy(*_ROUTE_HOUR, "reach").agg(*merged_totals()), rows=F.count("*")
+    )
+    totals = _within_caps(scope, by_distance.where(F.isnotnull("pulocationid")), seen["rows"])
     if not scope.has_citywide:
         return totals
     whole_city = {**dict.fromkeys(ROUTE, F.lit(CITYWIDE)), "reach": F.lit(math.nan)}
@@ -127,21 +141,22 @@ def hourly_totals(asked: DataFrame, trips: DataFrame) -> DataFrame:
     return totals.unionByName(citywide.withColumns(whole_city))
 
 
-def _within_caps(scope: Scope, by_distance: DataFrame) -> DataFrame:
+def _within_caps(scope: Scope, by_distance: DataFrame, most_rows: int) -> DataFrame:
     """Sort the caps of each route and hour in among its trip distances.
 
     The running total at a cap then covers exactly the trips within it, so the work grows with
     caps plus distances and not with their product.
     """
     hours = by_distance.select(*_ROUTE_HOUR).distinct()
-    many_caps = ordering.is_crowded(scope.most_caps)
-    if many_caps or not ordering.crowded_groups(by_distance, _ROUTE_HOUR).isEmpty():
+    many_caps = ordering.has_crowded_group(scope.questions, ROUTE_DAY, scope.count)
+    if many_caps or ordering.has_crowded_group(by_distance, _ROUTE_HOUR, most_rows):
         caps = look_up(
             scope.questions, materialize(hours), ROUTE_DAY, matches_per_key=HOURS_PER_DAY
         )
         accumulate = ordering.chunked_running_totals
     else:
-        caps = scope.questions.join(hours, list(ROUTE_DAY))
+        is_small = fits_broadcast(scope.count, len(QUESTION))
+        caps = hours.join(scope.questions.hint("broadcast" if is_small else "merge"), [*ROUTE_DAY])
         accumulate = ordering.running_totals
     interleaved = by_distance.withColumn("is_cap", F.lit(False)).unionByName(
         caps.withColumn("is_cap", F.lit(True)), allowMissingColumns=True

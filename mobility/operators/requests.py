@@ -11,10 +11,14 @@ from mobility.functions.zones import FIRST_ZONE, LAST_ZONE, is_zone
 
 VALID = "VALID"
 NO_DATA = "NO_DATA"
-NO_DATA_MESSAGE = "No data: no trip matches this day, route and distance cap."
+NO_FILE = "NO_FILE"
 PARAMETERS = ("date", "puid", "doid", "max_distance")
 PARSED = ("trip_date", "pickup_id", "dropoff_id", "distance_cap")
 
+# Messages that clients of the service know by their wording.
+NO_DATA_MESSAGE = "No data found for the specified pickup and dropoff location"
+MISSING_ZONE_MESSAGE = "Please enter both pickup and dropoff ID"
+
 # Report titles. The suffix shows the distance cap as it was typed.
 COUNT_TITLE = "Trip Count For Each Hour"
 FARE_TITLE = "Average Fare For Each Hour"
@@ -96,7 +100,7 @@ def refusals(bounds: DateBounds) -> dict[str, str]:
         "MISSING_DATE": "A date is required; write it as YYYYMMDD.",
         "BAD_DATE": "The date must be a real day, written as YYYYMMDD.",
         "DATE_OUT_OF_RANGE": f"Trips are available from {bounds.first} to {bounds.last}.",
-        "MISSING_ZONE": "Give both a pickup and a drop-off zone, or neither.",
+        "MISSING_ZONE": MISSING_ZONE_MESSAGE,
         "BAD_ZONE": "Pickup and drop-off zones must be whole numbers.",
         "ZONE_OUT_OF_RANGE": f"Zones are numbered from {FIRST_ZONE} to {LAST_ZONE}.",
         "BAD_DISTANCE": "The distance cap must be a number of miles, such as 2.5.",

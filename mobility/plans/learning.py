@@ -12,7 +12,6 @@ from mobility.models.fare_estimates import FareEstimator
 from mobility.models.fare_index import hourly_fare_index
 from mobility.models.fares import FareModel, usable_trips
 from mobility.operators import fallbacks, questions
-from mobility.operators import requests as rq
 from mobility.operators.trip_weather import weather_by_pickup_date, wet_and_dry_days
 from mobility.operators.trips import DayTally, with_pickup_zone
 from mobility.schemas import PICKUP_TIME, ROUTE
@@ -96,14 +95,14 @@ def request_fare_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer zone requests that find no data with an estimated fare for each of the 24 hours.
 
     ``is_cheapest`` marks the likely cheapest hour, and ``low_fare`` to ``high_fare`` is the range
-    that held four in five fares of the newest month, which the model did not see. ``basis`` says
+    that held four in five held-out fares. The model learns from all months. ``basis`` says
     where ``assumed_distance`` comes from: the ``route``, the ``map`` or the ``city`` as a whole.
     """
     inputs = Inputs(spark, data_dir)
     trips, wet_days = inputs.trips(), materialize(wet_and_dry_days(inputs.daily_weather()))
 
     def find_unanswered() -> DataFrame:
-        asked = questions.from_log(inputs.requests()).where(rq.asks_for_fares())
+        asked = questions.zone_requests(inputs.requests())
         return fallbacks.without_data(asked, trips)
 
     unanswered, estimator = concurrently(

@@ -9,14 +9,18 @@ import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mobility.functions.dates import month_number
 from mobility.operators import answers, day_report, fallbacks, legacy, questions, trip_store
 from mobility.operators import requests as rq
 from mobility.operators.nearest_zone import ZoneLocator
+from mobility.operators.trips import of_months
 from mobility.schemas import REPORT_COLUMNS
-from mobility.session import concurrently, materialize
+from mobility.session import concurrently
+from mobility.sources.files import Folder
 from mobility.sources.inputs import Inputs
+from mobility.sources.month_files import month_file_name, read_month_file
 from mobility.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -43,13 +47,14 @@ def answer_requests(
     warehouse, bounds = Warehouse(spark, warehouse_dir), rq.DateBounds(first_date, last_date)
 
     asked = questions.with_questions(rq.validate(inputs.requests(), bounds))
-    figures = answers.hourly_figures(asked, inputs.trips())
+    figures = _figures(asked, inputs.trips())
+    counts = answers.count_tables(asked, figures.lines)
     outcomes = answers.outcomes(asked, figures)
     summaries, *_ = concurrently(
         spark,
         lambda: warehouse.save("request_summaries", outcomes.select(*answers.SUMMARY)),
         lambda: warehouse.save("rejected_requests", rq.rejected(outcomes, bounds)),
-        lambda: warehouse.save("request_hourly_counts", answers.count_tables(asked, figures)),
+        lambda: warehouse.save("request_hourly_counts", counts),
         lambda: warehouse.save("request_hourly_fares", answers.fare_tables(asked, figures)),
     )
     return summaries
@@ -61,11 +66,10 @@ def answer_requests_all_layouts(spark: SparkSession, data_dir: str) -> DataFrame
     Returns the same columns as ``answer_requests`` and stores nothing.
     """
     inputs = Inputs(spark, data_dir)
-    locator = ZoneLocator(inputs.zones(), legacy.ZONE_RADIUS)
-    older = legacy.to_current_layout(inputs.trips_legacy(), legacy.LAYOUT_2009, locator)
-    trips = inputs.trips().select(*REPORT_COLUMNS).union(materialize(older.select(*REPORT_COLUMNS)))
     asked = questions.with_questions(rq.validate(inputs.requests()))
-    return answers.outcomes(asked, answers.hourly_figures(asked, trips)).select(*answers.SUMMARY)
+    scope = questions.Scope.of(asked)
+    trips = questions.single_trips(_trips_of_all_layouts(inputs, scope.months))
+    return answers.outcomes(asked, answers.hourly_figures(scope, trips)).select(*answers.SUMMARY)
 
 
 def request_validation(
@@ -87,15 +91,15 @@ def request_validation(
 def request_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer all date-only requests with the trips in each hour of their day."""
     inputs = Inputs(spark, data_dir)
-    asked = questions.from_log(inputs.requests())
+    asked = questions.date_only_requests(inputs.requests())
     return answers.count_tables(asked, answers.citywide_counts(asked, inputs.trips()))
 
 
 def request_hourly_fares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer all zone requests with the mean fare per hour, each under its own distance cap."""
     inputs = Inputs(spark, data_dir)
-    asked = questions.from_log(inputs.requests()).where(rq.asks_for_fares())
-    return answers.fare_tables(asked, answers.hourly_figures(asked, inputs.trips()))
+    asked = questions.zone_requests(inputs.requests())
+    return answers.fare_tables(asked, _figures(asked, inputs.trips()))
 
 
 def request_fallback_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +108,7 @@ def request_fallback_day(spark: SparkSession, data_dir: str) -> DataFrame:
     That day may be any time back. A request without one has no date and no trips.
     """
     inputs = Inputs(spark, data_dir)
-    asked = questions.from_log(inputs.requests()).where(rq.asks_for_fares())
+    asked = questions.zone_requests(inputs.requests())
     return fallbacks.fallback_fares(asked, inputs.trips())
 
 
@@ -119,8 +123,8 @@ def day_hourly_trip_count(
     """Report the trips in each hour of one day, given as ``yyyyMMdd``.
 
     Hours without trips are left out unless ``all_hours`` is set. An invalid date raises
-    ``RequestRefused`` before any trip is read. With a warehouse, the month is read through its
-    trip store.
+    ``RequestRefused`` before any trip is read. With a warehouse, the month comes from its trip
+    store or else through its cache. The title and status travel in the metadata of ``hour``.
     """
     answer = report(spark, data_dir, date=date, all_hours=all_hours, warehouse_dir=warehouse_dir)
     return _logged(answer)
@@ -139,8 +143,8 @@ def day_route_fare_report(
     """Report the mean fare in each hour of one day on one route, and mark the cheapest hour.
 
     The parameters are text as typed. Invalid ones raise ``RequestRefused`` before any trip is
-    read. The title and the cheapest hour, or "No data", are logged; ``report`` returns them as
-    values. With a warehouse, the month is read through its trip store.
+    read. The title and the cheapest hour, or "No data", are logged and travel in the metadata of
+    ``hour``. With a warehouse, the month comes from its trip store or else through its cache.
     """
     if not puid and not doid:
         raise day_report.RequestRefused("MISSING_ZONE", "A fare report needs both of its zones.")
@@ -148,6 +152,42 @@ def day_route_fare_report(
     return _logged(report(spark, data_dir, **typed, warehouse_dir=warehouse_dir))
 
 
+def month_file_report(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    date: str | None,
+    puid: str | None = None,
+    doid: str | None = None,
+    max_distance: str | None = None,
+    report_no: int = 1,
+    warehouse_dir: str | None = None,
+) -> DataFrame:
+    """Answer one request straight from the published file of its month, and store the report.
+
+    ``data_dir`` holds files such as ``trips_2024-03.parquet``, of which only the asked one is
+    read. Every outcome is a report: a refusal, ``NO_FILE`` and ``NO_DATA`` have a message and the
+    single hour ``none``. It replaces ``report_no`` in the table ``month_file_reports``.
+    """
+    typed = {"date": date, "puid": puid, "doid": doid, "max_distance": max_distance}
+    try:
+        request = day_report.Request.parse(spark, rq.PUBLISHED, **typed)
+        month = month_number(request.trip_date)
+        file = Folder(spark, data_dir) / month_file_name(month)
+        if file.exists():
+            answer = _answer(read_month_file(spark, file.path, month), request)
+        else:
+            answer = day_report.Report.failed(spark, rq.NO_FILE, month_file_name(month))
+    except day_report.RequestRefused as refusal:
+        answer = day_report.Report.failed(spark, refusal.status, str(refusal))
+
+    lines = answer.as_table().select(F.lit(report_no).alias("report_no"), "*")
+    warehouse = Warehouse(spark, warehouse_dir)
+    table = warehouse.table("month_file_reports", lines.schema, "report_no", sort_by=["hour"])
+    table.replace(lines.coalesce(1), rebalance=False)
+    return table.read([report_no])
+
+
 def report(
     spark: SparkSession,
     data_dir: str,
@@ -159,17 +199,36 @@ def report(
 ) -> day_report.Report:
     """Answer one request: ``date``, and perhaps ``puid``, ``doid`` and ``max_distance``."""
     request = day_report.Request.parse(spark, bounds, **typed)
-    trips = Inputs(spark, data_dir).trips()
-    if warehouse_dir:
-        store = trip_store.open_trip_store(Warehouse(spark, warehouse_dir))
-        trips = trip_store.read_through(store, trips, month_number(request.trip_date))
+    inputs = Inputs(spark, data_dir)
+    if not warehouse_dir:
+        return _answer(inputs.trips(), request, all_hours)
+    warehouse, month = Warehouse(spark, warehouse_dir), month_number(request.trip_date)
+    trips = trip_store.read_through(warehouse, inputs.sourced_trips, month)
+    return _answer(trips, request, all_hours)
+
+
+def _answer(
+    trips: DataFrame, request: day_report.Request, all_hours: bool = False
+) -> day_report.Report:
     if request.pickup_id is None:
         return day_report.count_report(trips, request, all_hours)
     return day_report.fare_report(trips, request)
 
 
+def _figures(asked: DataFrame, trips: DataFrame) -> answers.Figures:
+    return answers.hourly_figures(questions.Scope.of(asked), questions.single_trips(trips))
+
+
+def _trips_of_all_layouts(inputs: Inputs, months: list[int]) -> DataFrame:
+    """The month filter reaches the older files, so zones are found for the asked months only."""
+    locator = ZoneLocator(inputs.zones(), legacy.ZONE_RADIUS)
+    older = legacy.to_current_layout(inputs.trips_legacy(), legacy.LAYOUT_2009, locator)
+    both = inputs.trips().select(*REPORT_COLUMNS).union(older.select(*REPORT_COLUMNS))
+    return of_months(both, months)
+
+
 def _logged(answer: day_report.Report) -> DataFrame:
     log.info(answer.title)
     if answer.note:
         log.log(logging.INFO if answer.status == rq.VALID else logging.WARNING, answer.note)
-    return answer.hours
+    return answer.hours.withMetadata("hour", {"heading": answer.heading()})

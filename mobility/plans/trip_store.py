@@ -36,10 +36,7 @@ def trip_month_load(
     landing = landing_dir or Inputs(spark, data_dir).path("trips")
     landed = read_month_files(spark, landing, column_types)
     store = trip_store.open_trip_store(Warehouse(spark, warehouse_dir))
-    trip_store.load_months(store, landed)
-    totals = materialize(trip_store.month_totals(store.read()))
-    trip_store.check_nothing_lost(landed, totals)
-    return totals
+    return trip_store.load_and_verify(store, landed)
 
 
 def trip_month_overwrite(
@@ -52,8 +49,8 @@ def trip_month_overwrite(
     """
     inputs = Inputs(spark, data_dir)
     store = trip_store.open_trip_store(Warehouse(spark, warehouse_dir))
-    trip_store.load_new_months(store, inputs.trips())
-    trip_store.apply_deliveries(store, inputs.trip_deliveries())
+    trip_store.load_new_months(store, inputs.sourced_trips())
+    trip_store.apply_deliveries(store, inputs.sourced_deliveries())
     return trip_store.day_totals(store.read())
 
 
@@ -71,7 +68,7 @@ def trip_month_retention(
     warehouse they are marked as retired, for its owner to purge.
     """
     store = trip_store.open_trip_store(Warehouse(spark, warehouse_dir))
-    trip_store.load_new_months(store, Inputs(spark, data_dir).trips())
+    trip_store.load_new_months(store, Inputs(spark, data_dir).sourced_trips())
     before = materialize(month_sizes(store.read()).toDF("file_month", "rows_before"))
     trip_store.retain_newest(store, keep)
     return before.join(month_sizes(store.read()), "file_month", "left").select(
@@ -112,15 +109,15 @@ def month_store_read_through(
     """Serve the request log from a store of a few months, and list the loads that this causes.
 
     The log is served in order of arrival, starting from an empty store. A missing month is loaded,
-    and a full store drops its earliest month for it. The trip store is left with the final
-    months; those that it holds already are not written again.
+    and a full store drops its earliest month for it. The table ``cached_trips`` is left with the
+    final months; those that it holds already are not written again. The trip store is not touched.
     """
     inputs = Inputs(spark, data_dir)
-    trips = inputs.trips()
+    trips = inputs.sourced_trips()
     sizes = dict(month_sizes(trips).collect())
     loads = materialize(month_cache.month_loads(rq.validate(inputs.requests()), sizes, capacity))
-    store = trip_store.open_trip_store(Warehouse(spark, warehouse_dir))
-    trip_store.hold_months(store, trips, month_cache.final_months(loads))
+    cache = trip_store.open_trip_cache(Warehouse(spark, warehouse_dir))
+    trip_store.hold_months(cache, trips, month_cache.final_months(loads))
     listed = F.array_join(F.col("stored").cast("array<string>"), ",").alias("stored_months")
     return loads.select("request_id", "loaded_month", "dropped_month", "loaded_rows", listed)
 

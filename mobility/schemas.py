@@ -21,6 +21,9 @@ PICKUP_TIME = "tpep_pickup_datetime"
 DROPOFF_TIME = "tpep_dropoff_datetime"
 ROUTE = ("pulocationid", "dolocationid")
 
+# The path of the landed file that a stored trip came from.
+SOURCE_FILE = "source_file"
+
 # The trip columns from which requests are answered.
 REPORT_COLUMNS = ("file_month", PICKUP_TIME, *ROUTE, "trip_distance", "total_amount")
 

@@ -24,6 +24,12 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._hadoop_path)
 
+    def is_at(self, path: str) -> bool:
+        """Whether ``path`` is another spelling of this folder's."""
+        other = Folder(self.spark, path)
+        here, there = (each._files.makeQualified(each._hadoop_path) for each in (self, other))
+        return here.equals(there)
+
     def is_file(self) -> bool:
         return self._files.isFile(self._hadoop_path)
 

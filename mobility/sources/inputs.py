@@ -5,7 +5,8 @@ from pyspark.sql.types import StructType
 
 from mobility import schemas
 from mobility.sources.files import Folder
-from mobility.sources.warehouse import PartitionedTable
+from mobility.sources.month_files import read_trips, with_source_file
+from mobility.sources.warehouse import without_retired
 
 
 class Inputs:
@@ -24,16 +25,26 @@ class Inputs:
 
     def read(self, table: str, schema: StructType) -> DataFrame:
         """Exactly the declared columns, whatever else the table is partitioned by."""
-        return self.spark.read.schema(schema).parquet(self.path(table)).selectExpr(*schema.names)
+        rows = self.spark.read.schema(schema).parquet(self.path(table))
+        return without_retired(rows, self.path(table)).selectExpr(*schema.names)
+
+    def has(self, table: str) -> bool:
+        return Folder(self.spark, self.path(table)).exists()
 
     def trips(self) -> DataFrame:
-        """Plain Parquet, or a trip store without its retired months."""
-        folder = Folder(self.spark, self.path("trips"))
-        return PartitionedTable(folder, schemas.TRIPS, ["file_month"]).read()
+        """Plain Parquet, files named for their months, or a trip store without retired months."""
+        return read_trips(self.spark, self.path("trips"))
+
+    def sourced_trips(self) -> DataFrame:
+        """The trips with the file that each comes from, as the trip store records it."""
+        return read_trips(self.spark, self.path("trips"), sourced=True)
 
     def trip_deliveries(self) -> DataFrame:
         return self.read("trip_deliveries", schemas.TRIP_DELIVERIES)
 
+    def sourced_deliveries(self) -> DataFrame:
+        return with_source_file(self.trip_deliveries())
+
     def trips_legacy(self) -> DataFrame:
         """Month files of an older layout, which a column mapping describes instead of a schema."""
         return self.spark.read.parquet(self.path("trips_legacy"))

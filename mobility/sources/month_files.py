@@ -1,12 +1,16 @@
 """Landed month files, checked while they are read."""
 
+import re
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
-from mobility.schemas import TRIPS
+from mobility.schemas import SOURCE_FILE, TRIPS
+from mobility.sources.files import Folder
+from mobility.sources.warehouse import without_retired
 
 # The columns without which no report can be made. Spark reads a column that a file lacks as the
 # column's default value, so an impossible default tells a missing column from a null. That
@@ -30,7 +34,7 @@ def read_month_files(
     ends the file's name, as in ``trips_2024-03.parquet`` or ``202403.parquet``. Optional columns
     that a file lacks are null, and ``column_types`` gives the SQL type of those that the files
     store differently. Whatever action reads an unreadable file, a file without a month or a file
-    without a required column fails and names the file.
+    without a required column fails and names the file. Each row has its ``SOURCE_FILE``.
     """
     stored_as = {
         name.lower(): DataType.fromDDL(kind) for name, kind in (column_types or {}).items()
@@ -48,7 +52,67 @@ def read_month_files(
     for name, default in _REQUIRED_COLUMNS.items():
         lacking = F.when(F.col(name) == F.expr(default), _refusal(f"lacks the column {name}"))
         columns[name] = lacking.otherwise(F.col(name))
-    return reader.parquet(landing).select([value.alias(name) for name, value in columns.items()])
+    landed = reader.parquet(landing).select([value.alias(name) for name, value in columns.items()])
+    return without_retired(with_source_file(landed), landing)
+
+
+def month_file_name(month: int) -> str:
+    """The name under which a month is published."""
+    return f"trips_{month // 100:04}-{month % 100:02}.parquet"
+
+
+def read_month_file(spark: SparkSession, path: str, month: int, sourced: bool = False) -> DataFrame:
+    """One published file as ``month``, unless it has a month column; all filters reach its scan.
+
+    An unreadable file or a missing required column fails at once.
+    """
+    present = {name.lower() for name in spark.read.parquet(path).columns}
+    if lacking := sorted(_REQUIRED_COLUMNS.keys() - present):
+        raise ValueError(f"month file {path} lacks the columns {lacking}")
+    trips = _scan(spark, [path], sourced)
+    return trips if "file_month" in present else trips.withColumn("file_month", F.lit(month))
+
+
+def read_trips(spark: SparkSession, path: str, sourced: bool = False) -> DataFrame:
+    """A trip table, a trip store or a folder of files named for their months, ready for reports.
+
+    Unlike with ``read_month_files``, filters prune files and row groups. Files that give their
+    month neither in a column nor in their name are refused. ``sourced`` adds ``SOURCE_FILE``.
+    """
+    folder = Folder(spark, path)
+    files = [folder.path]
+    if folder.glob("*[0-9][0-9][0-9][0-9]{,-}[01][0-9].parquet"):
+        files = [f"{folder.path}/{name}" for name in folder.glob("[!._]*")]
+    months = {file: re.search(_MONTH_IN_FILE_NAME, file) for file in files}
+    parts = [
+        read_month_file(spark, file, int(month[1].replace("-", "")))
+        for file, month in months.items()
+        if month
+    ]
+    if others := [file for file, month in months.items() if not month]:
+        parts.append(without_retired(_scan(spark, others, sourced), path))
+        _require_month_column(spark, others)
+    return reduce(DataFrame.unionByName, parts)
+
+
+def with_source_file(scanned: DataFrame) -> DataFrame:
+    """Add the path of the file that each row was read from."""
+    return scanned.withColumn(SOURCE_FILE, F.col("_metadata.file_path"))
+
+
+def _scan(spark: SparkSession, paths: list[str], sourced: bool) -> DataFrame:
+    trips = spark.read.schema(TRIPS).parquet(*paths)
+    if trips.columns != TRIPS.names:
+        trips = trips.selectExpr(*TRIPS.names)
+    return with_source_file(trips) if sourced else trips
+
+
+def _require_month_column(spark: SparkSession, paths: list[str]) -> None:
+    folder = Folder(spark, paths[0])
+    if folder.glob("file_month=*") or folder.any_file_name() is None:
+        return
+    if "file_month" not in map(str.lower, spark.read.parquet(*paths).columns):
+        raise ValueError(f"{folder.path} has no file_month column, and its name gives no month")
 
 
 def _as_stored(field: StructField, stored_as: Mapping[str, DataType]) -> StructField:

@@ -9,6 +9,7 @@ table expects one writer at a time.
 from __future__ import annotations
 
 import logging
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -24,6 +25,17 @@ log = logging.getLogger(__name__)
 RETIRED_MARKER = "_RETIRED"
 
 
+def without_retired(rows: DataFrame, path: str) -> DataFrame:
+    """The rows read from ``path``, less those of its retired partitions. Every reader ends here."""
+    retired = defaultdict(list)
+    for marker in Folder(rows.sparkSession, path).glob(f"*=*/{RETIRED_MARKER}"):
+        key, _, value = marker.split("/")[0].partition("=")
+        retired[key].append(int(value))
+    for key, values in retired.items():
+        rows = rows.where(~F.col(key).isin(values))
+    return rows
+
+
 @dataclass(frozen=True)
 class PartitionedTable:
     """A Parquet table whose unit of change is a partition, usually one month.
@@ -62,8 +74,7 @@ class PartitionedTable:
     def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
         """The table as it is now, or some of its partitions."""
         rows = self.folder.spark.read.schema(self.schema).parquet(self.folder.path)
-        if retired := self.retired():
-            rows = rows.where(~F.col(self.key).isin(retired))
+        rows = without_retired(rows, self.folder.path)
         if partitions is not None:
             rows = rows.where(F.col(self.key).isin(list(partitions)))
         return rows if rows.columns == self.schema.names else rows.selectExpr(*self.schema.names)
@@ -98,12 +109,15 @@ class PartitionedTable:
     def append(self, rows: DataFrame, *, rebalance: bool = True) -> None:
         self._write(rows, "append", rebalance)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
+    def upsert(
+        self, rows: DataFrame, keys: Sequence[str], touched: Sequence[int] | None = None
+    ) -> None:
         """Let ``rows`` replace all stored rows with the same non-null ``keys``.
 
-        Only partitions that receive a row are rewritten. ``rows`` is evaluated more than once.
+        Only partitions that receive a row are rewritten; a caller who knows them names them as
+        ``touched``. ``rows`` is evaluated more than once.
         """
-        if touched := self.partitions_of(rows):
+        if touched := self.partitions_of(rows) if touched is None else touched:
             kept = self.read(touched).join(rows, list(keys), "left_anti")
             self.replace(kept.unionByName(rows.selectExpr(*self.schema.names)))
 
@@ -179,8 +193,9 @@ class Warehouse:
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def load(self, name: str) -> DataFrame:
-        """Read a table that ``save`` stored, in this run or an earlier one."""
-        return self.spark.read.parquet(self._folder(name).path)
+        """Read a table that was stored in this run or an earlier one."""
+        path = self._folder(name).path
+        return without_retired(self.spark.read.parquet(path), path)
 
     def save_months(
         self, name: str, rows: DataFrame, source: DataFrame, *, rebalance: bool = True

@@ -1,47 +1,62 @@
-"""Applying streamed month files to a trip store, where one file may span several batches."""
+"""Applying streamed month files to a trip store, where one issue may span several batches."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mobility.operators import trip_store
+from mobility.schemas import SOURCE_FILE
 from mobility.sources.warehouse import PartitionedTable
-from mobility.streaming.runner import stamped
+
+# A month's newest issue, and the number of its rows in each of some landed files.
+Issue = tuple[int, dict[str, int]]
 
 
 def start_store(store: PartitionedTable, trips: DataFrame, keep: int) -> None:
     """Give the store those of the newest ``keep`` months that only ``trips`` has so far."""
-    months = {*store.partitions_of(trips), *store.partitions()}
+    months = {*store.partitions_of(trips), *store.partitions()}.difference(store.retired())
     trip_store.hold_months(store, trips, trip_store.newest_months(months, keep))
 
 
-def apply_batch(store: PartitionedTable, batch: DataFrame, batch_id: int, keep: int) -> None:
-    """Apply one batch of delivered rows, then drop the months that fall out of retention.
+def apply_batch(store: PartitionedTable, batch: DataFrame, keep: int | None = None) -> None:
+    """Apply a batch of whole landed files, then drop all but the newest ``keep`` months.
 
-    A newer issue replaces its month and more rows of the stored issue are appended. Rows carry
-    the batch that brought them. If a month has some from this very batch, an earlier attempt was
-    cut short, and the month is rewritten without them. So it is if a batch job stored the issue.
+    A newer issue replaces its month, and an older issue or a retired month is ignored. A file of
+    the stored issue is added unless the store has its rows already, from whichever job. If it has
+    only some of them, an earlier attempt was cut short, and the month is rewritten without those.
     """
-    arriving = trip_store.newest_issues(batch)
-    retained = trip_store.newest_months({*store.partitions(), *arriving}, keep)
-    arriving = {month: issue for month, issue in arriving.items() if month in retained}
-    latest = store.read(arriving).groupBy("file_month").max("delivery_no", "batch_id").collect()
-    stored = {month: (issue, last_batch) for month, issue, last_batch in latest}
+    arriving = _issues(batch)
+    months = {*store.partitions(), *arriving}.difference(store.retired())
+    wanted = arriving.keys() & (trip_store.newest_months(months, keep) if keep else months)
+    files = {file for _, sizes in arriving.values() for file in sizes}
+    from_batch = F.coalesce(F.col(SOURCE_FILE).isin(files), F.lit(False))
+    file_of_batch = F.when(from_batch, F.col(SOURCE_FILE))
+    stored = _issues(store.read(wanted).withColumn(SOURCE_FILE, file_of_batch))
 
     newer, resumed, continued = {}, {}, {}
-    for month, issue in arriving.items():
-        stored_issue, last_batch = stored.get(month, (None, None))
+    for month in wanted:
+        (issue, sizes), (stored_issue, held) = arriving[month], stored.get(month, (None, {}))
         if stored_issue is None or issue > stored_issue:
             newer[month] = issue
-        elif issue == stored_issue and last_batch in (batch_id, None):
-            resumed[month] = issue
-        elif issue == stored_issue:
+        elif issue == stored_issue and not held:
             continued[month] = issue
+        elif issue == stored_issue and held != sizes:
+            resumed[month] = issue
 
-    rows = stamped(batch, batch_id)
     if newer or resumed:
-        earlier = store.read(resumed).where(F.col("batch_id") < batch_id)
-        rewritten = trip_store.only_issues(rows, newer | resumed).unionByName(earlier)
+        earlier = store.read(resumed).where(~from_batch)
+        rewritten = trip_store.only_issues(batch, newer | resumed).unionByName(earlier)
         store.replace(rewritten, rebalance=False)
     if continued:
-        store.append(trip_store.only_issues(rows, continued), rebalance=False)
-    trip_store.retain_newest(store, keep)
+        store.append(trip_store.only_issues(batch, continued), rebalance=False)
+    if keep:
+        trip_store.retain_newest(store, keep)
+
+
+def _issues(rows: DataFrame) -> dict[int, Issue]:
+    """The result is bounded by the months and the files of one batch."""
+    counts = rows.groupBy("file_month", "delivery_no", SOURCE_FILE).count().collect()
+    issues = {month: (issue, {}) for month, issue in sorted({row[:2] for row in counts})}
+    for month, issue, file, count in counts:
+        if file and issue == issues[month][0]:
+            issues[month][1][file] = count
+    return issues

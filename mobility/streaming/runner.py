@@ -4,16 +4,17 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
 from mobility.schemas import schema
-from mobility.session import derived_session, materialize
+from mobility.session import derived_session, materialize, materialize_observing
 from mobility.sources.files import Folder
 from mobility.sources.inputs import Inputs
-from mobility.sources.warehouse import PartitionedTable, Warehouse
+from mobility.sources.warehouse import PartitionedTable, Warehouse, without_retired
 
 # A first run cuts its backlog into this many batches, or more if they would get too many files.
 _BATCHES = 3
@@ -53,8 +54,8 @@ class StreamJob:
         )
         if Folder(self.spark, path).is_file():
             # Spark streams a single file only if a pattern names it.
-            path = f"{path[:-1]}[{path[-1]}]"
-        return reader.parquet(path)
+            return reader.parquet(f"{path[:-1]}[{path[-1]}]")
+        return without_retired(reader.parquet(path), path)
 
     def run(
         self,
@@ -91,9 +92,41 @@ class StreamJob:
         self.run(name, totals, store_batch, mode="update")
         return table.read()
 
-    def batch_log(self, name: str, columns: StructType, *partition_by: str) -> PartitionedTable:
+    def batch_log(
+        self, name: str, columns: StructType, *partition_by: str, **layout: Sequence[str]
+    ) -> PartitionedTable:
         """A table that grows by one partition per batch. A repeated batch replaces its own."""
-        return self.warehouse.table(name, with_batch_id(columns), *partition_by, "batch_id")
+        columns = with_batch_id(columns)
+        return self.warehouse.table(name, columns, *partition_by, "batch_id", **layout)
+
+    def running_counts(self, name: str, counts: DataFrame) -> RunningCounts:
+        """A table for the totals of ``counts``, a ``trip_count`` by month and other keys."""
+        return RunningCounts(self.warehouse.table(name, with_batch_id(counts.schema), "file_month"))
+
+
+@dataclass(frozen=True)
+class RunningCounts:
+    """Totals that note the last batch added to them, so that a repeated batch adds nothing."""
+
+    table: PartitionedTable
+
+    def add(self, counts: DataFrame, batch_id: int) -> None:
+        counts, seen = materialize_observing(counts, months=F.collect_set("file_month"))
+        keys = counts.drop("trip_count").columns
+        # A total that holds this batch already is at least the batch's count, and so prevails.
+        totals = (
+            self.table.read(seen["months"])
+            .unionByName(stamped(counts, batch_id))
+            .repartition("file_month")
+            .groupBy(*keys, "batch_id")
+            .agg(F.max("trip_count").alias("trip_count"))
+            .groupBy(*keys)
+            .agg(F.sum("trip_count").alias("trip_count"), F.max("batch_id").alias("batch_id"))
+        )
+        self.table.replace(totals, rebalance=False)
+
+    def read(self) -> DataFrame:
+        return self.table.read().drop("file_month", "batch_id")
 
 
 def with_batch_id(columns: StructType) -> StructType:

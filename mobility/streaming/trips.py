@@ -1,14 +1,13 @@
 """Streaming jobs over landing trip files."""
 
-from collections.abc import Sequence
-from functools import partial
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mobility.functions.dates import HOURS_PER_DAY, hour_label, month_of
 from mobility.functions.money import mean_fare
+from mobility.functions.rows import fingerprint
 from mobility.operators import trip_store
+from mobility.operators.joins import fits_broadcast
 from mobility.operators.trips import (
     count_trips,
     counted_trips,
@@ -18,9 +17,10 @@ from mobility.operators.trips import (
     with_fare,
 )
 from mobility.schemas import DAILY_WEATHER, ROUTE, TRIP_DELIVERIES, TRIPS, WEATHER_VARIABLES
-from mobility.session import concurrently, materialize
+from mobility.session import materialize_observing
+from mobility.sources.month_files import with_source_file
 from mobility.streaming import deliveries
-from mobility.streaming.runner import StreamJob, stamped, with_batch_id
+from mobility.streaming.runner import StreamJob, stamped
 
 
 def stream_daily_counts(
@@ -32,23 +32,24 @@ def stream_daily_counts(
 ) -> DataFrame:
     """Ingest trip files as they land and keep the daily trip counts current.
 
-    Every arriving row is added to ``landed_trips`` under its file month. The counts are kept in
+    Every arriving row is added to the trip store as part of its month's first issue, unless that
+    month has since been reissued or retired. The counts, which cover the whole feed, are kept in
     ``live_daily_counts``.
     """
-    job = StreamJob.with_state(spark, data_dir, warehouse_dir)
-    trips = job.feed("trips", TRIPS, landing_dir)
-    landed = job.batch_log("landed_trips", TRIPS, "file_month")
+    job = StreamJob(spark, data_dir, warehouse_dir)
+    trips = trip_store.as_first_issue(with_source_file(job.feed("trips", TRIPS, landing_dir)))
+    day = ["file_month", "pickup_date"]
+    counts = job.running_counts("live_daily_counts", count_trips(trips, *day))
+    store = trip_store.open_trip_store(job.warehouse)
+    feeds_on_store = store.folder.is_at(landing_dir or job.inputs.path("trips"))
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        landed.replace(stamped(batch, batch_id), rebalance=False)
+        if not feeds_on_store:
+            deliveries.apply_batch(store, batch)
+        counts.add(count_trips(batch, *day), batch_id)
 
-    daily = count_trips(trips, "file_month", "pickup_date")
-    counts, _ = concurrently(
-        job.spark,
-        lambda: job.keep_current("live_daily_counts", daily, "file_month", ["pickup_date"]),
-        lambda: job.run("landed_trips", trips, store_batch),
-    )
-    return counts.drop("file_month")
+    job.run("live_daily_counts", trips, store_batch)
+    return counts.read()
 
 
 def stream_hourly_counts_deduplicated(
@@ -61,28 +62,24 @@ def stream_hourly_counts_deduplicated(
     """Keep ``live_hourly_counts`` from a feed that sends some trips more than once.
 
     Rows that are equal in all columns count once, however far apart they arrive. Remembering every
-    trip would outgrow a state store, so their fingerprints lie in the table ``seen_trips``, from
-    which a batch recounts just the days that it touches.
+    trip would outgrow a state store, so their fingerprints lie in the table ``seen_trips``. A batch
+    is looked up among those of the hours that it touches, and only its new rows are counted.
     """
     job = StreamJob(spark, data_dir, warehouse_dir)
     hour = ["file_month", "pickup_date", "hour"]
     trips = job.feed("trips", TRIPS, landing_dir)
-    prints = counted_trips(trips).select(*hour, *_fingerprint(TRIPS.names))
+    prints = counted_trips(trips).select(*hour, *fingerprint(TRIPS.names))
 
-    def count_distinct(rows: DataFrame) -> DataFrame:
-        distinct = rows.select(*prints.columns).distinct()
-        return distinct.groupBy(*hour).agg(F.count("*").alias("trip_count"))
+    def per_hour(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*hour).agg(F.count("*").alias("trip_count"))
 
-    seen = job.batch_log("seen_trips", prints.schema, "file_month")
-    counts = job.warehouse.table("live_hourly_counts", count_distinct(prints).schema, "file_month")
+    seen = job.batch_log("seen_trips", prints.schema, "file_month", sort_by=hour[1:])
+    counts = job.running_counts("live_hourly_counts", per_hour(prints))
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        seen.replace(stamped(batch, batch_id), rebalance=False)
-        arrived = seen.read().where(F.col("batch_id") == batch_id)
-        days = arrived.select("file_month", "pickup_date").distinct().collect()
-        on_those_days = F.col("pickup_date").isin([str(day.pickup_date) for day in days])
-        same_days = seen.read({day.file_month for day in days}).where(on_those_days)
-        counts.upsert(materialize(count_distinct(same_days)), ["pickup_date", "hour"])
+        earlier = seen.read().where(F.col("batch_id") < batch_id)
+        seen.replace(stamped(_unseen(batch, earlier), batch_id), rebalance=False)
+        counts.add(per_hour(seen.read().where(F.col("batch_id") == batch_id)), batch_id)
 
     job.run("live_hourly_counts", prints, store_batch)
     return counts.read().select("pickup_date", hour_label("hour").alias("hour"), "trip_count")
@@ -135,10 +132,10 @@ def stream_month_deliveries(
     Returns the store's control totals per day.
     """
     job = StreamJob(spark, data_dir, warehouse_dir)
-    store = job.warehouse.table(trip_store.TABLE, with_batch_id(TRIP_DELIVERIES), "file_month")
-    deliveries.start_store(store, job.inputs.trips(), keep)
-    feed = job.feed("trip_deliveries", TRIP_DELIVERIES, landing_dir)
-    job.run("trip_deliveries", feed, partial(deliveries.apply_batch, store, keep=keep))
+    store = trip_store.open_trip_store(job.warehouse)
+    deliveries.start_store(store, job.inputs.sourced_trips(), keep)
+    feed = with_source_file(job.feed("trip_deliveries", TRIP_DELIVERIES, landing_dir))
+    job.run("trip_deliveries", feed, lambda batch, _: deliveries.apply_batch(store, batch, keep))
     return trip_store.day_totals(store.read())
 
 
@@ -182,10 +179,24 @@ def stream_tripcount_weather(
     return table.read().drop("file_month")
 
 
-def _fingerprint(columns: Sequence[str]) -> list[Column]:
-    """128 bits that stand for a whole row. Spark's hashes skip nulls, so those are flagged.
-
-    Even among a trillion trips in one hour, the chance that any two collide is below 1e-14.
-    """
-    content = [*columns, *[F.isnull(name) for name in columns]]
-    return [F.xxhash64(*content).alias("print_a"), F.xxhash64(*reversed(content)).alias("print_b")]
+def _unseen(prints: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The distinct ``prints`` that ``earlier`` lacks. A small batch shuffles no earlier one."""
+    hour_number = F.unix_date("pickup_date") * HOURS_PER_DAY + F.col("hour")
+    arrived, extent = materialize_observing(
+        prints.distinct(),
+        rows=F.count("*"),
+        months=F.collect_set("file_month"),
+        days=F.collect_set(F.col("pickup_date").cast("string")),
+        first=F.min(hour_number),
+        last=F.max(hour_number),
+    )
+    nearby = earlier.where(
+        F.col("file_month").isin(extent["months"])
+        & F.col("pickup_date").isin(extent["days"])
+        & hour_number.between(extent["first"], extent["last"])
+    ).select(*arrived.columns)
+    if not fits_broadcast(extent["rows"], len(arrived.columns)):
+        return arrived.join(nearby, arrived.columns, "left_anti")
+    # Stored fingerprints are distinct, so there are no more repeats than rows in the batch.
+    repeats = nearby.join(F.broadcast(arrived), arrived.columns, "left_semi")
+    return arrived.join(F.broadcast(repeats), arrived.columns, "left_anti")

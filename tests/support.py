@@ -115,6 +115,21 @@ def write_file(path: Path, table: str, rows: Iterable[dict]) -> None:
     pq.write_table(pa.Table.from_pylist(list(rows), TABLES[table]), path)
 
 
+def publish(path, pickups: list[str], without: str | None = None, **further: list) -> None:
+    """A month file as published: few columns, mixed case, narrow integers, no month column."""
+    columns = {
+        "TPEP_PICKUP_DATETIME": pa.array([moment(pickup) for pickup in pickups]),
+        "PULocationID": pa.array([1] * len(pickups), pa.int32()),
+        "DOLocationID": pa.array([None] * len(pickups), pa.int32()),
+        "Trip_Distance": [1.0] * len(pickups),
+        "total_amount": [10.0] * len(pickups),
+        **further,
+    }
+    columns.pop(without, None)
+    path.parent.mkdir(exist_ok=True)
+    pq.write_table(pa.table(columns), path)
+
+
 def write_tables(folder: Path, **rows: Iterable[dict]) -> str:
     """A data folder with the given rows. Tables that it does not have yet are written empty."""
     for table in TABLES:
@@ -169,6 +184,20 @@ def plan_of(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+def shuffled_records(result: DataFrame) -> int:
+    """Run a query and add up the records that its exchanges wrote."""
+
+    def below(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(below(children.apply(place)) for place in range(children.size()))
+
+    result.collect()
+    return below(result._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def data_files(folder: Path) -> set[str]:
     """The Parquet files below a folder. Their names change whenever they are rewritten."""
     return {str(path.relative_to(folder)) for path in folder.rglob("part-*.parquet")}

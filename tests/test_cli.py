@@ -39,6 +39,15 @@ def test_a_result_is_printed_or_written(spark, data, tmp_path, capsys):
     assert rows(pq.read_table(tmp_path / "result")) == [("07:00", 1)]
 
 
+def test_a_written_report_keeps_its_title_and_status(spark, data, tmp_path):
+    typed = ["--date", "20240201", "--puid", "1", "--doid", "2", "--output", str(tmp_path / "out")]
+    assert cli.main(["day_route_fare_report", data(), *typed]) == 0
+    assert spark.read.parquet(str(tmp_path / "out")).isEmpty()
+    [heading] = (tmp_path / "out" / "_heading").glob("part-*")
+    status, title, note = map(json.loads(heading.read_text()).get, ["status", "title", "note"])
+    assert (status, title, note[:7]) == ("NO_DATA", "Average Fare For Each Hour", "No data")
+
+
 def test_a_scheduled_job_does_not_run_without_its_date(capsys):
     with pytest.raises(SystemExit):
         cli.main(["daily_weather_insert", "data"])

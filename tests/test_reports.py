@@ -107,9 +107,9 @@ def test_a_bad_request_is_refused_before_trips_are_read(spark, tmp_path, job, ty
     assert refusal.value.status == status
 
 
-def test_single_requests_read_through_a_store_of_three_months(spark, data, warehouse):
+def test_single_requests_read_through_a_cache_of_three_months(spark, data, warehouse):
     data_dir = data(trips=[trip(f"2024-0{month}-10 08:00") for month in range(1, 5)])
-    store = trip_store.open_trip_store(Warehouse(spark, warehouse))
+    store = trip_store.open_trip_cache(Warehouse(spark, warehouse))
 
     def ask(date: str) -> list[tuple]:
         return rows(

@@ -4,16 +4,21 @@ from pathlib import Path
 
 import pytest
 
+from mobility.plans.reports import day_hourly_trip_count
 from mobility.plans.trip_store import trip_month_overwrite
+from mobility.schemas import TRIPS
+from mobility.sources.inputs import Inputs
 from mobility.sources.warehouse import Warehouse
-from mobility.streaming import requests, trips, weather
+from mobility.streaming import requests, runner, trips, weather
 from tests import awkward
 from tests.support import (
     assert_meets_specification,
     assert_same_rows,
     data_files,
     query,
+    request,
     rows,
+    shuffled_records,
     trip,
     write_file,
     write_tables,
@@ -32,7 +37,7 @@ FEEDS = {
 
 # Tables that a job keeps beside its result, and what they must hold in the end.
 SIDE_TABLES = {
-    trips.stream_daily_counts: ("landed_trips", "FROM trips"),
+    trips.stream_daily_counts: ("trips", "FROM trips"),
     weather.stream_weather_upsert: (
         "weather_quarantine",
         "-- uses: responses\nSELECT response_id, reason FROM responses WHERE reason IS NOT NULL",
@@ -81,8 +86,8 @@ def test_a_backlog_is_worked_off_in_several_batches(spark, tmp_path, warehouse):
         spark, tmp_path, landing_dir=tmp_path / "landing", warehouse_dir=warehouse
     )
     assert rows(counts, "trip_count") == [(6,)]
-    batches = Warehouse(spark, warehouse).load("landed_trips").groupBy("batch_id").count()
-    assert rows(batches) == [(0, 2), (1, 2), (2, 2)]
+    assert rows(Warehouse(spark, warehouse).load("live_daily_counts"), "batch_id") == [(2,)]
+    assert rows(day_hourly_trip_count(spark, warehouse, date="20240316")) == [("10:00", 6)]
 
 
 def test_streaming_what_the_batch_job_has_applied_doubles_nothing(spark, awkward_data, warehouse):
@@ -112,3 +117,31 @@ def test_deliveries_overwrite_continue_or_are_ignored(spark, tmp_path, warehouse
         )
         stored = trips.stream_month_deliveries(spark, data_dir, warehouse_dir=warehouse)
         assert rows(stored, "file_month", "delivery_no", "row_count") == expected
+
+
+def test_ten_batches_of_requests_scan_the_trips_once(spark, tmp_path, data, monkeypatch):
+    monkeypatch.setattr(runner, "_BATCHES", 10)
+    for number in range(10):
+        asked = request(number, "20240316", "1", "2", str(number))
+        write_file(tmp_path / "log" / f"{number}.parquet", "requests", [asked])
+    data_dir = data(trips=[trip("2024-03-16 10:00", miles=miles) for miles in range(20)])
+    scanned, read = spark.sparkContext.accumulator(0), Inputs.trips
+
+    def counted(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(Inputs, "trips", lambda inputs: read(inputs).mapInArrow(counted, TRIPS))
+    answers = requests.stream_request_answers(spark, data_dir, landing_dir=tmp_path / "log")
+    assert rows(answers, "request_id", "trip_count") == [(n, n + 1) for n in range(10)]
+    assert scanned.value == 20
+
+
+def test_a_batch_is_checked_for_repeats_without_shuffling_earlier_fingerprints(spark):
+    def prints(first: int, end: int):
+        hour = ["202403 file_month", "DATE'2024-03-16' pickup_date", "10 hour"]
+        return spark.range(first, end).selectExpr(*hour, "id print_a", "-id print_b")
+
+    unseen = trips._unseen(prints(9998, 10_002), earlier=prints(0, 10_000))
+    assert shuffled_records(unseen) == 0 and rows(unseen, "print_a") == [(10_000,), (10_001,)]

@@ -1,7 +1,5 @@
 """Loading, reissuing, retaining and auditing month files."""
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 
 from mobility.operators.legacy import LAYOUT_2009
@@ -15,27 +13,13 @@ from tests.support import (
     assert_same_rows,
     data_files,
     moment,
+    publish,
     query,
     rows,
     trip,
 )
 
 
-def land(path, pickups: list[str], without: str | None = None, **further: list) -> None:
-    """A month file as published: few columns, mixed case, narrow integers, no month column."""
-    columns = {
-        "TPEP_PICKUP_DATETIME": pa.array([moment(pickup) for pickup in pickups]),
-        "PULocationID": pa.array([1] * len(pickups), pa.int32()),
-        "DOLocationID": pa.array([None] * len(pickups), pa.int32()),
-        "Trip_Distance": [1.0] * len(pickups),
-        "total_amount": [10.0] * len(pickups),
-        **further,
-    }
-    columns.pop(without, None)
-    path.parent.mkdir(exist_ok=True)
-    pq.write_table(pa.table(columns), path)
-
-
 @pytest.fixture
 def load(spark, tmp_path, warehouse):
     def run(landing: str) -> list[tuple]:
@@ -55,10 +39,10 @@ def test_the_store_holds_every_row_and_column_unchanged(spark, awkward_data, war
 
 
 def test_loading_a_month_again_replaces_only_that_month(spark, tmp_path, warehouse, load):
-    land(tmp_path / "first" / "trips_2024-02.parquet", ["2024-02-01 10:00"])
-    land(tmp_path / "first" / "trips_2024-03.parquet", ["2024-03-16 10:00"] * 3)
+    publish(tmp_path / "first" / "trips_2024-02.parquet", ["2024-02-01 10:00"])
+    publish(tmp_path / "first" / "trips_2024-03.parquet", ["2024-03-16 10:00"] * 3)
     assert load("first") == [(202402, 1), (202403, 3)]
-    land(tmp_path / "second" / "202403.parquet", ["2024-03-16 11:00", "2002-01-01 00:00"])
+    publish(tmp_path / "second" / "202403.parquet", ["2024-03-16 11:00", "2002-01-01 00:00"])
     assert load("second") == [(202402, 1), (202403, 2)]
     assert rows(day_hourly_trip_count(spark, warehouse, date="20240316")) == [("11:00", 1)]
 
@@ -80,10 +64,10 @@ def test_loading_a_month_again_replaces_only_that_month(spark, tmp_path, warehou
 def test_one_bad_file_fails_the_load_and_changes_nothing(
     spark, tmp_path, warehouse, load, name, without, complaint
 ):
-    land(tmp_path / "first" / "202403.parquet", ["2024-03-16 10:00"])
+    publish(tmp_path / "first" / "202403.parquet", ["2024-03-16 10:00"])
     load("first")
-    land(tmp_path / "second" / "202403.parquet", ["2024-03-16 11:00"])
-    land(tmp_path / "second" / name, ["2024-04-01 10:00"], without)
+    publish(tmp_path / "second" / "202403.parquet", ["2024-03-16 11:00"])
+    publish(tmp_path / "second" / name, ["2024-04-01 10:00"], without)
     if without == "everything":
         # A made-up error page, stored in place of a download.
         (tmp_path / "second" / name).write_text("<html>not found</html>")
@@ -95,7 +79,7 @@ def test_one_bad_file_fails_the_load_and_changes_nothing(
 
 
 def test_a_column_of_another_type_is_loaded_once_that_is_declared(spark, tmp_path, warehouse):
-    land(tmp_path / "trips.parquet" / "202403.parquet", ["2024-03-16 10:00"], RatecodeID=[2.0])
+    publish(tmp_path / "trips.parquet" / "202403.parquet", ["2024-03-16 10:00"], RatecodeID=[2.0])
     with pytest.raises(Exception, match="202403.parquet"):
         trip_store.trip_month_load(spark, tmp_path, warehouse_dir=warehouse)
     as_double = {"RatecodeID": "double"}
@@ -157,7 +141,8 @@ def test_serving_the_log_leaves_the_final_months_and_rewrites_none(spark, awkwar
         "stored_months",
     )
     expected = query(awkward_data, f"FROM trips WHERE file_month IN ({last[-1]})")
-    assert_same_rows(rows(Inputs(spark, warehouse).trips()), rows(expected))
+    cached = Warehouse(spark, warehouse).load("cached_trips")
+    assert_same_rows(rows(cached, *TRIPS.names), rows(expected))
     files = data_files(warehouse)
     trip_store.month_store_read_through(spark, awkward_data, warehouse_dir=warehouse)
     assert data_files(warehouse) == files
@@ -227,8 +212,8 @@ def test_a_delivery_that_stops_early_is_noticed(spark, data):
         ],
     )
     files = audits.trip_delivery_completeness(spark, data_dir)
-    columns = ("delivery_no", "days_cut_off", "is_newest", "published_rows")
-    assert rows(files, *columns) == [(1, 0, False, 5), (2, 9, True, 5)]
+    columns = ("delivery_no", "days_cut_off", "is_newest", "is_chosen", "published_rows")
+    assert rows(files, *columns) == [(1, 0, False, True, 5), (2, 9, True, False, 5)]
 
 
 def test_deduplication_stores_each_distinct_row(spark, awkward_data, warehouse):
