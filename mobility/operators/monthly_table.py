@@ -6,6 +6,7 @@ It has one row per stored weather row and one partition per month, in date order
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType
 
 from mobility.functions.dates import month_of
@@ -37,6 +38,13 @@ def build_months(
         table.replace(days.fillna({"trip_count": 0}) if zero_fill else days, covering=months)
 
 
+def whole_months(table: PartitionedTable) -> list[int]:
+    """The months that have a row for every one of their days."""
+    months = table.read().groupBy("file_month", F.dayofmonth(F.last_day("date")))
+    counted = months.agg(F.count_distinct("date")).collect()
+    return [month for month, length, days in counted if days == length]
+
+
 def stored_counts(table: PartitionedTable) -> DataFrame:
     """Each stored ``date`` once, with its ``trip_count``."""
     return table.read().select("date", "trip_count").distinct()

@@ -1,6 +1,9 @@
 """The stored weather tables, and keyed writes to them that can be repeated without effect."""
 
+from __future__ import annotations
+
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +14,8 @@ from mobility.functions.readings import readings_without_nan
 from mobility.operators import weather_series as ws
 from mobility.operators.weather_days import current_days
 from mobility.schemas import DAILY_WEATHER, READINGS, WEATHER_SERIES, WEATHER_VARIABLES, schema
-from mobility.session import materialize
+from mobility.session import materialize, materialize_observing
+from mobility.sources.inputs import Inputs
 from mobility.sources.warehouse import PartitionedTable, Warehouse
 
 CITY_LOCATION = 1
@@ -52,42 +56,66 @@ def city_days(series: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
     return ws.newest_readings(responses).selectExpr(*CITY_DAY.names)
 
 
-def open_city_weather(warehouse: Warehouse, history: DataFrame) -> PartitionedTable:
-    """The city's weather table. On first use it takes over the rows of ``history`` as they are."""
-    table = warehouse.table("daily_weather", _CITY_TABLE, "weather_year", sort_by=["date"])
+def city_weather_table(warehouse: Warehouse) -> PartitionedTable:
+    return warehouse.table("daily_weather", _CITY_TABLE, "weather_year", sort_by=["date"])
+
+
+def open_city_weather(warehouse: Warehouse, inputs: Inputs) -> PartitionedTable:
+    """The city's weather table, which takes over the input's rows for every date that it lacks.
+
+    Once the table holds something, the input need not have a ``daily_weather``.
+    """
+    table = city_weather_table(warehouse)
     if not table.partitions():
-        table.replace(_with_year(history), rebalance=False)
+        table.replace(_with_year(inputs.daily_weather()), rebalance=False)
+    elif inputs.has("daily_weather") and not table.folder.is_at(inputs.path("daily_weather")):
+        stored = table.read().select(F.col("date").alias("stored"))
+        lacking = inputs.daily_weather().join(stored, F.expr("date <=> stored"), "left_anti")
+        table.upsert(_with_year(lacking).to(table.schema), ["date"])
     return table
 
 
-def stored_city_weather(warehouse: Warehouse, history: DataFrame) -> DataFrame:
-    """The city's weather as the nightly jobs have left it, or ``history`` if none has run yet."""
+def stored_city_weather(warehouse: Warehouse, inputs: Inputs) -> DataFrame:
+    """The city's weather as the nightly jobs have left it, or the input's if none has run yet."""
     if warehouse.has_partitions("daily_weather"):
-        return open_city_weather(warehouse, history).read().selectExpr(*DAILY_WEATHER.names)
-    return history
+        return open_city_weather(warehouse, inputs).read().selectExpr(*DAILY_WEATHER.names)
+    return inputs.daily_weather()
 
 
-def store_city_days(
-    table: PartitionedTable, days: DataFrame, since: dt.date, loaded_by: str
-) -> None:
-    """Let each of ``days``, none before ``since``, replace all rows of its date.
+@dataclass(frozen=True)
+class CityDays:
+    """Days of the city that are ready to be stored, with the years that they fall into."""
 
-    They become the table's latest loads, in date order.
-    """
-    last_load = table.read().agg(F.coalesce(F.max("load_seq"), F.lit(0)))
-    load_seq = last_load.scalar() + 1 + F.datediff("date", F.lit(since))
-    rows = days.withColumns({"load_seq": load_seq, "loaded_by": F.lit(loaded_by)})
-    table.upsert(_with_year(rows), ["date"])
+    rows: DataFrame
+    years: list[int]
+    first: int | None
+
+    @classmethod
+    def of(cls, days: DataFrame) -> CityDays:
+        rows, extent = materialize_observing(
+            _with_year(days), years=F.collect_set("weather_year"), first=F.min(F.unix_date("date"))
+        )
+        return cls(rows, **extent)
+
+    def store_in(self, table: PartitionedTable, loaded_by: str) -> None:
+        """Let each day replace all rows of its date, as the table's latest loads in date order."""
+        last_load = table.read().agg(F.coalesce(F.max("load_seq"), F.lit(0)))
+        load_seq = last_load.scalar() + 1 + F.unix_date("date") - F.lit(self.first)
+        rows = self.rows.withColumns({"load_seq": load_seq, "loaded_by": F.lit(loaded_by)})
+        table.upsert(rows, ["date"], touched=self.years)
 
 
 def open_location_weather(
     warehouse: Warehouse, history: DataFrame | None = None
 ) -> PartitionedTable:
-    """The table with one row per location and day. On first use it starts from ``history``."""
+    """The table with one row per location and day. It takes the days that only ``history`` has."""
     table = warehouse.table("current_weather", _LOCATION_TABLE, "weather_month", spread_by=["date"])
-    if history is not None and not table.partitions():
+    if history is not None:
         days = current_days(history, "location_id")
-        table.replace(_with_month(days.select(*ws.LOCATION_DAY, *readings_without_nan())))
+        days = _with_month(days.select(*ws.LOCATION_DAY, *readings_without_nan()))
+        if table.partitions():
+            days = days.join(table.read(), [*ws.LOCATION_DAY], "left_anti")
+        table.append(days)
     return table
 
 

@@ -13,11 +13,15 @@ from pyspark.sql.types import DateType, IntegerType
 
 from mobility.functions.dates import month_number, month_of
 from mobility.operators import trip_store, trip_weather, weather_store
-from mobility.operators.monthly_table import build_months, open_monthly_table, stored_counts
+from mobility.operators.monthly_table import (
+    build_months,
+    open_monthly_table,
+    stored_counts,
+    whole_months,
+)
 from mobility.operators.trips import count_trips, of_months
 from mobility.operators.weather_days import current_days, fill_missing
 from mobility.schemas import PICKUP_TIME, ROUTE, WEATHER_VARIABLES, schema
-from mobility.session import materialize
 from mobility.sources.inputs import Inputs
 from mobility.sources.warehouse import Warehouse
 
@@ -44,7 +48,7 @@ def monthly_tripcount_weather(
     if run_date.day != 1:
         return table.read([]).drop("file_month")
     months = [month_number(run_date - dt.timedelta(days=1))]
-    weather = weather_store.stored_city_weather(warehouse, inputs.daily_weather())
+    weather = weather_store.stored_city_weather(warehouse, inputs)
     build_months(table, months, weather, inputs.trips(), zero_fill)
     return table.read(months).drop("file_month")
 
@@ -54,20 +58,21 @@ def monthly_tripcount_weather_backfill(
     data_dir: str,
     *,
     run_date: dt.date,
-    rebuild: bool = False,
+    rebuild: bool = True,
     zero_fill: bool = False,
     warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Do the monthly job, in one pass, from January up to the month before ``run_date``.
 
-    A month is in the table either whole or not at all, so a restart only builds those that are
-    not there yet. ``rebuild`` builds all of them again. The month files are read in place.
+    Every month is built afresh, since its weather or trips may have changed. Without ``rebuild``,
+    months that already have a row for each of their days are left alone. The month files are read
+    in place.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
     table = open_monthly_table(warehouse)
     months = range(run_date.year * 100 + 1, month_number(run_date))
-    due = months if rebuild else set(months).difference(table.partitions())
-    weather = weather_store.stored_city_weather(warehouse, inputs.daily_weather())
+    due = months if rebuild else set(months).difference(whole_months(table))
+    weather = weather_store.stored_city_weather(warehouse, inputs)
     build_months(table, due, weather, inputs.trips(), zero_fill)
     return table.read(months).drop("file_month")
 
@@ -85,29 +90,33 @@ def nightly_catch_up(
     First the days that the city's weather table lacks are added as the nightly job would have.
     Then the months of all unfinished days are built as the monthly job would have, and last those
     days are recorded by month in ``catch_up_log``. A stop between any two steps is made good by
-    the next run, and a run with nothing to do writes nothing.
+    the next run, and a run with nothing to do writes nothing. A month that goes on beyond
+    ``last_date`` gets its weather days, but no result yet.
 
     Returns each day's last loaded weather, its trips, and whether a catch-up supplied it.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
-    weather = weather_store.open_city_weather(warehouse, inputs.daily_weather())
+    weather = weather_store.open_city_weather(warehouse, inputs)
     results = open_monthly_table(warehouse)
     finished = warehouse.table("catch_up_log", _CATCH_UP_LOG, "file_month")
 
     fetched = weather_store.city_days(inputs.weather_series(), first_date, last_date)
-    missed = materialize(fill_missing(fetched.join(weather.read(), "date", "left_anti")))
-    weather_store.store_city_days(weather, missed, since=first_date, loaded_by=_CATCH_UP)
+    missed = fill_missing(fetched.join(weather.read(), "date", "left_anti"))
+    weather_store.CityDays.of(missed).store_in(weather, loaded_by=_CATCH_UP)
 
     in_range = weather.read().where(F.col("date").between(first_date, last_date))
     days = in_range.select("date", month_of("date").alias("file_month"))
-    unfinished = days.subtract(finished.read())
+    open_month = month_number(last_date + dt.timedelta(days=1))
+    unfinished = days.where(F.col("file_month") < open_month).subtract(finished.read())
     if months := finished.partitions_of(unfinished):
         build_months(results, months, weather.read(), inputs.trips())
         finished.append(unfinished)
 
+    counts = stored_counts(results).where(month_of("date") < open_month)
+    counts = counts.union(count_trips(of_months(inputs.trips(), [open_month]), "pickup_date"))
     return (
         current_days(in_range.withColumn("caught_up", F.col("loaded_by").eqNullSafe(_CATCH_UP)))
-        .join(stored_counts(results), "date")
+        .join(counts, "date", "left")
         .select("date", "caught_up", "trip_count", *WEATHER_VARIABLES)
     )
 
@@ -125,7 +134,7 @@ def tripcount_weather_refresh(
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
     table = open_monthly_table(warehouse)
-    weather = weather_store.stored_city_weather(warehouse, inputs.daily_weather())
+    weather = weather_store.stored_city_weather(warehouse, inputs)
     trips, deliveries = inputs.trips(), inputs.trip_deliveries()
     unbuilt = set(table.partitions_of(trips)).difference(table.partitions())
     build_months(table, unbuilt, weather, trips)

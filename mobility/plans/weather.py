@@ -31,11 +31,11 @@ def daily_weather_insert(
     day = weather_days.fill_missing(weather_store.city_days(series, target_date, target_date))
     table, day, _ = concurrently(
         spark,
-        lambda: weather_store.open_city_weather(warehouse, inputs.daily_weather()),
-        lambda: materialize(day),
+        lambda: weather_store.open_city_weather(warehouse, inputs),
+        lambda: weather_store.CityDays.of(day),
         lambda: weather_store.quarantine_malformed(warehouse, series),
     )
-    weather_store.store_city_days(table, day, since=target_date, loaded_by="nightly")
+    day.store_in(table, loaded_by="nightly")
     return table.read().select("date", *WEATHER_VARIABLES)
 
 
@@ -58,12 +58,12 @@ def daily_weather_backfill(
     days = weather_store.city_days(series, first_date, last_date)
     table, staging, _ = concurrently(
         spark,
-        lambda: weather_store.open_city_weather(warehouse, inputs.daily_weather()),
+        lambda: weather_store.open_city_weather(warehouse, inputs),
         lambda: weather_csv.write_csv(days, warehouse, "daily_weather_backfill"),
         lambda: weather_store.quarantine_malformed(warehouse, series),
     )
     staged = weather_csv.read_days(spark, staging, weather_store.CITY_DAY)
-    weather_store.store_city_days(table, staged, since=first_date, loaded_by="backfill")
+    weather_store.CityDays.of(staged).store_in(table, loaded_by="backfill")
     return table.read().select("date", *WEATHER_VARIABLES)
 
 
