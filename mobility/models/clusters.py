@@ -41,6 +41,8 @@ def cluster(points: DataFrame, count: int, tolerance: float, seed: int) -> DataF
             tol=tolerance,
             seed=seed + start,
         ).fit(vectors)
+        if model.summary.numIter >= _MAX_ITERATIONS:
+            raise RuntimeError(f"the clusters did not settle in {_MAX_ITERATIONS} iterations")
         used = sum(size > 0 for size in model.summary.clusterSizes)
         if used == count or used == points.select("point").distinct().count():
             return model.transform(vectors).drop("vector")

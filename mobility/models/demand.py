@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,9 +19,6 @@ from mobility.sources.warehouse import Warehouse
 # Features count as collinear if their correlation matrix has an eigenvalue below this.
 _COLLINEAR = 1e-12
 
-_MAX_DEGREES = 70
-_MAX_RAIN_MM = 2000
-
 # Gusts from this speed on, in km/h, keep riders at home.
 _STORM_GUSTS = 75.0
 
@@ -28,9 +26,6 @@ _STORM_GUSTS = 75.0
 # of its trips are expected on that weekday.
 _SHARE_PRIOR_TRIPS = 150.0
 
-# However large its crowd, one day teaches the forecaster no more than this many usual days.
-_CROWD_WEIGHT_IN_DAYS = 2.0
-
 _RIDGE_PENALTY = 0.3
 
 _WEEKDAYS = range(1, 8)
@@ -95,18 +90,27 @@ class DemandForecaster:
 
     @classmethod
     def fit(cls, zone_days: DataFrame, weather: DataFrame) -> DemandForecaster:
-        """Learn from ``trip_count`` per ``pulocationid`` and ``pickup_date``."""
-        totals = zone_days.groupBy("pickup_date").agg(F.sum("trip_count").alias("trips"))
-        usual_trips = totals.agg(F.median("trips")).scalar()
-        weight = F.least(F.lit(1.0), usual_trips * _CROWD_WEIGHT_IN_DAYS / F.col("trips"))
+        """Learn from ``trip_count`` per ``pulocationid`` and ``pickup_date``.
+
+        The city's model is a Huber regression, so a day loses weight by how badly it fits. In the
+        zones' shares every day has that same weight, whatever its size.
+        """
         features = _day_features()
-        days = materialize(
-            totals.withColumn("weight", weight)
-            .withColumn("trips", F.col("trips") * F.col("weight"))
+        # One row per calendar day is collected.
+        table = (
+            zone_days.groupBy("pickup_date")
+            .agg(F.sum("trip_count").alias("trips"))
             .join(weather, "pickup_date", "left")
-            .withColumns({**features, "log_trips": F.log("trips")})
+            .withColumns(features)
+            .toArrow()
+            .sort_by("pickup_date")
         )
-        city = LinearModel.fit(days, list(features), "log_trips", _RIDGE_PENALTY)
+        trips = table["trips"].to_numpy()
+        values = np.column_stack([table[name].to_numpy() for name in features])
+        city, trust = LinearModel.fit_robustly(features, values, np.log(trips), _RIDGE_PENALTY)
+        counted = trust * np.exp(city.level)
+        columns = {"pickup_date": table["pickup_date"], "trips": counted, "weight": counted / trips}
+        days = zone_days.sparkSession.createDataFrame(pa.table(columns))
         # One row per calendar day is broadcast.
         weighted = zone_days.join(F.broadcast(days), "pickup_date").withColumn(
             "trip_count", F.col("trip_count") * F.col("weight")
@@ -143,14 +147,14 @@ class DemandForecaster:
 
 
 def _day_features() -> dict[str, Column]:
-    """Readings that no day on earth has count as missing, so that forecasts stay finite."""
+    """Weather acts almost linearly in its usual range and levels off smoothly far outside it."""
     weekday = iso_weekday("pickup_date")
     temperature, rain = measured("temperature_2m_mean"), measured_amount("precipitation_sum")
     features = {
         **{f"weekday_{day}": weekday == day for day in _WEEKDAYS},
         "holiday": is_holiday("pickup_date"),
-        "temperature": F.when(F.abs(temperature) <= _MAX_DEGREES, temperature / 10),
-        "rain": F.when(rain <= _MAX_RAIN_MM, F.log1p(rain)),
+        "temperature": 5 * F.tanh(temperature / 50),
+        "rain": 8 * F.tanh(F.log1p(rain) / 8),
         "storm": measured_amount("wind_gusts_10m_max") >= _STORM_GUSTS,
     }
     return {name: value.cast("double") for name, value in features.items()}

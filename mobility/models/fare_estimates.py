@@ -9,14 +9,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mobility.functions.dates import hour_label
-from mobility.models.fares import FareModel, usable_trips
+from mobility.functions.numbers import is_finite
+from mobility.models.fares import FareModel
 from mobility.operators.joins import broadcast_if_small
-from mobility.schemas import ROUTE
-from mobility.session import materialize
+from mobility.operators.trips import routed_trips
+from mobility.schemas import PICKUP_TIME, ROUTE
+from mobility.session import concurrently, materialize
 
 # The range around an estimate runs between these quantiles, so it holds four rides in five.
 _RANGE = [0.1, 0.9]
 _RANGE_ACCURACY = 1000
+_FOLDS = 5
+
+# The effective trips that a route needs to give its own distance. A lone meter fault has far less.
+_LEAST_EVIDENCE = 0.25
 
 
 @dataclass(frozen=True)
@@ -40,7 +46,8 @@ class DistanceGuide:
         routes = (
             one_way.union(one_way.select(*reversed(ROUTE), "trips", "miles"))
             .groupBy(*ROUTE)
-            .agg(mean_miles.alias("route_miles"))
+            .agg(mean_miles.alias("route_miles"), F.sum("trips").alias("evidence"))
+            .where(F.col("evidence") >= _LEAST_EVIDENCE)
         )
         on_earth = zones.where((F.abs("latitude") <= 90) & (F.abs("longitude") <= 180))
         centres = broadcast_if_small(on_earth.select("zone_id", "latitude", "longitude"))
@@ -73,27 +80,32 @@ class FareEstimator:
 
     @classmethod
     def fit(cls, trips: DataFrame, zones: DataFrame, wet_days: DataFrame) -> FareEstimator:
-        """Learn from all months but the newest, and measure the ranges on that one.
+        """Learn from every trip with a route, a distance and an amount.
 
-        If either part has no usable trip, all trips serve for both.
+        The ranges come from a trial model: a hash of the pickup time holds out a fifth of the
+        trips, and the rest trains it. Where that leaves nothing to measure, ranges are null.
         """
-        usable = usable_trips(trips)
-        is_newest = F.col("file_month") == trips.agg(F.max("file_month")).first()[0]
-        training, held_out = usable.where(~is_newest), usable.where(is_newest)
-        if training.isEmpty() or held_out.isEmpty():
-            training = held_out = usable
-
-        model = FareModel.fit(training, wet_days)
-        distances = DistanceGuide.fit(model.routes, zones)
-        blind = distances.guess(held_out).withColumn("trip_distance", F.col("likely_miles"))
-        ratio = F.try_divide("total_amount", "predicted_fare")
-        ranges = (
-            model.quote(blind, wet_days)
-            .groupBy("basis")
-            .agg(F.percentile_approx(ratio, _RANGE, _RANGE_ACCURACY).alias("ratios"))
-            .collect()
-        )
-        return cls(model, distances, wet_days, {basis: ends for basis, ends in ranges if ends})
+        positive = trips.where("trip_distance > 0 AND total_amount > 0")
+        paid = routed_trips(positive.where(is_finite("trip_distance") & is_finite("total_amount")))
+        is_held_out = F.pmod(F.xxhash64(PICKUP_TIME), F.lit(_FOLDS)) == 0
+
+        def learn(training: DataFrame) -> tuple[FareModel, DistanceGuide]:
+            model = FareModel.fit_robustly(training, wet_days)
+            return model, DistanceGuide.fit(model.routes, zones)
+
+        def measure() -> dict[str, list[float]]:
+            model, distances = learn(paid.where(~is_held_out))
+            blind = distances.guess(paid.where(is_held_out))
+            ratio = F.try_divide("total_amount", "predicted_fare")
+            ranges = (
+                model.quote(blind.withColumn("trip_distance", F.col("likely_miles")), wet_days)
+                .groupBy("basis")
+                .agg(F.percentile_approx(ratio, _RANGE, _RANGE_ACCURACY))
+            )
+            return {basis: ends for basis, ends in ranges.collect() if ends}
+
+        final, ranges = concurrently(trips.sparkSession, lambda: learn(paid), measure)
+        return cls(*final, wet_days, ranges)
 
     def estimate(self, zone_requests: DataFrame) -> DataFrame:
         """24 rows for each request, without a shuffle. A cap shortens the ride that is assumed."""

@@ -17,7 +17,7 @@ from mobility.schemas import ROUTE
 from mobility.session import concurrently, materialize
 from mobility.sources.warehouse import Warehouse
 
-# Beyond these, a record is a meter fault and not a ride.
+# The rides on which quotes for a known distance are trained and scored.
 MAX_MILES, MAX_DOLLARS = 100, 500
 
 # A route's own surcharge is half believed after this many trips, and a zone's after this many
@@ -25,6 +25,10 @@ MAX_MILES, MAX_DOLLARS = 100, 500
 _ROUTE_PRIOR_TRIPS = 8.0
 _ZONE_PRIOR_ROUTES = 2.0
 
+# A trip that costs this many times more or less than the usual for its distance has half weight.
+_HALF_WEIGHT_MISFIT = 3.0
+_MEDIAN_ACCURACY = 1000
+
 # The tariff has a price for each slot: an hour on one of four kinds of day.
 _DAY_KIND = ["is_weekend", "is_wet"]
 _DAY_KINDS = list(itertools.product([False, True], repeat=2))
@@ -56,7 +60,7 @@ class FareModel:
     def fit(cls, usable: DataFrame, wet_days: DataFrame) -> FareModel:
         """Learn in two passes over the trips. ``wet_days`` has ``is_wet`` per ``pickup_date``."""
         rides = _with_day_kind(usable, wet_days)
-        tariff = _fit_tariff(rides)
+        tariff = _fit_tariff(rides, F.lit(1.0))
         unexplained = F.col("total_amount") - _tariff_fare(F.col("hour"))
         routes = (
             rides.join(F.broadcast(tariff), _DAY_KIND)
@@ -70,6 +74,39 @@ class FareModel:
         )
         return cls(tariff, materialize(_split_into_parts(routes)))
 
+    @classmethod
+    def fit_robustly(cls, paid: DataFrame, wet_days: DataFrame) -> FareModel:
+        """Like ``fit``, for trips of any positive distance and amount, meter faults included.
+
+        A trip's weight in the tariff falls smoothly with its distance from the line through the
+        median trip. A route is described by its medians, and the more they surprise, the more
+        trips it takes for them to count; ``trips`` is that effective number.
+        """
+        rides = _with_day_kind(paid, wet_days)
+        miles, dollars = F.col("trip_distance"), F.col("total_amount")
+        medians = paid.agg(_median(miles), _median(dollars)).first()
+        usual_miles, usual_fare = (value or 1.0 for value in medians)
+        usual_fares = (1 + miles / usual_miles) / 2
+        misfit = F.greatest(dollars / usual_fare / usual_fares, usual_fares * usual_fare / dollars)
+        # Errors grow with the fare, so long rides get no more leverage than short ones.
+        tariff = _fit_tariff(rides, 1 / (1 + (misfit / _HALF_WEIGHT_MISFIT) ** 8) / usual_fares**2)
+
+        count = F.count("*")
+        unexplained = _median(dollars - _tariff_fare(F.col("hour")))
+        effective = count / (1 + (unexplained / usual_fare / count) ** 2)
+        routes = (
+            rides.join(F.broadcast(tariff), _DAY_KIND)
+            .groupBy(*ROUTE)
+            .agg(
+                effective.alias("trips"),
+                (effective * _median(miles)).alias("miles"),
+                (effective * _median(dollars)).alias("takings"),
+                unexplained.alias("unexplained"),
+            )
+            .where(F.col("trips") > 0)
+        )
+        return cls(tariff, materialize(_split_into_parts(routes)))
+
     @classmethod
     def load(cls, warehouse: Warehouse) -> FareModel:
         return cls(warehouse.load("fare_model_tariff"), warehouse.load("fare_model_routes"))
@@ -120,13 +157,17 @@ def _quoted_fare(hour: Column) -> Column:
     return F.greatest(_tariff_fare(hour) + F.col("surcharge"), F.lit(0.0))
 
 
-def _fit_tariff(rides: DataFrame) -> DataFrame:
-    """Ridge regression of the amount on the slot's features, alone and times the distance.
+def _median(value: Column) -> Column:
+    return F.percentile_approx(value, 0.5, _MEDIAN_ACCURACY)
+
+
+def _fit_tariff(rides: DataFrame, weight: Column) -> DataFrame:
+    """Weighted ridge regression of the amount on the slot's features, alone and per mile.
 
     Within a slot only the distance varies, so five sums per slot are all that the fit needs.
     """
     miles, paid = F.col("trip_distance"), F.col("total_amount")
-    terms = [F.lit(1), miles, miles * miles, paid, paid * miles]
+    terms = [weight, weight * miles, weight * miles * miles, weight * paid, weight * paid * miles]
     sums = np.zeros((len(_SLOTS), len(terms)))
     for row in rides.groupBy(*_DAY_KIND, "hour").agg(*map(F.sum, terms)).collect():
         sums[_SLOTS.index(row[:3])] = row[3:]

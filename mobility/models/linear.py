@@ -1,4 +1,4 @@
-"""Linear models with few features: Spark gathers the moments, numpy solves them."""
+"""Linear models with few features: Spark reduces the data, and numpy solves what is left."""
 
 from __future__ import annotations
 
@@ -10,6 +10,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Errors beyond twice the median one count linearly, which costs 5% of efficiency on normal data.
+_HUBER_BEND = 2.0
+_LEAST_ERROR = 1e-3
+_SETTLED = 1e-6
+
 
 @dataclass(frozen=True)
 class Moments:
@@ -46,15 +51,27 @@ class LinearModel:
     level: float
 
     @classmethod
-    def fit(
-        cls, rows: DataFrame, features: Sequence[str], target: str, penalty: float
-    ) -> LinearModel:
-        """Ridge regression. A positive ``penalty`` gives no weight to a constant feature."""
-        means = rows.agg(*[F.coalesce(F.avg(name), F.lit(0.0)) for name in features]).first()
-        moments = Moments.of(rows.fillna(dict(zip(features, means))), [*features, target])
-        among_features, with_target = moments.scatter[:-1, :-1], moments.scatter[:-1, -1]
-        weights = np.linalg.solve(among_features + penalty * np.eye(len(features)), with_target)
-        return cls(list(features), list(means), weights.tolist(), float(moments.means[-1]))
+    def fit_robustly(
+        cls, features: Sequence[str], values: np.ndarray, target: np.ndarray, penalty: float
+    ) -> tuple[LinearModel, np.ndarray]:
+        """Huber's ridge regression over a few rows, and the weight from 0 to 1 that each one got.
+
+        NaN is a missing value. A positive ``penalty`` gives no weight to a constant feature.
+        """
+        known, trust = ~np.isnan(values), np.ones(len(target))
+        means = np.nansum(values, axis=0) / np.maximum(known.sum(axis=0), 1)
+        design = np.column_stack([trust, np.where(known, values - means, 0)])
+        ridge = np.diag([1e-9] + [penalty] * len(features))
+        fitted, bend, change = np.zeros(len(ridge)), np.inf, np.inf
+        while len(target) and change > _SETTLED:
+            weighted = design.T * trust
+            fitted = np.linalg.solve(weighted @ design + ridge, weighted @ target)
+            errors = np.abs(target - design @ fitted)
+            # The bend only ever narrows, so the iteration cannot cycle.
+            bend = min(bend, _HUBER_BEND * max(np.median(errors), _LEAST_ERROR))
+            renewed = bend / np.maximum(errors, bend)
+            trust, change = renewed, np.abs(renewed - trust).max()
+        return cls(list(features), means.tolist(), fitted[1:].tolist(), float(fitted[0])), trust
 
     @classmethod
     def from_table(cls, table: DataFrame) -> LinearModel:

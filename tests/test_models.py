@@ -123,6 +123,28 @@ def test_every_request_without_data_gets_24_estimates(spark, any_data):
         assert caps[request_id] is None or miles <= max(caps[request_id], 0)
 
 
+@pytest.mark.parametrize("large", [False, True])
+def test_estimates_learn_from_the_newest_month_and_long_rides_but_not_from_faults(
+    spark, data, as_if_large, large
+):
+    if large:
+        as_if_large()
+
+    def rides(month: str, count: int, *details) -> list[dict]:
+        start = moment(f"2024-{month}-01")
+        return [trip(start + dt.timedelta(minutes=17 * n), *details) for n in range(count)]
+
+    trips = rides("01", 1000, 10.0, (1, 2), 2.0) + rides("02", 1000, 22.0, (1, 3), 6.0)
+    trips += rides("03", 500, 80.0, (7, 8), 2.0) + rides("01", 200, 700.0, (9, 10), 150.0)
+    trips += rides("01", 9, 1e9, (1, 2), 2.0) + rides("02", 9, 10.0, (1, 2), 1e5)
+    trips += rides("02", 1, 1e300, (1, 4), 2.0) + rides("02", 1, 12.0, (5, 2), 1e308)
+    routes = [("1", "2"), ("7", "8"), ("9", "10")]
+    asked = [request(number, "20240510", *route) for number, route in enumerate(routes)]
+    estimates = learning.request_fare_estimates(spark, data(trips=trips, requests=asked))
+    for number, fare, basis in rows(estimates, "request_id", "estimated_fare", "basis"):
+        assert (fare, basis) == (pytest.approx([10, 80, 700][number], rel=0.05, abs=1), "route")
+
+
 def test_estimates_fit_the_fares_of_days_that_were_taken_out(spark, sample_data, data):
     trips = pq.read_table(f"{sample_data}/trips.parquet").to_pylist()
     april = [row for row in trips if row["file_month"] == 202404]
