@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from mobility.functions.dates import hour_label
 from mobility.functions.money import to_dollars
-from mobility.operators.joins import look_up
+from mobility.functions.rows import FINGERPRINT, fingerprint
+from mobility.operators.joins import look_up, materialize_measuring
 from mobility.operators.trips import counted_trips, routed_trips, with_fare, with_pickup_zone
 from mobility.schemas import ROUTE
 from mobility.session import materialize
@@ -21,6 +22,9 @@ _QUANTILE_ACCURACY = 1000
 # 2**14 registers give a standard error of 0.8%.
 _SKETCH_BITS = 14
 
+# The copies of one row are numbered in arrays of at most this length.
+_COPIES_AT_ONCE = 100_000
+
 # Lottery tickets are grouped into 2**10 lots by their leading bits.
 _LOT_BITS = 10
 
@@ -77,41 +81,69 @@ def frequent_questions(validated: DataFrame, one_in: int) -> DataFrame:
     return counts.where(F.col("request_count") * one_in >= total)
 
 
-def lottery_ticket(seed: int) -> Column:
-    """A random number for each row of a Parquet scan, the same on every run and task retry.
+def stratified_sample(
+    rows: DataFrame, content: Sequence[str], strata: Sequence[str], one_in: int, seed: int
+) -> DataFrame:
+    """Exactly ``ceil(n / one_in)`` of each stratum's n rows, with the stratum's ``population``.
 
-    It is drawn from the row's place in its file, so repeated rows take their chances separately.
+    Every copy of a row draws a ticket from the seed, the row's ``content`` and its copy number,
+    and the lowest tickets win. So the sample does not depend on files, order or task retries.
+    Only fingerprints are shuffled, and the few whole rows that repeat and win.
     """
-    place = [f"_metadata.{name}" for name in ("file_name", "file_size", "row_index")]
-    return F.xxhash64(F.lit(seed), *place)
+    rows = rows.select("*", *fingerprint(content))
+    distinct = materialize(rows.groupBy(*strata, *FINGERPRINT).agg(F.count("*").alias("copies")))
+
+    def ticket(copy: Column) -> Column:
+        return F.xxhash64(F.lit(seed), *FINGERPRINT, copy.cast("long"))
+
+    last_copy = F.least("copies", F.col("first_copy") + _COPIES_AT_ONCE - 1)
+    tickets = (
+        distinct.withColumn(
+            "first_copy", F.explode(F.sequence(F.lit(1), "copies", F.lit(_COPIES_AT_ONCE)))
+        )
+        .withColumn("copy", F.explode(F.sequence("first_copy", last_copy)))
+        .withColumn("ticket", ticket(F.col("copy")))
+    )
+    cutoffs, size = materialize_measuring(last_winning_tickets(tickets, strata, one_in))
+    # A row that is not listed here wins once if its first copy does.
+    repeated, repeated_size = materialize_measuring(
+        look_up(tickets.where("copies > 1"), cutoffs, strata, size=size)
+        .where("ticket <= last_ticket")
+        .groupBy(*FINGERPRINT)
+        .agg(F.count("*").cast("int").alias("wins"))
+    )
+    entered = look_up(rows, cutoffs, strata, size=size)
+    entered = look_up(entered, repeated, FINGERPRINT, "left", size=repeated_size)
+    singles = entered.where(F.isnull("wins") & (ticket(F.lit(1)) <= F.col("last_ticket")))
+    multiples = (
+        entered.where(F.isnotnull("wins"))
+        .distinct()
+        .withColumn("wins", F.explode(F.array_repeat("wins", F.col("wins"))))
+    )
+    return singles.unionByName(multiples).drop(*FINGERPRINT, "wins", "last_ticket")
 
 
-def stratified_sample(rows: DataFrame, strata: Sequence[str], one_in: int) -> DataFrame:
-    """Exactly ``ceil(n / one_in)`` of each stratum's n rows: those with the lowest ``ticket``.
+def last_winning_tickets(tickets: DataFrame, strata: Sequence[str], one_in: int) -> DataFrame:
+    """Per stratum its ``population`` n, and as ``last_ticket`` the ``ceil(n / one_in)``-th lowest.
 
     No stratum is sorted as a whole. A first pass counts the tickets per lot and finds the lot in
-    which the quota runs out. The second takes the lower lots whole and the first tickets of that
-    one. The result has the stratum's ``population``.
+    which the quota runs out, and the second ranks that lot alone.
     """
-    rows = rows.withColumn("lot", F.shiftright("ticket", 64 - _LOT_BITS))
+    tickets = tickets.withColumn("lot", F.shiftright("ticket", 64 - _LOT_BITS))
     stratum = Window.partitionBy(*strata)
     in_lower_lots = F.sum("count").over(stratum.orderBy("lot")) - F.col("count")
-    cutoffs = (
-        rows.groupBy(*strata, "lot")
+    last_lots, size = materialize_measuring(
+        tickets.groupBy(*strata, "lot")
         .count()
         .withColumn("population", F.sum("count").over(stratum))
         .withColumn("places_left", F.ceil(F.col("population") / one_in) - in_lower_lots)
         .where(F.col("places_left").between(1, F.col("count")))
-        .select(*strata, "population", F.col("lot").alias("last_lot"), "places_left")
     )
-    lot, last_lot = F.col("lot"), F.col("last_lot")
-    in_lot = Window.partitionBy(*strata, "lot").orderBy("ticket")
     return (
-        look_up(rows, materialize(cutoffs), strata)
-        .where(lot <= last_lot)
-        .withColumn("place", F.row_number().over(in_lot))
-        .where((lot < last_lot) | (F.col("place") <= F.col("places_left")))
-        .drop("lot", "last_lot", "place", "places_left")
+        look_up(tickets, last_lots, [*strata, "lot"], size=size)
+        .withColumn("place", F.row_number().over(stratum.orderBy("ticket")))
+        .where("place = places_left")
+        .select(*strata, "population", F.col("ticket").alias("last_ticket"))
     )
 
 

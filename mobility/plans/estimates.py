@@ -55,11 +55,11 @@ def sampled_hourly_fares(
     """Estimate each month's hourly mean fares from a random tenth of its trips with a fare.
 
     The drawn trips are stored as ``trip_sample``, with all columns and the size of the month and
-    hour that they stand for. The same seed and files give the same sample.
+    hour that they stand for. The same seed and rows give the same sample, in whatever files.
     """
     trips, warehouse = Inputs(spark, data_dir).trips(), Warehouse(spark, warehouse_dir)
-    entrants = with_fare(counted_trips(trips.withColumn("ticket", estimates.lottery_ticket(seed))))
-    drawn = estimates.stratified_sample(entrants, ["file_month", "hour"], one_in)
+    entrants, strata = with_fare(counted_trips(trips)), ["file_month", "hour"]
+    drawn = estimates.stratified_sample(entrants, trips.columns, strata, one_in, seed)
     drawn = drawn.select(*trips.columns, "population")
     sample = warehouse.save_months("trip_sample", drawn, trips, rebalance=False)
     return (

@@ -126,6 +126,13 @@ def test_sample_is_the_rows_with_the_lowest_tickets(spark):
     expected = []
     for stratum in range(3):
         members = [row for row in everyone if row[0] == stratum]
-        expected += members[: math.ceil(len(members) / 10)]
-    drawn = estimates.stratified_sample(entrants, ["stratum"], 10)
-    assert rows(drawn, "stratum", "ticket") == expected
+        expected.append(members[math.ceil(len(members) / 10) - 1])
+    last = estimates.last_winning_tickets(entrants, ["stratum"], 10)
+    assert rows(last, "stratum", "last_ticket") == expected
+
+
+def test_sample_survives_renamed_and_reordered_files(spark, sample_data, tmp_path):
+    trips = Inputs(spark, sample_data).trips()
+    trips.repartition(3, "total_amount").write.parquet(str(tmp_path / "trips.parquet"))
+    first, second = (rows(sampled_hourly_fares(spark, at)) for at in (sample_data, tmp_path))
+    assert first == second
