@@ -11,7 +11,7 @@ from mobility.functions.money import fare_totals
 from mobility.functions.zones import FIRST_ZONE, LAST_ZONE, is_zone
 from mobility.operators.trips import counted_trips, with_fare
 from mobility.schemas import ROUTE
-from mobility.session import materialize
+from mobility.session import materialize, materialize_observing
 
 # A chain's cost is cents * _LEG_SPAN + legs: one number that adds up along the chain and orders
 # chains by price first and by legs second. No chain under comparison has this many legs.
@@ -41,10 +41,12 @@ def cheapest_chains(legs: DataFrame) -> DataFrame:
 
     Each step joins the best chains so far end to end, which doubles the length they can reach.
     If no best chain uses the full length allowed, one more leg was of no use anywhere, and so
-    no longer chain can be either. That takes at most nine steps.
+    no longer chain can be either. That takes at most nine steps. A price beyond a bigint is null.
     """
-    legs = materialize(legs)
-    best = legs.select(*ROUTE, (F.col("direct_cents") * _LEG_SPAN + 1).alias("cost"))
+    legs, seen = materialize_observing(legs, dearest=F.zeroifnull(F.max("direct_cents")))
+    # Decimals are slower, so they are kept for prices at which a chain could overflow a bigint.
+    exact = "bigint" if seen["dearest"] * _LEG_SPAN**2 < 2**62 else "decimal(30, 0)"
+    best = legs.select(*ROUTE, (F.col("direct_cents").cast(exact) * _LEG_SPAN + 1).alias("cost"))
     leg_count = (F.col("cost") % _LEG_SPAN).cast("int")
     allowed = longest = 1
     while longest == allowed:
@@ -54,7 +56,7 @@ def cheapest_chains(legs: DataFrame) -> DataFrame:
 
     return best.join(F.broadcast(legs), [*ROUTE], "left").select(
         *ROUTE,
-        F.expr(f"cost div {_LEG_SPAN}").alias("chain_cents"),
+        F.expr(f"if(cost < {2**63 * _LEG_SPAN}, cost div {_LEG_SPAN}, null)").alias("chain_cents"),
         leg_count.alias("legs"),
         "direct_cents",
     )

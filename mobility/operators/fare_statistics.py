@@ -5,13 +5,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mobility.functions.dates import hour_label, hour_of
+from mobility.functions.dates import hour_label
 from mobility.functions.money import fare_totals, mean_fare, merged_totals, to_dollars
 from mobility.operators.histograms import fare_at, histogram, median_fare, ranked
-from mobility.operators.joins import look_up
+from mobility.operators.joins import look_up, possibly_in
 from mobility.operators.trips import (
     counted_trips,
-    pickup_date,
     routed_trips,
     with_district,
     with_fare,
@@ -118,16 +117,20 @@ def net_of_refunds(trips: DataFrame) -> DataFrame:
     """Hourly trips and mean fares, before and after reversals cancel the rides they refund.
 
     Rows are not paired one by one. Among the rows that describe one ride at one price, the
-    pairs number the fewer of charges and reversals, and a pair adds nothing to the fare sum.
+    pairs number the fewer of charges and reversals, and a pair adds nothing to the fare sum. Only
+    rides that pass a Bloom filter of the reversals are shuffled for this.
     """
     ride = ["vendorid", PICKUP_TIME, DROPOFF_TIME, *ROUTE, F.abs("cents")]
     pairs = F.least(F.count_if(F.col("cents") > 0), F.count_if(F.col("cents") < 0))
     cancelled = F.col("cancelled_pairs") * 2
+    hour, counted = ["pickup_date", "hour"], counted_trips(trips)
+    reversals = counted_trips(trips.where(F.col("total_amount") < 0))
+    paired = possibly_in(counted, reversals, F.xxhash64(*ride)).groupBy(*hour, *ride)
     return (
-        counted_trips(trips)
-        .groupBy(*ride)
-        .agg(*fare_totals(), pairs.alias("pairs"))
-        .groupBy(pickup_date().alias("pickup_date"), hour_of(PICKUP_TIME).alias("hour"))
+        counted.groupBy(*hour)
+        .agg(*fare_totals(), F.lit(0).alias("pairs"))
+        .unionByName(paired.agg(pairs.alias("pairs")), allowMissingColumns=True)
+        .groupBy(*hour)
         .agg(*merged_totals(), F.sum("pairs").alias("cancelled_pairs"))
         .select(
             "pickup_date",
