@@ -14,6 +14,7 @@ from mobility.plans import (
     examples,
     fares,
     learning,
+    rebuild,
     reports,
     trip_store,
     trip_weather,
@@ -43,6 +44,7 @@ JOBS = _jobs_of(
     audits,
     weather,
     trip_weather,
+    rebuild,
     demand,
     fares,
     estimates,

@@ -96,12 +96,22 @@ def row_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def delivery_completeness(deliveries: DataFrame, trips: DataFrame) -> DataFrame:
-    """Per delivered file: how much of its month it covers, beside the size of the first issue."""
+    """``delivered_files``, each beside the ``published_rows`` of its month's first issue."""
+    published = month_sizes(trips).withColumnRenamed("row_count", "published_rows")
+    return delivered_files(deliveries).join(published, "file_month", "left")
+
+
+def delivered_files(deliveries: DataFrame) -> DataFrame:
+    """How much of its month each file covers. The newest to reach the last day ``is_chosen``."""
     file = ["file_month", "delivery_no"]
     month_length = F.dayofmonth(F.last_day(first_day_of(F.col("file_month"))))
     days_cut_off = month_length - F.coalesce(F.dayofmonth("last_date"), F.lit(0))
-    newest = F.max("delivery_no").over(Window.partitionBy("file_month"))
-    published = month_sizes(trips).withColumnRenamed("row_count", "published_rows")
+    month, issue = Window.partitionBy("file_month"), F.col("delivery_no")
+    findings = {
+        "days_cut_off": days_cut_off,
+        "is_newest": issue == F.max(issue).over(month),
+        "is_chosen": issue.eqNullSafe(F.max(F.when(days_cut_off == 0, issue)).over(month)),
+    }
     return (
         deliveries.groupBy(*file, F.when(is_counted(), pickup_date()).alias("date"))
         .count()
@@ -111,8 +121,7 @@ def delivery_completeness(deliveries: DataFrame, trips: DataFrame) -> DataFrame:
             F.count("date").cast("int").alias("days_with_trips"),
             F.max("date").alias("last_date"),
         )
-        .withColumns({"days_cut_off": days_cut_off, "is_newest": F.col("delivery_no") == newest})
-        .join(published, "file_month", "left")
+        .withColumns(findings)
     )
 
 

@@ -59,7 +59,8 @@ def trip_delivery_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find delivered month files that were cut off, before one overwrites a whole month.
 
     ``days_cut_off`` counts the days of the month after the file's last pickup. A file that
-    ``is_newest`` is the one that would be stored, in place of ``published_rows`` rows.
+    ``is_newest`` is the one that an overwrite would store, in place of ``published_rows`` rows.
+    A rebuild takes the one that ``is_chosen``: the newest with no day cut off.
     """
     inputs = Inputs(spark, data_dir)
     return trip_audits.delivery_completeness(inputs.trip_deliveries(), inputs.trips())

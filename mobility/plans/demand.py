@@ -5,7 +5,7 @@ A day's weather is the row that was loaded last. A day is wet from one millimetr
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mobility.operators import demand, trip_weather
+from mobility.operators import demand, travel_times, trip_weather
 from mobility.sources.inputs import Inputs
 from mobility.sources.warehouse import Warehouse
 
@@ -75,3 +75,13 @@ def zone_weather_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, data_dir)
     return trip_weather.zone_correlations(inputs.trips(), inputs.daily_weather())
+
+
+def route_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell riders how long each route takes at every hour, and how much time to allow.
+
+    Half the trips take at most ``typical_seconds``, and nine in ten at most ``slow_seconds``.
+    ``delay_seconds`` is what a typical trip loses against the route's fastest hour. Durations are
+    in whole wall-clock seconds; trips without a positive one are left out.
+    """
+    return travel_times.hourly_travel_times(Inputs(spark, data_dir).trips())

@@ -15,5 +15,8 @@ SELECT *,
        CAST(day(last_day(make_date(file_month // 100, file_month % 100, 1)))
             - coalesce(day(last_date), 0) AS INT) AS days_cut_off,
        delivery_no = max(delivery_no) OVER (PARTITION BY file_month) AS is_newest,
+       delivery_no IS NOT DISTINCT FROM
+           max(delivery_no) FILTER (last_date = last_day(last_date)) OVER (PARTITION BY file_month)
+           AS is_chosen,
        (SELECT nullif(count(*), 0) FROM trips WHERE file_month = files.file_month) AS published_rows
 FROM files
