@@ -78,7 +78,9 @@ def all_tables(asked: DataFrame, figures: Figures) -> DataFrame:
 def outcomes(asked: DataFrame, figures: Figures) -> DataFrame:
     """Every request with the ``SUMMARY`` of its answer, its status now being final."""
     priced_hour = F.when(F.isnotnull("average_fare"), F.struct("average_fare", "hour"))
-    per_question = figures.lines.groupBy(*QUESTION).agg(
+    # What is about to be broadcast fits one task, which needs no shuffle.
+    lines = figures.lines.coalesce(1) if figures.size.fits_broadcast() else figures.lines
+    per_question = lines.groupBy(*QUESTION).agg(
         F.sum("trip_count").alias("trip_count"),
         F.min(priced_hour).getField("hour").alias("cheapest_hour"),
         F.min(priced_hour).getField("average_fare").alias("cheapest_fare"),

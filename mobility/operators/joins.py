@@ -28,6 +28,9 @@ class Size(NamedTuple):
     total: int
     widest: int
 
+    def fits_broadcast(self) -> bool:
+        return self.total <= BROADCAST_LIMIT_BYTES
+
 
 def materialize_measuring(lookup: DataFrame) -> tuple[DataFrame, Size]:
     """Materialize a lookup and measure it in the same job."""
@@ -46,8 +49,7 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     One that has outgrown the limit is joined by a shuffle, whose skewed partitions adaptive
     execution splits. For a table that grows with the data, use ``look_up``.
     """
-    total, _ = _measure(lookup)
-    return F.broadcast(lookup) if total <= BROADCAST_LIMIT_BYTES else lookup.hint("merge")
+    return F.broadcast(lookup) if _measure(lookup).fits_broadcast() else lookup.hint("merge")
 
 
 def look_up(
@@ -66,11 +68,11 @@ def look_up(
     that case ``rows`` is evaluated three times. A known ``size``, or a bound, saves measuring.
     """
     keys = list(keys)
-    total, widest = size or _measure(lookup)
-    if total <= BROADCAST_LIMIT_BYTES:
+    size = size or _measure(lookup)
+    if size.fits_broadcast():
         return rows.join(F.broadcast(lookup), keys, how)
 
-    room = BROADCAST_LIMIT_BYTES // (widest * matches_per_key)
+    room = BROADCAST_LIMIT_BYTES // (size.widest * matches_per_key)
     most_frequent = crowded_groups(rows, keys).orderBy(F.desc("count")).limit(room)
     # Structs hold nulls equal, so a null key can be hot like any other.
     hot = F.broadcast(materialize(most_frequent.select(F.struct(*keys).alias("hot_key"))))

@@ -114,7 +114,8 @@ class Scope:
         """
         counted = of_months(totals, self.months)
         if fits_broadcast(self.count, column_count=1):
-            asked = self.questions.select(_route_day_number().alias("asked")).distinct()
+            numbers = self.questions.select(_route_day_number().alias("asked"))
+            asked = numbers.coalesce(1).distinct()
             marked = counted.join(F.broadcast(asked), _route_day_number() == F.col("asked"), "left")
         else:
             marked = counted.withColumn("asked", _route_day_number())

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -56,6 +58,23 @@ class Folder:
         listing = self._files.listStatusIterator(self._hadoop_path)
         return listing.next().getPath().getName() if listing.hasNext() else None
 
+    def parquet_columns(self) -> set[str] | None:
+        """The lower-case columns of this file, or of the first visible one below this folder.
+
+        Only that file's footer is read. The result is None if there is no file.
+        """
+        parquet = self.spark._jvm.org.apache.parquet.hadoop
+        root = self._files.makeQualified(self._hadoop_path).toString()
+        listing = self._files.listFiles(self._hadoop_path, True)
+        while listing.hasNext():
+            file = listing.next()
+            if not re.search("/[._]", file.getPath().toString().removeprefix(root)):
+                source = parquet.util.HadoopInputFile.fromStatus(file, self._files.getConf())
+                with closing(parquet.ParquetFileReader.open(source)) as reader:
+                    message = reader.getFileMetaData().getSchema().toString().lower()
+                return set(re.findall(r"^  \w+ \S+ (\w+)", message, re.MULTILINE))
+        return None
+
 
 class ScratchFolder(Folder):
     """A folder that this run creates under a fresh name, and that goes when the run ends.

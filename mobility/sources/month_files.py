@@ -66,7 +66,7 @@ def read_month_file(spark: SparkSession, path: str, month: int, sourced: bool =
 
     An unreadable file or a missing required column fails at once.
     """
-    present = {name.lower() for name in spark.read.parquet(path).columns}
+    present = Folder(spark, path).parquet_columns() or set()
     if lacking := sorted(_REQUIRED_COLUMNS.keys() - present):
         raise ValueError(f"month file {path} lacks the columns {lacking}")
     trips = _scan(spark, [path], sourced)
@@ -108,11 +108,10 @@ def _scan(spark: SparkSession, paths: list[str], sourced: bool) -> DataFrame:
 
 
 def _require_month_column(spark: SparkSession, paths: list[str]) -> None:
-    folder = Folder(spark, paths[0])
-    if folder.glob("file_month=*") or folder.any_file_name() is None:
-        return
-    if "file_month" not in map(str.lower, spark.read.parquet(*paths).columns):
-        raise ValueError(f"{folder.path} has no file_month column, and its name gives no month")
+    for folder in (Folder(spark, path) for path in paths):
+        columns = None if folder.glob("file_month=*") else folder.parquet_columns()
+        if columns is not None and "file_month" not in columns:
+            raise ValueError(f"{folder.path} has no file_month column, and its name gives no month")
 
 
 def _as_stored(field: StructField, stored_as: Mapping[str, DataType]) -> StructField:
