@@ -25,13 +25,14 @@ SYMBOL = r"[#*$%&|<>]"
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 # The statistics, transformed towards a normal shape, each with the least standard deviation that
-# it is granted: differences of that size say nothing about quality.
+# it is granted: differences of that size say nothing about quality. Repeats are counted as if the
+# text had one more ordinary paragraph, since a share of very few lines is mostly chance.
 STATISTICS = {
     "ln(word_chars / n_words)": 0.06,
     "asin(sqrt(n_symbols / word_chars))": 0.03,
     "asin(sqrt(n_capitals / word_chars))": 0.04,
-    "asin(sqrt(n_dup_lines / n_lines))": 0.12,
-    "asin(sqrt(n_repeat_words / n_words))": 0.10,
+    "asin(sqrt(n_dup_lines / (n_lines + 8)))": 0.12,
+    "asin(sqrt(n_repeat_words / (n_words + 150)))": 0.10,
 }
 # The share of normally distributed vectors that would be kept.
 CONFIDENCE = 0.9999
