@@ -17,6 +17,8 @@ _DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A task sees few months, so it can write their files side by side instead of sorting first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # Streams and iterations repeat more plans than the default hundred compiled classes cover.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python line of every column expression takes longer than a small report.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

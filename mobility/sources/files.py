@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 import uuid
+from collections.abc import Iterator
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -64,17 +66,28 @@ class Folder:
         Only that file's footer is read. The result is None if there is no file.
         """
         parquet = self.spark._jvm.org.apache.parquet.hadoop
-        root = self._files.makeQualified(self._hadoop_path).toString()
-        listing = self._files.listFiles(self._hadoop_path, True)
-        while listing.hasNext():
-            file = listing.next()
-            if not re.search("/[._]", file.getPath().toString().removeprefix(root)):
-                source = parquet.util.HadoopInputFile.fromStatus(file, self._files.getConf())
-                with closing(parquet.ParquetFileReader.open(source)) as reader:
-                    message = reader.getFileMetaData().getSchema().toString().lower()
-                return set(re.findall(r"^  \w+ \S+ (\w+)", message, re.MULTILINE))
+        for file in self._visible_files():
+            source = parquet.util.HadoopInputFile.fromStatus(file, self._files.getConf())
+            with closing(parquet.ParquetFileReader.open(source)) as reader:
+                message = reader.getFileMetaData().getSchema().toString().lower()
+            return set(re.findall(r"^  \w+ \S+ (\w+)", message, re.MULTILINE))
         return None
 
+    def version(self) -> str:
+        """A digest that changes whenever a visible file is added, removed or rewritten."""
+        files = [
+            (file.getPath().toString(), file.getLen(), file.getModificationTime())
+            for file in self._visible_files()
+        ]
+        return hashlib.sha256(repr(sorted(files)).encode()).hexdigest()
+
+    def _visible_files(self, below=None) -> Iterator:
+        listing = self._files.listStatusIterator(below or self._hadoop_path)
+        while listing.hasNext():
+            entry = listing.next()
+            if not entry.getPath().getName().startswith((".", "_")):
+                yield from [entry] if entry.isFile() else self._visible_files(entry.getPath())
+
 
 class ScratchFolder(Folder):
     """A folder that this run creates under a fresh name, and that goes when the run ends.

@@ -1,12 +1,14 @@
 """The input tables of a data folder, each a Parquet file or folder named ``<table>.parquet``."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from mobility import schemas
 from mobility.sources.files import Folder
 from mobility.sources.month_files import read_trips, with_source_file
-from mobility.sources.warehouse import without_retired
+from mobility.sources.warehouse import PartitionedTable, without_retired
 
 
 class Inputs:
@@ -39,6 +41,17 @@ class Inputs:
         """The trips with the file that each comes from, as the trip store records it."""
         return read_trips(self.spark, self.path("trips"), sourced=True)
 
+    def trip_versions(self, months: Iterable[int]) -> dict[int, str]:
+        """For each month, a text that changes whenever its trips may have."""
+        folder = Folder(self.spark, self.path("trips"))
+        if not folder.glob("file_month=*"):
+            return dict.fromkeys(months, folder.version())
+        held = PartitionedTable(folder, schemas.TRIPS, ["file_month"]).partitions()
+        return {
+            month: (folder / f"file_month={month}").version() if month in held else "none"
+            for month in months
+        }
+
     def trip_deliveries(self) -> DataFrame:
         return self.read("trip_deliveries", schemas.TRIP_DELIVERIES)
 

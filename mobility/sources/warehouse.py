@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import logging
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -101,6 +101,15 @@ class PartitionedTable:
         covering = self.partitions_of(source) if self.partitions() else ()
         self.replace(rows, covering, rebalance=rebalance)
 
+    def refresh(self, rows: DataFrame, versions: Mapping[int, str]) -> None:
+        """Replace those partitions that were not made from the given version of their source."""
+        markers = {value: f"_FROM_{version}" for value, version in versions.items()}
+        stale = [value for value in markers if not self._partition(value).glob(markers[value])]
+        if stale:
+            self.replace(rows.where(F.col(self.key).isin(stale)), covering=stale, rebalance=False)
+        for value in stale:
+            self._partition(value).mark(markers[value])
+
     def add_missing(self, rows: DataFrame, *, rebalance: bool = True) -> None:
         """Write those partitions of ``rows`` that the table neither holds nor has retired."""
         known = sorted(self._listed())

@@ -7,9 +7,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType
 from mobility.functions.dates import month_of
 from mobility.operators import answers, questions
 from mobility.operators import requests as rq
-from mobility.operators.trips import of_months
 from mobility.schemas import REQUESTS, schema
-from mobility.sources.warehouse import Warehouse
 from mobility.streaming.runner import StreamJob, stamped
 
 _ANSWERS = schema(
@@ -31,21 +29,21 @@ def stream_request_answers(
     """Answer each request of the log exactly once, into ``live_request_answers``.
 
     A request gets one row per hour with matching trips, or else a single row with hour ``none``
-    whose status gives the reason. The first batch of a run that asks about a month sums its trips
-    by day, route, hour and distance, and all batches are answered from those sums.
+    whose status gives the reason. Batches are answered from ``trip_sums``, the trips summed by day,
+    route, hour and distance. A month is summed when first asked about, and again only by a run
+    that finds its files changed.
     """
     job = StreamJob(spark, data_dir, warehouse_dir)
     answered = job.batch_log("live_request_answers", _ANSWERS)
     summed = questions.summed_trips(job.inputs.trips())
-    # The sums last for one run only, since the trips may be reissued before the next.
-    sums = Warehouse(spark).table("sums", summed.schema, "file_month", sort_by=["pickup_date"])
+    sums = job.warehouse.table("trip_sums", summed.schema, "file_month", sort_by=["pickup_date"])
     ready = set()
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         asked = questions.from_log(batch)
         scope = questions.Scope.of(asked)
         if due := set(scope.months) - ready:
-            sums.append(of_months(summed, due), rebalance=False)
+            sums.refresh(summed, job.inputs.trip_versions(due))
             ready.update(due)
         on_asked_days = sums.read().where(F.col("pickup_date").isin(scope.days))
         tables = answers.all_tables(asked, answers.hourly_figures(scope, on_asked_days))

@@ -23,6 +23,8 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/New_York",
         CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
+        # Thousands of small plans gain nothing from the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*,2]", settings)

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from mobility.plans.reports import day_hourly_trip_count
-from mobility.plans.trip_store import trip_month_overwrite
+from mobility.plans.trip_store import trip_month_load, trip_month_overwrite
 from mobility.schemas import TRIPS
 from mobility.sources.inputs import Inputs
 from mobility.sources.warehouse import Warehouse
@@ -138,6 +138,24 @@ def test_ten_batches_of_requests_scan_the_trips_once(spark, tmp_path, data, monk
     assert scanned.value == 20
 
 
+def test_trip_sums_outlast_a_run_until_their_month_is_reloaded(spark, tmp_path, data, warehouse):
+    def load(count: int) -> None:
+        trip_month_load(spark, data(trips=[trip("2024-03-16")] * count), warehouse_dir=warehouse)
+
+    def ask(number: int) -> list[int]:
+        write_file(tmp_path / f"log/{number}.parquet", "requests", [request(number, "20240316")])
+        folders = {"landing_dir": tmp_path / "log", "warehouse_dir": warehouse}
+        answers = requests.stream_request_answers(spark, warehouse, **folders)
+        return [count for _, count in rows(answers, "request_id", "trip_count")]
+
+    load(2)
+    assert ask(1) == [2]
+    sums = data_files(warehouse / "trip_sums.parquet")
+    assert ask(2) == [2, 2] and data_files(warehouse / "trip_sums.parquet") == sums
+    load(5)
+    assert ask(3) == [2, 2, 5]
+
+
 def test_a_batch_is_checked_for_repeats_without_shuffling_earlier_fingerprints(spark):
     def prints(first: int, end: int):
         hour = ["202403 file_month", "DATE'2024-03-16' pickup_date", "10 hour"]
