@@ -1,8 +1,8 @@
 """Operators that prepare a text corpus for training language models.
 
-A corpus is a DataFrame with a ``doc_id`` and a ``text``, and for some operators a ``lang`` and a
-``source``. Any value may be null and rows may repeat. Other columns are carried along untouched,
-except that a column which an operator adds replaces an input column of the same name.
+A corpus is a DataFrame with an integer ``doc_id`` and a ``text``, and for some operators a ``lang``
+and a ``source``. Any value may be null and rows may repeat. Other columns are carried along
+untouched, except that a column which an operator adds replaces an input column of the same name.
 
 Nothing else in the library depends on this package.
 """

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from mobility.llm.columns import text_or_empty
+
 # Texts are worked on in slices of about this size, so memory follows the longest single text.
 SLICE_BYTES = 2**19
 
@@ -27,7 +29,7 @@ def over_texts(function: Callable[[pa.Array], pa.Array], returns: str) -> Column
         results = [function(texts[part]).cast(arrow_type) for part in slices(texts)]
         return pa.chunked_array(results, arrow_type).combine_chunks()
 
-    return F.arrow_udf(apply, spark_type)(F.make_valid_utf8(F.coalesce("text", F.lit(""))))
+    return F.arrow_udf(apply, spark_type)(F.make_valid_utf8(text_or_empty()))
 
 
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> list[slice]:

@@ -14,7 +14,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 
 def text_or_empty() -> Column:
-    return F.coalesce(F.col("text"), F.lit(""))
+    return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
 def text_bytes() -> Column:
