@@ -75,10 +75,11 @@ def benchmark_overlaps(
     in the best window, and ``first_word`` and ``last_word`` of the document that seeds matched.
     """
     needed = F.least(F.size("words"), F.lit(seeds.window - seeds.substitutions))
+    expected = F.transform(_surroundings(seeds), _hash_of)
     index = materialize(
         _seeded(benchmark, seeds, F.col("item_id"))
         .where(F.col("place") + F.col("span") <= F.size("words"))
-        .groupBy("seed", _surroundings(seeds).alias("expected"), needed.alias("needed"))
+        .groupBy("seed", expected.alias("expected"), needed.alias("needed"))
         .agg(F.min("item_id").alias("item_id"))
     )
     corpus = _seeded(docs, seeds, document_key().alias("document"), F.col("doc_id"))
@@ -145,13 +146,22 @@ def _seeded(texts: DataFrame, seeds: SeedFamily, *carried: Column) -> DataFrame:
 
 
 def _surroundings(seeds: SeedFamily) -> Column:
-    """The hashes of the words around a seed, null beyond the ends of the text."""
-    words = map(_word_at, seeds.surroundings)
-    return F.array(*[F.when(word.isNotNull(), F.xxhash64(word)) for word in words])
+    """The words around a seed, with nulls before the start of the text.
+
+    One slice keeps the generated loop over all words small enough for the JVM to compile.
+    """
+    first = F.col("place") + seeds.surroundings.start
+    missing = F.greatest(-first, F.lit(0))
+    present = F.slice("words", first + missing + 1, len(seeds.surroundings) - missing)
+    return F.concat(F.array_repeat(F.lit(None).cast("string"), missing), present)
+
+
+def _hash_of(word: Column) -> Column:
+    return F.when(word.isNotNull(), F.xxhash64(word))
 
 
 def _best_window(seeds: SeedFamily) -> Column:
-    equal = F.zip_with("found", "expected", lambda one, other: one == other)
+    equal = F.zip_with("found", "expected", lambda word, hashed: _hash_of(word) == hashed)
     starts = F.sequence(F.lit(1), F.lit(len(seeds.surroundings) - seeds.window + 1))
 
     def best(places: Column) -> Column:
