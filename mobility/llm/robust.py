@@ -93,11 +93,15 @@ def chi_square_quantile(share: float, degrees: int) -> float:
 
 
 def _starts(points: DataFrame, floors: Sequence[float]) -> DataFrame:
-    """The classical estimate, and a ball around the medians that is scaled by the quartiles."""
+    """The classical estimate, and a ball around the medians that is scaled by the quartiles.
+
+    Quartiles are exact on a grid as fine as the floors, so a task sends only a short histogram.
+    """
     size = len(floors)
+    on_grid = [F.rint(F.col("vector")[i] / floor) * floor + 0.0 for i, floor in enumerate(floors)]
     quartiles = [
-        F.percentile_approx(F.col("vector")[i], [0.25, 0.5, 0.75]).alias(f"quartiles_{i}")
-        for i in range(size)
+        F.percentile(value, [0.25, 0.5, 0.75]).alias(f"quartiles_{i}")
+        for i, value in enumerate(on_grid)
     ]
     sums = [F.sum(value).alias(name) for name, value in _moments(size).items()]
     medians = [f"quartiles_{i}[1]" for i in range(size)]
