@@ -1,12 +1,15 @@
-"""From raw documents to shuffled training shards.
+"""From raw documents to shuffled training shards: ``python corpus_pipeline.py DATA SHARDS``.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. Its
 result is written as Parquet and read back, so a lost executor never costs more than one stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from mobility.llm import decontamination, jobs, mixing, sharding, simhash, toxicity
+from mobility.session import build_session
 from mobility.sources.warehouse import Warehouse
 
 
@@ -54,3 +57,17 @@ def run(spark: SparkSession, sf_dir: str, warehouse_dir: str | None = None) -> D
     for name, stage in STAGES:
         docs = warehouse.save(name, stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training shards.")
+    parser.add_argument("data_dir", help="the folder with documents, labels and benchmark")
+    parser.add_argument("shards_dir", help="a new folder for the shards")
+    parser.add_argument("--warehouse-dir", help="keep the result of each stage here")
+    options = parser.parse_args(arguments)
+    shards = run(build_session(), options.data_dir, options.warehouse_dir)
+    sharding.write_shards(shards, options.shards_dir)
+
+
+if __name__ == "__main__":
+    main()
