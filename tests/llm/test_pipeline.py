@@ -21,7 +21,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, warehouse)
         labels=labels,
         benchmark=[{"item_id": 0, "text": prose(301, 25)}],
     )
-    shards = corpus_pipeline.run(spark, data_dir, warehouse)
+    corpus_pipeline.main([data_dir, str(tmp_path / "shards"), "--warehouse-dir", str(warehouse)])
+    shards = spark.read.parquet(str(tmp_path / "shards"))
 
     stored = [Warehouse(spark, warehouse).load(name) for name, _ in corpus_pipeline.STAGES]
     assert all(stage.columns == TABLES["documents"].names for stage in stored[:-1])
