@@ -28,7 +28,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from mobility.llm.batches import Texts, changes, lists_by_row, slices, whole_groups
 from mobility.llm.burrows_wheeler import repeated_starts
-from mobility.llm.columns import annotate_documents, document_key, text_bytes
+from mobility.llm.columns import annotate_documents, document_key, spare_name, text_bytes
 from mobility.operators.joins import broadcast_if_small, look_up
 from mobility.session import materialize
 
@@ -64,19 +64,29 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     with an exclusive end, in order; they may divide a character. A null text is empty, and a text
     below the minimum length stays whole.
     """
-    if min_length < 1:
+    spanned = _with_spans(docs, min_length, "repeated_spans")
+    return spanned.withColumn("kept_bytes", _kept("repeated_spans", mend=bytes))
+
+
+def strip_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
+    """Replace ``text`` by what ``remove_repeats`` keeps, less any character that a span divides.
+
+    A null text stays null, and no column is added.
+    """
+    spans = spare_name(docs, "spans")
+    kept = _kept(spans, mend=lambda part: part.decode(errors="ignore").encode()).cast("string")
+    spanned = _with_spans(docs, min_length, spans)
+    return spanned.withColumn("text", F.when(F.isnotnull("text"), kept)).drop(spans)
+
+
+def _with_spans(docs: DataFrame, length: int, name: str) -> DataFrame:
+    if length < 1:
         raise ValueError("the minimum length must be positive")
-    texts = docs.where(F.octet_length("text") >= min_length).select(
+    texts = docs.where(F.length(text_bytes()) >= length).select(
         document_key().alias("key"), text_bytes().alias("data"), F.lit(1).alias("copies")
     )
-    found = _repeats(texts, min_length, choices=max(2 * min_length // 3, 1))
-    notes = materialize(found.toDF("key", "repeated_spans"))
-    spanned = annotate_documents(docs, notes, {"repeated_spans": F.array().cast(_SPANS)})
-
-    # Only texts that lose something are sent to Python.
-    affected = F.when(F.size("repeated_spans") > 0, text_bytes())
-    shortened = F.arrow_udf(_without_spans, "binary")(affected, "repeated_spans")
-    return spanned.withColumn("kept_bytes", F.coalesce(shortened, text_bytes()))
+    found = materialize(_repeats(texts, length, choices=max(2 * length // 3, 1)))
+    return annotate_documents(docs, found.toDF("key", name), {name: F.array().cast(_SPANS)})
 
 
 def _repeats(texts: DataFrame, length: int, choices: int) -> DataFrame:
@@ -274,10 +284,16 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch[start:end]
 
 
-def _without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
+def _kept(spans: str, mend: Callable[[bytes], bytes]) -> Column:
+    """The mended parts of the text between its spans. Only texts with a span go to Python."""
+
     def rest(text: bytes, removed: list[dict]) -> bytes:
         edges = [0, *(edge for span in removed for edge in span.values()), len(text)]
-        return b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
+        return b"".join(mend(text[start:end]) for start, end in zip(edges[::2], edges[1::2]))
+
+    def shorten(texts: pa.Array, removed: pa.Array) -> pa.Array:
+        pairs = zip(texts.to_pylist(), removed.to_pylist())
+        return pa.array([text and rest(text, own) for text, own in pairs], pa.binary())
 
-    pairs = zip(texts.to_pylist(), spans.to_pylist())
-    return pa.array([text and rest(text, removed) for text, removed in pairs], pa.binary())
+    affected = F.when(F.size(spans) > 0, text_bytes())
+    return F.coalesce(F.arrow_udf(shorten, "binary")(affected, spans), text_bytes())

@@ -4,9 +4,10 @@ import hashlib
 import os
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import settings as search_settings
@@ -44,6 +45,22 @@ def test_backward_extension_gives_the_common_prefixes_up_to_the_limit(values, li
     assert burrows_wheeler.common_prefixes(data[order - 1], limit).tolist() == expected
 
 
+@search_settings(deadline=None, database=None, derandomize=True, max_examples=300)
+@given(st.lists(st.text("ab\n", min_size=1, max_size=9), min_size=1), st.integers(1, 12), st.data())
+def test_equal_windows_share_an_anchor_that_is_listed_twice(periods, length, more):
+    texts = [period.encode() * length + b"ab"[: len(period) % 3] for period in periods]
+    batch = pa.record_batch({"key": texts, "data": texts, "copies": [1] * len(texts)})
+    [anchored] = repeats._anchor([batch], length, choices=more.draw(st.integers(1, length)))
+    uses, anchors_of = Counter(anchored["anchors"].flatten().to_pylist()), defaultdict(list)
+    for text, row in zip(texts, anchored.to_pylist()):
+        assert [0, *row["ends"]] == [*row["starts"], len(text) - length + 1]
+        for anchor, start, end in zip(row["anchors"], row["starts"], row["ends"]):
+            for at in range(start, end):
+                anchors_of[text[at : at + length]].append(anchor)
+    for anchor, *again in anchors_of.values():
+        assert not again or (set(again) == {anchor} and uses[anchor] > 1)
+
+
 def test_a_block_too_large_for_packed_keys_is_sorted_all_the_same():
     data = np.random.default_rng(0).integers(0, 256, 2**21 + 500, np.uint8)
     data[-100:-50] = data[1000:1050]
@@ -94,3 +111,8 @@ def test_overflowing_homes_start_over_without_losing_a_repeat(
     found = [(row.text, (row.kept_bytes, list(map(tuple, row.repeated_spans)))) for row in result]
     texts = [doc["text"] for doc in docs]
     assert sorted(found) == sorted(zip(texts, plain_removal(texts, length)))
+
+
+def test_stripped_texts_lose_the_characters_that_a_span_divides(spark):
+    docs = frame(spark, documents(["1é shared é1", "2© shared è2", "own", None]))
+    assert rows(repeats.strip_repeats(docs, 8), "text") == [(None,), ("11",), ("22",), ("own",)]
