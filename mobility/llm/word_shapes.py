@@ -91,6 +91,8 @@ class Tokens:
         data, starts = self.texts.data, self.starts
         in_word = is_alphanumeric(data)
         upper, digit = data - ord("A") < 26, data - ord("0") < 10
+        # In UTF-8, the capitals from À to Þ are C3 80 to C3 9E.
+        upper[:-1] |= (data[:-1] == 0xC3) & (data[1:] <= 0x9E)
         classes = (in_word & ~upper & ~digit) * np.uint8(_LOWER)
         classes |= upper * np.uint8(_INNER_UPPER) | digit * np.uint8(_DIGIT)
         classes[starts[upper[starts]]] = _FIRST_UPPER

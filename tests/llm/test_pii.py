@@ -101,13 +101,13 @@ def test_the_tagger_finds_held_out_spans(spark, tagger):
 
 def test_the_tagger_adds_what_patterns_miss(spark, tagger):
     texts = [
-        "Über uns: please ask Dr. Orla Quenby about it, or call (555) 010-4477 today.",
+        "Über uns: please ask Dr. Órla Quenby about it, or call (555) 010-4477 today.",
         "write to quenby [at] example [dot] org\n"
         "they live at 42 Larkspur Street, with SSN 000-12-3456",
         "Released on 2024-03-16 as version 1.2.3 under the Apache License, Version 2.0.",
     ]
     assert found_in(spark, tagger, texts) == [
-        [("name", "Orla Quenby"), ("phone", "(555) 010-4477")],
+        [("name", "Órla Quenby"), ("phone", "(555) 010-4477")],
         [
             ("email", "quenby [at] example [dot] org"),
             ("address", "42 Larkspur Street"),
