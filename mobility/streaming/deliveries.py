@@ -1,5 +1,8 @@
 """Applying streamed month files to a trip store, where one issue may span several batches."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,18 +27,21 @@ def apply_batch(store: PartitionedTable, batch: DataFrame, keep: int | None = No
     the stored issue is added unless the store has its rows already, from whichever job. If it has
     only some of them, an earlier attempt was cut short, and the month is rewritten without those.
     """
-    arriving = _issues(batch)
-    months = {*store.partitions(), *arriving}.difference(store.retired())
+    arriving, present = _issues(batch), store.partitions()
+    months = {*present, *arriving}.difference(store.retired())
     wanted = arriving.keys() & (trip_store.newest_months(months, keep) if keep else months)
     files = {file for _, sizes in arriving.values() for file in sizes}
-    from_batch = F.coalesce(F.col(SOURCE_FILE).isin(files), F.lit(False))
-    file_of_batch = F.when(from_batch, F.col(SOURCE_FILE))
-    stored = _issues(store.read(wanted).withColumn(SOURCE_FILE, file_of_batch))
+    from_batch = F.isnotnull(SOURCE_FILE) & F.col(SOURCE_FILE).isin(files)
+    # Usually a batch just continues its months, and file statistics then rule out every row.
+    other_issues = [F.col("delivery_no") != issue for issue in {i for i, _ in arriving.values()}]
+    telling = store.read(wanted).where(reduce(or_, other_issues, from_batch))
+    stored = _issues(telling.withColumn(SOURCE_FILE, F.when(from_batch, F.col(SOURCE_FILE))))
 
     newer, resumed, continued = {}, {}, {}
     for month in wanted:
-        (issue, sizes), (stored_issue, held) = arriving[month], stored.get(month, (None, {}))
-        if stored_issue is None or issue > stored_issue:
+        issue, sizes = arriving[month]
+        stored_issue, held = stored.get(month, (issue, {}))
+        if month not in present or issue > stored_issue:
             newer[month] = issue
         elif issue == stored_issue and not held:
             continued[month] = issue
@@ -54,7 +60,7 @@ def apply_batch(store: PartitionedTable, batch: DataFrame, keep: int | None = No
 
 def _issues(rows: DataFrame) -> dict[int, Issue]:
     """The result is bounded by the months and the files of one batch."""
-    counts = rows.groupBy("file_month", "delivery_no", SOURCE_FILE).count().collect()
+    counts = trip_store.file_sizes(rows).collect()
     issues = {month: (issue, {}) for month, issue in sorted({row[:2] for row in counts})}
     for month, issue, file, count in counts:
         if file and issue == issues[month][0]:

@@ -19,7 +19,8 @@ def stream_weather_upsert(
     """Decode responses as they land and keep the newest reading per location and day.
 
     Each batch is merged into ``current_weather``, where the latest fetch wins even if an older
-    one lands after it. Malformed responses go to ``weather_quarantine``, once each.
+    one lands after it. Malformed responses go to ``weather_quarantine``, once each. Returns the
+    days that responses have supplied.
     """
     job = StreamJob(spark, data_dir, warehouse_dir)
     table = weather_store.open_location_weather(job.warehouse)
@@ -32,4 +33,5 @@ def stream_weather_upsert(
         )
 
     job.run("current_weather", job.feed("weather_series", WEATHER_SERIES, landing_dir), store_batch)
-    return table.read().select(*LOCATION_DAY, "response_id", *WEATHER_VARIABLES)
+    fetched = table.read().dropna(subset="response_id")
+    return fetched.select(*LOCATION_DAY, "response_id", *WEATHER_VARIABLES)

@@ -16,7 +16,7 @@ from tests.support import data_files, day, reading, response, rows, trip, write_
 @pytest.mark.parametrize(
     "order",
     [
-        ["load", "overwrite", "count", "deliver", "report", "retain"],
+        ["load", "overwrite", "count", "deliver", "report", "retain", "overwrite"],
         ["report", "count", "load", "overwrite", "retain", "deliver"],
     ],
 )
@@ -83,11 +83,12 @@ def test_a_backfill_completes_a_month_that_was_caught_up_in_part(spark, data, wa
 
 
 def test_the_weather_merge_keeps_its_history_after_the_stream(spark, awkward_data, warehouse):
-    stream_weather_upsert(spark, awkward_data, warehouse_dir=warehouse)
+    streamed = rows(stream_weather_upsert(spark, awkward_data, warehouse_dir=warehouse))
     after_stream = weather.weather_upsert(spark, awkward_data, warehouse_dir=warehouse)
     alone = weather.weather_upsert(spark, awkward_data)
     assert rows(after_stream.drop("change")) == rows(alone.drop("change"))
     assert ("kept",) in rows(after_stream, "change")
+    assert rows(stream_weather_upsert(spark, awkward_data, warehouse_dir=warehouse)) == streamed
 
 
 def test_a_rebuilt_warehouse_takes_each_month_from_its_best_source(

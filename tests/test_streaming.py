@@ -4,12 +4,13 @@ from pathlib import Path
 
 import pytest
 
+from mobility.operators.trip_store import open_trip_store
 from mobility.plans.reports import day_hourly_trip_count
 from mobility.plans.trip_store import trip_month_load, trip_month_overwrite
 from mobility.schemas import TRIPS
 from mobility.sources.inputs import Inputs
 from mobility.sources.warehouse import Warehouse
-from mobility.streaming import requests, runner, trips, weather
+from mobility.streaming import deliveries, requests, runner, trips, weather
 from tests import awkward
 from tests.support import (
     assert_meets_specification,
@@ -119,6 +120,18 @@ def test_deliveries_overwrite_continue_or_are_ignored(spark, tmp_path, warehouse
         assert rows(stored, "file_month", "delivery_no", "row_count") == expected
 
 
+def test_a_file_that_was_stored_only_in_part_is_completed(spark, tmp_path):
+    store = open_trip_store(Warehouse(spark))
+
+    def apply(name: str, count: int) -> int:
+        write_file(tmp_path / name, "trip_deliveries", [trip("2024-03-16", delivery_no=1)] * count)
+        landed = Inputs(spark, tmp_path, trip_deliveries=tmp_path / name).sourced_deliveries()
+        deliveries.apply_batch(store, landed)
+        return store.read().count()
+
+    assert [apply("a", 7), apply("b", 1), apply("b", 3), apply("b", 3)] == [7, 8, 10, 10]
+
+
 def test_ten_batches_of_requests_scan_the_trips_once(spark, tmp_path, data, monkeypatch):
     monkeypatch.setattr(runner, "_BATCHES", 10)
     for number in range(10):
