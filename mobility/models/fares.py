@@ -27,7 +27,9 @@ _ZONE_PRIOR_ROUTES = 2.0
 
 # A trip that costs this many times more or less than the usual for its distance has half weight.
 _HALF_WEIGHT_MISFIT = 3.0
-_MEDIAN_ACCURACY = 1000
+
+# A median is off by at most one rank in this many, which keeps the shuffled sketches short.
+_MEDIAN_ACCURACY = 100
 
 # The tariff has a price for each slot: an hour on one of four kinds of day.
 _DAY_KIND = ["is_weekend", "is_wet"]
@@ -78,18 +80,24 @@ class FareModel:
     def fit_robustly(cls, paid: DataFrame, wet_days: DataFrame) -> FareModel:
         """Like ``fit``, for trips of any positive distance and amount, meter faults included.
 
-        A trip's weight in the tariff falls smoothly with its distance from the line through the
-        median trip. A route is described by its medians, and the more they surprise, the more
-        trips it takes for them to count; ``trips`` is that effective number.
+        A trip's weight in the tariff falls smoothly with its misfit, first to a line through the
+        median trip and then to the tariff found that way. A route is described by its medians, and
+        the more they surprise, the more trips it takes for them to count; ``trips`` is that
+        effective number, and there are no ``takings``.
         """
         rides = _with_day_kind(paid, wet_days)
         miles, dollars = F.col("trip_distance"), F.col("total_amount")
         medians = paid.agg(_median(miles), _median(dollars)).first()
         usual_miles, usual_fare = (value or 1.0 for value in medians)
         usual_fares = (1 + miles / usual_miles) / 2
-        misfit = F.greatest(dollars / usual_fare / usual_fares, usual_fares * usual_fare / dollars)
-        # Errors grow with the fare, so long rides get no more leverage than short ones.
-        tariff = _fit_tariff(rides, 1 / (1 + (misfit / _HALF_WEIGHT_MISFIT) ** 8) / usual_fares**2)
+
+        def weight(expected: Column) -> Column:
+            misfit = F.greatest(F.try_divide(dollars, expected), expected / dollars)
+            # Errors grow with the fare, so long rides get no more leverage than short ones.
+            return 1 / (1 + (misfit / _HALF_WEIGHT_MISFIT) ** 8) / usual_fares**2
+
+        rough = F.broadcast(_fit_tariff(rides, weight(usual_fares * usual_fare)))
+        tariff = _fit_tariff(rides.join(rough, _DAY_KIND), weight(_tariff_fare(F.col("hour"))))
 
         count = F.count("*")
         unexplained = _median(dollars - _tariff_fare(F.col("hour")))
@@ -100,7 +108,6 @@ class FareModel:
             .agg(
                 effective.alias("trips"),
                 (effective * _median(miles)).alias("miles"),
-                (effective * _median(dollars)).alias("takings"),
                 unexplained.alias("unexplained"),
             )
             .where(F.col("trips") > 0)
