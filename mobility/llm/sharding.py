@@ -15,6 +15,7 @@ from mobility.llm.columns import array_literal, computed_once, quoted, spare_nam
 
 ROUNDS = 6
 ROWS_PER_RANGE = 50_000
+SAMPLES_PER_RANGE = 20
 # These bound the list of cut points and the broadcast table of offsets.
 MIN_RANGES, MAX_RANGES = 1024, 100_000
 
@@ -88,14 +89,18 @@ def _feistel(value: Column, side: int, seed: int) -> Column:
 
 
 def _numbered(docs: DataFrame, name: str) -> tuple[DataFrame, int]:
-    """Number the rows from 0, inside ranges of ids plus the rows of all earlier ranges."""
+    """Number the rows from 0, inside ranges of ids plus the rows of all earlier ranges.
+
+    A bounded sample of the ids places the cut points. They balance the work and change no number.
+    """
     doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63)))
     values = [quoted(column).cast("string") for column in docs.columns]
     content = F.xxhash64(*values, *[value.isNull() for value in values])
     total = docs.count()
     count = min(max(total // ROWS_PER_RANGE, MIN_RANGES), MAX_RANGES)
     shares = array_literal([i / count for i in range(1, count)], "double")
-    cuts = docs.agg(F.percentile_approx(doc_id, shares, 4 * count)).first()[0] or []
+    sample = docs.select("doc_id").sample(min(SAMPLES_PER_RANGE * count / (total or 1), 1.0), 0)
+    cuts = sample.agg(F.percentile_approx(doc_id, shares, 4 * count)).first()[0] or []
 
     part, before = spare_name(docs, "part"), spare_name(docs, "before")
     parted = docs.withColumn(part, _part(doc_id, content, cuts))
