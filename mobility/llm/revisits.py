@@ -59,11 +59,11 @@ def resolve_revisits(records: DataFrame, restore_unverified: bool = True) -> Dat
       and ``headers`` become the original's with the permitted ones replaced by the revisit's.
     - ``unverified``: the two have no kind of validator in common. The record is restored in the
       same way unless ``restore_unverified`` is off.
-    - ``validator_mismatch``: the content changed unseen. The record stays as it is.
+    - ``validator_mismatch``: the content changed unseen. The record stays without a payload.
     - ``no_earlier_response``: there is no original, or the address or date is null or unusable.
 
     Null headers are no headers, and a null payload stays null. A repeated revisit stays repeated,
-    a repeated response counts once, and other columns are the revisit's own. Payloads are
+    a repeated response counts once, and other columns are the revisit's own. Payloads are read and
     shuffled once, and an address with any share of the records is spread over many tasks.
     """
     events = ordered_chunks(_events(records), _ORDER)
@@ -109,7 +109,7 @@ def _record_key() -> Column:
 
 
 def _events(records: DataFrame) -> DataFrame:
-    """Full responses without their payloads, and the revisits that look for them."""
+    """The full responses and the revisits that look for them. No payload is read for this."""
     is_revisit = F.lower("warc_type").isin("revisit", "response") & (
         F.col("profile").endswith("/server-not-modified") | (F.col("http_status") == 304)
     )
@@ -123,7 +123,8 @@ def _events(records: DataFrame) -> DataFrame:
         F.coalesce("headers", F.array()).alias("headers"),
     ]
     responses = records.where(_is_full_response() & F.col("warc_date").isNotNull()).select(*shared)
-    revisits = records.where(is_revisit & ~_is_full_response()).select(
+    bodiless = records.withColumn("payload", F.lit(None).cast("binary"))
+    revisits = bodiless.where(is_revisit & ~_is_full_response()).select(
         *shared, F.struct(*map(quoted, records.columns)).alias("revisit")
     )
     return revisits.unionByName(responses, allowMissingColumns=True)
