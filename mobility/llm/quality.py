@@ -5,6 +5,8 @@ covariance determinant estimate of a few text statistics. Junk cannot pull that
 itself, and is rejected by its Mahalanobis distance. Only built-in functions are used.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -130,20 +132,34 @@ def _group_key(*columns: str) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sort a text's three-word windows, so that equal ones become neighbours."""
-    length = F.greatest(F.size(words) - 2, F.lit(0))
+    """Sort a text's three-word windows, so that equal ones become neighbours.
+
+    Numbers of half hash and half place sort fast and rule out most windows. The rest are sorted
+    again by their wording, so no collision counts.
+    """
+
+    def numbered(first: Column, place: Column) -> Column:
+        return F.shiftleft(F.xxhash64(first, words[place + 1], words[place + 2]), 32) + place
 
-    def window(first: Column, place: Column) -> Column:
-        wording = F.concat_ws(" ", first, words[place + 1], words[place + 2])
+    def spelled(number: Column) -> Column:
+        place = number.bitwiseAND(2**31 - 1).cast("int")
+        wording = F.concat_ws(" ", words[place], words[place + 1], words[place + 2])
         return F.struct(wording.alias("wording"), place.alias("place"))
 
-    def covered(windows: Column) -> Column:
-        repeated = F.filter(
-            windows,
-            lambda one, i: (one["wording"] == F.get(windows, i - 1)["wording"])
-            | (one["wording"] == F.get(windows, i + 1)["wording"]),
+    numbers = F.transform(F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))), numbered)
+    likely = _not_alone(numbers, lambda number: F.shiftright(number, 32))
+    repeated = _not_alone(F.transform(likely, spelled), lambda window: window["wording"])
+    places = F.transform(repeated["place"], lambda at: F.array(at, at + 1, at + 2))
+    return F.size(F.array_distinct(F.flatten(places)))
+
+
+def _not_alone(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values that share their ``key``, which is what they sort by first, with another."""
+
+    def beside_an_equal(ordered: Column) -> Column:
+        return F.filter(
+            ordered,
+            lambda one, i: key(one).isin(key(F.get(ordered, i - 1)), key(F.get(ordered, i + 1))),
         )
-        places = F.transform(repeated["place"], lambda at: F.array(at, at + 1, at + 2))
-        return F.size(F.array_distinct(F.flatten(places)))
 
-    return computed_once(F.sort_array(F.transform(F.slice(words, 1, length), window)), covered)
+    return computed_once(F.sort_array(values), beside_an_equal)
