@@ -26,6 +26,8 @@ SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 HASH_SEED = 42
 BITS = 64
+# Comparing this many fingerprints that meet by chance costs less than shuffling them again.
+USUAL_BUCKET = 64
 # A bucket with more fingerprints than this is divided again.
 BUCKET_LIMIT = 2048
 
@@ -114,11 +116,11 @@ def linking_edges(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFr
 def block_masks(count: int, max_distance: int) -> list[int]:
     """The bit masks to join ``count`` fingerprints on; any close pair agrees under one of them.
 
-    More blocks mean more masks but longer keys. The fewest are taken that leave a fingerprint
-    less than one chance partner per mask, which keeps the work linear as the corpus grows.
+    More blocks mean more masks but longer keys. The fewest are taken that keep buckets at the
+    usual size, so comparisons per mask grow linearly with the corpus.
     """
     blocks = max_distance + 1
-    while BITS * (blocks - max_distance) / blocks < math.log2(count + 1):
+    while BITS * (blocks - max_distance) / blocks < math.log2(count / USUAL_BUCKET + 1):
         blocks += 1
     parts = [sum(1 << bit for bit in range(first, BITS, blocks)) for first in range(blocks)]
     return [_signed(sum(chosen)) for chosen in combinations(parts, blocks - max_distance)]

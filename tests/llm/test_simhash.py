@@ -85,7 +85,10 @@ def test_components_of_a_chain_a_hub_and_random_links(spark, as_if_large, large)
     assert rows(component_roots(edges)) == sorted(x for x in roots.items() if x[0] != x[1])
 
 
-def test_one_row_of_each_group_stays(spark):
+@pytest.mark.parametrize("large", [False, True])
+def test_one_row_of_each_group_stays(spark, as_if_large, large):
+    if large:
+        as_if_large()
     docs = documents([prose(1), prose(2), prose(1), None, "", prose(3)])
     docs += [docs[1], docs[1], {"text": prose(3)}, {"text": prose(4)}, {"doc_id": 2, "text": "own"}]
     kept = simhash.drop_near_duplicates(frame(spark, docs))
