@@ -85,7 +85,7 @@ def read_trips(spark: SparkSession, path: str, sourced: bool = False) -> DataFra
         files = [f"{folder.path}/{name}" for name in folder.glob("[!._]*")]
     months = {file: re.search(_MONTH_IN_FILE_NAME, file) for file in files}
     parts = [
-        read_month_file(spark, file, int(month[1].replace("-", "")))
+        read_month_file(spark, file, int(month[1].replace("-", "")), sourced)
         for file, month in months.items()
         if month
     ]

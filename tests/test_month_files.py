@@ -3,10 +3,11 @@
 import pytest
 
 from mobility.operators.requests import PARAMETERS
-from mobility.plans import reports
+from mobility.plans import reports, trip_store
+from mobility.schemas import SOURCE_FILE
 from mobility.sources.inputs import Inputs
 from mobility.sources.warehouse import Warehouse
-from tests.support import plan_of, publish, request, rows
+from tests.support import plan_of, publish, request, rows, write_tables
 
 
 @pytest.fixture
@@ -29,6 +30,14 @@ def test_a_log_is_answered_from_files_named_for_their_months(spark, data, publis
     assert plan.count("ReadSchema") == 1 and "EqualTo(pulocationid,1)" in plan
 
 
+@pytest.mark.parametrize("job", [trip_store.trip_month_overwrite, trip_store.trip_month_retention])
+def test_the_store_is_filled_from_files_named_for_their_months(spark, tmp_path, warehouse, job):
+    publish(tmp_path / "trips.parquet" / "trips_2024-03.parquet", ["2024-03-16 10:00"])
+    job(spark, write_tables(tmp_path), warehouse_dir=warehouse)
+    [(month, source)] = rows(Warehouse(spark, warehouse).load("trips"), "file_month", SOURCE_FILE)
+    assert month == 202403 and source.endswith("/trips_2024-03.parquet")
+
+
 def test_trips_without_any_month_are_refused(spark, tmp_path):
     publish(tmp_path / "trips.parquet" / "latest.parquet", ["2024-03-16 10:00"])
     with pytest.raises(ValueError, match="no file_month column"):
