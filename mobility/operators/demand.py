@@ -13,8 +13,9 @@ from mobility.operators.trips import (
 )
 from mobility.schemas import PICKUP_TIME
 
-# Peak hours are searched in blocks of a few clock hours. Times are in microseconds.
-_HOUR = 3_600_000_000
+_MICROS_PER_SECOND = 1_000_000
+_SECONDS_PER_HOUR = 3600
+# Peak hours are searched in blocks of a few clock hours.
 _HOURS_PER_BLOCK = 3
 
 
@@ -96,23 +97,21 @@ def peak_hours(trips: DataFrame) -> DataFrame:
 
     Each block of a few hours is searched by itself, from its own pickups and a copy of those of
     the hour after it. So even the busiest zone is spread over hundreds of groups, in which all
-    pickups of the same moment are one row.
+    pickups of the same second are one row.
     """
     zone_month = ["file_month", "pulocationid"]
-    since_year_one = f"({PICKUP_TIME} - TIMESTAMP_NTZ '0001-01-01') div INTERVAL 1 MICROSECOND"
     own_block = F.floor(F.col("clock_hour") / _HOURS_PER_BLOCK)
     block_an_hour_ago = F.floor((F.col("clock_hour") - 1) / _HOURS_PER_BLOCK)
-    moments = (
-        count_trips(with_pickup_zone(trips), *zone_month, PICKUP_TIME)
-        .withColumn("moment", F.expr(since_year_one))
-        .withColumn("clock_hour", F.expr(f"moment div {_HOUR}"))
+    seconds = (
+        _best_start_per_second(with_pickup_zone(trips), zone_month)
+        .withColumn("clock_hour", F.expr(f"second div {_SECONDS_PER_HOUR}"))
         .withColumn("block", F.explode(F.sequence(block_an_hour_ago, own_block)))
     )
 
     # A difference of two running sums, since Spark would add up a sliding frame anew for each row.
-    in_order = Window.partitionBy(*zone_month, "block").orderBy("moment")
+    in_order = Window.partitionBy(*zone_month, "block").orderBy("second")
     pickups, start = F.sum("trip_count"), Window.unboundedPreceding
-    until_end = pickups.over(in_order.rangeBetween(start, _HOUR - 1))
+    until_end = pickups.over(in_order.rangeBetween(start, _SECONDS_PER_HOUR - 1))
     until_start = pickups.over(in_order.rowsBetween(start, 0)) - F.col("trip_count")
     busiest_first = F.struct((-F.col("in_window")).alias("rank"), PICKUP_TIME, "in_window")
     clock_hours = [
@@ -120,7 +119,7 @@ def peak_hours(trips: DataFrame) -> DataFrame:
         for place in range(_HOURS_PER_BLOCK)
     ]
     return (
-        moments.withColumn("in_window", until_end - until_start)
+        seconds.withColumn("in_window", until_end - until_start - F.col("loss"))
         .where(F.col("block") == own_block)
         .groupBy(*zone_month, "block")
         .agg(F.min(busiest_first).alias("peak"), F.greatest(*clock_hours).alias("in_hour"))
@@ -133,3 +132,27 @@ def peak_hours(trips: DataFrame) -> DataFrame:
             "clock_hour_trips",
         )
     )
+
+
+def _best_start_per_second(trips: DataFrame, keys: list[str]) -> DataFrame:
+    """Per ``second`` with pickups: its ``trip_count`` and the pickup that starts the best hour.
+
+    An hour that starts part way through a second loses the pickups of that part, and gains those
+    of the same part an hour later; ``loss`` is the balance. A group has at most two rows for each
+    microsecond of one second, however many trips there are.
+    """
+    since_year_one = f"({PICKUP_TIME} - TIMESTAMP_NTZ '0001-01-01') div INTERVAL 1 MICROSECOND"
+    second, count = F.expr(f"moment div {_MICROS_PER_SECOND}"), F.col("trip_count")
+    at_both_ends = F.stack(F.lit(2), second, count, second - _SECONDS_PER_HOUR, -count)
+    in_order = Window.partitionBy(*keys, "second").orderBy(F.col("moment") % _MICROS_PER_SECOND)
+    loss = F.sum("lost").over(in_order.rangeBetween(Window.unboundedPreceding, -1))
+    return (
+        count_trips(trips, *keys, PICKUP_TIME)
+        .withColumn("moment", F.expr(since_year_one))
+        .select("*", at_both_ends.alias("second", "lost"))
+        .withColumn("loss", F.zeroifnull(loss))
+        .where("lost > 0")
+        .groupBy(*keys, "second")
+        .agg(F.sum("lost").alias("trip_count"), F.min(F.struct("loss", PICKUP_TIME)).alias("best"))
+        .select(*keys, "second", "trip_count", "best.*")
+    )
