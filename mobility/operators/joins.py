@@ -49,7 +49,7 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     One that has outgrown the limit is joined by a shuffle, whose skewed partitions adaptive
     execution splits. For a table that grows with the data, use ``look_up``.
     """
-    return F.broadcast(lookup) if _measure(lookup).fits_broadcast() else lookup.hint("merge")
+    return F.broadcast(lookup) if measure(lookup).fits_broadcast() else lookup.hint("merge")
 
 
 def look_up(
@@ -68,7 +68,7 @@ def look_up(
     that case ``rows`` is evaluated three times. A known ``size``, or a bound, saves measuring.
     """
     keys = list(keys)
-    size = size or _measure(lookup)
+    size = size or measure(lookup)
     if size.fits_broadcast():
         return rows.join(F.broadcast(lookup), keys, how)
 
@@ -89,6 +89,11 @@ def possibly_in(rows: DataFrame, others: DataFrame, key_hash: Column) -> DataFra
     This is a semi-join with a Bloom filter, whose size is bounded whatever ``others`` holds. Past
     tens of millions of keys it lets more and more rows through, but it never loses one.
     """
+    return sift(rows, others, key_hash)[0]
+
+
+def sift(rows: DataFrame, others: DataFrame, key_hash: Column) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` that are ``possibly_in`` the ``others``, and those that certainly are not."""
     cell = F.pmod(key_hash, F.lit(_FILTER_CELLS))
     first, second = (
         F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(key_hash, by).cast("int"))
@@ -97,10 +102,10 @@ def possibly_in(rows: DataFrame, others: DataFrame, key_hash: Column) -> DataFra
     bits = first.bitwiseOR(second)
     cells = others.groupBy(cell.alias("filter_cell")).agg(F.bit_or(bits).alias("filter_bits"))
     is_set = (cell == F.col("filter_cell")) & (F.col("filter_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(cells), is_set, "left_semi")
+    return tuple(rows.join(F.broadcast(cells), is_set, how) for how in ("left_semi", "left_anti"))
 
 
-def _measure(lookup: DataFrame) -> Size:
+def measure(lookup: DataFrame) -> Size:
     return Size(*lookup.agg(*_size_aggregates(lookup).values()).collect()[0])
 
 
