@@ -6,7 +6,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mobility.operators.joins import broadcast_if_small, look_up
+from mobility.operators.joins import look_up, measure, sift
 from mobility.session import materialize
 
 # A word is a run of anything but ASCII white space.
@@ -61,6 +61,20 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return _unpacked(rows.withColumn(holder, struct), holder, {})
 
 
+def join_findings(rows: DataFrame, findings: DataFrame, key: str, how: str) -> DataFrame:
+    """An ``inner``, ``left`` or ``left_anti`` join of wide rows with findings on some of them.
+
+    Findings that are measured to be small are broadcast. Otherwise a Bloom filter of their keys
+    keeps the rows that certainly have none out of the shuffle, and unless the join is inner,
+    ``rows`` is read twice. Adaptive execution splits what skew there is.
+    """
+    if measure(findings).fits_broadcast():
+        return rows.join(F.broadcast(findings), key, how)
+    candidates, unaffected = sift(rows, findings, F.xxhash64(key))
+    joined = candidates.join(findings.hint("merge"), key, how)
+    return joined.union(unaffected.join(findings.limit(0), key, how))
+
+
 def annotate(
     rows: DataFrame,
     key: Column,
@@ -74,14 +88,14 @@ def annotate(
     Rows without a note get the value in ``otherwise``, or null. Notes are broadcast only if they
     are measured to be small, so materialize them if they are costly. If they are large,
     ``hot_keys`` are found and joined in place, which reads ``rows`` twice more; without that,
-    adaptive execution splits what skew there is.
+    they are joined as ``join_findings`` does.
     """
     names = {name: spare_name(rows, f"noted_{name}") for name in notes.columns}
     keyed, notes = rows.withColumn(names["key"], key), notes.withColumnsRenamed(names)
     if hot_keys:
         joined = look_up(keyed, notes, [names["key"]], "left")
     else:
-        joined = keyed.join(broadcast_if_small(notes), names["key"], "left")
+        joined = join_findings(keyed, notes, names["key"], "left")
     holder = spare_name(joined, "fields_")
     fields = [F.col(spare).alias(name) for name, spare in names.items() if name != "key"]
     packed = joined.withColumn(holder, F.struct(*fields)).drop(*names.values())
@@ -91,7 +105,7 @@ def annotate(
 def annotate_documents(
     docs: DataFrame, notes: DataFrame, otherwise: Mapping[str, Column] | None = None
 ) -> DataFrame:
-    """``annotate`` by ``document_key``, which reads the corpus once."""
+    """``annotate`` by ``document_key``, for notes on only some of the documents."""
     return annotate(docs, document_key(), notes, otherwise, hot_keys=False)
 
 
@@ -99,7 +113,7 @@ def drop_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows whose ``document_key`` is not a ``document`` of ``unwanted``."""
     key = spare_name(docs, "unwanted")
     keys = materialize(unwanted.select(F.col("document").alias(key)).distinct())
-    return docs.join(broadcast_if_small(keys), document_key() == F.col(key), "left_anti")
+    return join_findings(docs.withColumn(key, document_key()), keys, key, "left_anti").drop(key)
 
 
 def _unpacked(rows: DataFrame, holder: str, otherwise: Mapping[str, Column]) -> DataFrame:

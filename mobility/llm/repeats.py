@@ -28,7 +28,13 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from mobility.llm.batches import Texts, changes, lists_by_row, slices, whole_groups
 from mobility.llm.burrows_wheeler import repeated_starts
-from mobility.llm.columns import annotate_documents, document_key, spare_name, text_bytes
+from mobility.llm.columns import (
+    annotate_documents,
+    document_key,
+    join_findings,
+    spare_name,
+    text_bytes,
+)
 from mobility.operators.joins import broadcast_if_small, look_up
 from mobility.session import materialize
 
@@ -91,8 +97,9 @@ def _with_spans(docs: DataFrame, length: int, name: str) -> DataFrame:
 
 def _repeats(texts: DataFrame, length: int, choices: int) -> DataFrame:
     """``key`` and ``spans`` of the texts with a repeat. A window has ``choices`` for an anchor."""
-    cuts = broadcast_if_small(materialize(_shared_stretches(texts, length, choices)))
-    pieces = materialize(texts.join(cuts, "key").mapInArrow(_cut, from_arrow_schema(_PIECES)))
+    cuts = materialize(_shared_stretches(texts, length, choices))
+    marked = join_findings(texts, cuts, "key", "inner")
+    pieces = materialize(marked.mapInArrow(_cut, from_arrow_schema(_PIECES)))
     crowded = materialize(
         pieces.select("home", "piece", "size")
         .distinct()
