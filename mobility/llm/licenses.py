@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from mobility.llm.batches import Texts, is_alphanumeric, lists_by_row, over_texts, struct_of
 from mobility.llm.columns import with_fields
 from mobility.llm.license_templates import TEMPLATES
-from mobility.llm.templates import Automaton
+from mobility.llm.templates import MAX_REPLACED_WORDS, Automaton
 
 # Phrases that point to a family of terms without stating them.
 MENTIONS = {
@@ -24,13 +24,17 @@ def scan_licenses(
     docs: DataFrame,
     templates: Mapping[str, Sequence[str]] = TEMPLATES,
     mentions: Mapping[str, Sequence[str]] = MENTIONS,
+    max_replaced: int = MAX_REPLACED_WORDS,
 ) -> DataFrame:
     """Add ``n_words`` and ``licenses``, the matches of the templates and mentions of each label.
 
     A match has a ``label``, ``is_mention``, and its ``first_word`` and ``last_word``, counted from
     0; matches are ordered by their first word. All mandatory wording must be there, in order, but
-    punctuation, spacing and the case of A to Z do not matter. Null and empty texts have no words.
-    Whole texts are scanned row by row, without a shuffle, so repeated rows get the same matches.
+    punctuation, spacing and the case of A to Z do not matter. A region that may be replaced by any
+    words, such as a holder's name, stands for up to ``max_replaced`` of them.
+
+    Null and empty texts have no words. Whole texts are scanned row by row, without a shuffle, so
+    repeated rows get the same matches.
     """
     entries = [
         (label, is_mention, markup)
@@ -38,7 +42,7 @@ def scan_licenses(
         for label, markups in by_label.items()
         for markup in markups
     ]
-    automaton = Automaton([markup for *_, markup in entries])
+    automaton = Automaton([markup for *_, markup in entries], max_replaced)
     labels = pa.array([label for label, *_ in entries], pa.string())
     are_mentions = pa.array([is_mention for _, is_mention, _ in entries], pa.bool_())
 
