@@ -1,15 +1,22 @@
 """Spark sessions, and the shared folder in which jobs keep their intermediate results."""
 
 import atexit
+import re
 import shutil
 import tempfile
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+
+# In a sort, trips take about fifteen times the space that they do in Parquet.
+SORTED_SPLIT_BYTES = 16 * 2**20
 
 _DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -37,12 +44,26 @@ def build_session(
 def derived_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session like ``spark`` with some settings changed; ``spark`` itself is left alone."""
     derived = spark.newSession()
-    for key, value in {**spark.conf.getAll, **settings}.items():
-        if derived.conf.isModifiable(key):
+    for key, value in {**spark.conf.getAll, **settings}.items() - derived.conf.getAll.items():
+        # Spark refuses the settings that belong to the whole application.
+        with suppress(AnalysisException):
             derived.conf.set(key, value)
     return derived
 
 
+def sorting_session(spark: SparkSession) -> SparkSession:
+    """The session in which to read files whose rows reach a partitioned write without a shuffle.
+
+    Each task of such a write sorts all that it has read. This session cuts its scans into splits
+    of at most ``SORTED_SPLIT_BYTES``, so more input makes more tasks instead of larger ones. A
+    Parquet row group is never divided.
+    """
+    number, unit = re.match(r"\s*(\d+)([kmgtp]?)", spark.conf.get(SPLIT_SETTING).lower()).groups()
+    if int(number) * 1024 ** "bkmgtp".index(unit or "b") <= SORTED_SPLIT_BYTES:
+        return spark
+    return derived_session(spark, {SPLIT_SETTING: str(SORTED_SPLIT_BYTES)})
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder for checkpoints and scratch tables, which every executor can reach.
 

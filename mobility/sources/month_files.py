@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from mobility.schemas import SOURCE_FILE, TRIPS
+from mobility.session import sorting_session
 from mobility.sources.files import Folder
 from mobility.sources.warehouse import without_retired
 
@@ -34,7 +35,8 @@ def read_month_files(
     ends the file's name, as in ``trips_2024-03.parquet`` or ``202403.parquet``. Optional columns
     that a file lacks are null, and ``column_types`` gives the SQL type of those that the files
     store differently. Whatever action reads an unreadable file, a file without a month or a file
-    without a required column fails and names the file. Each row has its ``SOURCE_FILE``.
+    without a required column fails and names the file. Each row has its ``SOURCE_FILE``, and a task
+    gets no more rows than it can sort into the trip store.
     """
     stored_as = {
         name.lower(): DataType.fromDDL(kind) for name, kind in (column_types or {}).items()
@@ -42,7 +44,8 @@ def read_month_files(
     if others := set(stored_as) - (set(TRIPS.names) - set(_REQUIRED_COLUMNS)):
         raise ValueError(f"only optional trip columns can have another type, not {sorted(others)}")
     schema = StructType([_as_stored(field, stored_as) for field in TRIPS])
-    reader = spark.read.schema(schema).options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
+    reader = sorting_session(spark).read.schema(schema)
+    reader = reader.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
 
     columns = {field.name: F.col(field.name).cast(field.dataType) for field in TRIPS}
     in_name = F.translate(F.regexp_extract("_metadata.file_name", _MONTH_IN_FILE_NAME, 1), "-", "")

@@ -45,7 +45,8 @@ class PartitionedTable:
 
     Writes take ``rebalance``, which gathers the rows into files of even size and splits a large
     partition over many tasks, by the columns ``spread_by`` if there are any. It costs a shuffle,
-    so turn it off for as many rows as there are trips. Within a file, rows follow ``sort_by``.
+    so turn it off for as many rows as there are trips, and read those in a ``sorting_session``.
+    Within a file, rows follow ``sort_by``.
     """
 
     folder: Folder
