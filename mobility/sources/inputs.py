@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from mobility import schemas
+from mobility.session import sorting_session
 from mobility.sources.files import Folder
 from mobility.sources.month_files import read_trips, with_source_file
 from mobility.sources.warehouse import PartitionedTable, without_retired
@@ -39,7 +40,7 @@ class Inputs:
 
     def sourced_trips(self) -> DataFrame:
         """The trips with the file that each comes from, as the trip store records it."""
-        return read_trips(self.spark, self.path("trips"), sourced=True)
+        return read_trips(sorting_session(self.spark), self.path("trips"), sourced=True)
 
     def trip_versions(self, months: Iterable[int]) -> dict[int, str]:
         """For each month, a text that changes whenever its trips may have."""

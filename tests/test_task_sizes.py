@@ -54,3 +54,9 @@ def test_landed_files_are_loaded_by_small_tasks(spark, land, warehouse):
     data_dir = land("trips", [*map(trip, PICKUPS)])
     trip_store.trip_month_load(spark, data_dir, warehouse_dir=warehouse)
     assert_sorted_by_small_tasks(warehouse)
+
+
+def test_retention_fills_its_store_by_small_tasks(spark, land, warehouse):
+    data_dir = land("trips", [*map(trip, PICKUPS)])
+    trip_store.trip_month_retention(spark, data_dir, warehouse_dir=warehouse)
+    assert_sorted_by_small_tasks(warehouse)
