@@ -1,5 +1,7 @@
 """The input tables of a data folder, each a Parquet file or folder named ``<table>.parquet``."""
 
+from __future__ import annotations
+
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +25,10 @@ class Inputs:
         self._data_dir = str(data_dir).rstrip("/")
         self._elsewhere = elsewhere
 
+    def for_storing(self) -> Inputs:
+        """The same tables, in splits that a task can sort into a partitioned table."""
+        return Inputs(sorting_session(self.spark), self._data_dir, **self._elsewhere)
+
     def path(self, table: str) -> str:
         return str(self._elsewhere.get(table) or f"{self._data_dir}/{table}.parquet")
 
@@ -57,7 +63,7 @@ class Inputs:
         return self.read("trip_deliveries", schemas.TRIP_DELIVERIES)
 
     def sourced_deliveries(self) -> DataFrame:
-        return with_source_file(self.trip_deliveries())
+        return with_source_file(self.for_storing().trip_deliveries())
 
     def trips_legacy(self) -> DataFrame:
         """Month files of an older layout, which a column mapping describes instead of a schema."""

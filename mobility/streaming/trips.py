@@ -17,7 +17,7 @@ from mobility.operators.trips import (
     with_fare,
 )
 from mobility.schemas import DAILY_WEATHER, ROUTE, TRIP_DELIVERIES, TRIPS, WEATHER_VARIABLES
-from mobility.session import materialize_observing
+from mobility.session import materialize_observing, sorting_session
 from mobility.sources.month_files import with_source_file
 from mobility.streaming import deliveries
 from mobility.streaming.runner import StreamJob, stamped
@@ -131,7 +131,7 @@ def stream_month_deliveries(
     a month overwrites it, more rows of the stored issue are added, and an older issue is ignored.
     Returns the store's control totals per day.
     """
-    job = StreamJob(spark, data_dir, warehouse_dir)
+    job = StreamJob(sorting_session(spark), data_dir, warehouse_dir)
     store = trip_store.open_trip_store(job.warehouse)
     deliveries.start_store(store, job.inputs.sourced_trips(), keep)
     feed = with_source_file(job.feed("trip_deliveries", TRIP_DELIVERIES, landing_dir))

@@ -8,6 +8,7 @@ import pytest
 
 from mobility import session
 from mobility.plans import trip_store
+from mobility.streaming.trips import stream_month_deliveries
 from tests.support import TABLES, moment, trip
 
 SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
@@ -60,3 +61,10 @@ def test_retention_fills_its_store_by_small_tasks(spark, land, warehouse):
     data_dir = land("trips", [*map(trip, PICKUPS)])
     trip_store.trip_month_retention(spark, data_dir, warehouse_dir=warehouse)
     assert_sorted_by_small_tasks(warehouse)
+
+
+@pytest.mark.parametrize("job", [trip_store.trip_month_overwrite, stream_month_deliveries])
+def test_reissues_are_applied_by_small_tasks(spark, land, warehouse, job):
+    data_dir = land("trip_deliveries", [trip(pickup, delivery_no=1) for pickup in PICKUPS])
+    job(spark, data_dir, warehouse_dir=warehouse)
+    assert_sorted_by_small_tasks(warehouse)
