@@ -57,7 +57,8 @@ def sampled_hourly_fares(
     The drawn trips are stored as ``trip_sample``, with all columns and the size of the month and
     hour that they stand for. The same seed and rows give the same sample, in whatever files.
     """
-    trips, warehouse = Inputs(spark, data_dir).trips(), Warehouse(spark, warehouse_dir)
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
+    trips = inputs.for_storing().trips()
     entrants, strata = with_fare(counted_trips(trips)), ["file_month", "hour"]
     drawn = estimates.stratified_sample(entrants, trips.columns, strata, one_in, seed)
     drawn = drawn.select(*trips.columns, "population")

@@ -56,7 +56,7 @@ def warehouse_rebuild(
 def _store_trips(inputs: Inputs, warehouse: Warehouse) -> pa.Table:
     """Write every month once, from its best source, and say which that was."""
     store = trip_store.open_trip_store(warehouse)
-    deliveries, older = inputs.sourced_deliveries(), inputs.trips_legacy()
+    deliveries, older = inputs.sourced_deliveries(), inputs.for_storing().trips_legacy()
     current = read_month_files(inputs.spark, inputs.path("trips"))
     files, current_months, older_months, locator = concurrently(
         inputs.spark,

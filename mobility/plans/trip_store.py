@@ -138,7 +138,7 @@ def legacy_trip_load(
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
     locator = ZoneLocator(inputs.zones(), radius)
-    converted = legacy.to_current_layout(inputs.trips_legacy(), layout, locator)
+    converted = legacy.to_current_layout(inputs.for_storing().trips_legacy(), layout, locator)
     store = trip_store.open_trip_store(warehouse)
     trip_store.load_months(store, converted)
     stored = store.read(store.partitions_of(legacy.renamed(inputs.trips_legacy(), layout)))

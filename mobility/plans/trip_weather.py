@@ -175,7 +175,7 @@ def trips_with_weather(
     weather. The result is stored by file month as ``trips_with_weather``.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
-    trips = inputs.trips().select("file_month", PICKUP_TIME, *ROUTE, "total_amount")
+    trips = inputs.for_storing().trips().select("file_month", PICKUP_TIME, *ROUTE, "total_amount")
     weather = inputs.location_weather()
     enriched = trip_weather.attach_local_weather(trips, inputs.zones(), weather, max_age_days)
     stored = warehouse.save_months("trips_with_weather", enriched, trips, rebalance=False)

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from mobility import session
-from mobility.plans import trip_store
+from mobility.plans import rebuild, trip_store, trip_weather
 from mobility.streaming.trips import stream_month_deliveries
 from tests.support import TABLES, moment, trip
 
@@ -68,3 +68,25 @@ def test_reissues_are_applied_by_small_tasks(spark, land, warehouse, job):
     data_dir = land("trip_deliveries", [trip(pickup, delivery_no=1) for pickup in PICKUPS])
     job(spark, data_dir, warehouse_dir=warehouse)
     assert_sorted_by_small_tasks(warehouse)
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (rebuild.warehouse_rebuild, "trips"),
+        (rebuild.warehouse_rebuild, "trip_deliveries"),
+        (rebuild.warehouse_rebuild, "trips_legacy"),
+        (trip_store.legacy_trip_load, "trips_legacy"),
+    ],
+)
+def test_every_source_of_a_warehouse_is_stored_by_small_tasks(spark, land, warehouse, job, table):
+    rides = [trip(pickup, delivery_no=1, trip_pickup_datetime=pickup) for pickup in PICKUPS]
+    job(spark, land(table, rides), warehouse_dir=warehouse)
+    assert_sorted_by_small_tasks(warehouse)
+
+
+def test_trips_with_weather_are_stored_by_small_tasks(spark, land, warehouse):
+    data_dir = land("trips", [*map(trip, PICKUPS)])
+    trip_weather.trips_with_weather(spark, data_dir, warehouse_dir=warehouse)
+    sizes = [*map(len, stored_pickups(warehouse / "trips_with_weather.parquet"))]
+    assert sum(sizes) == len(PICKUPS) and max(sizes) <= len(PICKUPS) / 5
