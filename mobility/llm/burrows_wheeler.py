@@ -16,13 +16,21 @@ def repeated_starts(data: np.ndarray, copies: np.ndarray, length: int) -> np.nda
 
     ``copies`` says for how many occurrences a position stands; one with none is never repeated.
     """
+    return repeated_and_first_starts(data, copies, length)[0]
+
+
+def repeated_and_first_starts(
+    data: np.ndarray, copies: np.ndarray, length: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """``repeated_starts``, and whether each position is the first with a copy of its bytes."""
     order = rotation_order(data, length)
     common = common_prefixes(data[order - 1], length)
-    string = np.cumsum(common < length)
-    weights = copies[order]
-    repeated = np.empty(len(data), bool)
-    repeated[order] = (np.bincount(string, weights) > 1)[string] & (weights > 0)
-    return repeated
+    counts = copies[order] > 0
+    places, string = order[counts], np.cumsum(common < length)[counts]
+    repeated, first = np.zeros((2, len(data)), bool)
+    repeated[places] = (np.bincount(string, copies[places]) > 1)[string]
+    first[np.minimum.reduceat(places, np.flatnonzero(changes(string)))] = True
+    return repeated, first
 
 
 def rotation_order(data: np.ndarray, depth: int) -> np.ndarray:

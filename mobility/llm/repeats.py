@@ -9,8 +9,10 @@ equal windows of the minimum length always share one:
    shared passage thus stay together, and the passage travels as one piece.
 3. Equal pieces are counted. Those of whole homes are packed into blocks, and each block's
    Burrows-Wheeler transform gives its repeats.
-4. The pieces of a home that overflows a block start over as texts, with longer anchors. Anchors as
-   long as the window leave one distinct window each, so this ends.
+4. A home that overflows a block is dealt out over several. Each finds its own repeats and passes on
+   only the first of its equal windows, so a common passage goes on once a block, not once a text.
+5. What was passed on starts over as texts, with longer anchors, to find the repeats between those
+   blocks. Anchors as long as the window leave one distinct window each, so this ends.
 
 Hashes only decide where bytes meet. A collision of anchors costs time and changes no result.
 """
@@ -27,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from mobility.llm.batches import Texts, changes, lists_by_row, slices, whole_groups
-from mobility.llm.burrows_wheeler import repeated_starts
+from mobility.llm.burrows_wheeler import repeated_and_first_starts
 from mobility.llm.columns import (
     annotate_documents,
     document_key,
@@ -47,10 +49,10 @@ BLOCK_BYTES = 2**19
 HOME_LIMIT_BYTES = 3 * 2**19
 
 _SPANS = "array<struct<start: int, end: int>>"
+_SEARCHED = f"piece binary, spans {_SPANS}, excerpts array<struct<key: binary, data: binary>>"
 _PIECES = pa.schema(
     {
         "key": pa.binary(),
-        "copies": pa.int32(),
         "home": pa.int64(),
         "start": pa.int32(),
         "size": pa.int32(),
@@ -58,6 +60,8 @@ _PIECES = pa.schema(
         "data": pa.binary(),
     }
 )
+# The key of an excerpt is the name of its piece, followed by its offset in that piece.
+_NAME_BYTES, _OFFSET_BYTES = 16, 4
 _MULTIPLIER = 0x9E3779B97F4A7C15
 
 
@@ -89,7 +93,7 @@ def _with_spans(docs: DataFrame, length: int, name: str) -> DataFrame:
     if length < 1:
         raise ValueError("the minimum length must be positive")
     texts = docs.where(F.length(text_bytes()) >= length).select(
-        document_key().alias("key"), text_bytes().alias("data"), F.lit(1).alias("copies")
+        document_key().alias("key"), text_bytes().alias("data")
     )
     found = materialize(_repeats(texts, length, choices=max(2 * length // 3, 1)))
     return annotate_documents(docs, found.toDF("key", name), {name: F.array().cast(_SPANS)})
@@ -106,22 +110,19 @@ def _repeats(texts: DataFrame, length: int, choices: int) -> DataFrame:
         .groupBy("home")
         .agg(F.sum("size").alias("size"))
         .where((F.col("size") > HOME_LIMIT_BYTES) & F.lit(choices > 1))
+        .select("home", F.ceil(2 * F.col("size") / HOME_LIMIT_BYTES).alias("shares"))
     )
-    if crowded.isEmpty():
-        found = _search_homes(_distinct(pieces), length)
-    else:
-        crowded = broadcast_if_small(crowded)
-        overflow = materialize(_distinct(pieces.join(crowded, "home", "left_semi")).drop("home"))
-        found = _search_homes(_distinct(pieces.join(crowded, "home", "left_anti")), length)
-        found = found.union(_repeats(overflow, length, max(choices // 16, 1)))
-
-    placed = look_up(
-        pieces.select("key", "piece", F.col("start").alias("offset")),
-        materialize(found.toDF("piece", "spans")),
-        ["piece"],
-    )
-    spans = placed.select("key", "offset", F.inline("spans"))
-    return _united(spans.selectExpr("key", "offset + start AS start", "offset + end AS end"), "key")
+    searched = materialize(_search_homes(_dealt_out(_distinct(pieces), crowded), length))
+    found = searched.select("piece", "spans")
+    if not crowded.isEmpty():
+        between = _repeats(searched.select(F.inline("excerpts")), length, max(choices // 16, 1))
+        piece = F.substring("key", 1, _NAME_BYTES)
+        offset = F.conv(F.hex(F.substring("key", _NAME_BYTES + 1, _OFFSET_BYTES)), 16, 10)
+        between = between.select(piece, "spans", offset.cast("int"))
+        found = materialize(_placed(found.withColumn("offset", F.lit(0)).union(between), "piece"))
+
+    places = pieces.select("key", "piece", F.col("start").alias("offset"))
+    return _placed(look_up(places, found, ["piece"]), "key")
 
 
 def _shared_stretches(texts: DataFrame, length: int, choices: int) -> DataFrame:
@@ -132,12 +133,11 @@ def _shared_stretches(texts: DataFrame, length: int, choices: int) -> DataFrame:
     anchored = materialize(
         texts.mapInArrow(
             partial(_anchor, length=length, choices=choices),
-            "key binary, copies int, anchors array<long>, starts array<int>, ends array<int>",
+            "key binary, anchors array<long>, starts array<int>, ends array<int>",
         )
     )
     anchors = anchored.select(
         "key",
-        "copies",
         F.inline(F.arrays_zip("anchors", "starts", "ends")).alias("anchor", "start", "end"),
     ).withColumn("stretch", F.floor(F.col("start") / STRETCH_BYTES))
 
@@ -145,7 +145,7 @@ def _shared_stretches(texts: DataFrame, length: int, choices: int) -> DataFrame:
     stays_alone = (F.col("uses") > FREQUENT_ANCHOR) | F.lit(choices == 1)
     homes = materialize(
         anchors.groupBy("anchor")
-        .agg(F.sum("copies").alias("uses"), F.min(stretch_id).alias("home"))
+        .agg(F.count("*").alias("uses"), F.min(stretch_id).alias("home"))
         .where("uses > 1")
         .select("anchor", F.coalesce(F.when(stays_alone, F.col("anchor")), "home").alias("home"))
     )
@@ -159,20 +159,39 @@ def _shared_stretches(texts: DataFrame, length: int, choices: int) -> DataFrame:
 
 
 def _distinct(pieces: DataFrame) -> DataFrame:
-    copies = F.least(F.sum("copies"), F.lit(2)).cast("int")
+    copies = F.least(F.count("*"), F.lit(2)).cast("int")
     return pieces.groupBy("home", F.col("piece").alias("key")).agg(
         F.first("data", ignorenulls=True).alias("data"), copies.alias("copies")
     )
 
 
+def _dealt_out(pieces: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Spread the pieces of each crowded home over as many new homes as it has ``shares``."""
+    is_dealt = F.isnotnull("shares")
+    share = F.xxhash64("home", F.pmod(F.xxhash64("key"), "shares"))
+    return pieces.join(broadcast_if_small(crowded), "home", "left").select(
+        F.when(is_dealt, share).otherwise(F.col("home")).alias("home"),
+        is_dealt.alias("is_dealt"),
+        "key",
+        "data",
+        "copies",
+    )
+
+
 def _search_homes(pieces: DataFrame, length: int) -> DataFrame:
     return (
         pieces.repartition("home")
         .sortWithinPartitions("home")
-        .mapInArrow(partial(_search, length=length), f"key binary, spans {_SPANS}")
+        .mapInArrow(partial(_search, length=length), _SEARCHED)
     )
 
 
+def _placed(parts: DataFrame, key: str) -> DataFrame:
+    """The ``spans`` of each ``key``, from the spans of parts that lie at some ``offset`` in it."""
+    spans = parts.select(key, "offset", F.inline("spans"))
+    return _united(spans.selectExpr(key, "offset + start AS start", "offset + end AS end"), key)
+
+
 def _united(spans: DataFrame, *keys: str) -> DataFrame:
     """Gather the ranges of one text as ``spans``, uniting those that overlap or touch."""
 
@@ -217,7 +236,7 @@ def _anchor(
             "ends": (ends - firsts[rows]).astype(np.int32),
         }
         lists = {name: pa.ListArray.from_arrays(offsets, flat) for name, flat in lists.items()}
-        yield pa.record_batch({"key": batch["key"], "copies": batch["copies"], **lists})
+        yield pa.record_batch({"key": batch["key"], **lists})
 
 
 def _least_substrings(data: np.ndarray, length: int, choices: int) -> tuple[np.ndarray, np.ndarray]:
@@ -256,15 +275,18 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for text in batch[part].to_pylist():
                 for home, start, end in map(dict.values, text["cuts"]):
                     data = text["data"][start:end]
-                    piece = hashlib.blake2b(b"%d:" % home + data, digest_size=16).digest()
-                    place = text["key"], text["copies"], home, start, len(data)
+                    piece = hashlib.blake2b(b"%d:" % home + data, digest_size=_NAME_BYTES).digest()
+                    place = text["key"], home, start, len(data)
                     rows.append((*place, piece, None if piece in seen else data))
                     seen.add(piece)
             yield pa.record_batch(list(zip(*rows)), schema=_PIECES)
 
 
 def _search(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """The repeated spans of the pieces that have any, block by block."""
+    """The pieces that have repeated spans or excerpts, block by block.
+
+    The excerpts hold each distinct window of a block's dealt pieces exactly once.
+    """
     for block in _blocks(batches):
         texts = Texts(block["data"])
         windows = np.diff(texts.offsets) - length
@@ -273,12 +295,39 @@ def _search(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Recor
             np.column_stack([block["copies"].to_numpy(), np.zeros_like(windows)]).astype(np.int8),
             np.column_stack([windows, np.full_like(windows, length)]).ravel(),
         )
-        edges = np.flatnonzero(np.diff(repeated_starts(texts.data, copies, length), prepend=False))
-        rows = texts.rows_at(edges[::2])
-        start = (edges[::2] - texts.offsets[rows]).astype(np.int32)
-        end = (edges[1::2] + length - 1 - texts.offsets[rows]).astype(np.int32)
-        spans = lists_by_row(rows, len(block), start=start, end=end)
-        yield pa.record_batch({"key": block["key"], "spans": spans}).take(np.unique(rows))
+        repeated, first = repeated_and_first_starts(texts.data, copies, length)
+        first &= np.repeat(block["is_dealt"].to_numpy(zero_copy_only=False), windows + length)
+        rows, start, end = _runs(texts, repeated, length)
+        passed_on = _runs(texts, first, length)
+        found = {
+            "piece": block["key"],
+            "spans": lists_by_row(rows, len(block), start=start, end=end),
+            "excerpts": _excerpts(block, *passed_on),
+        }
+        yield pa.record_batch(found).take(np.union1d(rows, passed_on[0]))
+
+
+def _runs(texts: Texts, marked: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """For each run of marked window starts: its text, and the start and end of its bytes there."""
+    edges = np.flatnonzero(np.diff(marked, prepend=False))
+    rows = texts.rows_at(edges[::2])
+    start = (edges[::2] - texts.offsets[rows]).astype(np.int32)
+    end = (edges[1::2] + length - 1 - texts.offsets[rows]).astype(np.int32)
+    return rows, start, end
+
+
+def _excerpts(
+    block: pa.RecordBatch, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> pa.ListArray:
+    """Byte ranges of the block's pieces as texts of their own, listed by piece."""
+    pieces = block.select(["key", "data"]).take(rows).to_pylist()
+    keys, data = [], []
+    for piece, start, end in zip(pieces, starts.tolist(), ends.tolist()):
+        keys.append(piece["key"] + start.to_bytes(_OFFSET_BYTES))
+        data.append(piece["data"][start:end])
+    return lists_by_row(
+        rows, len(block), key=pa.array(keys, pa.binary()), data=pa.array(data, pa.binary())
+    )
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -113,6 +113,42 @@ def test_overflowing_homes_start_over_without_losing_a_repeat(
     assert sorted(found) == sorted(zip(texts, plain_removal(texts, length)))
 
 
+@pytest.mark.parametrize("common", [prose(1, 30), "on and " * 40], ids=["passage", "periodic"])
+def test_text_that_many_documents_share_is_not_cut_up_for_each_of_them(spark, monkeypatch, common):
+    monkeypatch.setattr(repeats, "FREQUENT_ANCHOR", 16)
+    monkeypatch.setattr(repeats, "HOME_LIMIT_BYTES", 12_000)
+    look_up, pieces_by_level = repeats.look_up, []
+
+    def counting_pieces(pieces, found, keys):
+        if keys == ["piece"]:
+            pieces_by_level.append(pieces.count())
+        return look_up(pieces, found, keys)
+
+    monkeypatch.setattr(repeats, "look_up", counting_pieces)
+    # Some texts also share their opening, and only a search between blocks can show that.
+    texts = [f"{prose(i % 380 + 2, 9)}{i % 380}{common}{i}{prose(i + 500, 9)}" for i in range(400)]
+    result = repeats.remove_repeats(frame(spark, documents(texts)), 100).orderBy("doc_id").collect()
+    found = [(row.kept_bytes, list(map(tuple, row.repeated_spans))) for row in result]
+    assert found == plain_removal(texts, 100)
+    assert len(pieces_by_level) > 1 and sum(pieces_by_level) < 10 * len(texts)
+
+
+@search_settings(deadline=None, database=None, derandomize=True, max_examples=300)
+@given(st.lists(st.text("ab\n", min_size=4, max_size=20), min_size=1), st.integers(1, 4))
+def test_a_dealt_block_passes_on_each_of_its_windows_once(pieces, length):
+    def windows(data: bytes) -> list[bytes]:
+        return [data[at : at + length] for at in range(len(data) - length + 1)]
+
+    pieces = {number.to_bytes(16): piece.encode() for number, piece in enumerate(pieces)}
+    block = [dict(home=0, is_dealt=True, key=key, data=pieces[key], copies=1) for key in pieces]
+    [searched] = repeats._search([pa.RecordBatch.from_pylist(block)], length)
+    passed_on = []
+    for key, data in map(dict.values, searched["excerpts"].flatten().to_pylist()):
+        assert pieces[key[:16]].startswith(data, int.from_bytes(key[16:]))
+        passed_on += windows(data)
+    assert sorted(passed_on) == sorted({one for data in pieces.values() for one in windows(data)})
+
+
 def test_stripped_texts_lose_the_characters_that_a_span_divides(spark):
     docs = frame(spark, documents(["1é shared é1", "2© shared è2", "own", None]))
     assert rows(repeats.strip_repeats(docs, 8), "text") == [(None,), ("11",), ("22",), ("own",)]
