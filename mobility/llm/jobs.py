@@ -19,6 +19,7 @@ from mobility.llm.pii_examples import starter_examples
 from mobility.session import materialize
 from mobility.sources.inputs import Inputs
 
+PASSAGE_WORDS = 51
 SHARDS = 8
 SOURCE_WEIGHTS = (1, 2, 3)
 TOXIC_GRADES = 3
@@ -91,14 +92,20 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in repeats of 400 bytes, and a digest of what is left."""
+    """How much of each document lies in repeats of 400 bytes, and a digest of what is left.
+
+    ``n_repeated_words`` counts the words in repeated passages of over 50 words, removed or not.
+    """
     size = F.length(text_bytes()).cast("long")
-    return repeats.remove_repeats(read_table(spark, data_dir)).select(
+    return repeats.remove_repeats(read_table(spark, data_dir), min_words=PASSAGE_WORDS).select(
         "doc_id",
         size.alias("n_bytes"),
         (size - F.length("kept_bytes")).alias("n_removed"),
         F.size("repeated_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        F.expr("aggregate(repeated_word_spans, 0L, (n, s) -> n + s.end - s.start)").alias(
+            "n_repeated_words"
+        ),
     )
 
 

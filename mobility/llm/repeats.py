@@ -15,11 +15,13 @@ equal windows of the minimum length always share one:
    blocks. Anchors as long as the window leave one distinct window each, so this ends.
 
 Hashes only decide where bytes meet. A collision of anchors costs time and changes no result.
+
+The same steps find repeated runs of words. Windows and offsets then count words, not bytes.
 """
 
 import hashlib
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from mobility.llm.batches import Texts, changes, lists_by_row, slices, whole_groups
+from mobility.llm.batches import changes, lists_by_row, slices, whole_groups
 from mobility.llm.burrows_wheeler import repeated_and_first_starts
 from mobility.llm.columns import (
     annotate_documents,
@@ -37,6 +39,7 @@ from mobility.llm.columns import (
     spare_name,
     text_bytes,
 )
+from mobility.llm.symbols import Bytes, Unit, Words
 from mobility.operators.joins import broadcast_if_small, look_up
 from mobility.session import materialize
 
@@ -65,7 +68,9 @@ _NAME_BYTES, _OFFSET_BYTES = 16, 4
 _MULTIPLIER = 0x9E3779B97F4A7C15
 
 
-def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_length: int = MIN_LENGTH, *, min_words: int | None = None
+) -> DataFrame:
     """Add ``repeated_spans`` and ``kept_bytes``, the UTF-8 text without those spans.
 
     A byte is removed if it lies in ``min_length`` bytes that also start anywhere else in the
@@ -73,8 +78,16 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     repeated row loses its whole text. Matches never cross texts. Spans are maximal byte ranges
     with an exclusive end, in order; they may divide a character. A null text is empty, and a text
     below the minimum length stays whole.
+
+    A passage of many short words can fall below ``min_length``, and so can one whose lines are
+    wrapped anew. With ``min_words``, a second search adds ``repeated_word_spans``: the maximal
+    ranges of words, counted from zero, that lie in so many words that also start anywhere else,
+    whatever ASCII white space parts them. They are reported and not removed.
     """
-    spanned = _with_spans(docs, min_length, "repeated_spans")
+    windows = {"repeated_spans": (min_length, Bytes)}
+    if min_words is not None:
+        windows["repeated_word_spans"] = (min_words, Words)
+    spanned = _with_spans(docs, windows)
     return spanned.withColumn("kept_bytes", _kept("repeated_spans", mend=bytes))
 
 
@@ -85,25 +98,31 @@ def strip_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     """
     spans = spare_name(docs, "spans")
     kept = _kept(spans, mend=lambda part: part.decode(errors="ignore").encode()).cast("string")
-    spanned = _with_spans(docs, min_length, spans)
+    spanned = _with_spans(docs, {spans: (min_length, Bytes)})
     return spanned.withColumn("text", F.when(F.isnotnull("text"), kept)).drop(spans)
 
 
-def _with_spans(docs: DataFrame, length: int, name: str) -> DataFrame:
+def _with_spans(docs: DataFrame, windows: dict[str, tuple[int, Unit]]) -> DataFrame:
+    """Add a column of spans for each named length and unit, in one join with the texts."""
+    found = [_spans(docs, *window).toDF("key", name) for name, window in windows.items()]
+    notes = materialize(reduce(lambda left, right: left.join(right, "key", "full"), found))
+    return annotate_documents(docs, notes, dict.fromkeys(windows, F.array().cast(_SPANS)))
+
+
+def _spans(docs: DataFrame, length: int, unit: Unit) -> DataFrame:
     if length < 1:
         raise ValueError("the minimum length must be positive")
     texts = docs.where(F.length(text_bytes()) >= length).select(
         document_key().alias("key"), text_bytes().alias("data")
     )
-    found = materialize(_repeats(texts, length, choices=max(2 * length // 3, 1)))
-    return annotate_documents(docs, found.toDF("key", name), {name: F.array().cast(_SPANS)})
+    return _repeats(texts, length, max(2 * length // 3, 1), unit)
 
 
-def _repeats(texts: DataFrame, length: int, choices: int) -> DataFrame:
+def _repeats(texts: DataFrame, length: int, choices: int, unit: Unit) -> DataFrame:
     """``key`` and ``spans`` of the texts with a repeat. A window has ``choices`` for an anchor."""
-    cuts = materialize(_shared_stretches(texts, length, choices))
+    cuts = materialize(_shared_stretches(texts, length, choices, unit))
     marked = join_findings(texts, cuts, "key", "inner")
-    pieces = materialize(marked.mapInArrow(_cut, from_arrow_schema(_PIECES)))
+    pieces = materialize(marked.mapInArrow(partial(_cut, unit=unit), from_arrow_schema(_PIECES)))
     crowded = materialize(
         pieces.select("home", "piece", "size")
         .distinct()
@@ -112,10 +131,11 @@ def _repeats(texts: DataFrame, length: int, choices: int) -> DataFrame:
         .where((F.col("size") > HOME_LIMIT_BYTES) & F.lit(choices > 1))
         .select("home", F.ceil(2 * F.col("size") / HOME_LIMIT_BYTES).alias("shares"))
     )
-    searched = materialize(_search_homes(_dealt_out(_distinct(pieces), crowded), length))
+    searched = materialize(_search_homes(_dealt_out(_distinct(pieces), crowded), length, unit))
     found = searched.select("piece", "spans")
     if not crowded.isEmpty():
-        between = _repeats(searched.select(F.inline("excerpts")), length, max(choices // 16, 1))
+        excerpts = searched.select(F.inline("excerpts"))
+        between = _repeats(excerpts, length, max(choices // 16, 1), unit)
         piece = F.substring("key", 1, _NAME_BYTES)
         offset = F.conv(F.hex(F.substring("key", _NAME_BYTES + 1, _OFFSET_BYTES)), 16, 10)
         between = between.select(piece, "spans", offset.cast("int"))
@@ -125,14 +145,14 @@ def _repeats(texts: DataFrame, length: int, choices: int) -> DataFrame:
     return _placed(look_up(places, found, ["piece"]), "key")
 
 
-def _shared_stretches(texts: DataFrame, length: int, choices: int) -> DataFrame:
-    """Per ``key``, the ``cuts``: byte ranges of windows with shared anchors, and their homes.
+def _shared_stretches(texts: DataFrame, length: int, choices: int, unit: Unit) -> DataFrame:
+    """Per ``key``, the ``cuts``: ranges of windows with shared anchors, and their homes.
 
     No window lies whole in two cuts, or it would be found as a repeat of itself.
     """
     anchored = materialize(
         texts.mapInArrow(
-            partial(_anchor, length=length, choices=choices),
+            partial(_anchor, length=length, choices=choices, unit=unit),
             "key binary, anchors array<long>, starts array<int>, ends array<int>",
         )
     )
@@ -178,11 +198,11 @@ def _dealt_out(pieces: DataFrame, crowded: DataFrame) -> DataFrame:
     )
 
 
-def _search_homes(pieces: DataFrame, length: int) -> DataFrame:
+def _search_homes(pieces: DataFrame, length: int, unit: Unit) -> DataFrame:
     return (
         pieces.repartition("home")
         .sortWithinPartitions("home")
-        .mapInArrow(partial(_search, length=length), _SEARCHED)
+        .mapInArrow(partial(_search, length=length, unit=unit), _SEARCHED)
     )
 
 
@@ -209,17 +229,18 @@ def _united(spans: DataFrame, *keys: str) -> DataFrame:
 
 
 def _anchor(
-    batches: Iterator[pa.RecordBatch], length: int, choices: int
+    batches: Iterator[pa.RecordBatch], length: int, choices: int, unit: Unit = Bytes
 ) -> Iterator[pa.RecordBatch]:
     """List the anchors of each text, each with the range of window starts that have it."""
     for batch in (whole[part] for whole in batches for part in slices(whole["data"], 2**16)):
-        texts = Texts(batch["data"])
-        hashes, chosen = _least_substrings(texts.data, length, choices)
-        firsts, limits = texts.offsets[:-1], texts.offsets[1:] - length
+        texts = unit(batch["data"])
+        hashes, chosen = _least_substrings(texts.hashes(), length, choices)
+        firsts, stops = texts.offsets[:-1], texts.offsets[1:]
+        limits = np.maximum(stops - length, firsts)
         forced, moved = np.full(len(chosen), choices == 1), changes(chosen)
-        for first, limit in zip(firsts.tolist(), limits.tolist()):
+        for first, limit, stop in zip(firsts.tolist(), limits.tolist(), stops.tolist()):
             forced[first:limit:STRETCH_BYTES] = True
-            forced[limit : limit + length] = moved[limit : limit + length] = False
+            forced[limit:stop] = moved[limit:stop] = False
         starts = np.flatnonzero(forced | moved)
         anchors = hashes[chosen[starts]]
 
@@ -266,15 +287,16 @@ def _over_windows(values: np.ndarray, width: int, combine: Callable) -> np.ndarr
     return values
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut(batches: Iterator[pa.RecordBatch], unit: Unit) -> Iterator[pa.RecordBatch]:
     """Cut texts into pieces named by home and content. A batch spells out each piece once."""
     for batch in batches:
         seen = set()
         for part in slices(batch["data"]):
             rows = []
             for text in batch[part].to_pylist():
+                symbols = unit.split(text["data"])
                 for home, start, end in map(dict.values, text["cuts"]):
-                    data = text["data"][start:end]
+                    data = unit.join(symbols[start:end])
                     piece = hashlib.blake2b(b"%d:" % home + data, digest_size=_NAME_BYTES).digest()
                     place = text["key"], home, start, len(data)
                     rows.append((*place, piece, None if piece in seen else data))
@@ -282,13 +304,15 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch(list(zip(*rows)), schema=_PIECES)
 
 
-def _search(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def _search(
+    batches: Iterator[pa.RecordBatch], length: int, unit: Unit = Bytes
+) -> Iterator[pa.RecordBatch]:
     """The pieces that have repeated spans or excerpts, block by block.
 
     The excerpts hold each distinct window of a block's dealt pieces exactly once.
     """
     for block in _blocks(batches):
-        texts = Texts(block["data"])
+        texts = unit(block["data"])
         windows = np.diff(texts.offsets) - length
         # The last positions of a piece start no whole window, and so stand for no copy.
         copies = np.repeat(
@@ -302,13 +326,13 @@ def _search(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Recor
         found = {
             "piece": block["key"],
             "spans": lists_by_row(rows, len(block), start=start, end=end),
-            "excerpts": _excerpts(block, *passed_on),
+            "excerpts": _excerpts(block, *passed_on, unit),
         }
         yield pa.record_batch(found).take(np.union1d(rows, passed_on[0]))
 
 
-def _runs(texts: Texts, marked: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """For each run of marked window starts: its text, and the start and end of its bytes there."""
+def _runs(texts: Bytes | Words, marked: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """For each run of marked window starts: its text, and the range that it covers there."""
     edges = np.flatnonzero(np.diff(marked, prepend=False))
     rows = texts.rows_at(edges[::2])
     start = (edges[::2] - texts.offsets[rows]).astype(np.int32)
@@ -317,14 +341,14 @@ def _runs(texts: Texts, marked: np.ndarray, length: int) -> tuple[np.ndarray, ..
 
 
 def _excerpts(
-    block: pa.RecordBatch, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray
+    block: pa.RecordBatch, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray, unit: Unit
 ) -> pa.ListArray:
-    """Byte ranges of the block's pieces as texts of their own, listed by piece."""
+    """Ranges of the block's pieces as texts of their own, listed by piece."""
     pieces = block.select(["key", "data"]).take(rows).to_pylist()
     keys, data = [], []
     for piece, start, end in zip(pieces, starts.tolist(), ends.tolist()):
         keys.append(piece["key"] + start.to_bytes(_OFFSET_BYTES))
-        data.append(piece["data"][start:end])
+        data.append(unit.join(unit.split(piece["data"])[start:end]))
     return lists_by_row(
         rows, len(block), key=pa.array(keys, pa.binary()), data=pa.array(data, pa.binary())
     )

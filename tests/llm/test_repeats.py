@@ -14,7 +14,7 @@ from hypothesis import settings as search_settings
 from hypothesis import strategies as st
 
 from mobility.llm import burrows_wheeler, jobs, repeats
-from tests.llm.support import ODD_TEXTS, documents, frame, prose, write_corpus
+from tests.llm.support import ODD_TEXTS, documents, frame, prose, split, words, write_corpus
 from tests.support import rows
 
 
@@ -33,6 +33,20 @@ def plain_removal(texts: list[str | None], length: int) -> list[tuple[bytes, lis
     return results
 
 
+def plain_word_spans(texts: list[str | None], length: int) -> list[list]:
+    """Each text's ranges of words that lie in a repeated window."""
+    worded = [tuple(split(text)) for text in texts]
+    windows = [[own[at : at + length] for at in range(len(own) - length + 1)] for own in worded]
+    counts, results = Counter(window for own in windows for window in own), []
+    for text, own in zip(worded, windows):
+        covered = bytearray(len(text))
+        for at, window in enumerate(own):
+            if counts[window] > 1:
+                covered[at : at + length] = b"\1" * length
+        results.append([match.span() for match in re.finditer(b"\1+", covered)])
+    return results
+
+
 @search_settings(deadline=None, database=None, derandomize=True, max_examples=300)
 @given(st.lists(st.sampled_from([0, 97, 255]), min_size=1, max_size=60), st.integers(1, 70))
 def test_backward_extension_gives_the_common_prefixes_up_to_the_limit(values, limit):
@@ -81,8 +95,9 @@ def test_the_job_removes_exactly_the_bytes_of_repeated_windows(spark, tmp_path):
         *[prose(8, 9000), prose(8, 9000).replace("zaza", "changed")],
         *[prose(9)] * 3,
     ]
+    repeated = [sum(end - start for start, end in own) for own in plain_word_spans(texts, 51)]
     expected = [
-        (i, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        (i, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), repeated[i])
         for i, (kept, spans) in enumerate(plain_removal(texts, 400))
         for size in [len((texts[i] or "").encode())]
     ]
@@ -90,6 +105,52 @@ def test_the_job_removes_exactly_the_bytes_of_repeated_windows(spark, tmp_path):
     assert rows(result) == expected
 
 
+def test_the_job_reports_passages_of_over_fifty_words_too_short_to_remove(spark, tmp_path):
+    long, short = (" ".join(words(seed, count)) for seed, count in [(1, 51), (2, 50)])
+    assert len(long.encode()) < 390
+    texts = [f"a {long} b", f"c {long}", long.replace(" ", "\n"), f"d {short} e", f"f {short} g"]
+    result = jobs.repeated_passages(spark, write_corpus(tmp_path, documents=documents(texts)))
+    found = rows(result, "doc_id", "n_removed", "n_repeated_words")
+    assert found == [(0, 0, 51), (1, 0, 51), (2, 0, 51), (3, 0, 0), (4, 0, 0)]
+
+
+@pytest.mark.parametrize(("length", "large"), [(1, False), (6, True), (51, False)])
+def test_repeated_words_are_exact_when_homes_overflow(
+    spark, monkeypatch, as_if_large, length, large
+):
+    monkeypatch.setattr(repeats, "FREQUENT_ANCHOR", 4)
+    monkeypatch.setattr(repeats, "HOME_LIMIT_BYTES", 150)
+    if large:
+        as_if_large()
+    draw = random.Random(length)
+    parts = [" ".join(words(seed, draw.randint(1, length))) for seed in range(8)]
+    gaps = draw.choices([" ", "\n", " \t\r\x0b\x0c"], k=80)
+    texts = [gap.join(draw.choices([*parts, *"123"], k=draw.randint(0, 9))) for gap in gaps]
+    texts += [*ODD_TEXTS, "on and " * 60]
+
+    result = repeats.remove_repeats(frame(spark, documents(texts)), 10_000, min_words=length)
+    found = [list(map(tuple, row.repeated_word_spans)) for row in result.sort("doc_id").collect()]
+    assert found == plain_word_spans(texts, length)
+
+
+@search_settings(deadline=None, database=None, derandomize=True, max_examples=300)
+@given(st.lists(st.text("aé \n", max_size=40), min_size=1), st.integers(1, 6), st.data())
+def test_equal_word_windows_share_an_anchor_across_batches(texts, length, more):
+    batches = [
+        pa.record_batch({"key": some, "data": [text.encode() for text in some]})
+        for at in range(0, len(texts), 3)
+        for some in [texts[at : at + 3]]
+    ]
+    anchored = repeats._anchor(batches, length, more.draw(st.integers(1, length)), repeats.Words)
+    anchors_of = defaultdict(set)
+    for text, row in zip(map(split, texts), pa.Table.from_batches(anchored).to_pylist()):
+        assert [0, *row["ends"]] == [*row["starts"], max(len(text) - length + 1, 0)]
+        for anchor, start, end in zip(row["anchors"], row["starts"], row["ends"]):
+            for at in range(start, end):
+                anchors_of[tuple(text[at : at + length])].add(anchor)
+    assert all(len(anchors) == 1 for anchors in anchors_of.values())
+
+
 @pytest.mark.parametrize(("length", "large"), [(1, False), (12, True), (60, False)])
 def test_overflowing_homes_start_over_without_losing_a_repeat(
     spark, monkeypatch, settings, as_if_large, length, large
