Search only the promising hours in zone_peak_hours

Symptom: zone_peak_hours wrote and read 211 MB of shuffle for 63 MB of trips.
Evidence: Every pickup went through three exchanges, of 2.9, 5.8 and 3.9 million rows (34, 103 and 74 MB), although few hours can hold a peak.
Fix: Bound each hour's best window by ten-minute counts, and run the exact search only on pickups near a possible peak, chosen by a Bloom filter of bounded size.
Effect: at 1 GB of input CPU 920 -> 289 s, shuffle 2.15 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.45 GB, longest task 28 -> 6 s, peak JVM execution memory of a task 403 -> 101 MB; at 6 GB of input CPU 3478 -> 1057 s, shuffle 12.12 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 2.68 GB, longest task 28 -> 18 s, peak JVM execution memory of a task 570 -> 168 MB; with hot keys, at 1 GB of input CPU 877 -> 602 s, shuffle 2.12 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.44 GB, longest task 23 -> 13 s, peak JVM execution memory of a task 369 -> 84 MB.

@@ -29,6 +29,13 @@ def hour_of(time: str) -> Column:
     return F.expr(f"if({seconds} > 0, {by_division}, hour({time}))")
 
 
+def minute_of(time: str) -> Column:
+    """The minute within its hour of a wall-clock time, found like ``date_of``."""
+    seconds = _wall_clock_seconds(time)
+    by_division = f"int({seconds} % {SECONDS_PER_HOUR} div 60)"
+    return F.expr(f"if({seconds} > 0, {by_division}, minute({time}))")
+
+
 def month_number(day: dt.date) -> int:
     return day.year * 100 + day.month
 

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mobility.functions.dates import all_hours, hour_label
+from mobility.functions.dates import HOURS_PER_DAY, all_hours, hour_label, minute_of
+from mobility.operators.joins import possibly_in
 from mobility.operators.trips import (
     UNKNOWN_DISTRICT,
     DayTally,
     count_trips,
+    counted_trips,
     with_district,
     with_pickup_zone,
 )
@@ -17,6 +19,8 @@ _MICROS_PER_SECOND = 1_000_000
 _SECONDS_PER_HOUR = 3600
 # Peak hours are searched in blocks of a few clock hours.
 _HOURS_PER_BLOCK = 3
+# Counts per slot of ten minutes tell beforehand which clock hours are worth searching.
+_SLOTS_PER_HOUR = 6
 
 
 def hourly_counts_with_day_totals(trips: DataFrame) -> DataFrame:
@@ -95,15 +99,15 @@ def unusual_days(trips: DataFrame, threshold: float) -> DataFrame:
 def peak_hours(trips: DataFrame) -> DataFrame:
     """Each zone's busiest sixty minutes of each month, beside its busiest clock hour.
 
-    Each block of a few hours is searched by itself, from its own pickups and a copy of those of
-    the hour after it. So even the busiest zone is spread over hundreds of groups, in which all
-    pickups of the same second are one row.
+    Only the pickups near a possible peak are shuffled. Each block of a few hours is searched by
+    itself, from its own pickups and a copy of those of the hour after it. So even in the busiest
+    zone a group spans a few hours, in which all pickups of the same second are one row.
     """
     zone_month = ["file_month", "pulocationid"]
     own_block = F.floor(F.col("clock_hour") / _HOURS_PER_BLOCK)
     block_an_hour_ago = F.floor((F.col("clock_hour") - 1) / _HOURS_PER_BLOCK)
     seconds = (
-        _best_start_per_second(with_pickup_zone(trips), zone_month)
+        _best_start_per_second(_near_peaks(with_pickup_zone(trips), zone_month), zone_month)
         .withColumn("clock_hour", F.expr(f"second div {_SECONDS_PER_HOUR}"))
         .withColumn("block", F.explode(F.sequence(block_an_hour_ago, own_block)))
     )
@@ -134,6 +138,52 @@ def peak_hours(trips: DataFrame) -> DataFrame:
     )
 
 
+def _near_peaks(trips: DataFrame, keys: list[str]) -> DataFrame:
+    """The counted trips of every promising clock hour and of the hour after it, and a few more.
+
+    Those few do no harm: a window that lacks some of its trips only falls further below the peak.
+    """
+    clock_hour = F.unix_date("pickup_date").cast("bigint") * HOURS_PER_DAY + F.col("hour")
+    counted = counted_trips(trips).withColumn("clock_hour", clock_hour)
+    with_next = F.explode(F.array("clock_hour", F.col("clock_hour") + 1))
+    needed = _promising_hours(counted, keys).withColumn("clock_hour", with_next)
+    return possibly_in(counted, needed, F.xxhash64(*keys, "clock_hour"))
+
+
+def _promising_hours(counted: DataFrame, keys: list[str]) -> DataFrame:
+    """Per ``keys``, the busiest ``clock_hour`` and each one in which a peak can start.
+
+    Six slots in a row fit into the window of their first pickup, so the peak has at least their
+    trips. A window touches at most seven slots, so it is no peak if those have fewer.
+    """
+    slot = F.floor(minute_of(PICKUP_TIME) * _SLOTS_PER_HOUR / 60)
+    places = range(_SLOTS_PER_HOUR)
+    hours = counted.groupBy(*keys, "clock_hour").agg(
+        *[F.count_if(slot == place).alias(f"slot_{place}") for place in places]
+    )
+
+    group = Window.partitionBy(*keys)
+    in_order = group.orderBy("clock_hour")
+    adjoins = F.lead("clock_hour").over(in_order) == F.col("clock_hour") + 1
+    own = [F.col(f"slot_{place}") for place in places]
+    following = {
+        f"next_{place}": F.when(adjoins, F.lead(own[place]).over(in_order)).otherwise(0)
+        for place in places
+    }
+    slots = [*own, *map(F.col, following)]
+    at_least, at_most = (
+        F.greatest(*[sum(slots[first : first + length]) for first in places])
+        for length in (_SLOTS_PER_HOUR, _SLOTS_PER_HOUR + 1)
+    )
+    best = {"least_peak": F.max(at_least).over(group), "most_in_hour": F.max(sum(own)).over(group)}
+    return (
+        hours.withColumns(following)
+        .withColumns(best)
+        .where((at_most >= F.col("least_peak")) | (sum(own) == F.col("most_in_hour")))
+        .select(*keys, "clock_hour")
+    )
+
+
 def _best_start_per_second(trips: DataFrame, keys: list[str]) -> DataFrame:
     """Per ``second`` with pickups: its ``trip_count`` and the pickup that starts the best hour.
 
