@@ -40,6 +40,8 @@ def stream_request_answers(
     ready = set()
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
+        # Spares the write a sort by the constant batch number. This session is the stream's own.
+        batch.sparkSession.conf.set("spark.sql.maxConcurrentOutputFileWriters", "2")
         asked = questions.from_log(batch)
         scope = questions.Scope.of(asked)
         if due := set(scope.months) - ready:

@@ -4,12 +4,13 @@ from pathlib import Path
 
 import pytest
 
+from mobility.operators import questions
 from mobility.operators.trip_store import open_trip_store
 from mobility.plans.reports import day_hourly_trip_count
 from mobility.plans.trip_store import trip_month_load, trip_month_overwrite
 from mobility.schemas import TRIPS
 from mobility.sources.inputs import Inputs
-from mobility.sources.warehouse import Warehouse
+from mobility.sources.warehouse import PartitionedTable, Warehouse
 from mobility.streaming import deliveries, requests, runner, trips, weather
 from tests import awkward
 from tests.support import (
@@ -151,6 +152,32 @@ def test_ten_batches_of_requests_scan_the_trips_once(spark, tmp_path, data, monk
     assert scanned.value == 20
 
 
+def test_answers_are_not_sorted_by_their_batch_number(
+    spark, data, tmp_path, as_if_large, settings, monkeypatch
+):
+    as_if_large(group_limit=1000)
+    settings("spark.sql.maxConcurrentOutputFileWriters", "0")
+    plans, replace = [], PartitionedTable.replace
+
+    def explaining(table, written, *arguments, **options):
+        if table.key == "batch_id":
+            session, columns = written.sparkSession, written.schema.toNullable().toDDL()
+            session.sql(
+                f"CREATE TABLE answer_log ({columns}) USING parquet "
+                f"PARTITIONED BY (batch_id) LOCATION '{tmp_path}/answer_log'"
+            )
+            insert = session.sql("EXPLAIN INSERT INTO answer_log SELECT * FROM {new}", new=written)
+            plans.append(insert.first().plan)
+            session.sql("DROP TABLE answer_log")
+        replace(table, written, *arguments, **options)
+
+    monkeypatch.setattr(PartitionedTable, "replace", explaining)
+    asked = [request(1, "20240316", "1", "2")]
+    requests.stream_request_answers(spark, data(trips=[trip("2024-03-16")], requests=asked))
+    assert "WriteFiles" in plans[0] and "Sort [batch_id" not in plans[0]
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
 def test_trip_sums_outlast_a_run_until_their_month_is_reloaded(spark, tmp_path, data, warehouse):
     def load(count: int) -> None:
         trip_month_load(spark, data(trips=[trip("2024-03-16")] * count), warehouse_dir=warehouse)
